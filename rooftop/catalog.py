@@ -50,7 +50,7 @@ def specifications() -> dict[str, str]:
     They are written for clarity, not speed, and the tests hold the jobs to them.
     """
     folders = [resources.files(f"rooftop.{package}") / "sql" for package in ("plans", "streaming")]
-    definitions = (folders[0] / "_cleaning.sql").read_text(encoding="utf-8")
+    definitions = (folders[0] / "_definitions.sql").read_text(encoding="utf-8")
     return {
         file.name.removesuffix(".sql"): (
             f"{definitions}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"

@@ -26,7 +26,8 @@ _AREAS_PER_BAND = 512
 
 def comparables_by_area(listings: DataFrame, properties: DataFrame) -> DataFrame:
     """Pair each property with the rows of its exact segment that are within reach in area."""
-    return near_join(listings, properties, SEGMENT, {"area": AREA_REACH})
+    probes = properties.drop("bedrooms", "bathrooms")
+    return near_join(listings, probes, SEGMENT, {"area": AREA_REACH})
 
 
 def with_comparable_prices(listings: DataFrame, requests: DataFrame) -> DataFrame:
