@@ -49,13 +49,15 @@ def specifications() -> dict[str, str]:
 
     They are written for clarity, not speed, and the tests hold the jobs to them.
     """
-    folders = [resources.files(f"rooftop.{package}") / "sql" for package in ("plans", "streaming")]
-    definitions = (folders[0] / "_definitions.sql").read_text(encoding="utf-8")
     return {
-        file.name.removesuffix(".sql"): (
-            f"{definitions}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
-        )
-        for folder in folders
-        for file in folder.iterdir()
+        file.name.removesuffix(".sql"): with_definitions(file.read_text(encoding="utf-8"))
+        for package in ("rooftop.plans", "rooftop.streaming")
+        for file in sorted((resources.files(package) / "sql").iterdir(), key=str)
         if not file.name.startswith("_")
     }
+
+
+def with_definitions(query: str) -> str:
+    """Make the shared definitions, such as the `clean` listings, available to a DuckDB query."""
+    definitions = resources.files("rooftop.plans") / "sql" / "_definitions.sql"
+    return f"{definitions.read_text(encoding='utf-8')}SELECT * FROM (\n{query})"

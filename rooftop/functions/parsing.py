@@ -17,22 +17,26 @@ VILLA = "villa&riad"
 
 def parse_number(text: Column) -> Column:
     """Read ASCII digits with an optional sign, dot and padding as a finite double."""
-    number = F.regexp_substr(text, F.lit(PLAIN_NUMBER)).cast("double")
-    finite = F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    finite = F.nullif(F.nullif(_plain_number(text), F.lit(math.inf)), F.lit(-math.inf))
     # Adding zero turns -0.0 into 0.0.
     return finite + 0.0
 
 
 def parse_price(text: Column) -> Column:
     """Keep only digits and dots, then read a number: '1 200 DH' is 1200, '1.200.000' is null."""
-    return parse_number(F.regexp_replace(text, PRICE_NOISE, ""))
+    digits = F.nullif(F.regexp_replace(text, PRICE_NOISE, ""), F.lit(""))
+    return F.nullif(digits.try_cast("double"), F.lit(math.inf))
 
 
 def parse_area(text: Column) -> Column:
     """Drop the unit and any fraction: '85.5 m²' is 85, while '120m²' is null."""
-    return parse_number(F.replace(text, F.lit(AREA_UNIT), F.lit(""))).try_cast("int")
+    return _plain_number(F.replace(text, F.lit(AREA_UNIT))).try_cast("int")
 
 
 def normalize_type(ptype: Column) -> Column:
     """Give the villa type its standard spelling and leave every other type alone."""
     return F.when(ptype == VILLA_VARIANT, VILLA).otherwise(ptype)
+
+
+def _plain_number(text: Column) -> Column:
+    return F.when(text.rlike(PLAIN_NUMBER), text.cast("double"))

@@ -1,6 +1,5 @@
 """Conditions on requests. None of them is ever null, so they can safely be negated."""
 
-import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -8,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rooftop.schema import SEGMENT, SIZE_FEATURES
+from rooftop.schema import SIZE_FEATURES
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -18,18 +17,18 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def none_null(names: Iterable[str]) -> Column:
     """Whether all the named columns have a value."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def all_finite(names: Iterable[str]) -> Column:
     """Whether none of the named numbers is null, infinite or NaN (which Spark sorts highest)."""
-    return F.coalesce(all_of(F.abs(name) < math.inf for name in names), F.lit(False))
+    finite = " AND ".join(f"abs(`{name}`) < double('inf')" for name in names)
+    return F.expr(f"({finite}) IS TRUE")
 
 
 def is_valid_property(features: Iterable[str] = SIZE_FEATURES) -> Column:
     """Whether a property to value names a city and a type, and has finite `features`."""
-    named = F.coalesce(all_of(F.col(name) != "" for name in SEGMENT), F.lit(False))
-    return named & all_finite(features)
+    return F.expr("(city <> '' AND ptype <> '') IS TRUE") & all_finite(features)
 
 
 def is_valid_brief() -> Column:

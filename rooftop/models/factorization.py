@@ -10,17 +10,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rooftop.functions.randomness import SEED, uniform
 from rooftop.models import kernels
-from rooftop.operators.staging import broadcast_if_small, materialize
+from rooftop.operators.staging import lookup, materialize
 
-MAX_SHARED_TYPES = 1_000
+MAX_SHARED_TYPES = 500
 
+_MAX_TASKS = 128
 _CITIES_PER_STEP = 100
 
 
@@ -42,16 +44,17 @@ def factorize(
     With few types, as is usual, their factors travel with the tasks and an iteration is one pass
     over the cities. With more than `max_shared_types`, every half iteration is a join.
     """
-    start = [uniform("factor", "ptype", F.lit(i), seed=settings.seed) for i in range(settings.rank)]
-    types = pairs.select("ptype").distinct()
-    types = materialize(types.withColumn("factors", F.array(*(draw - 0.5 for draw in start))))
-    n_joined = settings.iterations
-    if 0 < types.count() <= max_shared_types:
-        types, n_joined = _iterate_with_shared_types(pairs, types, settings, n_joined - 1), 1
-    for _ in range(n_joined):
-        cities = _solve_side(pairs, "city", types, settings)
-        types = _solve_side(pairs, "ptype", cities, settings)
-    return cities, types
+    draws = (uniform("factor", "ptype", F.lit(i), seed=settings.seed) for i in range(settings.rank))
+    start = F.array(*(draw - 0.5 for draw in draws)).alias("factors")
+    types = pairs.groupBy("ptype").agg(start, F.sum("n").alias("n"))
+    few_types = types.take(max_shared_types + 1)
+    if 0 < len(few_types) <= max_shared_types:
+        types = _iterate_with_shared_types(pairs, sorted(few_types), settings)
+    else:
+        for _ in range(settings.iterations):
+            cities = _solve_side(pairs, "city", types, settings)
+            types = _solve_side(pairs, "ptype", cities, settings)
+    return _solve_side(pairs, "city", types, settings), types
 
 
 def _solve_side(pairs: DataFrame, side: str, fixed: DataFrame, settings: FactorSettings) -> DataFrame:
@@ -68,8 +71,9 @@ def _solve_side(pairs: DataFrame, side: str, fixed: DataFrame, settings: FactorS
         return F.array_append(gram_row, F.col("total") * factor)
 
     terms = array_to_vector(F.flatten(F.transform("factors", equation)))
-    return materialize(
-        pairs.join(broadcast_if_small(fixed), fixed.columns[0])
+    other_side = fixed.columns[0]
+    return (
+        pairs.join(lookup(fixed.select(other_side, "factors")), other_side)
         .groupBy(side)
         .agg(vector_to_array(Summarizer.sum(terms)).alias("equations"), F.sum("n").alias("n"))
         .select(side, solve("equations", "n").alias("factors"))
@@ -77,17 +81,17 @@ def _solve_side(pairs: DataFrame, side: str, fixed: DataFrame, settings: FactorS
 
 
 def _iterate_with_shared_types(
-    pairs: DataFrame, types: DataFrame, settings: FactorSettings, iterations: int
+    pairs: DataFrame, types: list[Row], settings: FactorSettings
 ) -> DataFrame:
-    """Advance the type factors. Each task solves its cities and returns its sums for the types."""
-    rank, regularisation = settings.rank, settings.regularisation
-    labels, factors = zip(*sorted(types.collect()))
-    type_no = (F.array_position(F.lit(list(labels)), F.col("ptype")) - 1).cast("double")
-    ratings = F.sort_array(F.collect_list(F.array(type_no, "n", "total")))
-    cities = materialize(pairs.groupBy("city").agg(F.flatten(ratings).alias("ratings")))
-    n_ratings = dict(pairs.groupBy("ptype").sum("n").collect())
-    n_ratings = np.array([n_ratings[label] for label in labels])
-    shape = (len(labels), rank, rank + 1)
+    """Fit the type factors. In each pass, a task solves its cities and sums the types' equations.
+
+    What comes back is bounded by the number of types and of tasks, whatever the number of cities.
+    """
+    labels, factors, n_ratings = map(list, zip(*types))
+    shape, regularisation = (len(labels), settings.rank, settings.rank + 1), settings.regularisation
+    type_no = (F.array_position(F.lit(labels), F.col("ptype")) - 1).cast("double")
+    ratings = F.flatten(F.sort_array(F.collect_list(F.array(type_no, "n", "total"))))
+    cities = materialize(pairs.groupBy("city").agg(ratings.alias("ratings")).coalesce(_MAX_TASKS))
 
     def type_equations(type_factors: np.ndarray) -> np.ndarray:
         def in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,13 +100,12 @@ def _iterate_with_shared_types(
                 for first in range(0, len(batch), _CITIES_PER_STEP):
                     rows = batch["ratings"].to_numpy()[first : first + _CITIES_PER_STEP]
                     sums += kernels.equations_after_rows(rows, type_factors, regularisation)
-            yield pd.DataFrame({"place": np.arange(sums.size), "term": sums.ravel()})
+            yield pd.DataFrame({"sums": [sums.ravel()]})
 
-        terms = cities.mapInPandas(in_task, "place bigint, term double")
-        return np.reshape([term for _, term in sorted(terms.groupBy("place").sum("term").collect())], shape)
+        per_task = cities.mapInPandas(in_task, "sums array<double>").collect()
+        return np.sum([task.sums for task in per_task], axis=0).reshape(shape)
 
-    factors = np.array(factors)
-    for _ in range(iterations):
+    factors, n_ratings = np.array(factors), np.array(n_ratings)
+    for _ in range(settings.iterations):
         factors = kernels.solve_factors(type_equations(factors), n_ratings, regularisation)
-    rows = pd.DataFrame({"ptype": labels, "factors": factors.tolist()})
-    return pairs.sparkSession.createDataFrame(rows, types.schema)
+    return pairs.sparkSession.createDataFrame(pa.table({"ptype": labels, "factors": list(factors)}))

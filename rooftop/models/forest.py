@@ -1,12 +1,13 @@
 """One random forest of prices for each group of points, kept as a table and scored in the JVM."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftop.functions.predicates import all_finite
 from rooftop.functions.randomness import SEED
 from rooftop.models import kernels
 from rooftop.models.points import (
@@ -20,9 +21,10 @@ from rooftop.operators.ordering import running_totals
 from rooftop.operators.staging import broadcast_if_small, lookup, materialize
 
 _FOREST_SCHEMA = (
-    "feature array<tinyint>, value array<double>, child array<int>, "
-    "n_trees int, max_depth int, lowest double, highest double"
+    "feature array<tinyint>, value array<double>, child array<int>, lowest double, highest double"
 )
+_NEXT_NODE = "if(feature[node] < 0, node, child[node] + int(x[feature[node]] > value[node]))"
+_MEAN_LEAF = "least(greatest(avg(value[node]), min(lowest)), max(highest))"
 _FINEST_QUANTILES = 256
 
 
@@ -43,14 +45,27 @@ class Forests:
     table: DataFrame
     keys: Sequence[str]
     features: Sequence[str]
+    settings: ForestSettings
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`; null where the group has no forest or a feature is not finite."""
-        return (
-            rows.withColumn("_features", assemble_features(self.features))
-            .join(self._lookup, list(self.keys), "left")
-            .select(*rows.columns, _predict(F.col("forest"), F.col("_features")).alias("prediction"))
+        """Add `prediction`; null where the group has no forest or a feature is not finite.
+
+        Each distinct point walks down every tree once, one projection per level.
+        """
+        point = [*self.keys, *self.features]
+        walks = (
+            rows.where(all_finite(self.features))
+            .select(point)
+            .distinct()
+            .withColumn("x", assemble_features(self.features))
+            .join(self._lookup, list(self.keys))
+            .select(*point, "x", "forest.*")
+            .withColumn("node", F.explode(F.sequence(F.lit(0), F.lit(self.settings.n_trees - 1))))
         )
+        for _ in range(self.settings.max_depth):
+            walks = walks.withColumn("node", F.expr(_NEXT_NODE))
+        predictions = walks.groupBy(*point).agg(F.expr(_MEAN_LEAF).alias("prediction"))
+        return rows.join(lookup(predictions), point, "left").select(*rows.columns, "prediction")
 
     @cached_property
     def _lookup(self) -> DataFrame:
@@ -67,36 +82,18 @@ def fit_forests(
     """Fit a forest to the training side of each group of `points.to_points`."""
     training = points.where(F.col("train.n") > 0).select(*keys, *features, "train")
     training = _within_limit(training, keys, features, max_points, _FINEST_QUANTILES)
-    width, options = len(features), vars(settings).copy()
+    width, options = len(features), asdict(settings)
 
     def fit(matrix):
         counts, prices = matrix[:, width], matrix[:, width + 1 :]
         nodes = kernels.grow_forest(matrix[:, :width], counts, prices, **options)
-        price_range = prices[:, 2].min(), prices[:, 3].max()
-        return *nodes, options["n_trees"], options["max_depth"], *price_range
+        return *nodes, prices[:, 2].min(), prices[:, 3].max()
 
     inputs = [*features, "train.n", "train.mean", "deviation", "train.lowest", "train.highest"]
     training = training.withColumn("deviation", F.sqrt("train.variance"))
     fitted = fit_each_group(training, keys, inputs, fit, _FOREST_SCHEMA)
     forest = F.struct(*fitted.columns[len(keys) :]).alias("forest")
-    return Forests(materialize(fitted.select(*keys, forest)), keys, features)
-
-
-def _predict(forest: Column, features: Column) -> Column:
-    """The mean of the leaves that `features` reach, one per tree."""
-    feature, value, child = forest["feature"], forest["value"], forest["child"]
-
-    def descend(node: Column, _: Column) -> Column:
-        goes_right = features[feature[node]] > value[node]
-        return F.when(feature[node] < 0, node).otherwise(child[node] + goes_right.cast("int"))
-
-    def add_tree(total: Column, root: Column) -> Column:
-        return total + value[F.aggregate(F.array_repeat(root, forest["max_depth"]), root, descend)]
-
-    roots = F.sequence(F.lit(0), forest["n_trees"] - 1)
-    mean = F.aggregate(roots, F.lit(0.0), add_tree) / forest["n_trees"]
-    within_range = F.least(F.greatest(mean, forest["lowest"]), forest["highest"])
-    return F.when(forest.isNotNull() & features.isNotNull(), within_range)
+    return Forests(materialize(fitted.select(*keys, forest)), keys, features, settings)
 
 
 def _within_limit(

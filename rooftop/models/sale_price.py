@@ -37,7 +37,7 @@ SALE_FOREST = ForestSettings(n_trees=50, max_depth=5)
 TUNING_GRID = tuple(ForestSettings(n_trees, depth) for n_trees in (20, 50) for depth in (5, 8))
 N_FOLDS = 3
 
-_POINTS_PER_TASK = 10_000
+_POINTS_PER_TASK = 50_000
 _MAX_TRAINING_TASKS = 2_000
 _CONCURRENT_FITS = 6
 _TUNING_SCHEMA = (

@@ -19,7 +19,7 @@ from rooftop.functions.dashboard import (
 )
 from rooftop.operators.joins import substring_join
 from rooftop.operators.ordering import number_rows, running_totals
-from rooftop.operators.staging import lookup, materialize
+from rooftop.operators.staging import computed_once, lookup, materialize
 from rooftop.schema import LISTING_COLUMNS, SEGMENT
 
 # A scope is a filter's choice of city and type. As in the filter itself, '' stands for "any".
@@ -42,7 +42,8 @@ def with_filter_bounds(filters: DataFrame) -> DataFrame:
 def in_every_scope(listings: DataFrame) -> DataFrame:
     """Repeat each row for the (at most four) scopes that include it, ready for an equi-join."""
     for key, name in zip(SCOPE, SEGMENT):
-        listings = listings.withColumn(key, F.explode(F.array_distinct(F.array(name, F.lit("")))))
+        choices = F.expr(f"if({name} = '', array(''), array({name}, ''))")
+        listings = listings.withColumn(key, F.explode(choices))
     return listings
 
 
@@ -66,7 +67,7 @@ def match_searches(
     """
     searches = views.select("view_id", search_words(F.col("search_text")).alias("words"))
     searches = searches.where(F.size("words") > 0)
-    texts = listings.withColumn("text", displayed_text())
+    texts = listings.select("*", computed_once(text=displayed_text()))
     match = _search_in_scan if searches.count() <= max_per_scan else _search_by_vocabulary
     return match(texts, searches).select("view_id", *listings.columns)
 
@@ -90,7 +91,8 @@ def view_pages(listings: DataFrame, views: DataFrame) -> DataFrame:
     ).where(F.col("_skip") >= 0)
     matches = (
         match_filters(listings, settings)
-        .where(matches_words(F.col("words")))
+        .select("*", computed_once(text=F.when(F.size("words") > 0, displayed_text())))
+        .where(matches_words(F.col("words"), F.col("text")))
         .withColumns(_sort_keys())
     )
     value_counts = materialize(

@@ -142,23 +142,21 @@ def _level() -> Column:
     return (whole + _LEVEL_OFFSET).alias("level")
 
 
-def _rounded_down(level: Column) -> Column:
-    """A level rounded down to a multiple of each power of two."""
-    return F.array_distinct(F.array(*(level.bitwiseAND(-(2**i)) for i in range(_LEVEL_BITS + 1))))
-
-
 def _in_blocks(rows: DataFrame) -> DataFrame:
     """Repeat each row for the blocks that hold its `level`. A block is named by its lowest level."""
-    return rows.withColumn("block", F.explode(_rounded_down(F.col("level")))).drop("level")
+    return (
+        rows.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_LEVEL_BITS))))
+        .where(F.getbit("level", "_bit") == 1)
+        .withColumn("block", F.expr("level >> _bit << _bit"))
+        .drop("level", "_bit")
+    )
 
 
 def _asked_blocks(requests: DataFrame, leveled: DataFrame) -> DataFrame:
     """For each city and `min_bedrooms` asked, the occupied blocks that cover it and all above."""
-    level = F.col("min_bedrooms").cast("bigint") + _LEVEL_OFFSET
-    return lookup(
-        requests.select("city", "min_bedrooms")
-        .distinct()
-        .withColumn("block", F.explode(_rounded_down(-level)))
-        .withColumn("block", -F.col("block"))
-        .join(_in_blocks(leveled.select("city", "level").distinct()), ["city", "block"], "semi")
-    )
+    # A listing's blocks are its level rounded down to powers of two, a request's are rounded up.
+    negated = -(F.col("min_bedrooms").cast("bigint") + _LEVEL_OFFSET)
+    asked = requests.select("city", "min_bedrooms", negated.alias("level")).distinct()
+    blocks = _in_blocks(asked).withColumn("block", -F.col("block"))
+    occupied = _in_blocks(leveled.select("city", "level").distinct())
+    return lookup(blocks.join(occupied, ["city", "block"], "semi"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftop.functions.parsing import normalize_type, parse_area, parse_number, parse_price
 from rooftop.functions.predicates import none_null
-from rooftop.operators.staging import lookup
+from rooftop.operators.staging import computed_once, lookup
 from rooftop.schema import LISTING_FIELDS, SEGMENT, SIZE_FEATURES
 
 NUMBER_PARSERS = {
@@ -113,13 +113,8 @@ def impute_means(listings: DataFrame, by: Sequence[str] = SEGMENT) -> DataFrame:
 
 
 def _with_parsed_numbers(raw: DataFrame) -> DataFrame:
-    """Add `_parsed_<name>` for each number.
-
-    They come out of a one-row generator because Spark would otherwise copy the parsing into every
-    later filter on them. Filters on the text columns still reach the scan.
-    """
-    numbers = [parse(F.col(name)).alias(f"_parsed_{name}") for name, parse in NUMBER_PARSERS.items()]
-    return raw.select("*", F.inline(F.array(F.struct(*numbers))))
+    numbers = {f"_parsed_{name}": parse(F.col(name)) for name, parse in NUMBER_PARSERS.items()}
+    return raw.select("*", computed_once(**numbers))
 
 
 def _names_where(conditions: Mapping[str, Column]) -> Column:

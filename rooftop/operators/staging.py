@@ -1,9 +1,6 @@
-"""Keep intermediate results, and broadcast them only after measuring them."""
+"""Compute intermediate results once, and broadcast them only after measuring them."""
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
@@ -12,7 +9,16 @@ from rooftop.sources.workspace import shared_folder
 BROADCAST_LIMIT_SETTING = "spark.rooftop.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
-_WORD_BYTES = 8
+_WORD_BYTES = "8L"
+
+
+def computed_once(**columns: Column) -> Column:
+    """Costly columns for a `select`, safe from being computed again by each later filter.
+
+    Spark copies a column's expression into every filter on it. These come out of a one-row
+    generator instead. Filters on the other columns still pass it and reach the scan.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,36 +28,41 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def lookup(table: DataFrame) -> DataFrame:
-    """Compute the smaller side of a join once, and have it broadcast if it proves small."""
-    return broadcast_if_small(materialize(table))
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a checkpointed or written table for broadcast if its measured size allows.
+    """Compute the smaller side of a join once, and mark it for broadcast if it proves small.
 
     A broadcast join never moves the large side, so hot keys cost nothing. Beyond the limit the
     join is an ordinary shuffle join, whose hot partitions adaptive execution splits.
     """
-    limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = _bytes_of(F.struct("*"), stored.schema)
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= limit else stored
+    measured = Observation()
+    stored = materialize(table.observe(measured, _total_bytes(table)))
+    return _for_join(stored, measured.get["n_bytes"])
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """The same as `lookup`, for a table that is already checkpointed or written."""
+    return _for_join(stored, stored.agg(_total_bytes(stored)).first().n_bytes)
+
+
+def _for_join(stored: DataFrame, n_bytes: int | None) -> DataFrame:
+    limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return F.broadcast(stored) if (n_bytes or 0) <= int(limit) else stored
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    row = " + ".join(_bytes_of(f"`{column.name}`", column.dataType) for column in table.schema)
+    return F.expr(f"sum({row}) AS n_bytes")
 
 
-def _bytes_of(value: Column, kind: DataType) -> Column:
-    """Roughly what a value takes in memory, whatever the length of its texts and arrays."""
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for roughly what a value takes in memory, whatever the length of its texts and arrays."""
     if isinstance(kind, StructType):
-        return reduce(operator.add, (_bytes_of(value[part.name], part.dataType) for part in kind))
+        return " + ".join(_bytes_of(f"{value}.`{part.name}`", part.dataType) for part in kind)
     if isinstance(kind, StringType):
-        content = F.octet_length(value).cast("bigint")
+        content = f"octet_length({value})"
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        content = F.array_size(value).cast("bigint") * _WORD_BYTES
+        content = f"array_size({value}) * {_WORD_BYTES}"
     elif isinstance(kind, ArrayType):
-        content = F.aggregate(
-            value,
-            F.lit(0).cast("bigint"),
-            lambda total, item: total + _bytes_of(item, kind.elementType),
-        )
+        content = f"aggregate({value}, 0L, (n, item) -> n + {_bytes_of('item', kind.elementType)})"
     else:
-        return F.lit(_WORD_BYTES)
-    return F.coalesce(content, F.lit(0)) + _WORD_BYTES
+        return _WORD_BYTES
+    return f"{_WORD_BYTES} + coalesce({content}, 0)"

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftop.operators.staging import computed_once
 from rooftop.schema import EXTERNAL_NAMES
 
 LARGE_FILE_BYTES = 4 * 1024**2
@@ -53,8 +54,7 @@ def delivered_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES
         "status",
         "n_missing_columns",
         F.col("line").isNotNull().alias("is_record"),
-        # A generator keeps later filters from being pushed below, and repeating, the parsing.
-        F.inline(F.array(F.struct(*_bound_fields()))),
+        computed_once(**_bound_fields()),
     )
 
 
@@ -96,9 +96,8 @@ def _unquote(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _bound_fields() -> list[Column]:
-    places = (F.col("places")[number].cast("int") - 1 for number in range(len(EXTERNAL_NAMES)))
-    return [
-        F.nullif(F.get("fields", place), F.lit("")).alias(name)
-        for name, place in zip(EXTERNAL_NAMES, places)
-    ]
+def _bound_fields() -> dict[str, Column]:
+    return {
+        name: F.expr(f"nullif(get(fields, int(places[{number}]) - 1), '')")
+        for number, name in enumerate(EXTERNAL_NAMES)
+    }
