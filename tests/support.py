@@ -1,5 +1,7 @@
 """Helpers to build input tables, run jobs on them and compare the results."""
 
+import contextlib
+import io
 import uuid
 from collections.abc import Mapping
 from pathlib import Path
@@ -117,6 +119,13 @@ def rows_of(dataframe):
     return dataframe.toArrow().to_pylist()
 
 
+def plan_of(dataframe):
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        dataframe.explain("formatted")
+    return text.getvalue()
+
+
 def only(rows, *names):
     """Some columns of a list of dicts."""
     return [{name: row[name] for name in names} for row in rows]
