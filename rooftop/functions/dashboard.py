@@ -38,7 +38,7 @@ def search_words(text: Column) -> Column:
 def displayed_text() -> Column:
     """A listing's displayed columns, lower-cased and separated by spaces, which no word holds."""
     numbers = (plain_decimal(F.col(name).cast("double")) for name in DISPLAYED_NUMBERS)
-    return F.concat_ws(" ", *(F.lower(name) for name in DISPLAYED_TEXTS), *numbers)
+    return F.concat_ws(" ", F.lower(F.concat_ws(" ", *DISPLAYED_TEXTS)), *numbers)
 
 
 def matches_words(words: Column, text: Column | None = None) -> Column:

@@ -10,6 +10,8 @@ CURRENCY = "MAD"
 MATCH_SCORE_FACTOR = 80
 
 _LARGEST_EXACT_WHOLE = float(2**53)
+# A number format with room for every decimal place that a double can have.
+_ALL_DIGITS = "0." + "#" * 340
 
 
 def price_label(price: Column) -> Column:
@@ -42,18 +44,6 @@ def match_score(rating: Column) -> Column:
 
 def plain_decimal(number: Column) -> Column:
     """A double without exponent or needless zeros: '3', '2.5', '12000000', '0.0001'."""
-    text = F.abs(number).cast("string")
-    digits = F.regexp_replace(text, r"\.|0*E.*", "")
-    n_whole = F.substring_index(text, "E", -1).try_cast("int") + 1
-    zero = F.lit("0")
-    magnitude = (
-        F.when(~text.contains("E"), text)
-        .when(n_whole <= 0, F.concat(F.lit("0."), F.repeat(zero, -n_whole), digits))
-        .when(n_whole >= F.length(digits), F.rpad(digits, n_whole, zero))
-        .otherwise(F.overlay(digits, F.lit("."), n_whole + 1, 0))
-    )
     is_whole = (number == F.rint(number)) & (F.abs(number) < _LARGEST_EXACT_WHOLE)
-    sign = F.when(number < 0, "-").otherwise("")
-    return F.when(is_whole, number.try_cast("bigint").cast("string")).otherwise(
-        F.concat(sign, magnitude)
-    )
+    in_full = F.call_function("format_number", number, F.lit(_ALL_DIGITS))
+    return F.when(is_whole, F.floor(number).cast("string")).otherwise(in_full)

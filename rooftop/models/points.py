@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rooftop.functions.randomness import in_training
-from rooftop.operators.staging import materialize
+from rooftop.operators.staging import materialize, task_count
 
 MAX_POINTS_PER_TASK = 50_000
 
@@ -86,7 +86,5 @@ def fit_each_group(
         return pa.table([[field] for field in fields], schema=arrow_schema)
 
     numbers = (F.col(name).cast("double").alias(f"_{place}") for place, name in enumerate(inputs))
-    # A stated number of partitions keeps Spark from merging them: the rows are light, the work not.
-    n_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = points.select(*keys, *numbers).repartition(n_tasks, *keys)
+    spread = points.select(*keys, *numbers).repartition(task_count(points), *keys)
     return spread.groupBy(*keys).applyInArrow(fit_group, schema)

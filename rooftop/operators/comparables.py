@@ -64,7 +64,7 @@ def similar_listing_summary(listings: DataFrame, requests: DataFrame) -> DataFra
             *distributions.price_range_columns(),
         )
     )
-    requests = with_loose_segment(requests)
+    requests = with_loose_segment(requests).withColumn("area", _range_centre())
     questions = requests.select(*LOOSE_SEGMENT, *SIZE_FEATURES).dropna().distinct()
     members = loose_members(cells.select(*SEGMENT).distinct(), requests)
     pairs = near_join(cells.join(lookup(members), list(SEGMENT)), questions, LOOSE_SEGMENT, SIMILAR)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rooftop.operators.staging import lookup, materialize
+from rooftop.operators.staging import lookup, materialize, task_count
 
 # For each column, an aggregate that can be applied to its own results: F.sum, F.min or F.max.
 Totals = Mapping[str, Callable[[str], Column]]
@@ -84,7 +84,7 @@ def top_rows(
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Range-partition the rows. The partition of origin breaks up any mass of equal ones."""
     with_origin = rows.withColumn("_origin", F.spark_partition_id())
-    return with_origin.repartitionByRange(*order, "_origin").drop("_origin")
+    return with_origin.repartitionByRange(task_count(rows), *order, "_origin").drop("_origin")
 
 
 def _earlier_slices(by: Sequence[str]) -> WindowSpec:

@@ -43,6 +43,15 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return _for_join(stored, stored.agg(_total_bytes(stored)).first().n_bytes)
 
 
+def task_count(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Stating it in a `repartition` keeps Spark from merging partitions by their compressed size,
+    which says little about the work where rows are alike or costly.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _for_join(stored: DataFrame, n_bytes: int | None) -> DataFrame:
     limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     return F.broadcast(stored) if (n_bytes or 0) <= int(limit) else stored
