@@ -12,9 +12,11 @@ from rooftop.plans import (
     loading,
     market,
     recommendation,
+    saved_models,
     site,
     training,
     valuation,
+    visitors,
 )
 from rooftop.streaming import feed, valuations
 
@@ -27,6 +29,8 @@ _JOB_MODULES = (
     valuation,
     comparables,
     training,
+    saved_models,
+    visitors,
     feed,
     valuations,
 )

@@ -1,15 +1,17 @@
 """Clustered valuation of the properties that visitors describe, with their similar listings."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftop.functions.predicates import is_valid_property, request_status
+from rooftop.models.clusters import Clusters
 from rooftop.models.points import to_points
-from rooftop.models.valuation import ClusteredModels, fit_cluster_models
-from rooftop.operators import distributions
+from rooftop.models.valuation import cluster_points, fit_cluster_forests, route
 from rooftop.operators.comparables import SIMILAR
+from rooftop.operators.distributions import CHART, price_charts
 from rooftop.operators.features import FULL_FEATURES, SEGMENT_CODES, index_categories, lookup_codes
 from rooftop.operators.joins import near_join
 from rooftop.operators.segments import (
@@ -20,6 +22,9 @@ from rooftop.operators.segments import (
 )
 from rooftop.operators.staging import broadcast_if_small, lookup, materialize
 from rooftop.schema import SEGMENT, SIZE_FEATURES
+from rooftop.session import side_by_side
+
+VALUATION = ("cluster_id", "prediction", "rmse")
 
 
 @dataclass(frozen=True)
@@ -27,44 +32,54 @@ class Appraisal:
     """Properties routed to the clusters of their loose segments.
 
     `routed` has the properties' own columns, `status`, `n_segment`, `k` and `cluster_id`.
-    `segments` lists every exact segment of the market.
+    `points` are the clustered points of those segments, `segments` all exact ones of the market.
     """
 
     routed: DataFrame
-    models: ClusteredModels
+    clusters: Clusters
+    points: DataFrame
     segments: DataFrame
 
     def prices(self) -> DataFrame:
-        """The properties with `prediction`, `rmse` and, where data is lacking, a `message`."""
-        priced = self.models.restricted_to(self.routed).price(self.routed)
+        """The properties with `prediction`, `rmse` and, where data is lacking, a `message`.
+
+        Forests are grown only for the clusters that some property was routed to.
+        """
+        keys = self.clusters.cluster_keys
+        in_use = self.points.join(lookup(self.routed.select(keys).distinct()), keys, "semi")
+        priced = fit_cluster_forests(self.clusters, in_use).score(self.routed)
         message = F.when(F.col("status") == "no_data", no_data_message(self.segments))
         return priced.withColumn("message", message)
 
-    def similar_listings(self, listings: DataFrame, key: str) -> DataFrame:
-        """Each property's `key` and `cluster_id`, with all listings of similar size in that cluster."""
-        point = [*SEGMENT, *SIZE_FEATURES]
-        similar = self._points_near(key, self.models.cluster_keys).select(key, "cluster_id", *point)
-        return listings.join(lookup(similar), point).select(key, "cluster_id", *listings.columns)
-
-    def reports(self, similar: DataFrame, key: str) -> DataFrame:
-        """The prices, with the counts, histogram and curve of the given `similar_listings`."""
-        nearby = self._points_near(key, list(LOOSE_SEGMENT))
-        prices = distributions.price_counts(similar, [key])
-        n_similar = F.aggregate("bin_counts", F.lit(0).cast("bigint"), lambda total, n: total + n)
-        histograms = distributions.price_histogram(prices, [key]).withColumn("n_similar", n_similar)
-        curve = F.sort_array(F.collect_list(F.struct("grid_no", "scaled")))["scaled"]
-        curves = distributions.price_density(prices, [key]).groupBy(key).agg(curve.alias("curve"))
+    def similar_listings(self, listings: DataFrame) -> DataFrame:
+        """Each `query_id` and its `cluster_id`, with all listings of similar size in it."""
+        point, owner = [*SEGMENT, *SIZE_FEATURES], ["query_id", "cluster_id"]
+        similar = self._points_near(self.clusters.cluster_keys).select(*owner, *point)
+        return listings.join(lookup(similar), point).select(*owner, *listings.columns)
+
+    def reports(self, similar: DataFrame) -> DataFrame:
+        """Each `query_id`'s valuation, with the count and the chart of its `similar` listings.
+
+        `n_nearby` counts the listings of similar size in all clusters of the segment.
+        """
+        prices, nearby, charts = side_by_side(
+            similar.sparkSession,
+            self.prices,
+            lambda: self._points_near(LOOSE_SEGMENT),
+            lambda: price_charts(similar, ["query_id"]),
+        )
+        n_nearby = nearby.groupBy("query_id").agg(F.sum("n").alias("n_nearby"))
+        segment = ("query_id", "status", "n_segment", "n_nearby")
         return (
-            self.prices()
-            .join(nearby.groupBy(key).agg(F.sum("n").alias("n_nearby")), key, "left")
-            .join(histograms, key, "left")
-            .join(curves, key, "left")
+            prices.join(n_nearby, "query_id", "left")
+            .join(charts.withColumnRenamed("n", "n_similar"), "query_id", "left")
             .fillna(0, ["n_nearby", "n_similar"])
+            .select(*segment, *VALUATION, "n_similar", *CHART, "message")
         )
 
-    def _points_near(self, key: str, within: list[str]) -> DataFrame:
-        properties = self.routed.select(key, *within, *SIZE_FEATURES)
-        return near_join(self.models.points, properties, within, SIMILAR)
+    def _points_near(self, within: Sequence[str]) -> DataFrame:
+        properties = self.routed.select("query_id", *within, *SIZE_FEATURES)
+        return near_join(self.points, properties, within, SIMILAR)
 
 
 def appraise(listings: DataFrame, properties: DataFrame) -> Appraisal:
@@ -78,7 +93,7 @@ def appraise(listings: DataFrame, properties: DataFrame) -> Appraisal:
     codes = index_categories(segments, SEGMENT, weight="n_segment")
     properties = with_loose_segment(properties)
     members = materialize(loose_members(lookup_codes(segments, codes, SEGMENT), properties))
-    models = fit_cluster_models(
+    clusters, clustered = cluster_points(
         points.join(broadcast_if_small(members).drop("n_segment"), list(SEGMENT)),
         LOOSE_SEGMENT,
         FULL_FEATURES,
@@ -91,4 +106,5 @@ def appraise(listings: DataFrame, properties: DataFrame) -> Appraisal:
         .fillna(0, ["n_segment"])
         .withColumn("status", request_status(is_valid_property(), F.col("n_segment") > 0))
     )
-    return Appraisal(materialize(models.route(described)), models, segments)
+    routed = route(described, clusters, clustered.where(F.col("train.n") > 0))
+    return Appraisal(materialize(routed), clusters, clustered, segments)

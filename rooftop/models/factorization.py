@@ -57,7 +57,9 @@ def factorize(
     return _solve_side(pairs, "city", types, settings), types
 
 
-def _solve_side(pairs: DataFrame, side: str, fixed: DataFrame, settings: FactorSettings) -> DataFrame:
+def _solve_side(
+    pairs: DataFrame, side: str, fixed: DataFrame, settings: FactorSettings
+) -> DataFrame:
     """The best factors of one side, given the `fixed` factors of the other."""
     rank, regularisation = settings.rank, settings.regularisation
 

@@ -1,10 +1,10 @@
 """One random forest of prices for each group of points, kept as a table and scored in the JVM."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftop.functions.predicates import all_finite
@@ -13,12 +13,14 @@ from rooftop.models import kernels
 from rooftop.models.points import (
     MAX_POINTS_PER_TASK,
     fit_each_group,
+    holdout_rmse,
     mean_training_price,
     oversized_groups,
 )
 from rooftop.operators.features import assemble_features
 from rooftop.operators.ordering import running_totals
-from rooftop.operators.staging import broadcast_if_small, lookup, materialize
+from rooftop.operators.staging import broadcast_if_small, lookup, materialize, task_count
+from rooftop.sources import datasets
 
 _FOREST_SCHEMA = (
     "feature array<tinyint>, value array<double>, child array<int>, lowest double, highest double"
@@ -40,36 +42,65 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Forests:
-    """Fitted forests: `table` has the `keys` and the `forest` of each group with training data."""
+    """Fitted forests: `table` has the `keys` and the `forest` of each group with training data.
+
+    If they have been measured, `errors` has the `rmse` of each group with held-out data.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     features: Sequence[str]
     settings: ForestSettings
+    errors: DataFrame | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`; null where the group has no forest or a feature is not finite.
+        """Add `prediction`, null without a forest or finite features, and any measured `rmse`.
 
         Each distinct point walks down every tree once, one projection per level.
         """
-        point = [*self.keys, *self.features]
+        keys, point = list(self.keys), [*self.keys, *self.features]
         walks = (
             rows.where(all_finite(self.features))
             .select(point)
             .distinct()
+            .repartition(task_count(rows), *point)
             .withColumn("x", assemble_features(self.features))
-            .join(self._lookup, list(self.keys))
+            .join(broadcast_if_small(self.table), keys)
             .select(*point, "x", "forest.*")
             .withColumn("node", F.explode(F.sequence(F.lit(0), F.lit(self.settings.n_trees - 1))))
         )
         for _ in range(self.settings.max_depth):
             walks = walks.withColumn("node", F.expr(_NEXT_NODE))
         predictions = walks.groupBy(*point).agg(F.expr(_MEAN_LEAF).alias("prediction"))
-        return rows.join(lookup(predictions), point, "left").select(*rows.columns, "prediction")
-
-    @cached_property
-    def _lookup(self) -> DataFrame:
-        return broadcast_if_small(self.table)
+        if self.errors is not None:
+            predictions = predictions.join(broadcast_if_small(self.errors), keys, "left")
+        results = predictions.columns[len(point) :]
+        return rows.join(lookup(predictions), point, "left").select(*rows.columns, *results)
+
+    def with_holdout_error(self, points: DataFrame) -> Self:
+        """The same forests, measured on the held-out side of `points`."""
+        held_out = self.score(points.where(F.col("test.n") > 0))
+        rmse = holdout_rmse(F.col("prediction")).alias("rmse")
+        return replace(self, errors=materialize(held_out.groupBy(*self.keys).agg(rmse)))
+
+    def save(self, location: str) -> None:
+        """Publish the forests. Their features and settings travel in the table's schema."""
+        description = {"features": list(self.features), **asdict(self.settings)}
+        with datasets.new_version(self.table.sparkSession, location) as folder:
+            self.table.withMetadata("forest", description).write.parquet(f"{folder}/trees")
+            if self.errors is not None:
+                self.errors.write.parquet(f"{folder}/errors")
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        """The forests last saved at `location`."""
+        folder = datasets.current_version(spark, location)
+        table = spark.read.parquet(f"{folder}/trees")
+        description = dict(table.schema["forest"].metadata)
+        features = description.pop("features")
+        is_measured = datasets.exists(spark, f"{folder}/errors")
+        errors = spark.read.parquet(f"{folder}/errors") if is_measured else None
+        return cls(table, table.columns[:-1], features, ForestSettings(**description), errors)
 
 
 def fit_forests(

@@ -1,5 +1,6 @@
 """The NumPy steps that run inside tasks, each on a bounded summary that Spark has prepared."""
 
+import math
 import sys
 
 import numpy as np
@@ -8,6 +9,8 @@ from pyspark import cloudpickle
 # Ship these functions with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ROUNDING_NOISE = 1e-9
+
 
 def kmeans(points, counts, k, max_iterations, tolerance, seed):
     """Cluster weighted points after standardising them, from a k-means++ start.
@@ -51,26 +54,28 @@ def grow_forest(points, counts, prices, n_trees, max_depth, max_bins, seed):
     amount = weight * (price / unit)
     varying = np.flatnonzero(np.ptp(points, axis=0) > 0)
     cuts = _split_candidates(points[:, varying], counts, max_bins)
-    bins = (points[:, varying, None] > cuts).sum(axis=2)[point]
+    bins = (points[:, varying, None] > cuts).sum(axis=2, dtype=np.int16)[point]
     levels, n_nodes, n_open = [], 0, n_trees
     while n_open:
         feature = np.full(n_open, -1, np.int8)
         value = np.bincount(node, amount) / np.bincount(node, weight) * unit
         column = cut = np.full(n_open, -1)
         if len(levels) < max_depth and len(varying):
-            column, cut = _best_splits(rng, node, bins, weight, amount, (n_open, *cuts.shape))
+            tried = _features_to_try(rng, node, bins, n_open)
+            column, cut = _best_splits(tried, node, bins, weight, amount, cuts.shape[1])
         splits = column >= 0
         feature[splits], value[splits] = varying[column[splits]], cuts[column[splits], cut[splits]]
         left = 2 * (np.cumsum(splits) - 1)
         n_nodes, n_open = n_nodes + n_open, 2 * splits.sum()
         levels.append((feature, value, (n_nodes + left).astype(np.int32)))
-        node, bins, weight, amount = (part[splits[node]] for part in (node, bins, weight, amount))
+        goes_on = np.flatnonzero(splits[node])
+        node, bins, weight, amount = (part[goes_on] for part in (node, bins, weight, amount))
         node = left[node] + (bins[np.arange(len(node)), column[node]] > cut[node])
     return tuple(np.concatenate(part) for part in zip(*levels))
 
 
 def solve_factors(equations, n_ratings, regularisation):
-    """Solve a batch of ridge regressions, each given as its Gram matrix plus a right-hand column."""
+    """Solve a batch of ridge regressions, each a Gram matrix followed by a right-hand column."""
     ridge = regularisation * n_ratings[:, None, None] * np.eye(equations.shape[1])
     return np.linalg.solve(equations[:, :, :-1] + ridge, equations[:, :, -1:])[:, :, 0]
 
@@ -127,21 +132,30 @@ def _split_candidates(points, counts, max_bins):
     return cuts
 
 
-def _best_splits(rng, node, bins, weight, amount, shape):
-    """Each node's best feature, or -1, and cut; among a random third of the features that help."""
-    n_open, n_features, n_bins = shape
-    slot = ((node[:, None] * n_features + np.arange(n_features)) * n_bins + bins).ravel()
+def _features_to_try(rng, node, bins, n_open):
+    """For each node a random third of the features, preferring those that vary within it."""
+    example = np.empty((n_open, bins.shape[1]), bins.dtype)
+    example[node] = bins
+    varies = [np.bincount(node, differs) > 0 for differs in (bins != example[node]).T]
+    turns = np.argsort(rng.random(example.shape) - np.transpose(varies), axis=1)
+    return turns[:, : math.ceil(bins.shape[1] / 3)]
+
+
+def _best_splits(tried, node, bins, weight, amount, n_bins):
+    """The feature and cut that lower each node's squared error most; feature -1 if none does."""
+    n_open, n_tried = tried.shape
+    shape = (n_open, n_tried, n_bins)
+    first_slot = (node[:, None] * n_tried + np.arange(n_tried)) * n_bins
+    slot = (first_slot + np.take_along_axis(bins, tried[node], axis=1)).ravel()
     left_weight, left_amount = (
-        np.bincount(slot, part.repeat(n_features), np.prod(shape)).reshape(shape).cumsum(axis=2)
+        np.bincount(slot, part.repeat(n_tried), math.prod(shape)).reshape(shape).cumsum(axis=2)
         for part in (weight, amount)
     )
     right_weight = left_weight[:, :, -1:] - left_weight
-    right_amount = left_amount[:, :, -1:] - left_amount
-    contrast = left_amount * right_weight - right_amount * left_weight
-    is_real = np.abs(contrast) > 1e-9 * left_amount * right_weight
+    expected = left_amount * right_weight
+    contrast = np.abs(expected - (left_amount[:, :, -1:] - left_amount) * left_weight)
+    is_real = contrast > _ROUNDING_NOISE * expected
     gain = np.divide(contrast**2, left_weight * right_weight, out=np.zeros(shape), where=is_real)
-    best = gain.max(axis=2)
-    turn = np.where(best > 0, rng.random(best.shape), 1).argsort(axis=1).argsort(axis=1)
-    column = np.where(3 * turn < n_features, best, 0).argmax(axis=1)
-    chosen = np.arange(n_open), column
-    return np.where(best[chosen] > 0, column, -1), gain[chosen].argmax(axis=1)
+    turn, cut = np.divmod(gain.reshape(n_open, -1).argmax(axis=1), n_bins)
+    nodes = np.arange(n_open)
+    return np.where(gain[nodes, turn, cut] > 0, tried[nodes, turn], -1), cut

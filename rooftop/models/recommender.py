@@ -6,6 +6,7 @@ so a high score means that the type is a prized one there.
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from rooftop.functions.labels import match_score
 from rooftop.models.factorization import FactorSettings, factorize
 from rooftop.models.points import holdout_rmse, mean_training_price, to_points
-from rooftop.operators.budgets import match_briefs
 from rooftop.operators.ordering import top_rows
 from rooftop.operators.staging import lookup, materialize
 from rooftop.schema import SEGMENT
@@ -47,7 +47,9 @@ class Recommender:
             joined = joined.join(lookup(self._factors(side)), side, "left")
         return joined.select(*rows.columns, _predicted_rating())
 
-    def best_pairs(self, per: str, k: int = TOP_K, types_per_pass: int = TYPES_PER_PASS) -> DataFrame:
+    def best_pairs(
+        self, per: str, k: int = TOP_K, types_per_pass: int = TYPES_PER_PASS
+    ) -> DataFrame:
         """The `k` best-scoring trained pairs per 'city' or per 'ptype', with their `rank_no`.
 
         Each task scores its cities against a bounded batch of types and passes on only its best
@@ -79,17 +81,17 @@ class Recommender:
             .select(per, "rank_no", "n_listings", other, "predicted_rating")
         )
 
-    def recommend(self, listings: DataFrame, briefs: DataFrame, k: int = TOP_K) -> DataFrame:
-        """Pair each brief with all fitting listings of its city's `k` best types, and their scores."""
+    def keep_recommended(self, listings: DataFrame, k: int = TOP_K) -> DataFrame:
+        """The listings of their city's `k` best types, with that type's rating and match score."""
         scores = with_match_score(self.best_pairs("city", k).drop("rank_no"))
-        return match_briefs(listings, briefs).join(lookup(scores), list(SEGMENT))
+        return listings.join(lookup(scores), list(SEGMENT))
 
     def save(self, location: str) -> None:
         """Publish the factors together with their labels."""
         datasets.publish(self.table, location)
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str) -> "Recommender":
+    def load(cls, spark: SparkSession, location: str) -> Self:
         """The model last saved at `location`."""
         return cls(datasets.read_published(spark, location))
 
@@ -121,7 +123,9 @@ def rating_matrix(listings: DataFrame) -> DataFrame:
     return pairs.withColumn("rank_no", F.row_number().over(dearest_first)).drop("avg_price")
 
 
-def fit_recommender(listings: DataFrame, settings: FactorSettings = FactorSettings()) -> Recommender:
+def fit_recommender(
+    listings: DataFrame, settings: FactorSettings = FactorSettings()
+) -> Recommender:
     """Train on the training side of the listings, which are scanned once."""
     return _fit_points(to_points(listings, SEGMENT), settings)
 
@@ -139,13 +143,13 @@ def holdout_error(listings: DataFrame, settings: FactorSettings = FactorSettings
         }
     )
     counts = {"n_ratings": "n", "n_train": "train.n", "n_cold": "cold.n", "n_scored": "scored.n"}
-    guesses = {
-        "rmse": F.col("predicted_rating") * PRICE_PER_RATING,
-        "baseline_rmse": F.col("baseline"),
+    errors = {
+        "rmse": holdout_rmse(F.col("predicted_rating") * PRICE_PER_RATING, "scored"),
+        "baseline_rmse": holdout_rmse(F.col("baseline"), "scored"),
     }
     return scored.agg(
         *(F.coalesce(F.sum(source), F.lit(0)).alias(name) for name, source in counts.items()),
-        *(price_rating(holdout_rmse(guess, "scored")).alias(name) for name, guess in guesses.items()),
+        *(price_rating(error).alias(name) for name, error in errors.items()),
     )
 
 

@@ -7,11 +7,12 @@ over all of them. The codes count as plain numbers, so there may be any number o
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 from statistics import fmean
+from typing import Self
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,7 @@ from rooftop.operators.features import (
 )
 from rooftop.operators.staging import broadcast_if_small, materialize
 from rooftop.schema import SALE, SEGMENT, SIZE_FEATURES
+from rooftop.session import side_by_side
 from rooftop.sources import datasets
 
 SALE_FOREST = ForestSettings(n_trees=50, max_depth=5)
@@ -39,7 +41,6 @@ N_FOLDS = 3
 
 _POINTS_PER_TASK = 50_000
 _MAX_TRAINING_TASKS = 2_000
-_CONCURRENT_FITS = 6
 _TUNING_SCHEMA = (
     "n_trees int, max_depth int, n_listings bigint, fold_rmse array<double>, "
     "cv_rmse double, baseline_rmse double, is_best boolean"
@@ -57,7 +58,7 @@ class SalePriceModel:
     segments: DataFrame
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `is_on_sale`, for the row's city and type, and `prediction`; also works on a stream."""
+        """Add `is_on_sale`, for the row's city and type, and `prediction`; works on streams too."""
         coded = rows.join(broadcast_if_small(self.segments), list(SEGMENT), "left")
         is_on_sale = F.col("city_idx").isNotNull().alias("is_on_sale")
         prediction = F.lit(None).cast("double")
@@ -86,7 +87,7 @@ class SalePriceModel:
                 self.forest.save(f"{folder}/forest")
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str) -> "SalePriceModel":
+    def load(cls, spark: SparkSession, location: str) -> Self:
         """The model last saved at `location`."""
         folder = datasets.current_version(spark, location)
         is_trained = datasets.exists(spark, f"{folder}/forest")
@@ -114,13 +115,9 @@ def tune_sale_model(
     if n_filled < n_folds:
         rows = [(s.n_trees, s.max_depth, n_listings or 0, None, None, None, False) for s in grid]
         return spark.createDataFrame(rows, _TUNING_SCHEMA), None
-    fold_error = inheritable_thread_target(spark)(_fold_error)
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        trials = {
-            settings: [pool.submit(fold_error, points, fold, settings) for fold in range(n_folds)]
-            for settings in (*reversed(grid), None)
-        }
-    errors = {settings: [trial.result() for trial in folds] for settings, folds in trials.items()}
+    candidates = (*grid, None)
+    trials = (partial(_fold_error, points, fold, s) for s in candidates for fold in range(n_folds))
+    errors = dict(zip(candidates, batched(side_by_side(spark, *trials), n_folds)))
     baseline = fmean(errors[None])
     best = min(grid, key=lambda s: (fmean(errors[s]), s.n_trees, s.max_depth))
     rows = [
@@ -137,9 +134,8 @@ def _sale_points(listings: DataFrame, part: str) -> DataFrame:
     """
     is_sale = F.col("deal") == SALE
     sizes = (F.when(is_sale, F.col(name)).alias(name) for name in SIZE_FEATURES)
-    points = materialize(
-        listings.groupBy(*SEGMENT, part, *sizes).agg(price_statistics(F.col("price")).alias("prices"))
-    )
+    prices = price_statistics(F.col("price")).alias("prices")
+    points = materialize(listings.groupBy(*SEGMENT, part, *sizes).agg(prices))
     codes = index_categories(points, SEGMENT, weight="prices.n")
     return materialize(lookup_codes(points.where(F.col("area").isNotNull()), codes, SEGMENT))
 

@@ -6,17 +6,18 @@ by size and place, and then learns one forest per cluster.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftop.functions.predicates import is_valid_property, request_status
 from rooftop.models.clusters import Clusters, fit_clusters
 from rooftop.models.forest import Forests, ForestSettings, fit_forests
-from rooftop.models.points import holdout_rmse, to_points
-from rooftop.operators.staging import broadcast_if_small, lookup, materialize
-from rooftop.schema import SEGMENT
+from rooftop.models.points import to_points
+from rooftop.operators.staging import lookup, materialize
+from rooftop.schema import SEGMENT, SIZE_FEATURES
+from rooftop.sources import datasets
 
 BASIC_FOREST = ForestSettings(n_trees=20, max_depth=5)
 CLUSTER_FOREST = ForestSettings(n_trees=50, max_depth=5)
@@ -43,62 +44,62 @@ def price_by_area(listings: DataFrame, requests: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ClusteredModels:
-    """The clusters of some groups, and their `points` with a `cluster_id`.
-
-    The forests and their errors are computed when first used, since routing needs neither.
-    """
+    """The clusters of some groups, and their forests with their held-out errors."""
 
     clusters: Clusters
-    points: DataFrame
-
-    @property
-    def cluster_keys(self) -> list[str]:
-        """The columns that identify one cluster."""
-        return [*self.clusters.keys, "cluster_id"]
-
-    @cached_property
-    def forests(self) -> Forests:
-        """The forest of each cluster that has training listings."""
-        return fit_forests(self.points, self.cluster_keys, self.clusters.features, CLUSTER_FOREST)
-
-    @cached_property
-    def errors(self) -> DataFrame:
-        """The `rmse` of each cluster's forest on the cluster's held-out listings, if it has any."""
-        held_out = self.forests.score(self.points.where(F.col("test.n") > 0))
-        rmse = holdout_rmse(F.col("prediction")).alias("rmse")
-        return materialize(held_out.groupBy(*self.cluster_keys).agg(rmse))
-
-    def route(self, rows: DataFrame) -> DataFrame:
-        """Add `k` and `cluster_id`: the nearest cluster if it has a forest, else the first that has."""
-        keys = list(self.clusters.keys)
-        trained = (
-            self.points.where(F.col("train.n") > 0)
-            .groupBy(*keys)
-            .agg(F.collect_set("cluster_id").alias("_trained"))
-        )
-        nearest = F.col("cluster_id")
-        chosen = F.when(F.array_contains("_trained", nearest), nearest)
-        return (
-            self.clusters.assign(rows)
-            .join(lookup(trained), keys, "left")
-            .withColumn("cluster_id", chosen.otherwise(F.array_min("_trained")))
-            .select(*rows.columns, "k", "cluster_id")
-        )
+    forests: Forests
 
-    def price(self, routed: DataFrame) -> DataFrame:
-        """Add the `prediction` and `rmse` of the cluster that `route` chose for each row."""
-        errors = broadcast_if_small(self.errors)
-        return self.forests.score(routed).join(errors, self.cluster_keys, "left")
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `k`, `cluster_id`, and the `prediction` and `rmse` of that cluster's forest."""
+        return self.forests.score(route(rows, self.clusters, self.forests.table))
 
-    def restricted_to(self, routed: DataFrame) -> "ClusteredModels":
-        """Only the clusters that `routed` uses, so that pricing it grows no other forests."""
-        used = lookup(routed.select(*self.cluster_keys).distinct())
-        return ClusteredModels(self.clusters, self.points.join(used, self.cluster_keys, "semi"))
+    def save(self, location: str) -> None:
+        """Publish the clusters and the forests together."""
+        with datasets.new_version(self.clusters.table.sparkSession, location) as folder:
+            self.clusters.table.write.parquet(f"{folder}/clusters")
+            self.forests.save(f"{folder}/forests")
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        """The models last saved at `location`."""
+        folder = datasets.current_version(spark, location)
+        forests = Forests.load(spark, f"{folder}/forests")
+        centres = spark.read.parquet(f"{folder}/clusters")
+        return cls(Clusters(centres, forests.keys[:-1], forests.features), forests)
 
 
 def fit_cluster_models(
-    points: DataFrame, keys: Sequence[str], features: Sequence[str]
+    points: DataFrame, keys: Sequence[str] = SEGMENT, features: Sequence[str] = SIZE_FEATURES
 ) -> ClusteredModels:
     """Fit the clustered model of each group of `points.to_points`."""
+    clusters, clustered = cluster_points(points, keys, features)
+    return ClusteredModels(clusters, fit_cluster_forests(clusters, clustered))
+
+
+def cluster_points(
+    points: DataFrame, keys: Sequence[str], features: Sequence[str]
+) -> tuple[Clusters, DataFrame]:
+    """The clusters of each group, and the points with their `cluster_id`."""
     clusters = fit_clusters(points, keys, features)
-    return ClusteredModels(clusters, materialize(clusters.assign(points).drop("k", "distance")))
+    return clusters, materialize(clusters.assign(points).drop("k", "distance"))
+
+
+def fit_cluster_forests(clusters: Clusters, clustered: DataFrame) -> Forests:
+    """Fit a forest to each cluster with training listings, and measure it on the held-out ones."""
+    keys = clusters.cluster_keys
+    forests = fit_forests(clustered, keys, clusters.features, CLUSTER_FOREST)
+    return forests.with_holdout_error(clustered)
+
+
+def route(rows: DataFrame, clusters: Clusters, trained: DataFrame) -> DataFrame:
+    """Add `k` and `cluster_id`: the nearest if it is among the `trained`, or else their first."""
+    keys = list(clusters.keys)
+    choices = trained.groupBy(*keys).agg(F.collect_set("cluster_id").alias("_trained"))
+    nearest = F.col("cluster_id")
+    chosen = F.when(F.array_contains("_trained", nearest), nearest)
+    return (
+        clusters.assign(rows)
+        .join(lookup(choices), keys, "left")
+        .withColumn("cluster_id", chosen.otherwise(F.array_min("_trained")))
+        .select(*rows.columns, "k", "cluster_id")
+    )

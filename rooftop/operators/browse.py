@@ -73,7 +73,7 @@ def match_searches(
 
 
 def sort_listings(listings: DataFrame, by: str = DEFAULT_SORT, ascending: bool = True) -> DataFrame:
-    """Give every listing its `row_no` and `page_no`. Ties go by all columns, so none is left open."""
+    """Give every listing its `row_no` and `page_no`. Ties go by all the other columns."""
     ties = [name for name in LISTING_COLUMNS if name != by]
     numbered = number_rows(listings, [F.asc(by) if ascending else F.desc(by), *ties])
     page_no = F.expr(f"(row_no - 1) div {PAGE_SIZE}").alias("page_no")

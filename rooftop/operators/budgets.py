@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rooftop.functions.predicates import fits_budget, is_valid_brief, request_status
 from rooftop.operators.ordering import running_totals, top_rows
 from rooftop.operators.staging import lookup, materialize
+from rooftop.session import side_by_side
 
 SHORTLIST_SIZE = 10
 
@@ -72,10 +73,15 @@ def shortlists(
         "n_affordable": (F.sum, F.lit(1)),
         "n_recommended": (F.sum, is_recommended.cast("int")),
     }
+    checked, totals, best = side_by_side(
+        listings.sparkSession,
+        lambda: with_brief_status(requests, listings),
+        lambda: _totals_within_budget(scored, requests, measures),
+        lambda: _best_within_budget(scored.where(is_recommended), requests, size),
+    )
     return (
-        with_brief_status(requests, listings)
-        .join(_totals_within_budget(scored, requests, measures), "request_id", "left")
-        .join(_best_within_budget(scored.where(is_recommended), requests, size), "request_id", "left")
+        checked.join(totals, "request_id", "left")
+        .join(best, "request_id", "left")
         .select(
             "request_id",
             "status",
@@ -143,7 +149,7 @@ def _level() -> Column:
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Repeat each row for the blocks that hold its `level`. A block is named by its lowest level."""
+    """Repeat each row for the blocks that hold its `level`, each named by its lowest level."""
     return (
         rows.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_LEVEL_BITS))))
         .where(F.getbit("level", "_bit") == 1)

@@ -15,6 +15,7 @@ from rooftop.operators.trends import even_grid, grid_value
 
 HISTOGRAM_BINS = 15
 CURVE_POINTS = 200
+CHART = ("min_price", "max_price", "bin_counts", "curve")
 
 _NEGLIGIBLE_DENSITY = 1e-100
 # Distances in bandwidths. At the first the Gaussian kernel is exactly 0 as a double; at the
@@ -120,6 +121,15 @@ def price_density(
     )
 
 
+def price_charts(listings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group with `n`, the price range, the `bin_counts` and the `curve` over them."""
+    prices = price_counts(listings, by)
+    n = F.aggregate("bin_counts", F.lit(0).cast("bigint"), lambda total, count: total + count)
+    curve = F.sort_array(F.collect_list(F.struct("grid_no", "scaled")))["scaled"]
+    curves = price_density(prices, by).groupBy(*by).agg(curve.alias("curve"))
+    return price_histogram(prices, by).withColumn("n", n).join(curves, list(by), "left")
+
+
 def weighted_spread(counts: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """`n`, and `min_`, `max_` and sample deviation `sd_` of each column, for rows weighted by `n`.
 

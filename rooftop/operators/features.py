@@ -82,6 +82,8 @@ def standardize(
     return listings.join(lookup(scales), list(by)).select(*listings.columns, *map(score, features))
 
 
-def split_train_test(listings: DataFrame, share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+def split_train_test(
+    listings: DataFrame, share: float = TRAIN_SHARE, seed: int = SEED
+) -> DataFrame:
     """Add `is_train`, by advert, so that none is both learnt from and held out."""
     return listings.withColumn("is_train", in_training(share, seed))

@@ -77,7 +77,7 @@ def filtered_price_pages(listings: DataFrame, requests: DataFrame) -> DataFrame:
         .select("request_id", "row_no", *SCOPE, "position", "max_price")
     )
     ordered = number_rows(offers, ["price", "listing_id"], by=SCOPE)
-    # Spark sizes `wanted` as if the pages had not been spelt out, so it must not choose a broadcast.
+    # Spark sizes `wanted` as if the pages had not been spelt out, so it must not broadcast it.
     return (
         wanted.hint("merge")
         .join(ordered.withColumnRenamed("row_no", "position"), [*SCOPE, "position"])

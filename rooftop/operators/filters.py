@@ -59,8 +59,10 @@ def filter_listings(
 ) -> DataFrame:
     """Apply the dashboard's filter. Empty settings, and a `max_price` of 0, set no condition."""
     chosen = {name: value for name, value in (("city", city), ("ptype", ptype)) if value}
-    in_range = F.col("price").between(lowest_price(F.lit(min_price)), highest_price(F.lit(max_price)))
-    return filter_equals(listings, **chosen).where(in_range)
+    if min_price or max_price:
+        limits = lowest_price(F.lit(min_price)), highest_price(F.lit(max_price))
+        listings = listings.where(F.col("price").between(*limits))
+    return filter_equals(listings, **chosen)
 
 
 def search_listings(listings: DataFrame, text: str) -> DataFrame:

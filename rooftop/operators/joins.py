@@ -1,4 +1,4 @@
-"""Joins on closeness and on substrings, expressed as equi-joins so that no pairs are tried blindly."""
+"""Joins on closeness and on substrings, as equi-joins, so that no pairs are tried blindly."""
 
 from collections.abc import Mapping, Sequence
 

@@ -19,24 +19,22 @@ def number_rows(
     rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add `row_no`, which counts the rows of each group from 1 in the given order."""
+    place = {
+        # Unlike its fields, a struct can be joined on when they are null, or when there are none.
+        "_group": F.struct(F.lit(0), *by),
+        "_slice": F.spark_partition_id(),
+        "_serial": F.monotonically_increasing_id(),
+    }
     in_order = _sliced(rows, [*by, *order]).sortWithinPartitions(*by, *order)
-    slices = materialize(
-        in_order.withColumns(
-            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
-    piece = F.struct(*by, "_slice").alias("_piece")
-    rows_before = F.coalesce(F.sum("_rows").over(_earlier_slices(by)), F.lit(0))
+    slices = materialize(in_order.withColumns(place))
+    rows_before = F.coalesce(F.sum("_rows").over(_earlier_slices(["_group"])), F.lit(0))
     shifts = (
-        slices.groupBy(*by, "_slice")
+        slices.groupBy("_group", "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select(piece, (rows_before + 1 - F.col("_first")).alias("_shift"))
-    )
-    return (
-        slices.select("*", piece)
-        .join(lookup(shifts), "_piece")
-        .select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias("row_no"))
+        .select("_group", "_slice", (rows_before + 1 - F.col("_first")).alias("_shift"))
     )
+    row_no = (F.col("_serial") + F.col("_shift")).alias("row_no")
+    return slices.join(lookup(shifts), ["_group", "_slice"]).select(*rows.columns, row_no)
 
 
 def running_totals(

@@ -15,7 +15,7 @@ from rooftop.schema import SIZE_FEATURES, SUBMARKET
 CHARTED_TYPES = ("maisons", "appartements", "villa&riad")
 CHARTED_CITIES = ("Casablanca", "Tanger", "Marrakech", "Rabat", "Agadir", "Essaouira", "Ifrane")
 
-_PRICE_CHARTS = {"price_by_deal": "deal", "price_by_type": "ptype", "price_by_city": "city"}
+_PRICES = {"price_by_deal": "deal", "price_by_type": "ptype", "price_by_city": "city"}
 _SHARES = {"pct_rent": "pct_rent", "pct_sale": "pct_sale"}
 _SIZES = {"avg_bedrooms": "avg_bedrooms", "avg_area": "avg_area"}
 _TRENDS = {"trend_slope": "line.slope", "trend_intercept": "line.intercept"}
@@ -48,7 +48,7 @@ def analysis_report(
     lines = totals_by().unpivot([], list(SIZE_FEATURES), "label", "line")
     sizes = totals_by("city", "ptype").where(F.col("city").isin(*cities))
     charts = [
-        *(_figures(totals_by(key), {name: "avg_price"}, key) for name, key in _PRICE_CHARTS.items()),
+        *(_figures(totals_by(key), {name: "avg_price"}, key) for name, key in _PRICES.items()),
         _figures(shares, _SHARES, "label"),
         _figures(_for_each_label(lines, SIZE_FEATURES), _TRENDS, "label"),
         _figures(sizes, _SIZES, "ptype", F.col("city")),

@@ -20,7 +20,7 @@ def comparables_in_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each property under appraisal, the similar listings of the cluster that values it."""
     listings = clean_listings(spark, data_dir)
     appraisal = appraise(listings, read_table(spark, data_dir, "query_points"))
-    return appraisal.similar_listings(listings, "query_id")
+    return appraisal.similar_listings(listings)
 
 
 def comparable_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,17 @@ from rooftop.sources.tables import read_requests, read_table
 from rooftop.sources.workspace import output_folder
 
 
-def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures: the number of listings and their mean price, area and bedrooms."""
-    return market.market_kpis(clean_listings(spark, data_dir))
+def market_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    city: str | None = None,
+    ptype: str | None = None,
+    min_price: float = 0.0,
+    max_price: float = 0.0,
+) -> DataFrame:
+    """The number of listings and their mean price, area and bedrooms, overall or under a filter."""
+    listings = clean_listings(spark, data_dir)
+    return market.market_kpis(filters.filter_listings(listings, city, ptype, min_price, max_price))
 
 
 def dashboard_facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +67,8 @@ def sort_listings(
     return browse.sort_listings(clean_listings(spark, data_dir), by, ascending)
 
 
-def page_listings(
-    spark: SparkSession, data_dir: str, page_no: int = 0, by: str = DEFAULT_SORT
-) -> DataFrame:
-    """One early page of the catalogue; by default the one on which the dashboard opens."""
-    return filters.page_listings(clean_listings(spark, data_dir), page_no, by)
-
-
 def dashboard_view_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page of ten listings that each saved view shows after filtering, searching and sorting."""
+    """The ten listings that each saved view shows after filtering, searching and sorting."""
     views = read_table(spark, data_dir, "dashboard_views")
     return browse.view_pages(clean_listings(spark, data_dir), views)
 

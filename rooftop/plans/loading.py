@@ -17,12 +17,19 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_listings(read_table(spark, data_dir, "listings_raw"))
 
 
+def parse_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scraped row with typed numbers, null where they are unreadable; nothing is dropped."""
+    return cleaning.parse_listings(read_table(spark, data_dir, "listings_raw"))
+
+
 def load_indexed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean listings with frequency-ranked codes for city, district, deal and type."""
     return features.with_category_codes(clean_listings(spark, data_dir))
 
 
-def rejected_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine the scraped rows that cleaning drops, with the columns at fault."""
     rejected = cleaning.rejected_listings(read_table(spark, data_dir, "listings_raw"))
     return publish(rejected, f"{output_folder(spark, output_dir)}/rejected_listings")

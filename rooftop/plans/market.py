@@ -6,6 +6,7 @@ Unless a job groups by deal, rents and sale prices are pooled, and every repeat
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftop.operators import distributions, market, report, trends
+from rooftop.operators.filters import filter_listings
 from rooftop.operators.sampling import SCATTER_SAMPLE_SIZE, sample_groups
 from rooftop.plans.loading import clean_listings
 from rooftop.schema import SEGMENT, SIZE_FEATURES, SUBMARKET
@@ -29,23 +30,25 @@ def avg_price_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.averages(clean_listings(spark, data_dir), ["city"], ["price"])
 
 
-def avg_bedrooms_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean number of bedrooms of each property type in each city."""
-    return market.averages(clean_listings(spark, data_dir), SEGMENT, ["bedrooms"])
+def avg_bedrooms_by_type(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
+    """The mean number of bedrooms of each property type, in every city or in one."""
+    listings = filter_listings(clean_listings(spark, data_dir), city=city)
+    return market.averages(listings, SEGMENT, ["bedrooms"])
 
 
-def avg_area_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean floor area of each property type in each city."""
-    return market.averages(clean_listings(spark, data_dir), SEGMENT, ["area"])
+def avg_area_by_type(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
+    """The mean floor area of each property type, in every city or in one."""
+    listings = filter_listings(clean_listings(spark, data_dir), city=city)
+    return market.averages(listings, SEGMENT, ["area"])
 
 
-def rent_sale_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shares of listings for rent and for sale in each property type."""
-    return market.rent_sale_share(clean_listings(spark, data_dir))
+def rent_sale_share(spark: SparkSession, data_dir: str, ptype: str | None = None) -> DataFrame:
+    """The shares of listings for rent and for sale, in every property type or in one."""
+    return market.rent_sale_share(filter_listings(clean_listings(spark, data_dir), ptype=ptype))
 
 
 def district_price_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean prices and the price per square metre by deal, city, district and type, with subtotals."""
+    """Mean prices and prices per square metre by deal, city, district and type, with subtotals."""
     return market.district_breakdown(clean_listings(spark, data_dir))
 
 

@@ -31,7 +31,9 @@ def top_types_per_city(spark: SparkSession, data_dir: str, k: int = recommender.
     return recommender.with_match_score(model.ranking("city", k))
 
 
-def top_cities_per_type(spark: SparkSession, data_dir: str, k: int = recommender.TOP_K) -> DataFrame:
+def top_cities_per_type(
+    spark: SparkSession, data_dir: str, k: int = recommender.TOP_K
+) -> DataFrame:
     """The cities that the model scores highest for each property type."""
     return recommender.fit_recommender(clean_listings(spark, data_dir)).ranking("ptype", k)
 
@@ -53,7 +55,7 @@ def recommend_listings(
     model = recommender.fit_recommender(listings)
     checked = budgets.with_brief_status(briefs, model.labels("city"))
     publish(checked.where(F.col("status") != "ok"), f"{folder}/unanswered_briefs", "json")
-    recommended = model.recommend(listings, briefs).select(
+    recommended = model.keep_recommended(budgets.match_briefs(listings, briefs)).select(
         "brief_id", *LISTING_COLUMNS, "predicted_rating", "match_score"
     )
     return publish(recommended, f"{folder}/recommendations", "json")

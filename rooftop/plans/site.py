@@ -1,19 +1,37 @@
 """The restartable job that publishes everything that the site's pages load."""
 
-from collections.abc import Callable
-from functools import cache, reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftop.models.recommender import fit_recommender, with_match_score
 from rooftop.operators import cleaning, features, market, report, segments
+from rooftop.session import side_by_side
 from rooftop.sources import datasets
 from rooftop.sources.tables import read_table, table_state
 from rooftop.sources.workspace import output_folder
 
+Recipes = Mapping[str, Callable[[DataFrame], DataFrame]]
 
-def refresh_site_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+FROM_SCRAPED_ROWS: Recipes = {
+    "load_indexed_listings": lambda raw: features.with_category_codes(cleaning.clean_listings(raw)),
+    "rejected_listings": cleaning.rejected_listings,
+}
+# These read the published listings, which are already typed, instead of parsing the text again.
+FROM_CLEAN_LISTINGS: Recipes = {
+    "market_kpis": market.market_kpis,
+    "dashboard_facets": market.facets,
+    "analysis_report": report.analysis_report,
+    "segment_profiles": segments.segment_profiles,
+    "top_types_per_city": lambda clean: with_match_score(fit_recommender(clean).ranking("city")),
+}
+
+
+def refresh_site_data(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the site's seven datasets as one release, and return how many rows each has.
 
     A release is the folder `site/releases/<state of the input>`. Running again on the same input
@@ -23,42 +41,28 @@ def refresh_site_data(spark: SparkSession, data_dir: str, output_dir: str | None
     site = f"{output_folder(spark, output_dir)}/site"
     raw = read_table(spark, data_dir, "listings_raw")
     release = f"{site}/releases/{table_state(raw)}"
-
-    @cache
-    def dataset(name: str) -> DataFrame:
-        if datasets.is_published(spark, f"{release}/{name}"):
-            return datasets.read_published(spark, f"{release}/{name}")
-        source, build = _RECIPES[name]
-        return datasets.publish(build(dataset(source) if source else raw), f"{release}/{name}")
-
-    entries = [
-        dataset(name).agg(
-            F.lit(name).alias("dataset"),
-            F.count("*").alias("n_rows"),
-            F.lit(datasets.current_version(spark, f"{release}/{name}")).alias("folder"),
+    folders = _publish_missing(raw, FROM_SCRAPED_ROWS, release)
+    listings = spark.read.parquet(folders["load_indexed_listings"])
+    folders |= _publish_missing(listings, FROM_CLEAN_LISTINGS, release)
+    entries = (
+        spark.read.parquet(path).agg(
+            F.lit(name).alias("dataset"), F.count("*").alias("n_rows"), F.lit(path).alias("folder")
         )
-        for name in _RECIPES
-    ]
+        for name, path in folders.items()
+    )
     manifest = datasets.publish(reduce(DataFrame.unionByName, entries), f"{site}/manifest")
     return manifest.select("dataset", "n_rows")
 
 
-def _indexed_listings(raw: DataFrame) -> DataFrame:
-    return features.with_category_codes(cleaning.clean_listings(raw))
-
+def _publish_missing(source: DataFrame, recipes: Recipes, release: str) -> dict[str, str]:
+    """Build, side by side, the datasets that the release lacks; return the folders of all."""
+    spark = source.sparkSession
 
-def _top_types(listings: DataFrame) -> DataFrame:
-    return with_match_score(fit_recommender(listings).ranking("city"))
+    def ensure_published(name: str) -> str:
+        location = f"{release}/{name}"
+        if not datasets.is_published(spark, location):
+            datasets.publish(recipes[name](source), location)
+        return datasets.current_version(spark, location)
 
-
-# Each dataset with the one that it is built from, or None for the scraped rows. The summaries
-# read the published listings, which are already typed, so the text is not parsed again for them.
-_RECIPES: dict[str, tuple[str | None, Callable[[DataFrame], DataFrame]]] = {
-    "load_indexed_listings": (None, _indexed_listings),
-    "rejected_listings": (None, cleaning.rejected_listings),
-    "market_kpis": ("load_indexed_listings", market.market_kpis),
-    "dashboard_facets": ("load_indexed_listings", market.facets),
-    "analysis_report": ("load_indexed_listings", report.analysis_report),
-    "segment_profiles": ("load_indexed_listings", segments.segment_profiles),
-    "top_types_per_city": ("load_indexed_listings", _top_types),
-}
+    steps = (partial(ensure_published, name) for name in recipes)
+    return dict(zip(recipes, side_by_side(spark, *steps)))

@@ -1 +1 @@
-SELECT * FROM clean ORDER BY price, clean LIMIT 10
+SELECT * EXCLUDE (listing_id) FROM clean ORDER BY price, clean LIMIT 10

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftop.functions.predicates import all_finite
-from rooftop.models.appraisal import appraise
+from rooftop.models.appraisal import VALUATION, appraise
 from rooftop.models.valuation import price_by_area
 from rooftop.operators import comparables, distributions, filters, segments
+from rooftop.operators.staging import materialize
 from rooftop.plans.loading import clean_listings
-from rooftop.schema import SIZE_FEATURES
+from rooftop.schema import SEGMENT, SIZE_FEATURES
+from rooftop.session import side_by_side
 from rooftop.sources.datasets import publish
 from rooftop.sources.tables import read_requests, read_table
 from rooftop.sources.workspace import output_folder
@@ -18,9 +20,6 @@ from rooftop.sources.workspace import output_folder
 DEFAULT_CITY = "Casablanca"
 DEFAULT_TYPE = "appartements"
 
-_VALUATION = ("cluster_id", "prediction", "rmse")
-_EVIDENCE = ("n_similar", "min_price", "max_price", "bin_counts", "curve")
-
 log = logging.getLogger(__name__)
 
 
@@ -37,24 +36,23 @@ def predict_price(
     city: str = DEFAULT_CITY,
     ptype: str = DEFAULT_TYPE,
 ) -> DataFrame:
-    """Price the requests for one city and type by area, and publish their comparables' histograms."""
+    """Price the requests for one city and type by area; publish their comparables' histograms."""
     segment = filters.segment_exact(clean_listings(spark, data_dir), city, ptype)
+    segment = materialize(segment.select("listing_id", *SEGMENT, "area", "price"))
     if segment.isEmpty():
         log.warning("No listings of type %r in %r, so no request can be priced", ptype, city)
     requests = read_requests(spark, data_dir, "valuation_requests").where(all_finite(["area"]))
     requests = filters.segment_exact(requests, city, ptype)
-    answered = comparables.with_comparable_prices(segment, requests)
-    publish(
-        distributions.histogram_rows(answered, ["request_id"]),
-        f"{output_folder(spark, output_dir)}/comparable_histograms",
+    priced, compared = side_by_side(
+        spark,
+        lambda: price_by_area(segment, requests),
+        lambda: comparables.with_comparable_prices(segment, requests),
     )
-    return price_by_area(segment, answered).select(
-        "request_id",
-        "area",
-        "n_segment",
-        "prediction",
-        "n_comparables",
-        F.col("avg_price").alias("avg_comparable_price"),
+    histograms = distributions.histogram_rows(compared, ["request_id"])
+    publish(histograms, f"{output_folder(spark, output_dir)}/comparable_histograms")
+    mean = F.col("avg_price").alias("avg_comparable_price")
+    return priced.select("request_id", "area", "n_segment", "prediction").join(
+        compared.select("request_id", "n_comparables", mean), "request_id"
     )
 
 
@@ -65,7 +63,7 @@ def predict_price_clustered(
     city: str = DEFAULT_CITY,
     ptype: str = DEFAULT_TYPE,
 ) -> DataFrame:
-    """Price the requests for one city text and type with the clustered model; publish them as JSON."""
+    """Publish, as JSON, the clustered model's prices for the requests of one city text and type."""
     requests = read_requests(spark, data_dir, "valuation_requests").where(
         (F.lower("city") == F.lower(F.lit(city)))
         & (F.lower("ptype") == F.lower(F.lit(ptype)))
@@ -75,7 +73,7 @@ def predict_price_clustered(
     if filters.segment_contains(appraisal.segments, city, ptype).isEmpty():
         types = segments.available_types_text(appraisal.segments).first().types
         log.warning("No listings of type %r in %r. The types on offer are: %s", ptype, city, types)
-    prices = appraisal.prices().select("request_id", "n_segment", *_VALUATION)
+    prices = appraisal.prices().select("request_id", "n_segment", *VALUATION)
     return publish(prices, f"{output_folder(spark, output_dir)}/clustered_prices", "json")
 
 
@@ -90,7 +88,7 @@ def predict_price_clustered_all_segments(spark: SparkSession, data_dir: str) ->
     """Price every logged request with the clustered model of the listings that its text selects."""
     requests = read_requests(spark, data_dir, "valuation_requests")
     priced = appraise(clean_listings(spark, data_dir), requests).prices()
-    return priced.select("request_id", "status", "n_segment", "k", *_VALUATION)
+    return priced.select("request_id", "status", "n_segment", "k", *VALUATION)
 
 
 def export_valuation_reports(
@@ -100,9 +98,7 @@ def export_valuation_reports(
     folder = output_folder(spark, output_dir)
     listings = clean_listings(spark, data_dir)
     appraisal = appraise(listings, read_table(spark, data_dir, "query_points"))
-    similar = appraisal.similar_listings(listings, "query_id")
+    similar = appraisal.similar_listings(listings)
     similar = publish(similar, f"{folder}/similar_listings", "json")
-    reports = appraisal.reports(similar, "query_id").select(
-        "query_id", "status", "n_segment", "n_nearby", *_VALUATION, *_EVIDENCE, "message"
-    )
-    return publish(reports, f"{folder}/valuation_reports", "json").drop("message")
+    reports = publish(appraisal.reports(similar), f"{folder}/valuation_reports", "json")
+    return reports.drop("message")

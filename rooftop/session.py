@@ -1,6 +1,9 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""The Spark session: the settings that the jobs are designed for, and sharing it among threads."""
 
-from pyspark import SparkConf
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -10,13 +13,24 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The iterative jobs repeat more distinct stages than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+MAX_CONCURRENT_STEPS = 8
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by `settings`."""
     conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).appName("rooftop").getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that the small stages of one do not idle the cluster."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        # Each step is wrapped separately, which gives it its own copy of the job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

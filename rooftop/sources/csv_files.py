@@ -1,4 +1,4 @@
-"""The scraper's CSV output: large dumps with one layout, and deliveries that each have their own."""
+"""The scraper's CSV output: large dumps with one layout, and deliveries with one each."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,14 @@ _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = f"({_QUOTED}|[^,]*+),"
 
 
-def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_listings_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a dump of any size as raw listings; all its files must have the same header.
 
     Columns bind by name. The dump has no advert numbers, so `listing_id` is a hash of the URL.
+    `multiline` allows line breaks inside quotes, at the price of reading each file in one task.
     """
-    table = spark.read.csv(str(path), header=True, escape='"', enforceSchema=False)
+    reader = spark.read.options(header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    table = reader.csv(str(path))
     missing = [header for header in EXTERNAL_NAMES.values() if header not in table.columns]
     if missing:
         raise ValueError(f"The header of {path} lacks the columns: {', '.join(missing)}")

@@ -1,5 +1,7 @@
 """The input tables: `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,15 @@ def read_requests(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).drop("requested_at").distinct()
 
 
+def query_points(spark: SparkSession, properties: Iterable[Sequence]) -> DataFrame:
+    """A `query_points` table, numbered from 0, of (city, ptype, area, bedrooms, bathrooms)."""
+    rows = [
+        (number, city, ptype, *(None if size is None else float(size) for size in sizes))
+        for number, (city, ptype, *sizes) in enumerate(properties)
+    ]
+    return spark.createDataFrame(rows, _schema("query_points"))
+
+
 def table_state(table: DataFrame) -> str:
     """A name for the files that `table` was read from; it changes whenever they do."""
     file = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
@@ -36,8 +47,11 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """Read a table as a stream of arriving files, against its fixed schema."""
-    schema = ", ".join(f"{column} {kind}" for column, kind in TABLES[name].items())
     # The file source takes a plain path for a folder; a one-name pattern also fits a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
+    reader = spark.readStream.schema(_schema(name)).option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(pattern)
+
+
+def _schema(name: str) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in TABLES[name].items())

@@ -66,7 +66,7 @@ def stream_market_kpis(
 def stream_daily_price_trend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep mean prices and areas per UTC day, city and deal; late sightings revise their own day."""
+    """Keep mean prices and areas per UTC day, city and deal; late sightings revise their day."""
     keys, features = ["scrape_day", "city", "deal"], ["price", "area"]
     day_no = F.floor(F.unix_seconds("scraped_at") / _SECONDS_PER_DAY).cast("int")
     sightings = _new_sightings(spark, data_dir, "scraped_at", "city", "deal", *features)

@@ -13,7 +13,7 @@ from rooftop.functions.randomness import in_training
 from rooftop.models.clusters import Clusters
 from rooftop.models.forest import ForestSettings, fit_forests
 from rooftop.models.points import holdout_rmse, to_points
-from rooftop.models.valuation import ClusteredModels
+from rooftop.models.valuation import route
 
 KEYS, FEATURES = ["group"], ["area", "rooms"]
 SETTINGS = ForestSettings(n_trees=30, max_depth=5)
@@ -86,8 +86,7 @@ def test_a_cluster_without_a_forest_hands_over_to_the_first_that_has_one(spark):
     centres = [[0.0], [10.0], [20.0], [30.0]]
     table = [(group, 4, centres, [1.0]) for group in "ab"]
     clusters = Clusters(spark.createDataFrame(table, [*KEYS, "k", "centres", "scale"]), KEYS, ["area"])
-    points = [("a", 0, (0,)), ("a", 1, (4,)), ("a", 2, (4,)), ("b", 0, (0,))]
-    points = spark.createDataFrame(points, "group string, cluster_id int, train struct<n bigint>")
+    trained = spark.createDataFrame([("a", 1), ("a", 2)], "group string, cluster_id int")
     expected = {("a", 1.0): 1, ("a", 19.0): 2, ("a", 31.0): 1, ("b", 1.0): None}
-    routed = ClusteredModels(clusters, points).route(spark.createDataFrame(list(expected), [*KEYS, "area"]))
+    routed = route(spark.createDataFrame(list(expected), [*KEYS, "area"]), clusters, trained)
     assert {(row.group, row.area): row.cluster_id for row in routed.collect()} == expected
