@@ -122,9 +122,11 @@ def _split_candidates(points, counts, max_bins):
         values, place = np.unique(column, return_inverse=True)
         after = np.arange(len(values) - 1)
         if len(values) > max_bins:
-            shares = np.cumsum(np.bincount(place, counts)) / counts.sum()
-            quantiles = np.searchsorted(shares, np.arange(1, max_bins) / max_bins)
-            after = np.unique(quantiles.clip(max=after[-1]))
+            # A very frequent value needs one bin, not all those that its share would earn.
+            weights = np.minimum(np.bincount(place, counts), counts.sum() / max_bins)
+            middles = (np.cumsum(weights) - weights / 2) / weights.sum()
+            n_below = np.searchsorted(middles, np.arange(1, max_bins) / max_bins)
+            after = np.unique(n_below.clip(1, len(after))) - 1
         found.append(values[after] / 2 + values[after + 1] / 2)
     cuts = np.full((len(found), max(map(len, found), default=0) + 1), np.inf)
     for row, thresholds in zip(cuts, found):
