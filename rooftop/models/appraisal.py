@@ -14,13 +14,8 @@ from rooftop.operators.comparables import SIMILAR
 from rooftop.operators.distributions import CHART, price_charts
 from rooftop.operators.features import FULL_FEATURES, SEGMENT_CODES, index_categories, lookup_codes
 from rooftop.operators.joins import near_join
-from rooftop.operators.segments import (
-    LOOSE_SEGMENT,
-    loose_members,
-    no_data_message,
-    with_loose_segment,
-)
-from rooftop.operators.staging import broadcast_if_small, lookup, materialize
+from rooftop.operators.segments import LOOSE_SEGMENT, no_data_message, resolve_loose_segments
+from rooftop.operators.staging import lookup, materialize
 from rooftop.schema import SEGMENT, SIZE_FEATURES
 from rooftop.session import side_by_side
 
@@ -91,20 +86,15 @@ def appraise(listings: DataFrame, properties: DataFrame) -> Appraisal:
     points = to_points(listings, [*SEGMENT, *SIZE_FEATURES])
     segments = materialize(points.groupBy(*SEGMENT).agg(F.sum("n").alias("n_segment")))
     codes = index_categories(segments, SEGMENT, weight="n_segment")
-    properties = with_loose_segment(properties)
-    members = materialize(loose_members(lookup_codes(segments, codes, SEGMENT), properties))
-    clusters, clustered = cluster_points(
-        points.join(broadcast_if_small(members).drop("n_segment"), list(SEGMENT)),
-        LOOSE_SEGMENT,
-        FULL_FEATURES,
-    )
-    profiles = members.groupBy(*LOOSE_SEGMENT).agg(
-        F.sum("n_segment").alias("n_segment"), *(F.min(code).alias(code) for code in SEGMENT_CODES)
-    )
-    described = (
-        properties.join(lookup(profiles), list(LOOSE_SEGMENT), "left")
-        .fillna(0, ["n_segment"])
-        .withColumn("status", request_status(is_valid_property(), F.col("n_segment") > 0))
+    described, members = resolve_loose_segments(
+        lookup_codes(segments, codes, SEGMENT),
+        properties,
+        F.sum("n_segment").alias("n_segment"),
+        *(F.min(code).alias(code) for code in SEGMENT_CODES),
     )
+    in_segments = points.join(lookup(members.drop("n_segment")), list(SEGMENT))
+    clusters, clustered = cluster_points(in_segments, LOOSE_SEGMENT, FULL_FEATURES)
+    status = request_status(is_valid_property(), F.col("n_segment") > 0)
+    described = described.fillna(0, ["n_segment"]).withColumn("status", status)
     routed = route(described, clusters, clustered.where(F.col("train.n") > 0))
     return Appraisal(materialize(routed), clusters, clustered, segments)

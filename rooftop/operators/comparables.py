@@ -13,7 +13,7 @@ from rooftop.functions.exact_sums import from_parts, sum_parts
 from rooftop.functions.predicates import all_finite
 from rooftop.operators import distributions
 from rooftop.operators.joins import near_join
-from rooftop.operators.segments import LOOSE_SEGMENT, loose_members, with_loose_segment
+from rooftop.operators.segments import LOOSE_SEGMENT, resolve_loose_segments
 from rooftop.operators.staging import lookup, materialize
 from rooftop.schema import SEGMENT, SIZE_FEATURES, SUBMARKET
 
@@ -64,9 +64,10 @@ def similar_listing_summary(listings: DataFrame, requests: DataFrame) -> DataFra
             *distributions.price_range_columns(),
         )
     )
-    requests = with_loose_segment(requests).withColumn("area", _range_centre())
+    requests, members = resolve_loose_segments(
+        cells.select(*SEGMENT).distinct(), requests.withColumn("area", _range_centre())
+    )
     questions = requests.select(*LOOSE_SEGMENT, *SIZE_FEATURES).dropna().distinct()
-    members = loose_members(cells.select(*SEGMENT).distinct(), requests)
     pairs = near_join(cells.join(lookup(members), list(SEGMENT)), questions, LOOSE_SEGMENT, SIMILAR)
     asked = [F.col(f"asked_{name}").alias(name) for name in SIZE_FEATURES]
     answers = _summarise(pairs, [*LOOSE_SEGMENT, *asked], "n_similar")

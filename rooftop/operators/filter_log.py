@@ -13,8 +13,9 @@ from rooftop.functions.dashboard import PAGE_SIZE, rows_before_page
 from rooftop.functions.exact_sums import from_parts, sum_parts
 from rooftop.operators.browse import SCOPE, in_every_scope, with_filter_bounds
 from rooftop.operators.ordering import number_rows, running_totals
-from rooftop.operators.staging import materialize
+from rooftop.operators.staging import lookup, materialize
 from rooftop.schema import SEGMENT
+from rooftop.session import side_by_side
 
 # Where a request's limit sorts among the listings of the same price, which have side 0.
 _BEFORE, _AFTER = -1, 1
@@ -24,17 +25,13 @@ def filtered_kpis(listings: DataFrame, requests: DataFrame) -> DataFrame:
     """The number of matches of each request, and their mean price, area and bedrooms."""
     parts = {**sum_parts("prices"), **sum_parts("bedrooms")}
     measures = ["n", "areas", *parts]
-    cells = (
-        in_every_scope(listings)
-        .groupBy(*SCOPE, "price")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("area").cast("decimal(28, 0)").alias("areas"),
-            F.sum("price").alias("prices"),
-            F.sum("bedrooms").alias("bedrooms"),
-        )
-        .withColumns(parts)
-    )
+    cells = _price_cells(
+        listings,
+        n=F.lit(1),
+        areas=F.col("area"),
+        prices=F.col("price"),
+        bedrooms=F.col("bedrooms"),
+    ).withColumns(parts)
     both_limits = F.array(_limit("min_price", _BEFORE), _limit("max_price", _AFTER))
     limits = with_filter_bounds(requests).select("request_id", *SCOPE, F.inline(both_limits))
     signed = {name: F.when(F.col("side") == _AFTER, F.col(name)) for name in measures}
@@ -60,9 +57,23 @@ def filtered_price_pages(listings: DataFrame, requests: DataFrame) -> DataFrame:
     Each scope is put in order once. A request's page is then a run of positions in that order,
     which begins after the listings that are too cheap for it.
     """
-    offers = in_every_scope(materialize(listings.select(*SEGMENT, "price", "listing_id")))
-    offers = offers.drop(*SEGMENT)
-    cells = offers.groupBy(*SCOPE, "price").agg(F.count("*").alias("n_cheaper"))
+    offers = materialize(listings.select(*SEGMENT, "price", "listing_id"))
+    in_scopes = in_every_scope(offers).drop(*SEGMENT)
+    ordered, wanted = side_by_side(
+        listings.sparkSession,
+        lambda: number_rows(in_scopes, ["price", "listing_id"], by=SCOPE),
+        lambda: lookup(_wanted_positions(offers, requests)),
+    )
+    return (
+        ordered.withColumnRenamed("row_no", "position")
+        .join(wanted, [*SCOPE, "position"])
+        .where(F.col("price") <= F.col("max_price"))
+        .select("request_id", "row_no", "listing_id", "price")
+    )
+
+
+def _wanted_positions(offers: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each `row_no` on a request's page, its `position` in the order of the request's scope."""
     starts = (
         with_filter_bounds(requests)
         .withColumn("skip", rows_before_page(F.col("page_no")))
@@ -70,20 +81,19 @@ def filtered_price_pages(listings: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("limit", _limit("min_price", _BEFORE))
         .select("request_id", *SCOPE, "max_price", "skip", "limit.*")
     )
-    wanted = (
-        _totals_at(starts, cells, ["n_cheaper"])
+    return (
+        _totals_at(starts, _price_cells(offers, n_cheaper=F.lit(1)), ["n_cheaper"])
         .withColumn("row_no", F.explode(F.sequence(F.col("skip") + 1, F.col("skip") + PAGE_SIZE)))
         .withColumn("position", F.coalesce("n_cheaper", F.lit(0)) + F.col("row_no"))
         .select("request_id", "row_no", *SCOPE, "position", "max_price")
     )
-    ordered = number_rows(offers, ["price", "listing_id"], by=SCOPE)
-    # Spark sizes `wanted` as if the pages had not been spelt out, so it must not broadcast it.
-    return (
-        wanted.hint("merge")
-        .join(ordered.withColumnRenamed("row_no", "position"), [*SCOPE, "position"])
-        .where(F.col("price") <= F.col("max_price"))
-        .select("request_id", "row_no", "listing_id", "price")
-    )
+
+
+def _price_cells(listings: DataFrame, **values: Column) -> DataFrame:
+    """The sums of `values` at each price of each scope. Only totals are copied to wider scopes."""
+    sums = [F.sum(name).alias(name) for name in values]
+    per_segment = listings.withColumns(values).groupBy(*SEGMENT, "price").agg(*sums)
+    return in_every_scope(per_segment).groupBy(*SCOPE, "price").agg(*sums)
 
 
 def _limit(price: str, side: int) -> Column:

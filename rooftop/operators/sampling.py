@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rooftop.functions.randomness import SEED, uniform
 from rooftop.operators.ordering import top_rows
-from rooftop.operators.staging import lookup
 
 SCATTER_SAMPLE_SIZE = 1000
 
@@ -21,15 +20,15 @@ def sample_groups(
     counted first, and only their `size` earliest times are generated, as sums of the gaps between
     successive ones (Rényi 1953). The draw stays exact however often a row is repeated.
     """
-    draw_no, n = F.col("_draw_no"), F.col("count")
+    draw_no, n = F.col("_draw_no"), F.col("_n")
+    n_drawn = F.least(n, F.lit(size))
     gap = -F.log1p(-uniform("sample", *rows.columns, draw_no, seed=seed)) / (n - draw_no + 1)
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
     timed = (
-        rows.groupBy(*rows.columns)
-        .count()
-        .withColumn("_draw_no", F.explode(F.sequence(F.lit(1), F.least(n, F.lit(size)))))
+        counted.withColumn("_draw_no", F.explode(F.sequence(F.lit(1), n_drawn)))
         .withColumn("_time", F.sum(gap).over(Window.partitionBy(*rows.columns).orderBy(draw_no)))
         .select(*rows.columns, "_time")
     )
-    weights = rows.groupBy(*by).count().select(*by, (n / F.least(n, F.lit(size))).alias("weight"))
-    drawn = top_rows(timed, ["_time"], by, size)
-    return drawn.join(lookup(weights), list(by)).select(*rows.columns, "weight")
+    group_sizes = counted.groupBy(*by).agg(F.sum(n).alias("_n"))
+    drawn = top_rows(timed, ["_time"], by, size).join(group_sizes, list(by))
+    return drawn.select(*rows.columns, (n / n_drawn).alias("weight"))

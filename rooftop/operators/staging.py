@@ -1,5 +1,7 @@
 """Compute intermediate results once, and broadcast them only after measuring them."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
@@ -10,6 +12,7 @@ BROADCAST_LIMIT_SETTING = "spark.rooftop.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
 _WORD_BYTES = "8L"
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def computed_once(**columns: Column) -> Column:
@@ -24,23 +27,27 @@ def computed_once(**columns: Column) -> Column:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared checkpoint folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    measurement = Observation()
+    stored = rows.observe(measurement, _total_bytes(rows)).checkpoint()
+    _measured_bytes[stored] = measurement.get["n_bytes"]
+    return stored
 
 
-def lookup(table: DataFrame) -> DataFrame:
-    """Compute the smaller side of a join once, and mark it for broadcast if it proves small.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a checkpointed or written table for broadcast, if its measured size allows.
 
     A broadcast join never moves the large side, so hot keys cost nothing. Beyond the limit the
-    join is an ordinary shuffle join, whose hot partitions adaptive execution splits.
+    join is a sort-merge join, whose hot partitions adaptive execution splits.
     """
-    measured = Observation()
-    stored = materialize(table.observe(measured, _total_bytes(table)))
-    return _for_join(stored, measured.get["n_bytes"])
+    if stored not in _measured_bytes:
+        _measured_bytes[stored] = stored.agg(_total_bytes(stored)).first().n_bytes
+    limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return F.broadcast(stored) if _measured_bytes[stored] <= int(limit) else stored.hint("merge")
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """The same as `lookup`, for a table that is already checkpointed or written."""
-    return _for_join(stored, stored.agg(_total_bytes(stored)).first().n_bytes)
+def lookup(table: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join once, and have it broadcast if it proves small."""
+    return broadcast_if_small(materialize(table))
 
 
 def task_count(rows: DataFrame) -> int:
@@ -52,14 +59,9 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _for_join(stored: DataFrame, n_bytes: int | None) -> DataFrame:
-    limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return F.broadcast(stored) if (n_bytes or 0) <= int(limit) else stored
-
-
 def _total_bytes(table: DataFrame) -> Column:
     row = " + ".join(_bytes_of(f"`{column.name}`", column.dataType) for column in table.schema)
-    return F.expr(f"sum({row}) AS n_bytes")
+    return F.expr(f"coalesce(sum({row}), 0) AS n_bytes")
 
 
 def _bytes_of(value: str, kind: DataType) -> str:

@@ -14,6 +14,9 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # Any join without a key then fails instead of pairing all rows.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
