@@ -18,7 +18,8 @@ numbers AS (
 parsed AS (
     SELECT
         feed_id, scraped_at, listing_id, title, number[1] AS price, city, district, posted,
-        number[2] AS bedrooms, number[3] AS bathrooms, try_cast(trunc(number[4]) AS INTEGER) AS area,
+        number[2] AS bedrooms, number[3] AS bathrooms,
+        try_cast(trunc(number[4]) AS INTEGER) AS area,
         url, deal, if(ptype = 'villa & riad', 'villa&riad', ptype) AS ptype,
         {'price': numbers.price, 'bedrooms': numbers.bedrooms, 'bathrooms': numbers.bathrooms,
          'area': numbers.area, 'ptype': numbers.ptype} AS raw
@@ -36,7 +37,8 @@ clean_feed AS (SELECT * EXCLUDE (raw, is_clean) FROM judged WHERE is_clean AND f
 codes AS (
     SELECT
         column_name, label,
-        (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, label) - 1)::DOUBLE AS code,
+        (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, label) - 1)::DOUBLE
+            AS code,
         count(*) AS n
     FROM clean UNPIVOT (label FOR column_name IN (city, district, deal, ptype))
     GROUP BY column_name, label
@@ -68,7 +70,8 @@ filters AS (
 ),
 valuations AS (
     SELECT DISTINCT *, coalesce(
-        city <> '' AND ptype <> '' AND isfinite(area) AND isfinite(bedrooms) AND isfinite(bathrooms),
+        city <> '' AND ptype <> ''
+            AND isfinite(area) AND isfinite(bedrooms) AND isfinite(bathrooms),
         false
     ) AS is_valid
     FROM valuation_requests

@@ -19,7 +19,9 @@ bins AS (
         if(bin_no = 15, b, a + bin_no * (b - a) / 15) AS hi
     FROM (SELECT *, unnest(range(1, 16)) AS bin_no FROM ranges)
 )
-SELECT request_id, bin_no, lo, hi, count(*) FILTER (price >= lo AND (price < hi OR bin_no = 15)) AS n
+SELECT
+    request_id, bin_no, lo, hi,
+    count(*) FILTER (price >= lo AND (price < hi OR bin_no = 15)) AS n
 FROM bins
 JOIN prices USING (request_id)
 GROUP BY ALL

@@ -7,7 +7,8 @@ WITH matches AS (
         END AS text,
         CASE
             WHEN text IS NOT NULL THEN 0 WHEN f.sort_by = 'area' THEN l.area
-            WHEN f.sort_by = 'bedrooms' THEN l.bedrooms WHEN f.sort_by = 'bathrooms' THEN l.bathrooms
+            WHEN f.sort_by = 'bedrooms' THEN l.bedrooms
+            WHEN f.sort_by = 'bathrooms' THEN l.bathrooms
             ELSE l.price
         END AS number
     FROM views f

@@ -6,6 +6,7 @@ import math
 import random
 from datetime import UTC, datetime, timedelta
 
+from rooftop.functions.dashboard import DISPLAYED_NUMBERS, DISPLAYED_TEXTS
 from rooftop.schema import EXTERNAL_NAMES
 from tests.support import scraped
 
@@ -14,13 +15,23 @@ START = datetime(2024, 12, 1, tzinfo=UTC)
 CITIES = ["Rabat", " rabat ", "RABAT", "Rabat Vallon", "Fès", "Fès", "FÈS", "", "تلة", "😀", "ｚ"]
 ASKED_CITIES = [*CITIES, "casa", "a", "Ra%", "Tanger.*", "Nowhere", None]
 TYPES = ["maisons", "villa & riad", "villa&riad", "Appartements", "studios", "duplex", "fermes", ""]
-TITLES = ["Vue MER, piscine", 'Dit "le palais"', "100% équipée\n(urgent)", "a\\b\t", "", " ", "شقة 🏠"]
-PRICES = ["0 DH", "1.200 DH", "-5", "1,5", "1.200.000", "Prix", "", ".", "5.", ".5", "9" * 400, None]
+TITLES = [
+    "Vue MER, piscine",
+    'Dit "le palais"',
+    "100% équipée\n(urgent)",
+    "a\\b\t",
+    "",
+    " ",
+    "شقة 🏠",
+]
+HUGE = "9" * 400
+PRICES = ["0 DH", "1.200 DH", "-5", "1,5", "1.200.000", "Prix", "", ".", "5.", ".5", HUGE, None]
 ROOMS = ["2.5", " 3 ", "3.0", "0", "-1", "+2", "-0", "7+", "nan", "1e1", "3f", "٣", "2\n", "", None]
 AREAS = ["85.5 m²", "120m²", "1 200 m²", "0 m²", "-30 m²", "2147483647", "2147483648", " 90 ", None]
 NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 1e300]
-SEARCHES = ["", "  ", "mer VUE", "100%", "ÉQUIPÉE", "2.5", "000 rabat", "(urgent)", "v.e", '"le', "🏠"]
-SORTS = [None, "url", "title", "ptype", "city", "district", "area", "bedrooms", "bathrooms", "price"]
+WORDS = ["mer VUE", "100%", "ÉQUIPÉE", "2.5", "000 rabat", "(urgent)", "v.e", '"le', "🏠"]
+SEARCHES = ["", "  ", *WORDS]
+SORTS = [None, "url", *DISPLAYED_TEXTS, *DISPLAYED_NUMBERS]
 
 
 def odd_tables(seed=7):
@@ -83,9 +94,9 @@ def odd_tables(seed=7):
 
     def delivery():
         names = rng.sample(list(EXTERNAL_NAMES), len(EXTERNAL_NAMES))
-        adverts = [advert() for _ in range(10)]
+        rows = [EXTERNAL_NAMES, *(advert() for _ in range(10))]
         text = io.StringIO()
-        csv.writer(text).writerows([row[name] for name in names] for row in [EXTERNAL_NAMES, *adverts])
+        csv.writer(text).writerows([row[name] for name in names] for row in rows)
         return text.getvalue()
 
     feed = [{"feed_id": number, "scraped_at": moment(), **advert()} for number in range(200)]

@@ -24,7 +24,8 @@ def skewed(spark):
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_row_numbers_equal_a_window(skewed, by):
     order = [F.desc("value"), "id"]
-    expected = skewed.withColumn("row_no", F.row_number().over(Window.partitionBy(by).orderBy(order)))
+    window = Window.partitionBy(by).orderBy(order)
+    expected = skewed.withColumn("row_no", F.row_number().over(window))
     assert set(number_rows(skewed, order, by).collect()) == set(expected.collect())
 
 

@@ -32,7 +32,8 @@ def read_with_csv_module(file):
 
 @on_markets("sample", "no_listings")
 def test_deliveries_are_read_as_the_csv_module_reads_them(spark, market):
-    read = {file["file_id"]: read_with_csv_module(file) for file in market.sql("FROM listing_files")}
+    delivered = market.sql("FROM listing_files")
+    read = {file["file_id"]: read_with_csv_module(file) for file in delivered}
     clean = listings(spark, [row for rows, _ in read.values() for row in rows])
     expected = rows_of(clean.withColumnRenamed("listing_id", "file_id"))
     assert_same_rows(market.run("ingest_listing_files"), expected)
@@ -40,7 +41,8 @@ def test_deliveries_are_read_as_the_csv_module_reads_them(spark, market):
     assert sorted(audit["file_id"] for audit in audits) == sorted(read)
     for audit in audits:
         assert audit["n_clean"] == sum(row["file_id"] == audit["file_id"] for row in expected)
-        assert audit["n_records"] == read[audit["file_id"]][1] == audit["n_clean"] + audit["n_dropped"]
+        assert audit["n_records"] == read[audit["file_id"]][1]
+        assert audit["n_records"] == audit["n_clean"] + audit["n_dropped"]
 
 
 @pytest.mark.parametrize("large_file_bytes", [10**6, 100])
@@ -58,12 +60,20 @@ def test_each_kind_of_file_gets_its_verdict(spark, large_file_bytes):
         f"A,{REST}": ("bad_header", 11, 0, 0),
     }
     records = delivered_records(files(spark, *verdicts), large_file_bytes)
-    assert [row[2:6] for row in sorted(audit_deliveries(records).collect())] == list(verdicts.values())
+    audits = sorted(audit_deliveries(records).collect())
+    assert [row[2:6] for row in audits] == list(verdicts.values())
 
 
 def test_quoting_is_undone_and_a_broken_quote_spoils_no_other_record(spark):
-    titles = {'"a, ""b"""': 'a, "b"', '"c\\"': "c\\", " d ": " d ", 'e"f': 'e"f', '""""': '"', '""': None}
-    titles['"' + 'g""' * 20_000 + '"'] = 'g"' * 20_000
+    titles = {
+        '"a, ""b"""': 'a, "b"',
+        '"c\\"': "c\\",
+        " d ": " d ",
+        'e"f': 'e"f',
+        '""""': '"',
+        '""': None,
+        '"' + 'g""' * 20_000 + '"': 'g"' * 20_000,
+    }
     content = "\n".join([HEADER, '"never closed', *(f"{title},{REST}" for title in titles)])
     records = delivered_records(files(spark, content)).where("city = 'Rabat'")
     assert [row.title for row in records.collect()] == list(titles.values())
@@ -71,7 +81,8 @@ def test_quoting_is_undone_and_a_broken_quote_spoils_no_other_record(spark):
 
 def test_files_on_storage_bind_by_header(spark, tmp_path):
     header, record = (",".join(reversed(line.split(","))) for line in (HEADER, REST))
-    (tmp_path / "dump.csv").write_text(f'{header},page\n{record}," a\\""b"" ",7\n', encoding="utf-8")
+    content = f'{header},page\n{record}," a\\""b"" ",7\n'
+    (tmp_path / "dump.csv").write_text(content, encoding="utf-8")
     expected = [(' a\\"b" ', *REST.split(","))]
     dump = read_listings_csv(spark, tmp_path)
     delivered = delivered_records(read_deliveries(spark, tmp_path))

@@ -111,15 +111,16 @@ def test_scatter_sample_resembles_each_type(market):
         assert len(part) == min(len(whole), 1000)
         assert part.weight.sum() == pytest.approx(len(whole))
         for name in ("price", "area", "listing_id"):
-            below = [np.searchsorted(np.sort(t[name]), whole[name], "right") / len(t) for t in (part, whole)]
-            assert np.abs(below[0] - below[1]).max() <= 0.08
+            in_part = np.searchsorted(np.sort(part[name]), whole[name], "right") / len(part)
+            assert np.abs(in_part - whole[name].rank(method="max", pct=True)).max() <= 0.08
 
 
 def test_copies_are_sampled_in_proportion_whatever_the_partitioning(spark):
-    rows = spark.range(30_000).selectExpr("'all' AS key", "if(id % 3 = 0, -1, id) AS value")
+    rows = spark.range(30_000).selectExpr("id % 2 AS key", "if(id % 3 = 0, -1, id) AS value")
     drawn = sorted(sample_groups(rows, ["key"]).collect())
     assert drawn == sorted(sample_groups(rows.repartition(3), ["key"]).collect())
-    assert sum(row.value == -1 for row in drawn) == pytest.approx(333, abs=50)
+    for key in (0, 1):
+        assert drawn.count((key, -1, 15.0)) == pytest.approx(333, abs=50)
 
 
 @on_markets("large", "odd")
@@ -128,7 +129,8 @@ def test_four_fifths_of_the_adverts_train_and_none_is_on_both_sides(market):
     columns = ("listing_id", "city", "ptype", "price")
     assert_same_rows(only(rows, *columns), market.sql(f"SELECT {', '.join(columns)} FROM clean"))
     assert not market.sql("""
-        SELECT listing_id FROM split_train_test GROUP BY ALL HAVING count(DISTINCT is_train) <> 1""")
+        SELECT listing_id FROM split_train_test GROUP BY ALL
+        HAVING count(DISTINCT is_train) <> 1""")
     assert not market.sql("""
         SELECT count(DISTINCT listing_id) AS m FROM split_train_test GROUP BY ROLLUP (city)
         HAVING abs(count(DISTINCT listing_id) FILTER (is_train) - 0.8 * m) > 2 * sqrt(m) + 1""")
@@ -136,7 +138,8 @@ def test_four_fifths_of_the_adverts_train_and_none_is_on_both_sides(market):
 
 def test_the_split_ignores_the_order_of_the_rows(spark, odd):
     clean = clean_listings(spark, odd.folder)
-    assert_same_rows(rows_of(split_train_test(clean.repartition(5))), rows_of(split_train_test(clean)))
+    shuffled = split_train_test(clean.repartition(5))
+    assert_same_rows(rows_of(shuffled), rows_of(split_train_test(clean)))
 
 
 def test_folds_are_even_and_independent_of_the_split(spark):

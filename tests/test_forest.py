@@ -24,8 +24,8 @@ def sales(spark):
     rng = np.random.default_rng(4)
     area, rooms = rng.integers(30, 400, 6000), rng.integers(1, 7, 6000)
     price = (area * 8000 + rooms**2 * 40_000) * rng.lognormal(0, 0.2, 6000)
-    columns = {"listing_id": range(6000), "group": "a", "area": area, "rooms": rooms, "price": price}
-    return spark.createDataFrame(pd.DataFrame(columns))
+    columns = {"listing_id": range(6000), "area": area, "rooms": rooms, "price": price}
+    return spark.createDataFrame(pd.DataFrame(columns).assign(group="a"))
 
 
 def fit(rows, **options):
@@ -62,10 +62,10 @@ def test_a_forest_depends_only_on_its_own_training_listings(sales):
 def test_steps_constants_and_gaps(spark):
     training = spark.range(900).selectExpr(
         "id AS listing_id",
-        "elt(int(id % 3) + 1, 'step', 'flat', 'huge') AS group",
+        "array('step', 'flat', 'huge')[id % 3] AS group",
         "if(id % 2 = 0, 50, 150) AS area",
         "1 AS rooms",
-        "CASE group WHEN 'step' THEN area * 10D WHEN 'flat' THEN 0.1D ELSE area * 1e300 END AS price",
+        "array(area * 10D, 0.1D, area * 1e300)[id % 3] AS price",
     )
     expected = {
         ("step", -1e9): 500,
@@ -84,8 +84,9 @@ def test_steps_constants_and_gaps(spark):
 
 def test_a_cluster_without_a_forest_hands_over_to_the_first_that_has_one(spark):
     centres = [[0.0], [10.0], [20.0], [30.0]]
-    table = [(group, 4, centres, [1.0]) for group in "ab"]
-    clusters = Clusters(spark.createDataFrame(table, [*KEYS, "k", "centres", "scale"]), KEYS, ["area"])
+    rows = [(group, 4, centres, [1.0]) for group in "ab"]
+    table = spark.createDataFrame(rows, [*KEYS, "k", "centres", "scale"])
+    clusters = Clusters(table, KEYS, ["area"])
     trained = spark.createDataFrame([("a", 1), ("a", 2)], "group string, cluster_id int")
     expected = {("a", 1.0): 1, ("a", 19.0): 2, ("a", 31.0): 1, ("b", 1.0): None}
     routed = route(spark.createDataFrame(list(expected), [*KEYS, "area"]), clusters, trained)

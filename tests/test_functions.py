@@ -15,6 +15,7 @@ from rooftop.operators.segments import choose_k
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
+# The scraped texts here, the garbled ones too, are made up for the test.
 CASES = {
     parsing.parse_area: {
         "120 m²": 120,
@@ -45,7 +46,8 @@ CASES = {
         " 3 ": 3,
         "+2.": 2,
         "-.5": -0.5,
-        **dict.fromkeys(["7+", "nan", "inf", "1e2", "3f", "0x1p3", "3\n", "\t3", "", "-" + "9" * 400]),
+        **dict.fromkeys(["7+", "nan", "inf", "1e2", "3f", "0x1p3", "3\n", "\t3", ""]),
+        "-" + "9" * 400: None,
     },
     parsing.normalize_type: {"villa & riad": "villa&riad", "Villa & Riad": "Villa & Riad"},
     labels.price_label: {1234.5: "1,234.50MAD", 0.125: "0.12MAD", 0.375: "0.38MAD"},

@@ -62,7 +62,7 @@ def test_upserts_keep_the_latest_row_across_compactions(spark, tmp_path):
         return spark.createDataFrame(list(values), "key string, version int, text string")
 
     table = UpsertTable(spark, str(tmp_path), ["key"], ["version"], max_changes=2)
-    table.store(rows(("a", None, "old"), ("a", None, "old"), ("b", None, "old"), ("b", None, "old")))
+    table.store(rows(*((key, None, "old") for key in "aabb")))
     table.upsert(rows(("a", 2, "newer"), ("a", 1, "new")))
     table.upsert(rows(("c", 1, "new")))
     table.upsert(rows(("a", 1, "late"), ("c", 2, "newer")))

@@ -13,7 +13,8 @@ from rooftop.sources.datasets import read_published
 from tests.support import assert_same_rows, on_markets, only, rows_of
 
 SCORES = """(
-    SELECT c.label AS city, t.label AS ptype, list_dot_product(c.factors, t.factors) AS predicted_rating
+    SELECT c.label AS city, t.label AS ptype,
+        list_dot_product(c.factors, t.factors) AS predicted_rating
     FROM (FROM fit_recommender WHERE side = 'city' AND n_train > 0) c,
         (FROM fit_recommender WHERE side = 'ptype' AND n_train > 0) t
 )"""
@@ -23,7 +24,8 @@ RECOMMENDED = f"""(
 )"""
 FITS = """l.city = b.city AND l.bedrooms >= b.min_bedrooms AND l.price <= b.budget
     AND NOT isnan(b.budget)"""
-STATUS = """CASE WHEN b.city IS NULL OR min_bedrooms IS NULL OR coalesce(isnan(budget), true) THEN 'invalid'
+STATUS = """CASE
+    WHEN b.city IS NULL OR min_bedrooms IS NULL OR coalesce(isnan(budget), true) THEN 'invalid'
     WHEN b.city IN (SELECT city FROM clean) THEN 'ok' ELSE 'unknown_city' END"""
 
 
@@ -53,7 +55,8 @@ def test_pooled_ratings_give_the_model_that_mllib_fits_to_single_ones(ratings):
     als = ALS(userCol="city", itemCol="ptype", regParam=0.1, maxIter=30, seed=1)
     model = als.setNumBlocks(2).fit(ratings)
     expected = matrix(model.userFactors) @ matrix(model.itemFactors).T
-    assert pooled_scores(ratings, FactorSettings(iterations=30)) == pytest.approx(expected, rel=0.01)
+    scores = pooled_scores(ratings, FactorSettings(iterations=30))
+    assert scores == pytest.approx(expected, rel=0.01)
 
 
 def test_many_types_are_fitted_by_joins_with_the_same_result(ratings):
@@ -79,8 +82,8 @@ def test_frequent_pairs_score_near_their_mean_rating(market):
     market.run("fit_recommender")
     share = market.value(f"""
         SELECT avg((abs(predicted_rating - mean) <= 0.1 + mean / 4)::INTEGER)
-        FROM (SELECT city, ptype, avg(price) / 1e6 AS mean FROM clean GROUP BY ALL HAVING count(*) >= 100)
-        JOIN {SCORES} USING (city, ptype)""")
+        FROM (SELECT city, ptype, avg(price) / 1e6 AS mean, count(*) AS n FROM clean GROUP BY ALL)
+        JOIN {SCORES} USING (city, ptype) WHERE n >= 100""")
     assert share >= 0.8
 
 
@@ -93,9 +96,14 @@ def test_rankings_are_the_highest_dot_products(market, job, per, other):
     market.run("fit_recommender")
     expected = market.sql(f"""
         SELECT {per}, rank_no, n_listings, {other}, predicted_rating
-        FROM (SELECT {per}, count(*) AS n_listings, unnest(range(1, 6)) AS rank_no FROM clean GROUP BY 1)
+        FROM (
+            SELECT {per}, count(*) AS n_listings, unnest(range(1, 6)) AS rank_no
+            FROM clean GROUP BY 1
+        )
         LEFT JOIN (
-            SELECT *, row_number() OVER (PARTITION BY {per} ORDER BY predicted_rating DESC, {other}) AS rank_no
+            SELECT *, row_number() OVER (
+                PARTITION BY {per} ORDER BY predicted_rating DESC, {other}
+            ) AS rank_no
             FROM {SCORES}
         ) USING ({per}, rank_no)
         WHERE rank_no <= (SELECT count(DISTINCT {other}) FROM clean)""")
@@ -145,10 +153,9 @@ def test_buyers_get_all_fitting_listings_of_the_best_types(spark, market, tmp_pa
         FROM clean l JOIN {RECOMMENDED} USING (city, ptype) JOIN buyer_briefs b ON {FITS}""")
     assert_same_rows(rows_of(recommend_listings(spark, market.folder, tmp_path)), expected)
     reported = read_published(spark, f"{tmp_path}/unanswered_briefs", "json")
-    assert_same_rows(
-        rows_of(reported.select("brief_id", "status")),
-        market.sql(f"FROM (SELECT brief_id, {STATUS} AS status FROM buyer_briefs b) WHERE status <> 'ok'"),
-    )
+    checked = market.sql(f"SELECT brief_id, {STATUS} AS status FROM buyer_briefs b")
+    unanswered = [row for row in checked if row["status"] != "ok"]
+    assert_same_rows(rows_of(reported.select("brief_id", "status")), unanswered)
 
 
 @on_markets("sample", "odd", "no_listings")
@@ -156,7 +163,8 @@ def test_shortlists_equal_those_found_by_trying_every_listing(market):
     market.run("fit_recommender")
     expected = market.sql(f"""
         SELECT
-            request_id, status, count(price) AS n_affordable, count(predicted_rating) AS n_recommended,
+            request_id, status,
+            count(price) AS n_affordable, count(predicted_rating) AS n_recommended,
             coalesce(
                 list(listing_id ORDER BY predicted_rating DESC, price, listing_id)
                     FILTER (predicted_rating IS NOT NULL),

@@ -22,7 +22,8 @@ def test_every_sale_is_scored_within_the_training_prices(market):
         QUALIFY gap IS DISTINCT FROM price - prediction OR prediction IS NULL
             OR prediction < min(price) FILTER (is_train) OVER ()
             OR prediction > max(price) FILTER (is_train) OVER ()
-            OR prediction <> max(prediction) OVER (PARTITION BY city, ptype, area, bedrooms, bathrooms)
+            OR prediction <> max(prediction)
+                OVER (PARTITION BY city, ptype, area, bedrooms, bathrooms)
         """)
 
 
@@ -37,7 +38,7 @@ def test_held_out_sales_are_priced_better_than_by_the_mean(market):
 
 
 def test_a_reloaded_model_of_many_cities_predicts_the_same(spark, tmp_path):
-    rows = [scraped(i, city=f"Town {i % 70}", area=30 + i, price=9000 * (30 + i)) for i in range(140)]
+    rows = [scraped(i, city=f"Town {i % 70}", area=i, price=9000 * i) for i in range(30, 170)]
     sales = listings(spark, rows)
     model = fit_sale_model(sales, SMALL_FOREST)
     model.save(str(tmp_path))

@@ -50,9 +50,11 @@ def test_each_request_is_answered_once_and_priced_if_its_segment_is_on_sale(mark
     answers = market.run("stream_price_predictions")
     expected = market.sql("""
         SELECT request_id, requested_at,
-            CASE WHEN NOT is_valid THEN 'invalid' WHEN deal IS NULL THEN 'no_data' ELSE 'ok' END AS status
+            CASE WHEN NOT is_valid THEN 'invalid'
+                WHEN deal IS NULL THEN 'no_data' ELSE 'ok' END AS status
         FROM valuations
-        LEFT JOIN (SELECT DISTINCT city, ptype, deal FROM clean WHERE deal = 'vendre') USING (city, ptype)""")
+        LEFT JOIN (SELECT DISTINCT city, ptype, deal FROM clean WHERE deal = 'vendre')
+            USING (city, ptype)""")
     assert_same_rows(only(answers, "request_id", "requested_at", "status"), expected)
     assert all((row["prediction"] is not None) == (row["status"] == "ok") for row in answers)
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from rooftop import catalog
 from rooftop.plans import valuation
 from rooftop.sources.datasets import current_version, read_published
 from tests.support import assert_same_rows, on_markets, only, rows_of
@@ -33,8 +34,8 @@ def test_basic_model_answers_every_request(market):
     expected = market.sql(f"""
         SELECT
             request_id,
-            CASE WHEN (r.city <> '' AND r.ptype <> '' AND isfinite(r.area)) IS NOT TRUE THEN 'invalid'
-                WHEN n IS NULL THEN 'no_data' ELSE 'ok' END AS status,
+            CASE WHEN (r.city <> '' AND r.ptype <> '' AND isfinite(r.area)) IS NOT TRUE
+                THEN 'invalid' WHEN n IS NULL THEN 'no_data' ELSE 'ok' END AS status,
             if(status = 'ok', n, 0) AS n_segment
         FROM valuations r LEFT JOIN {SEGMENTS} l ON {EXACT}""")
     assert_same_rows(only(answers, "request_id", "status", "n_segment"), expected)
@@ -43,8 +44,8 @@ def test_basic_model_answers_every_request(market):
         LEFT JOIN {SEGMENTS} l ON {EXACT}
         QUALIFY prediction NOT BETWEEN lowest AND highest
             OR status <> 'ok' AND prediction IS NOT NULL
-            OR prediction IS DISTINCT FROM max(prediction) OVER (PARTITION BY r.city, r.ptype, r.area)
-        """)
+            OR prediction IS DISTINCT FROM max(prediction)
+                OVER (PARTITION BY r.city, r.ptype, r.area)""")
 
 
 @on_markets("sample", "odd", "no_listings")
@@ -126,8 +127,15 @@ def test_predictions_lie_near_the_mean_of_many_comparables(large, job, segment,
     assert np.mean([row["is_close"] for row in verdicts]) >= 0.85
 
 
+@pytest.mark.parametrize("job", ["predict_price_clustered_all_segments", "comparables_in_cluster"])
+def test_partitioning_and_join_strategy_do_not_change_a_valuation(spark, odd, request, job):
+    expected = odd.run(job)
+    request.getfixturevalue("as_if_huge")
+    assert_same_rows(rows_of(catalog.jobs()[job](spark, odd.folder)), expected)
+
+
 def test_histograms_of_the_priced_requests_are_published(spark, odd, tmp_path):
-    priced = {row.request_id for row in valuation.predict_price(spark, odd.folder, tmp_path).collect()}
+    priced = set(valuation.predict_price(spark, odd.folder, tmp_path).toPandas().request_id)
     histograms = read_published(spark, f"{tmp_path}/comparable_histograms")
     expected = odd.expected("comparable_price_histogram")
     assert_same_rows(rows_of(histograms), [row for row in expected if row["request_id"] in priced])
@@ -179,7 +187,8 @@ def test_reports_agree_with_the_similar_listings(spark, market, tmp_path):
         assert {name: on_disk.get(name) for name in report} == report
         lists_types = "Available property types" in (on_disk.get("message") or "")
         assert lists_types == (report["status"] == "no_data")
-        prices = np.array([row["price"] for row in similar if row["query_id"] == report["query_id"]])
+        own = [row for row in similar if row["query_id"] == report["query_id"]]
+        prices = np.array([row["price"] for row in own])
         assert report["n_similar"] == len(prices) <= report["n_nearby"]
         assert report["bin_counts"] == (list(np.histogram(prices, 15)[0]) if len(prices) else None)
         if len(set(prices)) < 2:

@@ -12,9 +12,11 @@ PROPERTY = ("Casablanca", "appartements", 100.0, 3.0, 2.0)
 @pytest.fixture(scope="module")
 def asked(spark, tmp_path_factory):
     """The odd listings, with tables that hold just the default arguments of the visitors' jobs."""
+    # With one spelling of the type, the loose and the exact segment hold the same listings.
+    rows = [row for row in odd_tables()["listings_raw"] if row["ptype"] != "Appartements"]
     folder = write_tables(
         tmp_path_factory.mktemp("asked"),
-        listings_raw=[row for row in odd_tables()["listings_raw"] if row["ptype"] != "Appartements"],
+        listings_raw=rows,
         valuation_requests=[(0, START, *PROPERTY)],
         query_points=[(0, *PROPERTY)],
         buyer_briefs=[(0, "Casablanca", 1_500_000.0, 2)],
