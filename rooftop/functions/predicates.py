@@ -22,7 +22,7 @@ def none_null(names: Iterable[str]) -> Column:
 
 def all_finite(names: Iterable[str]) -> Column:
     """Whether none of the named numbers is null, infinite or NaN (which Spark sorts highest)."""
-    finite = " AND ".join(f"abs(`{name}`) < double('inf')" for name in names)
+    finite = " AND ".join(f"abs(double(`{name}`)) < double('inf')" for name in names)
     return F.expr(f"({finite}) IS TRUE")
 
 

@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROUNDING_NOISE = 1e-9
+_LEAST_RIDGE = 1e-14
 
 
 def kmeans(points, counts, k, max_iterations, tolerance, seed):
@@ -76,8 +77,10 @@ def grow_forest(points, counts, prices, n_trees, max_depth, max_bins, seed):
 
 def solve_factors(equations, n_ratings, regularisation):
     """Solve a batch of ridge regressions, each a Gram matrix followed by a right-hand column."""
-    ridge = regularisation * n_ratings[:, None, None] * np.eye(equations.shape[1])
-    return np.linalg.solve(equations[:, :, :-1] + ridge, equations[:, :, -1:])[:, :, 0]
+    gram, right = equations[:, :, :-1], equations[:, :, -1:]
+    # Beside an absurd rating the usual ridge is lost in rounding, which leaves the matrix singular.
+    ridge = np.maximum(regularisation * n_ratings, _LEAST_RIDGE * np.trace(gram, axis1=1, axis2=2))
+    return np.linalg.solve(gram + ridge[:, None, None] * np.eye(gram.shape[1]), right)[:, :, 0]
 
 
 def equations_after_rows(rows, column_factors, regularisation):

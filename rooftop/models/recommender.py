@@ -25,6 +25,9 @@ TOP_K = 5
 
 TYPES_PER_PASS = 10_000
 
+# A garbled price can have hundreds of digits. Beyond this, its square could overflow in training.
+_HIGHEST_RATING = 1e50
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -155,9 +158,8 @@ def holdout_error(listings: DataFrame, settings: FactorSettings = FactorSettings
 
 def _fit_points(points: DataFrame, settings: FactorSettings) -> Recommender:
     n_train = F.col("train.n")
-    pairs = points.where(n_train > 0).select(
-        *SEGMENT, n_train.alias("n"), price_rating(n_train * F.col("train.mean")).alias("total")
-    )
+    total = n_train * F.least(price_rating(F.col("train.mean")), F.lit(_HIGHEST_RATING))
+    pairs = points.where(n_train > 0).select(*SEGMENT, n_train.alias("n"), total.alias("total"))
     cities, types = (
         points.groupBy(side)
         .agg(F.sum("n").alias("n_ratings"), F.sum(n_train).alias("n_train"))

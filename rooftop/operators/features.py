@@ -76,7 +76,7 @@ def standardize(
 
     def score(name: str) -> Column:
         ratio = F.try_divide(F.col(name) - F.col(f"_{name}.mean"), F.col(f"_{name}.deviation"))
-        return F.coalesce(ratio, F.lit(0.0)).alias(f"z_{name}")
+        return F.coalesce(F.nanvl(ratio, F.lit(0.0)), F.lit(0.0)).alias(f"z_{name}")
 
     scales = listings.groupBy(*by).agg(*map(scale, features))
     return listings.join(lookup(scales), list(by)).select(*listings.columns, *map(score, features))

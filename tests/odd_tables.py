@@ -27,7 +27,7 @@ TITLES = [
 HUGE = "9" * 400
 PRICES = ["0 DH", "1.200 DH", "-5", "1,5", "1.200.000", "Prix", "", ".", "5.", ".5", HUGE, None]
 ROOMS = ["2.5", " 3 ", "3.0", "0", "-1", "+2", "-0", "7+", "nan", "1e1", "3f", "٣", "2\n", "", None]
-AREAS = ["85.5 m²", "120m²", "1 200 m²", "0 m²", "-30 m²", "2147483647", "2147483648", " 90 ", None]
+AREAS = ["85.5 m²", "120m²", "1 200 m²", "0 m²", "-30 m²", " 90 ", -(2**31), 2**31 - 1, 2**31, None]
 NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 1e300]
 WORDS = ["mer VUE", "100%", "ÉQUIPÉE", "2.5", "000 rabat", "(urgent)", "v.e", '"le', "🏠"]
 SEARCHES = ["", "  ", *WORDS]
