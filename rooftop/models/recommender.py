@@ -6,6 +6,7 @@ so a high score means that the type is a prized one there.
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from rooftop.functions.labels import match_score
 from rooftop.models.factorization import FactorSettings, factorize
 from rooftop.models.points import holdout_rmse, mean_training_price, to_points
 from rooftop.operators.ordering import top_rows
-from rooftop.operators.staging import lookup, materialize
+from rooftop.operators.staging import lookup, materialize, task_count
 from rooftop.schema import SEGMENT
 from rooftop.sources import datasets
 
@@ -48,7 +49,7 @@ class Recommender:
         joined = rows
         for side in SEGMENT:
             joined = joined.join(lookup(self._factors(side)), side, "left")
-        return joined.select(*rows.columns, _predicted_rating())
+        return joined.select(*rows.columns, self._predicted_rating)
 
     def best_pairs(
         self, per: str, k: int = TOP_K, types_per_pass: int = TYPES_PER_PASS
@@ -59,14 +60,15 @@ class Recommender:
         `k` per label. Should there be more types than one batch holds, further passes follow.
         """
         (other,) = set(SEGMENT) - {per}
-        cities, types = self._factors("city"), self._factors("ptype")
+        cities = self._factors("city").repartition(task_count(self.table), "city")
+        types = self._factors("ptype")
         n_passes = max(math.ceil(types.count() / types_per_pass), 1)
         best = None
         for number in range(n_passes):
             batch = types.where(F.pmod(F.xxhash64("ptype"), n_passes) == number)
             batch = batch.agg(F.collect_list(F.struct("ptype", "ptype_factors"))).scalar()
             scores = cities.withColumn("batch", batch).select("*", F.inline("batch"))
-            scores = scores.select(*SEGMENT, _predicted_rating())
+            scores = scores.select(*SEGMENT, self._predicted_rating)
             if best is not None:
                 scores = scores.unionByName(materialize(best.drop("rank_no")))
             best = top_rows(scores, [F.desc("predicted_rating"), other], [per], k)
@@ -98,6 +100,13 @@ class Recommender:
         """The model last saved at `location`."""
         return cls(datasets.read_published(spark, location))
 
+    @cached_property
+    def _predicted_rating(self) -> Column:
+        """The dot product of both factors, spelt out so that Spark compiles it."""
+        rank = self.table.agg(F.max(F.array_size("factors"))).first()[0] or 1
+        products = (f"city_factors[{i}] * ptype_factors[{i}]" for i in range(rank))
+        return F.expr(" + ".join(products)).alias("predicted_rating")
+
     def _factors(self, side: str) -> DataFrame:
         trained = self.table.where((F.col("side") == side) & F.col("factors").isNotNull())
         return trained.select(F.col("label").alias(side), F.col("factors").alias(f"{side}_factors"))
@@ -169,8 +178,3 @@ def _fit_points(points: DataFrame, settings: FactorSettings) -> Recommender:
         for side, factors in zip(SEGMENT, factorize(pairs, settings))
     )
     return Recommender(materialize(cities.unionByName(types)))
-
-
-def _predicted_rating() -> Column:
-    products = F.zip_with("city_factors", "ptype_factors", lambda city, ptype: city * ptype)
-    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x).alias("predicted_rating")

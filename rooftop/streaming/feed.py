@@ -13,6 +13,7 @@ from rooftop.operators.cleaning import clean_listings
 from rooftop.schema import LISTING_COLUMNS, LISTING_FIELDS, SUBMARKET
 from rooftop.sources.tables import read_table, stream_table
 from rooftop.sources.workspace import output_folder
+from rooftop.streaming.copies import without_copies
 from rooftop.streaming.sinks import append_to_table, update_table
 
 _SECONDS_PER_DAY = 24 * 60 * 60
@@ -89,4 +90,4 @@ def stream_buyer_matches(
 def _new_sightings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The stream of clean messages, each once, with `feed_id` and the given columns."""
     clean = clean_listings(stream_table(spark, data_dir, "listing_feed"))
-    return clean.select("feed_id", *columns).dropDuplicates(["feed_id"])
+    return without_copies(clean.select("feed_id", *columns), "feed_id")

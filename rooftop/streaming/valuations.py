@@ -7,6 +7,7 @@ from rooftop.plans.loading import clean_listings
 from rooftop.sources.datasets import is_published
 from rooftop.sources.tables import stream_table
 from rooftop.sources.workspace import output_folder
+from rooftop.streaming.copies import without_copies
 from rooftop.streaming.sinks import append_to_table
 
 
@@ -20,7 +21,7 @@ def stream_price_predictions(
     location = f"{output_folder(spark, output_dir)}/price_predictions"
     if not is_published(spark, f"{location}/model"):
         fit_sale_model(clean_listings(spark, data_dir)).save(f"{location}/model")
-    requests = stream_table(spark, data_dir, "valuation_requests").dropDuplicates(["request_id"])
+    requests = without_copies(stream_table(spark, data_dir, "valuation_requests"), "request_id")
     answers = SalePriceModel.load(spark, f"{location}/model").answer(requests)
     answers = answers.select("request_id", "requested_at", "status", "prediction")
     return append_to_table(answers, location, every)
