@@ -27,10 +27,12 @@ def kmeans(points, counts, k, max_iterations, tolerance, seed):
     def squared_distances(centres):
         return (((points[:, None] - centres) * scale) ** 2).sum(axis=2)
 
+    # Each further starting centre is drawn in proportion to its squared distance from the others.
     centres, chances = points[:0], counts
     while len(centres) < k and chances.sum() > 0:
         centres = np.vstack([centres, points[rng.choice(len(points), p=chances / chances.sum())]])
         chances = counts * squared_distances(centres).min(axis=1)
+
     for _ in range(max_iterations):
         nearest = squared_distances(centres).argmin(axis=1)
         members = (nearest == np.arange(len(centres))[:, None]) * counts
@@ -50,12 +52,15 @@ def grow_forest(points, counts, prices, n_trees, max_depth, max_bins, seed):
     other node sends points at or below `value` to node `child`, and the rest to `child + 1`.
     """
     rng = np.random.default_rng(seed)
+    # One entry per tree and point drawn. `node` is where the entry stands on the current level.
     node, point, weight, price = _resample(rng, counts, prices, n_trees)
+    # Prices are summed as fractions of the highest, so that their squares cannot overflow.
     unit = price.max() or 1.0
     amount = weight * (price / unit)
     varying = np.flatnonzero(np.ptp(points, axis=0) > 0)
     cuts = _split_candidates(points[:, varying], counts, max_bins)
     bins = (points[:, varying, None] > cuts).sum(axis=2, dtype=np.int16)[point]
+
     levels, n_nodes, n_open = [], 0, n_trees
     while n_open:
         feature = np.full(n_open, -1, np.int8)
@@ -65,7 +70,10 @@ def grow_forest(points, counts, prices, n_trees, max_depth, max_bins, seed):
             tried = _features_to_try(rng, node, bins, n_open)
             column, cut = _best_splits(tried, node, bins, weight, amount, cuts.shape[1])
         splits = column >= 0
-        feature[splits], value[splits] = varying[column[splits]], cuts[column[splits], cut[splits]]
+        feature[splits] = varying[column[splits]]
+        value[splits] = cuts[column[splits], cut[splits]]
+
+        # Each split opens two nodes on the next level, and its entries move down to one of them.
         left = 2 * (np.cumsum(splits) - 1)
         n_nodes, n_open = n_nodes + n_open, 2 * splits.sum()
         levels.append((feature, value, (n_nodes + left).astype(np.int32)))

@@ -115,10 +115,11 @@ def tune_sale_model(
     if n_filled < n_folds:
         rows = [(s.n_trees, s.max_depth, n_listings or 0, None, None, None, False) for s in grid]
         return spark.createDataFrame(rows, _TUNING_SCHEMA), None
-    candidates = (*grid, None)
-    trials = (partial(_fold_error, points, fold, s) for s in candidates for fold in range(n_folds))
-    errors = dict(zip(candidates, batched(side_by_side(spark, *trials), n_folds)))
-    baseline = fmean(errors[None])
+    folds = range(n_folds)
+    trials = [partial(_forest_error, points, fold, settings) for settings in grid for fold in folds]
+    trials += [partial(_baseline_error, points, fold) for fold in folds]
+    *per_setting, baselines = batched(side_by_side(spark, *trials), n_folds)
+    errors, baseline = dict(zip(grid, per_setting)), fmean(baselines)
     best = min(grid, key=lambda s: (fmean(errors[s]), s.n_trees, s.max_depth))
     rows = [
         (s.n_trees, s.max_depth, n_listings, errors[s], fmean(errors[s]), baseline, s == best)
@@ -166,16 +167,22 @@ def _fit_forest(points: DataFrame, settings: ForestSettings) -> RandomForestRegr
     ).fit(examples)
 
 
-def _fold_error(points: DataFrame, fold: int, settings: ForestSettings | None) -> float:
-    """The error on one fold of a forest or, without settings, of the other folds' mean price."""
-    training, held_out = points.where(F.col("fold") != fold), points.where(F.col("fold") == fold)
-    if settings is None:
-        n = F.col("prices.n")
-        mean = training.agg(F.sum(n * F.col("prices.mean")) / F.sum(n))
-        scored = held_out.withColumn("prediction", mean.scalar())
-    else:
-        scored = _fit_forest(training, settings).transform(held_out.select("*", _feature_vector()))
-    return scored.agg(holdout_rmse(F.col("prediction"), "prices")).first()[0]
+def _forest_error(points: DataFrame, fold: int, settings: ForestSettings) -> float:
+    """The error on one fold of a forest trained on the others."""
+    forest = _fit_forest(points.where(F.col("fold") != fold), settings)
+    return _error_on(forest.transform(points.select("*", _feature_vector())), fold)
+
+
+def _baseline_error(points: DataFrame, fold: int) -> float:
+    """The error on one fold of guessing the mean price of the others."""
+    n = F.col("prices.n")
+    mean = points.where(F.col("fold") != fold).agg(F.sum(n * F.col("prices.mean")) / F.sum(n))
+    return _error_on(points.withColumn("prediction", mean.scalar()), fold)
+
+
+def _error_on(scored: DataFrame, fold: int) -> float:
+    rmse = holdout_rmse(F.col("prediction"), "prices")
+    return scored.where(F.col("fold") == fold).agg(rmse).first()[0]
 
 
 def _feature_vector() -> Column:

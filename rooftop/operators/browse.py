@@ -17,9 +17,10 @@ from rooftop.functions.dashboard import (
     rows_before_page,
     search_words,
 )
+from rooftop.functions.reuse import computed_once
 from rooftop.operators.joins import substring_join
 from rooftop.operators.ordering import number_rows, running_totals
-from rooftop.operators.staging import computed_once, lookup, materialize
+from rooftop.operators.staging import lookup, materialize
 from rooftop.schema import LISTING_COLUMNS, SEGMENT
 
 # A scope is a filter's choice of city and type. As in the filter itself, '' stands for "any".
@@ -147,13 +148,14 @@ def _search_in_scan(texts: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def _search_by_vocabulary(texts: DataFrame, searches: DataFrame) -> DataFrame:
+    """Join on the tokens that contain a search's longest word, then check its other words."""
     longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w), w.alias("word"))))
     keyed = searches.withColumn("key_word", longest["word"])
     tokens = texts.withColumn("tokens", F.array_distinct(F.split("text", " ")))
     occurrences = tokens.withColumn("token", F.explode("tokens"))
     hits = substring_join(occurrences.select("token").distinct(), "token", keyed, "key_word")
+    # Only the first token that holds the key word counts, so that no pair comes out twice.
     first_hit = F.get(F.filter("tokens", lambda token: token.contains(F.col("key_word"))), 0)
     return occurrences.join(lookup(hits), "token").where(
-        F.array_contains(F.array(first_hit), F.col("token"))
-        & matches_words(F.col("words"), F.col("text"))
+        (first_hit == F.col("token")) & matches_words(F.col("words"), F.col("text"))
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rooftop.functions.parsing import normalize_type, parse_area, parse_number, parse_price
 from rooftop.functions.predicates import none_null
-from rooftop.operators.staging import computed_once, lookup
+from rooftop.functions.reuse import computed_once
+from rooftop.operators.staging import lookup
 from rooftop.schema import LISTING_FIELDS, SEGMENT, SIZE_FEATURES
 
 NUMBER_PARSERS = {
@@ -97,6 +98,7 @@ def impute_means(listings: DataFrame, by: Sequence[str] = SEGMENT) -> DataFrame:
     The mean area loses its fraction. A gap stays null if the whole group lacks that value.
     """
     types = dict(listings.dtypes)
+    # As one struct, the keys can be joined on even if they are null or there are none.
     grouped = listings.withColumn("_group", F.struct(F.lit(0), *by))
     means = grouped.groupBy("_group").agg(
         *(F.avg(name).cast(types[name]).alias(f"_mean_{name}") for name in SIZE_FEATURES)

@@ -34,13 +34,13 @@ def filtered_kpis(listings: DataFrame, requests: DataFrame) -> DataFrame:
     ).withColumns(parts)
     both_limits = F.array(_limit("min_price", _BEFORE), _limit("max_price", _AFTER))
     limits = with_filter_bounds(requests).select("request_id", *SCOPE, F.inline(both_limits))
-    signed = {name: F.when(F.col("side") == _AFTER, F.col(name)) for name in measures}
-    in_range = (
-        _totals_at(limits, cells, measures)
-        .groupBy("request_id")
-        .agg(*(F.sum(upper.otherwise(-F.col(name))).alias(name) for name, upper in signed.items()))
+    is_upper = F.col("side") == _AFTER
+    upper_minus_lower = (
+        F.sum(F.when(is_upper, F.col(name)).otherwise(-F.col(name))).alias(name)
+        for name in measures
     )
-    # Limits that are the wrong way round give a count of zero or less.
+    in_range = _totals_at(limits, cells, measures).groupBy("request_id").agg(*upper_minus_lower)
+    # A minimum above the maximum gives a count of zero or less.
     n = F.when(F.col("n") > 0, F.col("n"))
     return in_range.select(
         "request_id",

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftop.functions.predicates import all_of
 from rooftop.operators.market import KPI_FEATURES, deal_share_columns, mean_columns
 from rooftop.operators.staging import materialize
 from rooftop.operators.trends import trend_line
@@ -40,8 +41,9 @@ def analysis_report(
     )
 
     def totals_by(*keys: str) -> DataFrame:
+        """Clean listings have no null labels, so nulls tell the groupings apart."""
         others = [name for name in SUBMARKET if name not in keys]
-        return totals.where(F.coalesce(*others).isNull()).dropna(subset=["n", *keys])
+        return totals.where(all_of([*map(F.isnotnull, keys), *map(F.isnull, others)]))
 
     shares = totals_by("ptype").where(F.col("ptype").isin(*types))
     shares = _for_each_label(shares.withColumnRenamed("ptype", "label"), types)

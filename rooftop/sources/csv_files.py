@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftop.operators.staging import computed_once
+from rooftop.functions.reuse import computed_once
 from rooftop.schema import EXTERNAL_NAMES
 
 LARGE_FILE_BYTES = 4 * 1024**2

@@ -58,7 +58,7 @@ def market(request):
 
 
 @pytest.fixture
-def settings(spark):
+def configure(spark):
     """Change Spark settings for one test."""
     before = {}
 
@@ -76,9 +76,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_huge(settings):
+def as_if_huge(configure):
     """Make small inputs take the paths of large ones: many partitions and no broadcasts."""
-    settings(
+    configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -38,8 +38,8 @@ def test_running_totals_equal_a_window(skewed):
     assert set(running_totals(rows, ["id"], ["key"], totals).collect()) == set(expected.collect())
 
 
-def test_a_mass_of_identical_rows_is_numbered_by_many_tasks(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_a_mass_of_identical_rows_is_numbered_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = number_rows(spark.range(0, 8000, 1, 16).select(F.lit(1).alias("same")), ["same"])
     rows = numbered.select("row_no", F.spark_partition_id().alias("task")).toPandas()
     assert sorted(rows.row_no) == list(range(1, 8001))
@@ -82,15 +82,15 @@ def test_substring_join_finds_each_containing_text_once(spark):
 
 @pytest.mark.parametrize("prepare", [lookup, broadcast_if_small])
 @pytest.mark.parametrize(("text_length", "is_broadcast"), [(10, True), (10_000, False)])
-def test_broadcasting_goes_by_measured_bytes(spark, settings, prepare, text_length, is_broadcast):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "5000"})
+def test_broadcasting_goes_by_measured_bytes(spark, configure, prepare, text_length, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "5000"})
     nested = F.array(F.struct(F.lit("x" * text_length).alias("text")))
     table = prepare(spark.range(3).withColumn("nested", nested))
     assert ("BroadcastHashJoin" in plan_of(spark.range(100).join(table, "id"))) == is_broadcast
 
 
-def test_beyond_the_broadcast_limit_a_hot_key_is_split(spark, settings, as_if_huge):
-    settings(
+def test_beyond_the_broadcast_limit_a_hot_key_is_split(spark, configure, as_if_huge):
+    configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",

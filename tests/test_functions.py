@@ -69,8 +69,8 @@ def read_number(text):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("function", CASES)
-def test_known_cases(spark, settings, function, ansi):
-    settings({"spark.sql.ansi.enabled": ansi})
+def test_known_cases(spark, configure, function, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
     cases = CASES[function]
     assert dict(zip(cases, evaluate(spark, function, cases))) == cases
 

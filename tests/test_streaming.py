@@ -39,8 +39,8 @@ def test_a_batch_that_dies_after_writing_is_not_counted_twice(spark, odd, tmp_pa
     assert_same_rows(rows_of(result), odd.expected("stream_market_kpis"))
 
 
-def test_days_are_utc_days_in_any_session_time_zone(spark, odd, settings):
-    settings({"spark.sql.session.timeZone": "Pacific/Auckland"})
+def test_days_are_utc_days_in_any_session_time_zone(spark, odd, configure):
+    configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
     result = stream_daily_price_trend(spark, odd.folder)
     assert_same_rows(rows_of(result), odd.expected("stream_daily_price_trend"))
 
