@@ -155,8 +155,10 @@ def _fit_forest(points: DataFrame, settings: ForestSettings) -> RandomForestRegr
     n_tasks = min(math.ceil(points.count() / _POINTS_PER_TASK), _MAX_TRAINING_TASKS)
     examples = (
         points.repartition(n_tasks, *FULL_FEATURES)
-        .sortWithinPartitions(*FULL_FEATURES, "prices")
-        .select(_feature_vector(), F.col("prices.mean").alias("label"), "prices.n")
+        .groupBy(*FULL_FEATURES)
+        .agg(_mean_price().alias("label"), F.sum("prices.n").alias("n"))
+        .sortWithinPartitions(*FULL_FEATURES)
+        .select(_feature_vector(), "label", "n")
     )
     return RandomForestRegressor(
         weightCol="n",
@@ -175,8 +177,7 @@ def _forest_error(points: DataFrame, fold: int, settings: ForestSettings) -> flo
 
 def _baseline_error(points: DataFrame, fold: int) -> float:
     """The error on one fold of guessing the mean price of the others."""
-    n = F.col("prices.n")
-    mean = points.where(F.col("fold") != fold).agg(F.sum(n * F.col("prices.mean")) / F.sum(n))
+    mean = points.where(F.col("fold") != fold).agg(_mean_price())
     return _error_on(points.withColumn("prediction", mean.scalar()), fold)
 
 
@@ -185,5 +186,9 @@ def _error_on(scored: DataFrame, fold: int) -> float:
     return scored.where(F.col("fold") == fold).agg(rmse).first()[0]
 
 
+def _mean_price() -> Column:
+    return F.sum(F.col("prices.n") * F.col("prices.mean")) / F.sum("prices.n")
+
+
 def _feature_vector() -> Column:
     return array_to_vector(assemble_features(FULL_FEATURES)).alias("features")
