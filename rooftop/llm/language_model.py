@@ -89,13 +89,14 @@ class LanguageModel:
             counts = shared.value["n"].take(place).fill_null(0).to_numpy()
             stream = _slots(tokens.dictionary, own_words)[codes]
             is_rare = (counts == 0)[codes]
+            log_counts = np.where(counts > 0, np.log10(counts + SMOOTHING), 0)
             n_rare = np.add.reduceat(is_rare, starts, dtype=np.int32)
             network = log_likelihoods(weights, stream, lengths) / math.log(10)
             rare = tokens.dictionary.take(codes[is_rare])
             fields = {
                 "n_tokens": lengths,
                 "n_known": lengths - n_rare,
-                "log_counts": np.add.reduceat(np.log10(counts + SMOOTHING)[codes], starts),
+                "log_counts": np.add.reduceat(log_counts[codes], starts),
                 "log_slots": network - np.add.reduceat(log_mass[stream], starts),
                 "rare": pa.ListArray.from_arrays(np.append(0, n_rare.cumsum()), rare),
             }
