@@ -1,11 +1,8 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from rooftop.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import Market, write_tables
+from tests.support import Market, sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +11,10 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # Thousands of tiny jobs never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             # Any join without a key then fails instead of pairing all rows.
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -29,13 +29,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample(spark):
     """About 15,000 scraped listings."""
-    return Market(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Market(spark, sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def large(spark):
     """About 150,000 scraped listings: enough to hold the models to their accuracy."""
-    return Market(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return Market(spark, sample_folder("sf0.1"))
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import os
 import uuid
 from collections.abc import Mapping
 from pathlib import Path
@@ -25,6 +26,13 @@ ARROW_TYPES = {
 }
 
 
+def sample_folder(name):
+    """The folder of the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 def on_markets(*names):
     """Run a test once for each named market fixture, which it receives as `market`."""
     return pytest.mark.parametrize("market", names, indirect=True)
