@@ -4,6 +4,8 @@ The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_
 for some of them, and the test items in `benchmark` (item_id, text).
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ N_SHARDS = 40
 SHARD_DIMENSIONS = ("lang", "source", "size")
 N_FOLDS = 10
 
+# What `strip_template_lines` must return, as a DuckDB query that is written for clarity.
+WITHOUT_TEMPLATE_LINES_SQL = (
+    resources.files("rooftop.llm") / "sql" / "without_template_lines.sql"
+).read_text(encoding="utf-8")
+
 
 def strip_template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without their boilerplate lines, and how many lines each has lost."""
