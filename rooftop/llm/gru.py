@@ -23,7 +23,7 @@ LANE_LENGTH = 1024
 
 _PADDING = -1
 _SCORED_AT_ONCE = 8192
-_MAX_SCORING_WINDOW = 256
+_SCORING_LANES = 512
 # The update gate, the reset gate and the candidate state lie along the first axis of the cell.
 _SHAPES = {
     "embedding": (N_SLOTS, WIDTH),
@@ -79,23 +79,23 @@ def train(weights: np.ndarray, streams: Iterable[np.ndarray], rate: float) -> tu
 def log_likelihoods(weights: np.ndarray, stream: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The natural log probability of each whole document of a stream.
 
-    Every document has its own lane and carries its state from window to window. Lanes close as
-    their documents end, and the windows then widen.
+    Every document has its own lane, beside others of similar length, and carries its state from
+    window to window. Lanes close as their documents end, and the windows then widen.
     """
     net, inputs = _named(weights), _inputs(stream)
     starts, totals = np.cumsum(lengths) - lengths, np.zeros(len(lengths))
-    lanes, state, done = np.arange(len(lengths)), np.zeros((len(lengths), WIDTH), np.float32), 0
-    while len(lanes):
-        width = min(math.ceil(_SCORED_AT_ONCE / len(lanes)), _MAX_SCORING_WINDOW)
-        steps = np.arange(done, done + width)[:, None]
-        inside = steps < lengths[lanes]
-        places = np.where(inside, starts[lanes] + steps, 0)
-        states = _recur(net, inputs[places], state).states
-        targets = np.where(inside, stream[places], _PADDING)
-        totals[lanes] += _predict(net, states, targets)[0].sum(axis=0, dtype=float)
-        done += width
-        goes_on = lengths[lanes] > done
-        lanes, state = lanes[goes_on], states[-1, goes_on]
+    for lanes in np.array_split(np.argsort(lengths), len(lengths) // _SCORING_LANES + 1):
+        state, done = np.zeros((len(lanes), WIDTH), np.float32), 0
+        while len(lanes):
+            stop = min(done + _SCORED_AT_ONCE // len(lanes), lengths[lanes[len(lanes) // 2]])
+            steps = np.arange(done, stop)[:, None]
+            inside = steps < lengths[lanes]
+            places = np.where(inside, starts[lanes] + steps, 0)
+            states = _recur(net, inputs[places], state).states
+            targets = np.where(inside, stream[places], _PADDING)
+            totals[lanes] += _predict(net, states, targets)[0].sum(axis=0, dtype=float)
+            goes_on = lengths[lanes] > stop
+            lanes, state, done = lanes[goes_on], states[-1, goes_on], stop
     return totals
 
 

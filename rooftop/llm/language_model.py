@@ -30,7 +30,8 @@ N_ENDINGS = 256
 MAX_BROADCAST_WORDS = 250_000
 LEARNING_RATES = (0.02, 0.02, 0.01, 0.004)
 
-_BYTES_AT_ONCE = 8 * 1024**2
+_TRAINED_AT_ONCE = 8 * 1024**2
+_SCORED_AT_ONCE = 16 * 1024**2
 _PARTIAL_SCORES = (
     "n_tokens bigint, n_known bigint, log_counts double, log_slots double, rare array<string>"
 )
@@ -103,7 +104,7 @@ class LanguageModel:
             return pa.record_batch(fields).to_struct_array()
 
         def score_texts(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([score_slice(part) for part in slices(texts, _BYTES_AT_ONCE)])
+            return pa.concat_arrays([score_slice(part) for part in slices(texts, _SCORED_AT_ONCE)])
 
         return F.arrow_udf(score_texts, _PARTIAL_SCORES)(whole_text())
 
@@ -149,7 +150,7 @@ def _train_and_average(
 
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            for texts in slices(batch.column(0), _BYTES_AT_ONCE // 2):
+            for texts in slices(batch.column(0), _TRAINED_AT_ONCE):
                 tokens, _ = _encoded(texts)
                 yield _slots(tokens.dictionary, own_words)[tokens.indices.to_numpy()]
 
