@@ -1,6 +1,7 @@
 """Run NumPy and Arrow steps over the rows of a task, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 256 * 1024
 
 
 def slices(batch, max_bytes: int = SLICE_BYTES) -> Iterator:
@@ -20,8 +21,8 @@ def slices(batch, max_bytes: int = SLICE_BYTES) -> Iterator:
         yield batch
 
 
-def per_document(function: Callable, result_type: str, *arguments: Column | str) -> Column:
-    """A column of `function(*arguments)`, for steps that work on a whole text at once.
+def per_slice(function: Callable, result_type: str, *arguments: Column | str) -> Column:
+    """A column computed by `function`, which turns one list per argument into a list of results.
 
     Rows travel in Arrow batches, of which only a slice at a time becomes Python objects.
     """
@@ -29,11 +30,18 @@ def per_document(function: Callable, result_type: str, *arguments: Column | str)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(rows: pa.Array) -> pa.Array:
-        results = []
-        for piece in slices(rows):
-            values = map(function, *(field.to_pylist() for field in piece.flatten()))
-            results.append(pa.array(list(values), arrow_type))
-        return pa.concat_arrays(results)
+        lists = ([field.to_pylist() for field in piece.flatten()] for piece in slices(rows))
+        return pa.concat_arrays([pa.array(function(*values), arrow_type) for values in lists])
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, spark_type)(F.struct(*arguments))
+
+
+def per_document(function: Callable, result_type: str, *arguments: Column | str) -> Column:
+    """A column of `function(*arguments)`, for steps that work on a whole text at once."""
+
+    @wraps(function)
+    def for_each(*values: list) -> list:
+        return list(map(function, *values))
+
+    return per_slice(for_each, result_type, *arguments)

@@ -7,9 +7,10 @@ into memory. `unpack_ids` turns them into an array.
 import base64
 import os
 import struct
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched, chain
 from pathlib import Path
 from typing import Self
 
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftop.llm.batches import per_document
+from rooftop.llm.batches import per_document, per_slice
 from rooftop.llm.corpus import whole_text
 from rooftop.llm.rank_queue import RankQueue, merge_pairs
 
@@ -31,39 +32,52 @@ PRE_TOKEN = regex.compile(
 ID_BYTES = 4
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_MAX_CACHED_PIECES = 400_000
-_MAX_CACHED_LENGTH = 32
+_MAX_CACHED_BYTES = 6 * 1024**2
+_MAX_CACHED_PIECES = 500_000
+_MERGED_AT_ONCE = 4096
 
 
-class Codec(dict):
-    """One task's map from pre-tokens to their packed ids, filled on demand and bounded in size."""
+class Codec:
+    """One task's encoder and decoder. It merges each pre-token once while its cache has room."""
 
     def __init__(self, ranks: Broadcast):
-        super().__init__()
         self._ranks = ranks
+        self._packed: dict[str, bytes] = {}
+        self._cached_bytes = 0
+
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        """The packed ids of each text."""
+        return [b"".join(map(self._packed.get, pieces)) for pieces in self.split(texts)]
+
+    def split(self, texts: Sequence[str | None]) -> list[list[str]]:
+        """The pre-tokens of each text, which are learnt on the way."""
+        pieces = [PRE_TOKEN.findall(text or "") for text in texts]
+        self.learn(chain.from_iterable(pieces))
+        return pieces
+
+    def learn(self, pieces: Iterable[str]) -> None:
+        """Merge those pre-tokens that are new. All stay cached at least until the next call."""
+        if len(self._packed) > _MAX_CACHED_PIECES or self._cached_bytes > _MAX_CACHED_BYTES:
+            self._packed, self._cached_bytes = {}, 0
+        ranks = self._ranks.value
+        for batch in batched(set(pieces).difference(self._packed), _MERGED_AT_ONCE):
+            contents = list(map(str.encode, batch))
+            self._cached_bytes += sum(map(len, contents))
+            merged = merge_pairs(contents, ranks, self._queue)
+            for piece, whole, ids in zip(batch, map(ranks.get, contents), merged):
+                # A pre-token that is a token needs no merges to lead to it.
+                ids = ids if whole is None else [whole]
+                self._packed[piece] = struct.pack(f"<{len(ids)}I", *ids)
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = merge_pairs(piece.encode(), self._ranks.value, self._queue)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= _MAX_CACHED_LENGTH:
-            if len(self) >= _MAX_CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
-
-    def encode(self, text: str | None) -> bytes:
-        """The packed ids of a text."""
-        return b"".join(map(self.__getitem__, PRE_TOKEN.findall(text or "")))
+    def count(self, pieces: Iterable[str]) -> np.ndarray:
+        """The number of tokens in each of the pre-tokens last learnt."""
+        return np.fromiter(map(len, map(self._packed.get, pieces)), np.int32) // ID_BYTES
 
     def decode(self, packed: bytes | None) -> bytes:
         """The bytes that packed ids stand for."""
         symbols = self._symbols.take(np.frombuffer(packed or b"", "<u4"))
         return symbols.buffers()[2][: symbols.total_values_length].to_pybytes()
 
-    def count(self, pieces: Iterable[str]) -> np.ndarray:
-        """The number of tokens in each pre-token."""
-        return np.fromiter(map(len, map(self.__getitem__, pieces)), np.int32) // ID_BYTES
-
     @cached_property
     def _queue(self) -> RankQueue:
         return RankQueue(len(self._ranks.value))
@@ -96,7 +110,7 @@ class Vocabulary:
 
     def encode(self, text: Column | str) -> Column:
         """The packed ids of whole texts, without special tokens. Null and empty texts have none."""
-        return per_document(Codec(self.ranks).encode, "binary", text)
+        return per_slice(Codec(self.ranks).encode, "binary", text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes behind packed ids; empty for null. An id beyond the vocabulary is an error."""

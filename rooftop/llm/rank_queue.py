@@ -1,85 +1,104 @@
 """Byte-pair merging driven by a queue of merge ranks, in near-linear time however long a piece."""
 
-from collections.abc import Iterator, Mapping
-from heapq import heappop, heappush
+from collections.abc import Mapping, Sequence
+from itertools import accumulate, pairwise
 
+_NO_SYMBOL = -1
 
-class RankQueue:
-    """Positions in one bucket per rank, under three levels of bitmaps that mark filled buckets.
+
+class RankQueue(dict):
+    """One bucket of positions per rank, under three levels of bitmaps that mark those in use.
 
     A bit of `low` stands for one rank, a bit of `middle` for 64 and a bit of `top` for 4,096, so
-    three find-first-set steps lead to the lowest rank.
+    three find-first-set steps lead to the lowest rank. Asking for a bucket brings it into use.
     """
 
     def __init__(self, n_ranks: int):
-        self.buckets: dict[int, list[int]] = {}
+        super().__init__()
         self.low = [0] * ((n_ranks >> 6) + 1)
         self.middle = [0] * ((n_ranks >> 12) + 1)
         self.top = 0
 
-    def push(self, rank: int, position: int) -> None:
-        """Queue the pair that starts at `position`."""
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-            return
-        self.buckets[rank] = [position]
+    def __missing__(self, rank: int) -> list[int]:
         self.low[rank >> 6] |= 1 << (rank & 63)
         self.middle[rank >> 12] |= 1 << (rank >> 6 & 63)
         self.top |= 1 << (rank >> 12)
+        return self.setdefault(rank, [])
+
+    def lowest(self) -> int:
+        """The lowest rank that has a bucket."""
+        block = _first_set(self.top)
+        word = (block << 6) + _first_set(self.middle[block])
+        return (word << 6) + _first_set(self.low[word])
+
+    def remove(self, rank: int) -> None:
+        """Drop a bucket, and clear each bit that stood for nothing else."""
+        del self[rank]
+        self.low[rank >> 6] ^= 1 << (rank & 63)
+        if not self.low[rank >> 6]:
+            self.middle[rank >> 12] ^= 1 << (rank >> 6 & 63)
+            if not self.middle[rank >> 12]:
+                self.top ^= 1 << (rank >> 12)
+
+
+def merge_pairs(
+    pieces: Sequence[bytes], ranks: Mapping[bytes, int], queue: RankQueue
+) -> list[list[int]]:
+    """The ids of each pre-token: its neighbours merged, lowest rank and leftmost first.
 
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Pop (rank, position), lowest rank and leftmost first, including what is pushed meanwhile."""
-        buckets, low, middle = self.buckets, self.low, self.middle
-        while top_bits := self.top:
-            block = (top_bits & -top_bits).bit_length() - 1
-            middle_bits = middle[block]
-            word = (block << 6) + (middle_bits & -middle_bits).bit_length() - 1
-            low_bits = low[word]
-            rank = (word << 6) + (low_bits & -low_bits).bit_length() - 1
-            position = heappop(buckets[rank])
-            if not buckets[rank]:
-                del buckets[rank]
-                low[word] = low_bits & (low_bits - 1)
-                if not low[word]:
-                    middle[block] = middle_bits & (middle_bits - 1)
-                    if not middle[block]:
-                        self.top = top_bits & (top_bits - 1)
-            yield rank, position
-
-
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of a pre-token, merging the neighbours of lowest rank until none can merge.
-
-    Symbols form a doubly linked list over their starting positions. A merge leaves the queued
-    entries of its neighbours in place; they no longer equal `pair_rank` and are skipped.
+    The symbols of all pieces form doubly linked lists over their positions in the joined bytes,
+    and share one queue. A merge leaves the queued entries of its neighbours in place; they no
+    longer equal `pair_rank`, and are skipped when their turn comes.
     """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    pair_rank = [*(rank_of(piece[start : start + 2]) for start in range(size - 1)), None]
+    joined, rank_of = b"".join(pieces), ranks.get
+    edges = list(accumulate(map(len, pieces), initial=0))
+    following, preceding = list(range(1, len(joined) + 1)), list(range(-1, len(joined)))
+    pair_rank = [rank_of(joined[start : start + 2]) for start in range(len(joined))]
+    for edge in edges[1:]:
+        preceding[edge], pair_rank[edge - 1] = _NO_SYMBOL, None
     for start, rank in enumerate(pair_rank):
         if rank is not None:
-            push(rank, start)
-
-    for queued_rank, start in queue.drain():
-        if pair_rank[start] != queued_rank:
-            continue
-        absorbed = following[start]
-        stop = following[start] = following[absorbed]
-        preceding[stop] = start
-        pair_rank[absorbed] = None
-        pair_rank[start] = rank = rank_of(piece[start : following[stop]]) if stop < size else None
-        if rank is not None:
-            push(rank, start)
-        if start:
-            before = preceding[start]
-            pair_rank[before] = rank = rank_of(piece[before:stop])
-            if rank is not None:
-                push(rank, before)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+            queue[rank].append(start)
+
+    interrupted = set()
+    while queue:
+        rank = queue.lowest()
+        bucket, overtaken = queue[rank], False
+        # A bucket gains nothing while it waits, as the merges meanwhile all make longer tokens.
+        if rank not in interrupted:
+            bucket.sort(reverse=True)
+        while bucket and not overtaken:
+            start = bucket.pop()
+            if pair_rank[start] != rank:
+                continue
+            absorbed, before = following[start], preceding[start]
+            stop = following[start] = following[absorbed]
+            pair_rank[start] = pair_rank[absorbed] = None
+            if preceding[stop] != _NO_SYMBOL:
+                preceding[stop] = start
+                pair_rank[start] = new_rank = rank_of(joined[start : following[stop]])
+                if new_rank is not None:
+                    queue[new_rank].append(start)
+                    overtaken = new_rank < rank
+            if before != _NO_SYMBOL:
+                pair_rank[before] = new_rank = rank_of(joined[before:stop])
+                if new_rank is not None:
+                    queue[new_rank].append(before)
+                    overtaken = overtaken or new_rank < rank
+        if bucket:
+            interrupted.add(rank)
+        else:
+            interrupted.discard(rank)
+            queue.remove(rank)
+
+    encoded = []
+    for start, stop in pairwise(edges):
+        encoded.append(ids := [])
+        while start < stop:
+            ids.append(ranks[joined[start : following[start]]])
+            start = following[start]
+    return encoded
+
+
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1

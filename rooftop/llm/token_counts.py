@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftop.llm.batches import per_document
+from rooftop.llm.batches import per_slice
 from rooftop.llm.bpe import PRE_TOKEN, Codec, Vocabulary
 from rooftop.llm.corpus import whole_text
 from rooftop.operators.staging import lookup
@@ -21,61 +21,55 @@ PRE_TOKENS_PER_LEAF = 16
 
 # The split pattern never looks back, and looks at most this far beyond the end of a pre-token.
 _CONTEXT_CHARS = 2
+_PATCHED = (
+    "text string, n_tokens bigint, tree binary, "
+    "n_tokens_before bigint, n_edits bigint, n_chars_reencoded bigint"
+)
 
 
-def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each row's `doc_id`, `text` (empty for null), `n_tokens`, and the `tree` that edits need."""
-    codec = Codec(vocabulary.ranks)
-
-    def build_tree(text: str) -> tuple[int, bytes]:
-        tree = SegmentTree.over(_leaves(PRE_TOKEN.findall(text), codec))
-        return tree.n_tokens, tree.sums.tobytes()
+def count_tokens(
+    docs: DataFrame, vocabulary: Vocabulary, edits: DataFrame | None = None
+) -> DataFrame:
+    """Each row's `doc_id`, `text` (empty for null), `n_tokens`, and the `tree` that edits need.
 
-    built = per_document(build_tree, "n_tokens bigint, tree binary", "text")
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.withColumn("built", built).select("doc_id", "text", "built.*")
+    Any `edits` are applied in the same pass, as by `apply_edits`.
+    """
+    no_tree = F.lit(None).cast("binary").alias("tree")
+    return apply_edits(docs.select("doc_id", whole_text().alias("text"), no_tree), edits, vocabulary)
 
 
-def apply_edits(counted: DataFrame, edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def apply_edits(counted: DataFrame, edits: DataFrame | None, vocabulary: Vocabulary) -> DataFrame:
     """Apply a patch to the result of `count_tokens` or of an earlier `apply_edits`.
 
     Each edit puts its `replacement` (null: nothing) for the code points from `start` up to `stop`
     of every row with its `doc_id`. All positions refer to the text before the patch, and are
     clipped to it. An edit ends where the next one starts, at the latest. Of the edits with one
     start, only that with the greatest `(stop, replacement)` counts, so repeating an edit changes
-    nothing. Edits with a null id or position are ignored.
+    nothing. Edits with a null id or position are ignored. A row whose tree is null gets one first.
 
     The result also has `n_tokens_before`, `n_edits` and `n_chars_reencoded`.
     """
     codec = Codec(vocabulary.ranks)
 
-    def patch(text: str, stored: bytes, changes: list[dict] | None) -> tuple[str, int, bytes, int]:
-        tree = SegmentTree(np.frombuffer(stored, "<i4").reshape(-1, 2).copy())
-        limit, n_reencoded = len(text), 0
-        for change in reversed(changes or []):
-            start = min(max(change["start"], 0), limit)
-            stop = min(max(change["stop"], start), limit)
-            edited = text[:start] + (change["replacement"] or "") + text[stop:]
-            n_reencoded += _recount(tree, edited, start, stop, len(edited) - len(text), codec)
-            text, limit = edited, start
-        return text, tree.n_tokens, tree.sums.tobytes(), n_reencoded
-
-    patches = (
-        edits.select("doc_id", "start", "stop", "replacement")
-        .dropna(subset=["doc_id", "start", "stop"])
-        .groupBy("doc_id", "start")
-        .agg(F.max(F.struct("start", "stop", "replacement")).alias("change"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("change")).alias("changes"))
-    )
-    schema = "text string, n_tokens bigint, tree binary, n_chars_reencoded bigint"
-    return (
-        counted.select("doc_id", "text", "tree", F.col("n_tokens").alias("n_tokens_before"))
-        .join(lookup(patches), "doc_id", "left")
-        .withColumn("n_edits", F.coalesce(F.array_size("changes"), F.lit(0)).cast("bigint"))
-        .withColumn("patched", per_document(patch, schema, "text", "tree", "changes"))
-        .select("doc_id", "patched.*", "n_tokens_before", "n_edits")
-    )
+    def patch_all(texts: list[str], stored: list[bytes | None], patches: list) -> list[tuple]:
+        new = codec.split([text for text, tree in zip(texts, stored) if tree is None])
+        built = (SegmentTree.over(_leaves(pieces, codec)) for pieces in new)
+        trees = [next(built) if tree is None else SegmentTree.load(tree) for tree in stored]
+        return [_patch(*document, codec) for document in zip(texts, trees, patches)]
+
+    rows, changes = counted.select("doc_id", "text", "tree"), F.lit(None).cast("array<int>")
+    if edits is not None:
+        patches = (
+            edits.select("doc_id", "start", "stop", "replacement")
+            .dropna(subset=["doc_id", "start", "stop"])
+            .groupBy("doc_id", "start")
+            .agg(F.max(F.struct("start", "stop", "replacement")).alias("change"))
+            .groupBy("doc_id")
+            .agg(F.sort_array(F.collect_list("change")).alias("changes"))
+        )
+        rows, changes = rows.join(lookup(patches), "doc_id", "left"), F.col("changes")
+    patched = per_slice(patch_all, _PATCHED, "text", "tree", changes).alias("patched")
+    return rows.select("doc_id", patched).select("doc_id", "patched.*")
 
 
 class SegmentTree:
@@ -96,6 +90,11 @@ class SegmentTree:
             width //= 2
         return cls(sums)
 
+    @classmethod
+    def load(cls, stored: bytes) -> Self:
+        """The tree whose `sums` were stored as bytes."""
+        return cls(np.frombuffer(stored, "<i4").reshape(-1, 2).copy())
+
     @property
     def width(self) -> int:
         """The number of leaves, which is also the node number of the first."""
@@ -136,6 +135,18 @@ class SegmentTree:
             self.sums[low : high + 1] = children[::2] + children[1::2]
 
 
+def _patch(text: str, tree: SegmentTree, changes: list[dict] | None, codec: Codec) -> tuple:
+    """Apply a document's edits from the last to the first, so that positions stay valid."""
+    n_before, limit, n_reencoded = tree.n_tokens, len(text), 0
+    for change in reversed(changes or []):
+        start = min(max(change["start"], 0), limit)
+        stop = min(max(change["stop"], start), limit)
+        edited = text[:start] + (change["replacement"] or "") + text[stop:]
+        n_reencoded += _recount(tree, edited, start, stop, len(edited) - len(text), codec)
+        text, limit = edited, start
+    return text, tree.n_tokens, tree.sums.tobytes(), n_before, len(changes or []), n_reencoded
+
+
 def _recount(
     tree: SegmentTree, edited: str, start: int, stop: int, growth: int, codec: Codec
 ) -> int:
@@ -152,6 +163,7 @@ def _recount(
             break
     else:
         leaf = tree.width
+    codec.learn(pieces)
     tree.replace(first, leaf, _leaves(pieces, codec))
     return sum(map(len, pieces))
 

@@ -4,6 +4,7 @@ import random
 import sys
 import unicodedata
 from hashlib import sha256
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -43,12 +44,12 @@ def test_characters_of_every_script_split_as_in_tiktoken(ranks, tiktoken_encode)
     points = [*range(0x3100), *range(0x3100, sys.maxunicode, 37)]
     assigned = (c for c in map(chr, points) if unicodedata.category(c) not in ("Cn", "Cs"))
     text = "".join(f"a{c}1 {c}  {c}." for c in assigned)
-    assert np.frombuffer(codec.encode(text), "<u4").tolist() == tiktoken_encode(text)
+    assert np.frombuffer(*codec.encode([text]), "<u4").tolist() == tiktoken_encode(text)
 
 
 def test_a_very_long_pre_token(ranks, tiktoken_encode):
     word = "".join(random.Random(1).choices("etaoinsé", k=30_000))
-    assert merge_pairs(word.encode(), ranks, RankQueue(len(ranks))) == tiktoken_encode(word)
+    assert merge_pairs([word.encode()], ranks, RankQueue(len(ranks))) == [tiktoken_encode(word)]
 
 
 @settings(deadline=None)
@@ -56,12 +57,12 @@ def test_a_very_long_pre_token(ranks, tiktoken_encode):
 def test_any_order_of_ranks_merges_lowest_and_leftmost_first(word, tokens):
     ranks = {token.encode(): 300 * rank for rank, token in enumerate(["a", "b", *tokens])}
     parts = [letter.encode() for letter in word]
-    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
         _, place = min(pairs)
         parts[place : place + 2] = [parts[place] + parts[place + 1]]
     queue = RankQueue(300 * len(ranks))
-    assert merge_pairs(word.encode(), ranks, queue) == [ranks[part] for part in parts]
-    assert not queue.buckets and not any(queue.low) and not any(queue.middle)
+    assert merge_pairs([word.encode()] * 2, ranks, queue) == [[ranks[part] for part in parts]] * 2
+    assert not queue.top and not any(queue.low) and not any(queue.middle)
 
 
 def test_a_vocabulary_without_all_bytes_is_refused(spark, tmp_path):
