@@ -1,4 +1,4 @@
-"""Joins on closeness and on substrings, as equi-joins, so that no pairs are tried blindly."""
+"""Joins on closeness, on substrings and on hot keys, all as equi-joins that try no pair blindly."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,11 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftop.functions.predicates import all_finite, all_of
-from rooftop.operators.staging import lookup
+from rooftop.operators.staging import is_small, lookup, materialize, task_count
+
+ROWS_PER_SALT = 10_000
 
 _ANCHOR_LENGTH = 16
 
 
+def spread_join(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Join distinct `rows` to a stored table so that costly work after the join is spread evenly.
+
+    Adaptive execution sees only the narrow input of such a join, and would leave a hot key in one
+    task. A table too large to broadcast is therefore repeated once per `rows_per_salt` partners.
+    """
+    keys = list(keys)
+    if is_small(stored):
+        return rows.repartition(task_count(rows), *rows.columns).join(F.broadcast(stored), keys)
+    rows = materialize(rows)
+    salts = lookup(rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salt")))
+    salted = rows.join(salts, keys).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
+    repeated = stored.join(salts, keys).withColumn("_salt", every_salt)
+    spread = salted.repartition(task_count(rows), *keys, "_salt")
+    return spread.join(repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def near_join(
     rows: DataFrame, probes: DataFrame, keys: Sequence[str], reach: Mapping[str, float]
 ) -> DataFrame:

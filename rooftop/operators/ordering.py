@@ -79,6 +79,24 @@ def top_rows(
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
 
 
+def count_below(
+    rows: DataFrame, searches: Mapping[str, tuple[str, str]], max_length: int
+) -> DataFrame:
+    """For each `name: (array, value)` in SQL, add how many items of the sorted array are smaller.
+
+    The binary search takes one projection per step, which Spark compiles.
+    """
+    rows = rows.withColumns(dict.fromkeys(searches, F.lit(0)))
+    for step in (2**power for power in reversed(range(max_length.bit_length()))):
+        rows = rows.withColumns(
+            {
+                name: F.expr(f"{name} + if(get({array}, {name} + {step - 1}) < {value}, {step}, 0)")
+                for name, (array, value) in searches.items()
+            }
+        )
+    return rows
+
+
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Range-partition the rows. The partition of origin breaks up any mass of equal ones."""
     with_origin = rows.withColumn("_origin", F.spark_partition_id())

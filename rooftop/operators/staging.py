@@ -30,10 +30,15 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     A broadcast join never moves the large side, so hot keys cost nothing. Beyond the limit the
     join is a sort-merge join, whose hot partitions adaptive execution splits.
     """
+    return F.broadcast(stored) if is_small(stored) else stored.hint("merge")
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether a checkpointed or written table is within the broadcast limit."""
     if stored not in _measured_bytes:
         _measured_bytes[stored] = stored.agg(_total_bytes(stored)).first().n_bytes
     limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return F.broadcast(stored) if _measured_bytes[stored] <= int(limit) else stored.hint("merge")
+    return _measured_bytes[stored] <= int(limit)
 
 
 def lookup(table: DataFrame) -> DataFrame:

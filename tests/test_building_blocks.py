@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rooftop.operators.joins import near_join, substring_join
+from rooftop.operators.joins import near_join, spread_join, substring_join
 from rooftop.operators.ordering import number_rows, running_totals
 from rooftop.operators.staging import BROADCAST_LIMIT_SETTING, broadcast_if_small, lookup
 from tests.support import plan_of
@@ -100,3 +100,11 @@ def test_beyond_the_broadcast_limit_a_hot_key_is_split(spark, configure, as_if_h
     joined = rows.join(lookup(spark.range(60_000).toDF("key").distinct()), "key", "left")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_beyond_the_broadcast_limit_a_spread_join_salts_a_hot_key(spark, skewed, as_if_huge):
+    table = spark.createDataFrame([("hot", 1), ("3", 2)], "key string, model int")
+    joined = spread_join(skewed, table, ["key"], rows_per_salt=20)
+    rows = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(rows.id) == sorted(row.id for row in skewed.join(table, "key").collect())
+    assert rows.task.value_counts().max() < len(rows) / 3
