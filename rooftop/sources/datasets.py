@@ -2,13 +2,14 @@
 
 A dataset is a folder of versions: `v000001`, `v000002` and so on. The current one is the highest
 that holds a `_COMPLETE` file. Readers therefore never see half a result, and a failed run leaves
-the previous one in place. Nothing is ever deleted here: superseded versions are left to the
-retention rules of the storage. One job at a time may write to a dataset.
+the previous one in place. Nothing is ever deleted here: `superseded_versions` lists what the
+retention rules of the storage may remove. One job at a time may write to a dataset.
 """
 
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,6 +34,18 @@ def complete_versions(spark: SparkSession, location: str) -> Iterator[str]:
             yield folder
 
 
+def superseded_versions(spark: SparkSession, location: str, keep: int = 2) -> list[str]:
+    """The folders that a retention task may delete: all before the newest `keep` complete ones.
+
+    Keeping two lets a reader finish that started just before the current version appeared.
+    """
+    if keep < 1:
+        raise ValueError("The current version must be kept")
+    kept = list(islice(complete_versions(spark, location), keep))
+    folders = [_version_folder(location, n) for n in sorted(_version_numbers(spark, location))]
+    return folders[: folders.index(kept[-1])] if kept else []
+
+
 def is_published(spark: SparkSession, location: str) -> bool:
     """Whether any version of the dataset was written completely."""
     return any(complete_versions(spark, location))
@@ -74,10 +87,8 @@ def _version_folder(location: str, number: int) -> str:
 
 
 def _version_numbers(spark: SparkSession, location: str) -> list[int]:
-    storage, path = _resolve(spark, location)
-    if not storage.exists(path):
-        return []
-    names = (entry.getPath().getName() for entry in storage.listStatus(path))
+    storage, pattern = _resolve(spark, f"{location}/v*")
+    names = (entry.getPath().getName() for entry in storage.globStatus(pattern) or [])
     return [int(name[1:]) for name in names if re.fullmatch("v[0-9]+", name)]
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from rooftop.sources import datasets
 
+# The subfolder of a version of the changes that includes all earlier versions.
+_MERGED = "merged"
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -15,7 +18,8 @@ class UpsertTable:
 
     Of the rows with one key, the one with the highest `recency` columns wins, so deliveries can
     come in any order or twice. An upsert costs only as much as its delivery; after `max_changes`
-    of them, the changes are folded into a new snapshot.
+    of them, the changes are merged with each other. The snapshot is rewritten only once they have
+    grown to `rewrite_share` of its rows, so small deliveries never cost a copy of a large table.
     """
 
     spark: SparkSession
@@ -23,6 +27,7 @@ class UpsertTable:
     keys: Sequence[str]
     recency: Sequence[str]
     max_changes: int = 16
+    rewrite_share: float = 0.25
 
     def exists(self) -> bool:
         """Whether a snapshot has been stored."""
@@ -40,8 +45,16 @@ class UpsertTable:
             return
         folder = datasets.current_version(self.spark, self.location)
         datasets.publish(self._latest(rows), f"{folder}/changes")
-        if len(self._change_folders(folder)) >= self.max_changes:
+        change_folders = self._change_folders(folder)
+        if len(change_folders) < self.max_changes:
+            return
+        changes = self._latest(self.spark.read.parquet(*change_folders))
+        n_stored = self.spark.read.parquet(f"{folder}/snapshot").count()
+        if changes.count() >= self.rewrite_share * n_stored:
             self.compact()
+            return
+        with datasets.new_version(self.spark, f"{folder}/changes") as version:
+            changes.write.parquet(f"{version}/{_MERGED}")
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, which is then read without a join."""
@@ -62,7 +75,12 @@ class UpsertTable:
         return untouched.unionByName(self._latest(rivals)).select(snapshot.columns)
 
     def _change_folders(self, folder: str) -> list[str]:
-        return list(datasets.complete_versions(self.spark, f"{folder}/changes"))
+        recent = []
+        for version in datasets.complete_versions(self.spark, f"{folder}/changes"):
+            if datasets.exists(self.spark, f"{version}/{_MERGED}"):
+                return [*recent, f"{version}/{_MERGED}"]
+            recent.append(version)
+        return recent
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.keys]

@@ -32,6 +32,9 @@ def test_a_failed_write_leaves_the_previous_version_current(spark, tmp_path):
     datasets.publish(spark.range(3), location)
     assert datasets.read_published(spark, location).count() == 3
     assert (tmp_path / "notes.txt").exists()
+    assert datasets.superseded_versions(spark, location) == []
+    superseded = datasets.superseded_versions(spark, location, keep=1)
+    assert [Path(folder).name for folder in superseded] == ["v000001", "v000002"]
 
 
 def test_results_default_to_new_folders_in_the_shared_folder(spark):
@@ -71,6 +74,16 @@ def test_upserts_keep_the_latest_row_across_compactions(spark, tmp_path):
     assert sorted(table.read().collect()) == expected
 
 
+def test_small_deliveries_are_merged_without_rewriting_the_snapshot(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], ["version"], max_changes=2)
+    table.store(spark.range(100).selectExpr("id", "0 AS version"))
+    for version in range(1, 5):
+        table.upsert(spark.range(version, 5).selectExpr("id", f"{version} AS version"))
+    assert datasets.current_version(spark, str(tmp_path)).endswith("v000001")
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert sorted(table.read().collect()) == [(key, key if key < 5 else 0) for key in range(100)]
+
+
 def test_the_feed_may_come_in_any_order_and_twice(spark, odd, tmp_path):
     tables = odd_tables()
     newest_first = sorted(tables["listing_feed"], key=lambda row: row["scraped_at"], reverse=True)
