@@ -38,5 +38,10 @@ def normalize_type(ptype: Column) -> Column:
     return F.when(ptype == VILLA_VARIANT, VILLA).otherwise(ptype)
 
 
+def scraped_spellings(ptype: str) -> list[str]:
+    """Every text that `normalize_type` may turn into `ptype`."""
+    return [VILLA, VILLA_VARIANT] if ptype == VILLA else [ptype]
+
+
 def _plain_number(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER), text.cast("double"))

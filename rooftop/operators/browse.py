@@ -85,42 +85,54 @@ def view_pages(listings: DataFrame, views: DataFrame) -> DataFrame:
     """The page that each view shows, with each listing's `row_no` and the view's `n_matches`.
 
     The matches are never sorted as a whole. Running counts per sort value show which few values
-    reach into the page, however deep it lies, and only the listings with those values are ordered.
+    reach into the page, however deep it lies. Running counts per advert then narrow those down to
+    at most ten adverts, and only their rows are fetched in full.
     """
     settings = views.withColumns(
         {"words": search_words(F.col("search_text")), "_skip": rows_before_page(F.col("page_no"))}
     ).where(F.col("_skip") >= 0)
-    matches = (
-        match_filters(listings, settings)
-        .select("*", computed_once(text=F.when(F.size("words") > 0, displayed_text())))
-        .where(matches_words(F.col("words"), F.col("text")))
-        .withColumns(_sort_keys())
-    )
-    value_counts = materialize(
-        matches.groupBy("view_id", "_skip", *_SORT_KEYS).agg(F.count("*").alias("n"))
-    )
-    order = [F.asc("_number"), F.asc("_rising_text"), F.desc("_falling_text")]
-    page_start, page_end = F.col("_skip"), F.col("_skip") + PAGE_SIZE
-    values_on_page = (
-        running_totals(
-            value_counts.withColumn("_through", F.col("n")), order, ["view_id"], {"_through": F.sum}
+
+    def matches(rows: DataFrame) -> DataFrame:
+        return (
+            match_filters(rows, settings)
+            .select("*", computed_once(text=F.when(F.size("words") > 0, displayed_text())))
+            .where(matches_words(F.col("words"), F.col("text")))
+            .withColumns(_sort_keys())
         )
-        .withColumn("_before", F.col("_through") - F.col("n"))
-        .where((F.col("_before") < page_end) & (F.col("_through") > page_start))
-        .join(value_counts.groupBy("view_id").agg(F.sum("n").alias("n_matches")), "view_id")
-        .select("view_id", *_SORT_KEYS, "_before", "n_matches")
-    )
-    candidates = matches.join(lookup(values_on_page), ["view_id", *_SORT_KEYS]).select(
-        "view_id", "_skip", "_before", "n_matches", *listings.columns
+
+    value = ["view_id", "_skip", *_SORT_KEYS]
+    entries = materialize(matches(listings).select(*value, "listing_id"))
+    per_value = materialize(entries.groupBy(*value, F.lit(0).alias("_before")).count())
+    order = [F.asc("_number"), F.asc("_rising_text"), F.desc("_falling_text")]
+    tied = entries.join(lookup(_reaching_page(per_value, order)), value)
+    per_advert = materialize(tied.groupBy(*value, "_before", "listing_id").count())
+    adverts = lookup(_reaching_page(per_advert, ["listing_id"]))
+
+    fetched = matches(listings.join(adverts, "listing_id", "semi"))
+    candidates = fetched.join(adverts, [*value, "listing_id"]).select(
+        "view_id", "_skip", "_before", *listings.columns
     )
     return (
         number_rows(materialize(candidates), LISTING_COLUMNS, by=["view_id", "_before"])
         .withColumn("row_no", F.col("_before") + F.col("row_no"))
-        .where((F.col("row_no") > page_start) & (F.col("row_no") <= page_end))
+        .where((F.col("row_no") - F.col("_skip")).between(1, PAGE_SIZE))
+        .join(per_value.groupBy("view_id").agg(F.sum("count").alias("n_matches")), "view_id")
         .select("view_id", "row_no", "n_matches", *listings.columns)
     )
 
 
+def _reaching_page(counts: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Those counted runs of rows that overlap their view's page, with the rows `_before` each."""
+    through = counts.withColumn("_through", F.col("count"))
+    start, stop = F.col("_before"), F.col("_before") + F.col("count")
+    return (
+        running_totals(through, order, ["view_id", "_before"], {"_through": F.sum})
+        .withColumn("_before", start + F.col("_through") - F.col("count"))
+        .where((start < F.col("_skip") + PAGE_SIZE) & (stop > F.col("_skip")))
+        .drop("count", "_through")
+    )
+
+
 def _sort_keys() -> dict[str, Column]:
     """A view's sort value, in whichever of three columns suits its type and direction."""
 

@@ -5,9 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftop.functions.parsing import normalize_type, parse_area, parse_number, parse_price
+from rooftop.functions.parsing import (
+    normalize_type,
+    parse_area,
+    parse_number,
+    parse_price,
+    scraped_spellings,
+)
 from rooftop.functions.predicates import none_null
 from rooftop.functions.reuse import computed_once
+from rooftop.operators.filters import segment_exact
 from rooftop.operators.staging import lookup
 from rooftop.schema import LISTING_FIELDS, SEGMENT, SIZE_FEATURES
 
@@ -37,6 +44,15 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     return drop_incomplete(parse_listings(raw))
 
 
+def clean_segment(raw: DataFrame, city: str, ptype: str) -> DataFrame:
+    """The clean listings of exactly one city and type, with both conditions pushed to the scan.
+
+    Spark cannot push a condition on the normalised type, so the scraped one is tested first.
+    """
+    candidates = raw.where(F.col("ptype").isin(scraped_spellings(ptype)))
+    return segment_exact(clean_listings(candidates), city, ptype)
+
+
 def valid_price(listings: DataFrame) -> DataFrame:
     """Keep the parsed listings that have a usable price."""
     return drop_incomplete(listings, ["price"])

@@ -15,8 +15,13 @@ from rooftop.functions.dashboard import (
     search_words,
 )
 from rooftop.functions.predicates import all_of, fits_budget
+from rooftop.operators.ordering import number_rows
 from rooftop.schema import LISTING_COLUMNS, LISTING_FIELDS
 
+MAX_ROWS_SKIPPED_IN_TASK = 100
+
+_MAX_ROW_NUMBER = 2**63 - 1
+
 
 def listing_view(listings: DataFrame) -> DataFrame:
     """The eleven fields that visitors see."""
@@ -77,9 +82,15 @@ def page_listings(
     ascending: bool = True,
     size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """One of the first pages in the order of `by`, found without sorting the whole table.
+    """One page in the order of `by`. Pages count from 0; any before or after them is empty.
 
-    Each task keeps the rows up to that page. For very deep pages use `browse.view_pages`.
+    For the first pages, each task keeps only the rows up to there. Deeper ones are found by a
+    distributed sort, so what one task merges does not grow with the page number.
     """
-    first_key = F.asc(by) if ascending else F.desc(by)
-    return listings.orderBy(first_key, *LISTING_COLUMNS).offset(page_no * size).limit(size)
+    order, skipped = [F.asc(by) if ascending else F.desc(by), *LISTING_COLUMNS], page_no * size
+    if not 0 <= skipped < _MAX_ROW_NUMBER - size:
+        return listings.limit(0)
+    if skipped <= MAX_ROWS_SKIPPED_IN_TASK:
+        return listings.orderBy(*order).offset(skipped).limit(size)
+    page = number_rows(listings, order).where(F.col("row_no").between(skipped + 1, skipped + size))
+    return page.orderBy("row_no").drop("row_no")

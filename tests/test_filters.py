@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from rooftop.operators import browse, filters
+from rooftop.operators import browse, cleaning, filters
 from rooftop.plans.loading import clean_listings
 from rooftop.schema import LISTING_COLUMNS, LISTING_FIELDS
 from rooftop.sources.tables import read_table
@@ -60,6 +60,13 @@ def test_one_page_equals_that_page_of_the_sorted_catalogue(spark, odd, by, ascen
     assert "TakeOrderedAndProject" in plan_of(found)
 
 
+def test_deep_pages_are_found_and_pages_that_do_not_exist_are_empty(spark, odd):
+    clean = clean_listings(spark, odd.folder)
+    expected = rows_of(clean.orderBy("ptype", *LISTING_COLUMNS))[300:310]
+    assert len(expected) == 10 and rows_of(filters.page_listings(clean, 30, "ptype")) == expected
+    assert all(filters.page_listings(clean, page).isEmpty() for page in (-1, 300_000_000, 10**30))
+
+
 def test_many_searches_go_through_the_vocabulary_with_the_same_result(spark, odd):
     views = read_table(spark, odd.folder, "dashboard_views")
     found = browse.match_searches(clean_listings(spark, odd.folder), views, max_per_scan=0)
@@ -67,6 +74,9 @@ def test_many_searches_go_through_the_vocabulary_with_the_same_result(spark, odd
 
 
 def test_a_segment_filter_reaches_the_scan_and_prices_are_parsed_once(spark, sample):
-    plan = plan_of(filters.segment_exact(clean_listings(spark, sample.folder), "Rabat", "maisons"))
-    assert "EqualTo(city,Rabat)" in plan
+    raw = read_table(spark, sample.folder, "listings_raw")
+    plan = plan_of(cleaning.clean_segment(raw, "Rabat", "maisons"))
+    assert "EqualTo(city,Rabat)" in plan and "EqualTo(ptype,maisons)" in plan
+    villas = sample.value("SELECT count(*) FROM clean WHERE (city, ptype) = ('Rabat', 'villa&riad')")
+    assert cleaning.clean_segment(raw, "Rabat", "villa&riad").count() == villas
     assert plan.count("regexp_replace") == 1
