@@ -2,22 +2,25 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftop.functions.predicates import is_valid_property, request_status
 from rooftop.models.clusters import Clusters
-from rooftop.models.points import to_points
+from rooftop.models.forest import Forests
+from rooftop.models.points import to_examples
 from rooftop.models.valuation import cluster_points, fit_cluster_forests, route
 from rooftop.operators.comparables import SIMILAR
 from rooftop.operators.distributions import CHART, price_charts
 from rooftop.operators.features import FULL_FEATURES, SEGMENT_CODES, index_categories, lookup_codes
 from rooftop.operators.joins import near_join
 from rooftop.operators.segments import LOOSE_SEGMENT, no_data_message, resolve_loose_segments
-from rooftop.operators.staging import lookup, materialize
+from rooftop.operators.staging import broadcast_if_small, lookup, materialize
 from rooftop.schema import SEGMENT, SIZE_FEATURES
 from rooftop.session import side_by_side
+from rooftop.sources import datasets
 
 VALUATION = ("cluster_id", "prediction", "rmse")
 
@@ -27,11 +30,13 @@ class Appraisal:
     """Properties routed to the clusters of their loose segments.
 
     `routed` has the properties' own columns, `status`, `n_segment`, `k` and `cluster_id`.
-    `points` are the clustered points of those segments, `segments` all exact ones of the market.
+    `examples` and clustered `points` are those of the segments asked about. `segments` are all
+    exact segments of the market, with their codes.
     """
 
     routed: DataFrame
     clusters: Clusters
+    examples: DataFrame
     points: DataFrame
     segments: DataFrame
 
@@ -42,14 +47,17 @@ class Appraisal:
         """
         keys = self.clusters.cluster_keys
         in_use = self.points.join(lookup(self.routed.select(keys).distinct()), keys, "semi")
-        priced = fit_cluster_forests(self.clusters, in_use).score(self.routed)
+        forests = fit_cluster_forests(self.clusters, self.examples, in_use)
+        priced = forests.with_holdout_error(in_use).score(self.routed)
         message = F.when(F.col("status") == "no_data", no_data_message(self.segments))
         return priced.withColumn("message", message)
 
     def similar_listings(self, listings: DataFrame) -> DataFrame:
         """Each `query_id` and its `cluster_id`, with all listings of similar size in it."""
         point, owner = [*SEGMENT, *SIZE_FEATURES], ["query_id", "cluster_id"]
-        similar = self._points_near(self.clusters.cluster_keys).select(*owner, *point)
+        near = self._points_near(self.clusters.cluster_keys)
+        labelled = near.join(broadcast_if_small(self.segments), list(SEGMENT_CODES))
+        similar = labelled.select(*owner, *point)
         return listings.join(lookup(similar), point).select(*owner, *listings.columns)
 
     def reports(self, similar: DataFrame) -> DataFrame:
@@ -77,24 +85,84 @@ class Appraisal:
         return near_join(self.points, properties, within, SIMILAR)
 
 
+@dataclass(frozen=True)
+class ClusteredModels:
+    """The clusters and measured forests of some loose segments, and the market's exact `segments`."""
+
+    clusters: Clusters
+    forests: Forests
+    segments: DataFrame
+
+    def score(self, properties: DataFrame) -> DataFrame:
+        """Add `status`, `n_segment`, `k` and the `VALUATION`, as `appraise` would find them.
+
+        The status is 'untrained' if a text selects a set of cities that no model was fitted to.
+        """
+        described, _ = _describe(self.segments, properties)
+        priced = self.forests.score(materialize(route(described, self.clusters, self.forests.table)))
+        is_untrained = (F.col("status") == "ok") & F.col("k").isNull()
+        status = F.when(is_untrained, "untrained").otherwise(F.col("status")).alias("status")
+        return priced.select(*properties.columns, status, "n_segment", "k", *VALUATION)
+
+    def save(self, location: str) -> None:
+        """Publish the segments, the clusters and the forests together."""
+        with datasets.new_version(self.segments.sparkSession, location) as folder:
+            self.segments.write.parquet(f"{folder}/segments")
+            self.clusters.table.write.parquet(f"{folder}/clusters")
+            self.forests.save(f"{folder}/forests")
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        """The models last saved at `location`."""
+        folder = datasets.current_version(spark, location)
+        forests = Forests.load(spark, f"{folder}/forests")
+        clusters = Clusters(spark.read.parquet(f"{folder}/clusters"), LOOSE_SEGMENT, FULL_FEATURES)
+        return cls(clusters, forests, spark.read.parquet(f"{folder}/segments"))
+
+
 def appraise(listings: DataFrame, properties: DataFrame) -> Appraisal:
     """Cluster every loose segment that `properties` ask about, and route each property.
 
-    The listings are scanned once. A segment can span several cities and spellings of the type, so
-    their codes are features too; a property takes its segment's smallest, the most frequent.
+    A segment can span several cities and spellings of the type, so their codes are features too;
+    a property takes its segment's smallest, the most frequent. Of the rest of the market, only the
+    number of listings in each city and type is needed.
     """
-    points = to_points(listings, [*SEGMENT, *SIZE_FEATURES])
-    segments = materialize(points.groupBy(*SEGMENT).agg(F.sum("n").alias("n_segment")))
-    codes = index_categories(segments, SEGMENT, weight="n_segment")
-    described, members = resolve_loose_segments(
-        lookup_codes(segments, codes, SEGMENT),
-        properties,
-        F.sum("n_segment").alias("n_segment"),
-        *(F.min(code).alias(code) for code in SEGMENT_CODES),
-    )
-    in_segments = points.join(lookup(members.drop("n_segment")), list(SEGMENT))
-    clusters, clustered = cluster_points(in_segments, LOOSE_SEGMENT, FULL_FEATURES)
+    segments = _coded_segments(listings)
+    described, members = _describe(segments, properties)
+    examples = _examples_of(listings, members)
+    clusters, points = cluster_points(examples, LOOSE_SEGMENT, FULL_FEATURES)
+    routed = route(described, clusters, points.where(F.col("train.n") > 0))
+    return Appraisal(materialize(routed), clusters, examples, points, segments)
+
+
+def fit_cluster_models(listings: DataFrame, texts: DataFrame) -> ClusteredModels:
+    """Fit the loose segments that the market's own labels select, and those of other `texts`."""
+    segments = _coded_segments(listings)
+    asked = segments.select(*SEGMENT).union(texts.select(*SEGMENT))
+    _, members = _describe(segments, asked.withColumns(dict.fromkeys(SIZE_FEATURES, F.lit(0.0))))
+    examples = _examples_of(listings, members)
+    clusters, points = cluster_points(examples, LOOSE_SEGMENT, FULL_FEATURES)
+    forests = fit_cluster_forests(clusters, examples, points).with_holdout_error(points)
+    return ClusteredModels(clusters, forests, segments)
+
+
+def _coded_segments(listings: DataFrame) -> DataFrame:
+    sizes = materialize(listings.groupBy(*SEGMENT).agg(F.count("*").alias("n_segment")))
+    codes = index_categories(sizes, SEGMENT, weight="n_segment")
+    return lookup_codes(sizes, codes, SEGMENT)
+
+
+def _describe(segments: DataFrame, properties: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The properties with their loose segment, codes and `status`; and those segments' members."""
+    codes = (F.min(code).alias(code) for code in SEGMENT_CODES)
+    size = F.sum("n_segment").alias("n_segment")
+    described, members = resolve_loose_segments(segments, properties, size, *codes)
     status = request_status(is_valid_property(), F.col("n_segment") > 0)
-    described = described.fillna(0, ["n_segment"]).withColumn("status", status)
-    routed = route(described, clusters, clustered.where(F.col("train.n") > 0))
-    return Appraisal(materialize(routed), clusters, clustered, segments)
+    return described.fillna(0, ["n_segment"]).withColumn("status", status), members
+
+
+def _examples_of(listings: DataFrame, members: DataFrame) -> DataFrame:
+    """Each listing once for every loose segment that it is in, with its codes."""
+    members = lookup(members.drop("n_segment"))
+    asked_about = listings.join(members, list(SEGMENT), "semi")
+    return to_examples(asked_about, [*SEGMENT, *SIZE_FEATURES]).join(members, list(SEGMENT))

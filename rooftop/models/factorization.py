@@ -5,8 +5,9 @@ of a type in one task, and it takes no weights. Its normal equations, however, n
 and the sum of each pair's ratings, so the same model is fitted here from those.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -43,9 +44,16 @@ def factorize(
 
     With few types, as is usual, their factors travel with the tasks and an iteration is one pass
     over the cities. With more than `max_shared_types`, every half iteration is a join.
+
+    The equations are solved in units of the highest rating, so that no square overflows. The unit
+    is a power of two and scales the regularisation too, which leaves the model as it is.
     """
     draws = (uniform("factor", "ptype", F.lit(i), seed=settings.seed) for i in range(settings.rank))
-    start = F.array(*(draw - 0.5 for draw in draws)).alias("factors")
+    highest = pairs.agg(F.max(F.abs("total") / F.col("n"))).first()[0] or 0.0
+    unit = 2.0 ** (math.frexp(max(highest, 1.0))[1] // 2)
+    pairs = pairs.withColumn("total", F.col("total") / unit**2)
+    settings = replace(settings, regularisation=settings.regularisation / unit**2)
+    start = F.array(*((draw - 0.5) / unit for draw in draws)).alias("factors")
     types = pairs.groupBy("ptype").agg(start, F.sum("n").alias("n"))
     few_types = types.take(max_shared_types + 1)
     if 0 < len(few_types) <= max_shared_types:
@@ -54,7 +62,9 @@ def factorize(
         for _ in range(settings.iterations):
             cities = _solve_side(pairs, "city", types, settings)
             types = _solve_side(pairs, "ptype", cities, settings)
-    return _solve_side(pairs, "city", types, settings), types
+    cities = _solve_side(pairs, "city", types, settings)
+    unscaled = F.transform("factors", lambda factor: factor * unit)
+    return cities.withColumn("factors", unscaled), types.withColumn("factors", unscaled)
 
 
 def _solve_side(

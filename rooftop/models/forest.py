@@ -7,27 +7,17 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftop.functions.precision import undo_rounding
 from rooftop.functions.predicates import all_finite
 from rooftop.functions.randomness import SEED
-from rooftop.models import kernels
-from rooftop.models.points import (
-    MAX_POINTS_PER_TASK,
-    fit_each_group,
-    holdout_rmse,
-    mean_training_price,
-    oversized_groups,
-)
+from rooftop.models.points import holdout_rmse
 from rooftop.operators.features import assemble_features
-from rooftop.operators.ordering import running_totals
-from rooftop.operators.staging import broadcast_if_small, lookup, materialize, task_count
+from rooftop.operators.joins import spread_join
+from rooftop.operators.staging import broadcast_if_small, lookup, materialize
 from rooftop.sources import datasets
 
-_FOREST_SCHEMA = (
-    "feature array<tinyint>, value array<double>, child array<int>, lowest double, highest double"
-)
-_NEXT_NODE = "if(feature[node] < 0, node, child[node] + int(x[feature[node]] > value[node]))"
-_MEAN_LEAF = "least(greatest(avg(value[node]), min(lowest)), max(highest))"
-_FINEST_QUANTILES = 256
+_NEXT_NODE = "node + if(feature[node] < 0, 0, child[node] + int(x[feature[node]] > value[node]))"
+_OPTIONAL_TABLES = ("errors", "sources")
 
 
 @dataclass(frozen=True)
@@ -45,6 +35,7 @@ class Forests:
     """Fitted forests: `table` has the `keys` and the `forest` of each group with training data.
 
     If they have been measured, `errors` has the `rmse` of each group with held-out data.
+    `sources` may describe the listings of each group, to tell later whether they have changed.
     """
 
     table: DataFrame
@@ -52,6 +43,7 @@ class Forests:
     features: Sequence[str]
     settings: ForestSettings
     errors: DataFrame | None = None
+    sources: DataFrame | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`, null without a forest or finite features, and any measured `rmse`.
@@ -59,19 +51,16 @@ class Forests:
         Each distinct point walks down every tree once, one projection per level.
         """
         keys, point = list(self.keys), [*self.keys, *self.features]
+        points = rows.where(all_finite(self.features)).select(point).distinct()
         walks = (
-            rows.where(all_finite(self.features))
-            .select(point)
-            .distinct()
-            .repartition(task_count(rows), *point)
-            .withColumn("x", assemble_features(self.features))
-            .join(broadcast_if_small(self.table), keys)
-            .select(*point, "x", "forest.*")
-            .withColumn("node", F.explode(F.sequence(F.lit(0), F.lit(self.settings.n_trees - 1))))
+            spread_join(points, self.table, keys)
+            .select(*point, assemble_features(self.features).alias("x"), "forest.*")
+            .withColumn("node", F.explode("roots"))
         )
         for _ in range(self.settings.max_depth):
             walks = walks.withColumn("node", F.expr(_NEXT_NODE))
-        predictions = walks.groupBy(*point).agg(F.expr(_MEAN_LEAF).alias("prediction"))
+        mean_leaf = undo_rounding(F.expr("avg(value[node])"), F.min("lowest"), F.max("highest"))
+        predictions = walks.groupBy(*point).agg(mean_leaf.alias("prediction"))
         if self.errors is not None:
             predictions = predictions.join(broadcast_if_small(self.errors), keys, "left")
         results = predictions.columns[len(point) :]
@@ -88,8 +77,9 @@ class Forests:
         description = {"features": list(self.features), **asdict(self.settings)}
         with datasets.new_version(self.table.sparkSession, location) as folder:
             self.table.withMetadata("forest", description).write.parquet(f"{folder}/trees")
-            if self.errors is not None:
-                self.errors.write.parquet(f"{folder}/errors")
+            for name in _OPTIONAL_TABLES:
+                if (table := getattr(self, name)) is not None:
+                    table.write.parquet(f"{folder}/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Self:
@@ -98,73 +88,9 @@ class Forests:
         table = spark.read.parquet(f"{folder}/trees")
         description = dict(table.schema["forest"].metadata)
         features = description.pop("features")
-        is_measured = datasets.exists(spark, f"{folder}/errors")
-        errors = spark.read.parquet(f"{folder}/errors") if is_measured else None
-        return cls(table, table.columns[:-1], features, ForestSettings(**description), errors)
-
-
-def fit_forests(
-    points: DataFrame,
-    keys: Sequence[str],
-    features: Sequence[str],
-    settings: ForestSettings,
-    max_points: int = MAX_POINTS_PER_TASK,
-) -> Forests:
-    """Fit a forest to the training side of each group of `points.to_points`."""
-    training = points.where(F.col("train.n") > 0).select(*keys, *features, "train")
-    training = _within_limit(training, keys, features, max_points, _FINEST_QUANTILES)
-    width, options = len(features), asdict(settings)
-
-    def fit(matrix):
-        counts, prices = matrix[:, width], matrix[:, width + 1 :]
-        nodes = kernels.grow_forest(matrix[:, :width], counts, prices, **options)
-        return *nodes, prices[:, 2].min(), prices[:, 3].max()
-
-    inputs = [*features, "train.n", "train.mean", "deviation", "train.lowest", "train.highest"]
-    training = training.withColumn("deviation", F.sqrt("train.variance"))
-    fitted = fit_each_group(training, keys, inputs, fit, _FOREST_SCHEMA)
-    forest = F.struct(*fitted.columns[len(keys) :]).alias("forest")
-    return Forests(materialize(fitted.select(*keys, forest)), keys, features, settings)
-
-
-def _within_limit(
-    points: DataFrame, keys: Sequence[str], features: Sequence[str], limit: int, n_quantiles: int
-) -> DataFrame:
-    """Pool the neighbouring points of oversized groups, ever more coarsely, until they fit a task.
-
-    Trees split only at a few dozen quantiles of a feature anyway, and every listing still counts.
-    """
-    oversized = oversized_groups(points, keys, limit)
-    if oversized is None:
-        return points
-    oversized = lookup(oversized)
-    pooled = _pool(points.join(oversized, list(keys), "semi"), keys, features, n_quantiles)
-    fitting = _within_limit(materialize(pooled), keys, features, limit, n_quantiles // 2)
-    return points.join(oversized, list(keys), "anti").unionByName(fitting)
-
-
-def _pool(
-    points: DataFrame, keys: Sequence[str], features: Sequence[str], n_quantiles: int
-) -> DataFrame:
-    """Merge the points that fall into the same quantile of every feature."""
-    n = F.col("train.n")
-    totals = lookup(points.groupBy(*keys).agg(F.sum(n).alias("_total")))
-    ranked, quantiles = points.join(totals, list(keys)), []
-    for name in features:
-        rank = f"_{name}_rank"
-        counts = points.groupBy(*keys, name).agg(F.sum(n).alias(rank))
-        ranks = running_totals(counts, [name], keys, {rank: F.sum})
-        ranked = ranked.join(lookup(ranks), [*keys, name])
-        quantiles.append(F.ceil(F.col(rank) / F.col("_total") * n_quantiles))
-    mean = mean_training_price()
-    mean_square = F.sum(n * (F.col("train.variance") + F.col("train.mean") ** 2)) / F.sum(n)
-    prices = F.struct(
-        F.sum(n).alias("n"),
-        mean.alias("mean"),
-        F.greatest(mean_square - mean**2, F.lit(0.0)).alias("variance"),
-        F.min("train.lowest").alias("lowest"),
-        F.max("train.highest").alias("highest"),
-    )
-    centre = [(F.min(name) / 2 + F.max(name) / 2).alias(name) for name in features]
-    pooled = ranked.groupBy(*keys, *quantiles).agg(*centre, prices.alias("train"))
-    return pooled.select(*keys, *features, "train")
+        others = {
+            name: spark.read.parquet(f"{folder}/{name}")
+            for name in _OPTIONAL_TABLES
+            if datasets.exists(spark, f"{folder}/{name}")
+        }
+        return cls(table, table.columns[:-1], features, ForestSettings(**description), **others)

@@ -10,64 +10,33 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROUNDING_NOISE = 1e-9
-_LEAST_RIDGE = 1e-14
 
 
-def kmeans(points, counts, k, max_iterations, tolerance, seed):
-    """Cluster weighted points after standardising them, from a k-means++ start.
+def grow_trees(cells, weights, amounts, draws):
+    """Grow regression trees on binned features, all of them level by level.
 
-    Returns the centres in the points' own units, and the factor that standardises each feature.
-    """
-    rng = np.random.default_rng(seed)
-    mean = np.average(points, axis=0, weights=counts)
-    deviation = np.sqrt(counts @ (points - mean) ** 2 / max(counts.sum() - 1, 1))
-    varies = (np.ptp(points, axis=0) > 0) & (deviation > 0)
-    scale = np.divide(1, deviation, out=np.zeros_like(mean), where=varies)
-
-    def squared_distances(centres):
-        return (((points[:, None] - centres) * scale) ** 2).sum(axis=2)
-
-    # Each further starting centre is drawn in proportion to its squared distance from the others.
-    centres, chances = points[:0], counts
-    while len(centres) < k and chances.sum() > 0:
-        centres = np.vstack([centres, points[rng.choice(len(points), p=chances / chances.sum())]])
-        chances = counts * squared_distances(centres).min(axis=1)
-
-    for _ in range(max_iterations):
-        nearest = squared_distances(centres).argmin(axis=1)
-        members = (nearest == np.arange(len(centres))[:, None]) * counts
-        sizes = members.sum(axis=1, keepdims=True)
-        previous = centres
-        centres = np.divide(members @ points, sizes, out=previous.copy(), where=sizes > 0)
-        if np.linalg.norm((centres - previous) * scale, axis=1).max() <= tolerance:
-            break
-    return centres, scale
-
-
-def grow_forest(points, counts, prices, n_trees, max_depth, max_bins, seed):
-    """Grow a random regression forest on weighted points, all trees level by level.
-
-    `prices` has each point's mean, deviation, lowest and highest price. The nodes come back as
-    three arrays that start with the roots. A leaf has `feature` -1 and its price in `value`. Any
-    other node sends points at or below `value` to node `child`, and the rest to `child + 1`.
+    `cells` has the upper edge of each cell in each feature. `weights` and `amounts` have, by tree
+    and cell, how many listings were drawn and the sum of their prices. `draws` has random numbers
+    by tree, node of a complete tree and feature; its second axis limits the depth.
+
+    The nodes come back as three arrays that start with the roots. A leaf has `feature` -1 and its
+    price in `value`. Any other node sends points at or below `value` to the node that lies `child`
+    places further on, and the rest to the one after that.
     """
-    rng = np.random.default_rng(seed)
-    # One entry per tree and point drawn. `node` is where the entry stands on the current level.
-    node, point, weight, price = _resample(rng, counts, prices, n_trees)
-    # Prices are summed as fractions of the highest, so that their squares cannot overflow.
-    unit = price.max() or 1.0
-    amount = weight * (price / unit)
-    varying = np.flatnonzero(np.ptp(points, axis=0) > 0)
-    cuts = _split_candidates(points[:, varying], counts, max_bins)
-    bins = (points[:, varying, None] > cuts).sum(axis=2, dtype=np.int16)[point]
-
-    levels, n_nodes, n_open = [], 0, n_trees
-    while n_open:
+    # One entry per tree and cell drawn. `node` is where the entry stands on the current level.
+    node, cell = np.nonzero(weights)
+    weight, amount = weights[node, cell], amounts[node, cell]
+    varying = np.flatnonzero((cells != cells[0]).any(axis=0))
+    cuts, bins = _number_bins(cells[:, varying])
+    bins, draws = bins[cell], draws[:, :, varying]
+
+    levels, tree, path = [], np.arange(len(weights)), np.ones(len(weights), int)
+    while n_open := len(tree):
         feature = np.full(n_open, -1, np.int8)
-        value = np.bincount(node, amount) / np.bincount(node, weight) * unit
+        value = np.bincount(node, amount) / np.bincount(node, weight)
         column = cut = np.full(n_open, -1)
-        if len(levels) < max_depth and len(varying):
-            tried = _features_to_try(rng, node, bins, n_open)
+        if path[0] < draws.shape[1] and len(varying):
+            tried = _features_to_try(draws[tree, path], node, bins)
             column, cut = _best_splits(tried, node, bins, weight, amount, cuts.shape[1])
         splits = column >= 0
         feature[splits] = varying[column[splits]]
@@ -75,8 +44,8 @@ def grow_forest(points, counts, prices, n_trees, max_depth, max_bins, seed):
 
         # Each split opens two nodes on the next level, and its entries move down to one of them.
         left = 2 * (np.cumsum(splits) - 1)
-        n_nodes, n_open = n_nodes + n_open, 2 * splits.sum()
-        levels.append((feature, value, (n_nodes + left).astype(np.int32)))
+        levels.append((feature, value, (n_open - np.arange(n_open) + left).astype(np.int32)))
+        tree, path = tree[splits].repeat(2), (2 * path[splits, None] + [0, 1]).ravel()
         goes_on = np.flatnonzero(splits[node])
         node, bins, weight, amount = (part[goes_on] for part in (node, bins, weight, amount))
         node = left[node] + (bins[np.arange(len(node)), column[node]] > cut[node])
@@ -84,11 +53,15 @@ def grow_forest(points, counts, prices, n_trees, max_depth, max_bins, seed):
 
 
 def solve_factors(equations, n_ratings, regularisation):
-    """Solve a batch of ridge regressions, each a Gram matrix followed by a right-hand column."""
+    """Solve a batch of ridge regressions, each a Gram matrix followed by a right-hand column.
+
+    Beside an absurd rating the ridge is lost in rounding, which leaves the matrix singular. The
+    pseudo-inverse then gives the shortest solution, the very one that a ridge tends to.
+    """
     gram, right = equations[:, :, :-1], equations[:, :, -1:]
-    # Beside an absurd rating the usual ridge is lost in rounding, which leaves the matrix singular.
-    ridge = np.maximum(regularisation * n_ratings, _LEAST_RIDGE * np.trace(gram, axis1=1, axis2=2))
-    return np.linalg.solve(gram + ridge[:, None, None] * np.eye(gram.shape[1]), right)[:, :, 0]
+    ridged = gram + regularisation * n_ratings[:, None, None] * np.eye(gram.shape[1])
+    unit = ridged.max(axis=(1, 2), keepdims=True)
+    return (np.linalg.pinv(ridged / unit, hermitian=True) @ (right / unit))[:, :, 0]
 
 
 def equations_after_rows(rows, column_factors, regularisation):
@@ -111,46 +84,22 @@ def equations_after_rows(rows, column_factors, regularisation):
     return equations(column, len(column_factors), row_factors[row])
 
 
-def _resample(rng, counts, prices, n_trees):
-    """Each tree's bootstrap sample: how often it draws each point, and the mean price drawn there.
+def _number_bins(cells):
+    """Each feature's distinct edges, padded with infinity, and the number of each cell's edge."""
+    numbered = [np.unique(column, return_inverse=True) for column in cells.T]
+    cuts = np.full((len(numbered), max((len(edges) for edges, _ in numbered), default=0)), np.inf)
+    bins = np.empty(cells.shape, np.int16)
+    for column, (edges, numbers) in enumerate(numbered):
+        cuts[column, : len(edges)], bins[:, column] = edges, numbers
+    return cuts, bins
 
-    That mean is taken from its sampling distribution, as the single prices are not at hand.
-    """
-    draws = rng.multinomial(int(counts.sum()), counts / counts.sum(), size=n_trees)
-    tree, point = np.nonzero(draws)
-    weight = draws[tree, point].astype(float)
-    mean, deviation, lowest, highest = prices[point].T
-    noise = np.fmin(deviation, highest - lowest) * rng.standard_normal(len(point)) / np.sqrt(weight)
-    # The last digits depend on the order in which Spark summed; they must not decide a split.
-    digits, exponent = np.frexp(mean + noise)
-    return tree, point, weight, np.clip(np.ldexp(digits.round(7), exponent), lowest, highest)
-
-
-def _split_candidates(points, counts, max_bins):
-    """For each feature, thresholds between its values or quantiles, padded with infinity."""
-    found = []
-    for column in points.T:
-        values, place = np.unique(column, return_inverse=True)
-        after = np.arange(len(values) - 1)
-        if len(values) > max_bins:
-            # A very frequent value needs one bin, not all those that its share would earn.
-            weights = np.minimum(np.bincount(place, counts), counts.sum() / max_bins)
-            middles = (np.cumsum(weights) - weights / 2) / weights.sum()
-            n_below = np.searchsorted(middles, np.arange(1, max_bins) / max_bins)
-            after = np.unique(n_below.clip(1, len(after))) - 1
-        found.append(values[after] / 2 + values[after + 1] / 2)
-    cuts = np.full((len(found), max(map(len, found), default=0) + 1), np.inf)
-    for row, thresholds in zip(cuts, found):
-        row[: len(thresholds)] = thresholds
-    return cuts
-
-
-def _features_to_try(rng, node, bins, n_open):
+
+def _features_to_try(draws, node, bins):
     """For each node a random third of the features, preferring those that vary within it."""
-    example = np.empty((n_open, bins.shape[1]), bins.dtype)
+    example = np.empty(draws.shape, bins.dtype)
     example[node] = bins
     varies = [np.bincount(node, differs) > 0 for differs in (bins != example[node]).T]
-    turns = np.argsort(rng.random(example.shape) - np.transpose(varies), axis=1)
+    turns = np.argsort(draws - np.transpose(varies), axis=1)
     return turns[:, : math.ceil(bins.shape[1] / 3)]
 
 
@@ -168,7 +117,10 @@ def _best_splits(tried, node, bins, weight, amount, n_bins):
     expected = left_amount * right_weight
     contrast = np.abs(expected - (left_amount[:, :, -1:] - left_amount) * left_weight)
     is_real = contrast > _ROUNDING_NOISE * expected
-    gain = np.divide(contrast**2, left_weight * right_weight, out=np.zeros(shape), where=is_real)
-    turn, cut = np.divmod(gain.reshape(n_open, -1).argmax(axis=1), n_bins)
-    nodes = np.arange(n_open)
-    return np.where(gain[nodes, turn, cut] > 0, tried[nodes, turn], -1), cut
+    # The root of the gain ranks the cuts as well, and cannot overflow or vanish.
+    balance = np.sqrt(left_weight * right_weight)
+    gain = np.divide(contrast, balance, out=np.zeros(shape), where=is_real).reshape(n_open, -1)
+    # The last digits depend on the order in which Spark summed; they must not decide a tie.
+    best = gain.max(axis=1)
+    turn, cut = np.divmod((gain >= best[:, None] * (1 - _ROUNDING_NOISE)).argmax(axis=1), n_bins)
+    return np.where(best > 0, tried[np.arange(n_open), turn], -1), cut

@@ -1,33 +1,33 @@
 """Training data for thousands of small models at once.
 
-MLlib fits one model per call, which does not stretch to one for every city, type and cluster.
-Instead, Spark reduces the listings to points: the distinct feature values of each group, with
-statistics of the prices found there. However many listings a group has, it has few points, so a
-task can fit its model. Groups that exceed `MAX_POINTS_PER_TASK` even so are detected, and the
-trainers treat them differently.
+MLlib fits one model per call, which does not stretch to one for every city, type and cluster. The
+trainers here work on all groups together, from two reductions of the listings. Examples are the
+listings without their texts. Points are each group's distinct feature values, with statistics of
+the prices found there.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from rooftop.functions.precision import at_safe_scale, root_mean_square
 from rooftop.functions.randomness import in_training
-from rooftop.operators.staging import materialize, task_count
+from rooftop.operators.staging import materialize
 
-MAX_POINTS_PER_TASK = 50_000
+
+def to_examples(listings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each listing's id, price and `columns`, stored so that the scraped text is parsed once."""
+    return materialize(listings.select("listing_id", *columns, "price"))
 
 
 def price_statistics(price: Column) -> Column:
-    """The aggregate `(n, mean, variance, lowest, highest)` of the prices that are not null."""
+    """The aggregate `(n, mean, deviation, lowest, highest)` of the prices that are not null."""
+    deviation = at_safe_scale(price, lambda factor: F.stddev_pop(price * factor) / factor)
     return F.struct(
         F.count(price).alias("n"),
-        F.avg(price).alias("mean"),
-        F.var_pop(price).alias("variance"),
+        _mean_between(F.avg(price), F.min(price), F.max(price)).alias("mean"),
+        deviation.alias("deviation"),
         F.min(price).alias("lowest"),
         F.max(price).alias("highest"),
     )
@@ -48,43 +48,16 @@ def to_points(listings: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def mean_training_price() -> Column:
     """The aggregate mean price over the training listings of some points; null without any."""
-    return F.try_divide(F.sum(F.col("train.n") * F.col("train.mean")), F.sum("train.n"))
+    mean = F.try_divide(F.sum(F.col("train.n") * F.col("train.mean")), F.sum("train.n"))
+    return _mean_between(mean, F.min("train.lowest"), F.max("train.highest"))
 
 
 def holdout_rmse(prediction: Column, side: str = "test") -> Column:
     """The aggregate root mean squared error of `prediction` over the listings of one side."""
-    n = F.col(f"{side}.n")
-    squared_error = F.col(f"{side}.variance") + (F.col(f"{side}.mean") - prediction) ** 2
-    return F.sqrt(F.try_divide(F.sum(n * squared_error), F.sum(n)))
-
-
-def oversized_groups(points: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The groups with more than `limit` points and their `n_points`, or None if there are none."""
-    sizes = points.groupBy(*keys).agg(F.count("*").alias("n_points"))
-    oversized = sizes.where(F.col("n_points") > limit)
-    return None if oversized.isEmpty() else oversized
-
-
-def fit_each_group(
-    points: DataFrame,
-    keys: Sequence[str],
-    inputs: Sequence[str],
-    fit: Callable[[np.ndarray], Sequence],
-    model_schema: str,
-) -> DataFrame:
-    """One row per group: its keys and the fields of `model_schema`, as returned by `fit`.
-
-    `fit` gets the group's `inputs` as a matrix in sorted order, so its result is repeatable.
-    """
-    keys = list(keys)
-    schema = StructType([*points.select(*keys).schema, *StructType.fromDDL(model_schema)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit_group(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        matrix = np.column_stack([column.to_numpy() for column in table.columns[len(key) :]])
-        fields = [*key, *fit(matrix[np.lexsort(matrix.T[::-1])])]
-        return pa.table([[field] for field in fields], schema=arrow_schema)
-
-    numbers = (F.col(name).cast("double").alias(f"_{place}") for place, name in enumerate(inputs))
-    spread = points.select(*keys, *numbers).repartition(task_count(points), *keys)
-    return spread.groupBy(*keys).applyInArrow(fit_group, schema)
+    bias = F.col(f"{side}.mean") - prediction
+    return root_mean_square(F.col(f"{side}.deviation"), bias, weight=F.col(f"{side}.n"))
+
+
+def _mean_between(mean: Column, lowest: Column, highest: Column) -> Column:
+    """The mean of equal prices is that price, whatever the rounding of their sum."""
+    return F.when(lowest == highest, lowest).otherwise(mean)

@@ -26,9 +26,6 @@ TOP_K = 5
 
 TYPES_PER_PASS = 10_000
 
-# A garbled price can have hundreds of digits. Beyond this, its square could overflow in training.
-_HIGHEST_RATING = 1e50
-
 
 @dataclass(frozen=True)
 class Recommender:
@@ -142,6 +139,13 @@ def fit_recommender(
     return _fit_points(to_points(listings, SEGMENT), settings)
 
 
+def saved_recommender(listings: DataFrame, location: str) -> Recommender:
+    """The model at `location`. Only if there is none is it first trained on `listings` and saved."""
+    if not datasets.is_published(listings.sparkSession, location):
+        fit_recommender(listings).save(location)
+    return Recommender.load(listings.sparkSession, location)
+
+
 def holdout_error(listings: DataFrame, settings: FactorSettings = FactorSettings()) -> DataFrame:
     """Train, and measure the error on the held-out ratings whose city and type were trained on."""
     points = to_points(listings, SEGMENT)
@@ -167,7 +171,7 @@ def holdout_error(listings: DataFrame, settings: FactorSettings = FactorSettings
 
 def _fit_points(points: DataFrame, settings: FactorSettings) -> Recommender:
     n_train = F.col("train.n")
-    total = n_train * F.least(price_rating(F.col("train.mean")), F.lit(_HIGHEST_RATING))
+    total = n_train * price_rating(F.col("train.mean"))
     pairs = points.where(n_train > 0).select(*SEGMENT, n_train.alias("n"), total.alias("total"))
     cities, types = (
         points.groupBy(side)

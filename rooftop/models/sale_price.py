@@ -1,8 +1,7 @@
 """One market-wide MLlib random forest for the price of listings on sale.
 
-It learns from the distinct feature values, weighted by their number of listings. For squared error
-that chooses the same splits as the single listings would, and it spares MLlib its repeated passes
-over all of them. The codes count as plain numbers, so there may be any number of cities.
+It learns from the single listings, repeats included. The codes count as plain numbers, so there may
+be any number of cities.
 """
 
 import math
@@ -18,17 +17,17 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftop.functions.precision import root_mean_square, undo_rounding
 from rooftop.functions.predicates import is_valid_property, request_status
-from rooftop.functions.randomness import fold_number
+from rooftop.functions.randomness import fold_number, in_training
 from rooftop.models.forest import ForestSettings
-from rooftop.models.points import holdout_rmse, price_statistics
+from rooftop.models.points import to_examples
 from rooftop.operators.features import (
     FULL_FEATURES,
     SEGMENT_CODES,
     assemble_features,
     index_categories,
     lookup_codes,
-    split_train_test,
 )
 from rooftop.operators.staging import broadcast_if_small, materialize
 from rooftop.schema import SALE, SEGMENT, SIZE_FEATURES
@@ -39,8 +38,8 @@ SALE_FOREST = ForestSettings(n_trees=50, max_depth=5)
 TUNING_GRID = tuple(ForestSettings(n_trees, depth) for n_trees in (20, 50) for depth in (5, 8))
 N_FOLDS = 3
 
-_POINTS_PER_TASK = 50_000
-_MAX_TRAINING_TASKS = 2_000
+_LISTINGS_PER_TASK = 10_000
+_MAX_TRAINING_TASKS = 20_000
 _TUNING_SCHEMA = (
     "n_trees int, max_depth int, n_listings bigint, fold_rmse array<double>, "
     "cv_rmse double, baseline_rmse double, is_best boolean"
@@ -66,7 +65,7 @@ class SalePriceModel:
             features = assemble_features(FULL_FEATURES)
             vector = array_to_vector(F.coalesce(features, F.lit([0.0] * len(FULL_FEATURES))))
             coded = self.forest.transform(coded.withColumn("features", vector))
-            within_range = F.least(F.greatest("prediction", "lowest"), "highest")
+            within_range = undo_rounding(*map(F.col, ("prediction", "lowest", "highest")))
             prediction = F.when(features.isNotNull(), within_range)
         return coded.select(*rows.columns, is_on_sale, prediction.alias("prediction"))
 
@@ -97,8 +96,7 @@ class SalePriceModel:
 
 def fit_sale_model(listings: DataFrame, settings: ForestSettings = SALE_FOREST) -> SalePriceModel:
     """Train on the training side of the listings for sale. The codes come from all listings."""
-    points = _sale_points(split_train_test(listings), "is_train")
-    return _fit_model(points, F.col("is_train"), settings)
+    return _fit_model(_coded_sales(listings), in_training(), settings)
 
 
 def tune_sale_model(
@@ -109,15 +107,14 @@ def tune_sale_model(
     If any fold is empty, the errors are null and there is no model.
     """
     spark = listings.sparkSession
-    points = _sale_points(listings.withColumn("fold", fold_number(n_folds)), "fold")
-    n = F.col("prices.n")
-    n_listings, n_filled = points.agg(F.sum(n), F.size(F.collect_set("fold"))).first()
+    sales = _coded_sales(listings).withColumn("fold", fold_number(n_folds))
+    n_listings, n_filled = sales.agg(F.count("*"), F.size(F.collect_set("fold"))).first()
     if n_filled < n_folds:
-        rows = [(s.n_trees, s.max_depth, n_listings or 0, None, None, None, False) for s in grid]
+        rows = [(s.n_trees, s.max_depth, n_listings, None, None, None, False) for s in grid]
         return spark.createDataFrame(rows, _TUNING_SCHEMA), None
     folds = range(n_folds)
-    trials = [partial(_forest_error, points, fold, settings) for settings in grid for fold in folds]
-    trials += [partial(_baseline_error, points, fold) for fold in folds]
+    trials = [partial(_forest_error, sales, fold, settings) for settings in grid for fold in folds]
+    trials += [partial(_baseline_error, sales, fold) for fold in folds]
     *per_setting, baselines = batched(side_by_side(spark, *trials), n_folds)
     errors, baseline = dict(zip(grid, per_setting)), fmean(baselines)
     best = min(grid, key=lambda s: (fmean(errors[s]), s.n_trees, s.max_depth))
@@ -125,43 +122,41 @@ def tune_sale_model(
         (s.n_trees, s.max_depth, n_listings, errors[s], fmean(errors[s]), baseline, s == best)
         for s in grid
     ]
-    return spark.createDataFrame(rows, _TUNING_SCHEMA), _fit_model(points, F.lit(True), best)
+    return spark.createDataFrame(rows, _TUNING_SCHEMA), _fit_model(sales, F.lit(True), best)
 
 
-def _sale_points(listings: DataFrame, part: str) -> DataFrame:
-    """The distinct coded features of the sales in each `part`, with statistics of their `prices`.
-
-    Other deals only count towards the codes, so the same scan reduces them to their segments.
-    """
-    is_sale = F.col("deal") == SALE
-    sizes = (F.when(is_sale, F.col(name)).alias(name) for name in SIZE_FEATURES)
-    prices = price_statistics(F.col("price")).alias("prices")
-    points = materialize(listings.groupBy(*SEGMENT, part, *sizes).agg(prices))
-    codes = index_categories(points, SEGMENT, weight="prices.n")
-    return materialize(lookup_codes(points.where(F.col("area").isNotNull()), codes, SEGMENT))
+def _coded_sales(listings: DataFrame) -> DataFrame:
+    """The listings for sale, with codes that are ranked over all deals."""
+    examples = to_examples(listings, [*SEGMENT, "deal", *SIZE_FEATURES])
+    codes = index_categories(examples, SEGMENT)
+    return materialize(lookup_codes(examples.where(F.col("deal") == SALE), codes, SEGMENT))
 
 
-def _fit_model(points: DataFrame, is_training: Column, settings: ForestSettings) -> SalePriceModel:
-    training = points.where(is_training)
-    lowest, highest = training.agg(F.min("prices.lowest"), F.max("prices.highest")).first()
+def _fit_model(sales: DataFrame, is_training: Column, settings: ForestSettings) -> SalePriceModel:
+    training = sales.where(is_training)
+    lowest, highest = training.agg(F.min("price"), F.max("price")).first()
     price_range = {"lowest": F.lit(lowest).cast("double"), "highest": F.lit(highest).cast("double")}
-    segments = points.select(*SEGMENT, *SEGMENT_CODES).distinct().withColumns(price_range)
+    segments = sales.select(*SEGMENT, *SEGMENT_CODES).distinct().withColumns(price_range)
     forest = None if lowest is None else _fit_forest(training, settings)
     return SalePriceModel(forest, materialize(segments))
 
 
-def _fit_forest(points: DataFrame, settings: ForestSettings) -> RandomForestRegressionModel:
+def _fit_forest(sales: DataFrame, settings: ForestSettings) -> RandomForestRegressionModel:
     # MLlib's random draws follow the order of the rows, so that order must depend on them alone.
-    n_tasks = min(math.ceil(points.count() / _POINTS_PER_TASK), _MAX_TRAINING_TASKS)
+    n_tasks = min(math.ceil(sales.count() / _LISTINGS_PER_TASK), _MAX_TRAINING_TASKS)
+    row = ["listing_id", "price", *FULL_FEATURES]
+    # Equal rows are shuffled as runs of a bounded length, so that a mass of them fills many tasks.
+    run_starts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_LISTINGS_PER_TASK))
+    run_length = F.least(F.col("count") - F.col("run"), F.lit(_LISTINGS_PER_TASK)).cast("int")
     examples = (
-        points.repartition(n_tasks, *FULL_FEATURES)
-        .groupBy(*FULL_FEATURES)
-        .agg(_mean_price().alias("label"), F.sum("prices.n").alias("n"))
-        .sortWithinPartitions(*FULL_FEATURES)
-        .select(_feature_vector(), "label", "n")
+        sales.groupBy(*row)
+        .count()
+        .withColumn("run", F.explode(run_starts))
+        .repartition(n_tasks, *row, "run")
+        .sortWithinPartitions(*row, "run")
+        .select(_feature_vector(), F.explode(F.array_repeat("price", run_length)).alias("label"))
     )
     return RandomForestRegressor(
-        weightCol="n",
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
@@ -169,26 +164,22 @@ def _fit_forest(points: DataFrame, settings: ForestSettings) -> RandomForestRegr
     ).fit(examples)
 
 
-def _forest_error(points: DataFrame, fold: int, settings: ForestSettings) -> float:
+def _forest_error(sales: DataFrame, fold: int, settings: ForestSettings) -> float:
     """The error on one fold of a forest trained on the others."""
-    forest = _fit_forest(points.where(F.col("fold") != fold), settings)
-    return _error_on(forest.transform(points.select("*", _feature_vector())), fold)
+    forest = _fit_forest(sales.where(F.col("fold") != fold), settings)
+    return _error_on(forest.transform(sales.select("*", _feature_vector())), fold)
 
 
-def _baseline_error(points: DataFrame, fold: int) -> float:
+def _baseline_error(sales: DataFrame, fold: int) -> float:
     """The error on one fold of guessing the mean price of the others."""
-    mean = points.where(F.col("fold") != fold).agg(_mean_price())
-    return _error_on(points.withColumn("prediction", mean.scalar()), fold)
+    mean = sales.where(F.col("fold") != fold).agg(F.avg("price"))
+    return _error_on(sales.withColumn("prediction", mean.scalar()), fold)
 
 
 def _error_on(scored: DataFrame, fold: int) -> float:
-    rmse = holdout_rmse(F.col("prediction"), "prices")
+    rmse = root_mean_square(F.col("price") - F.col("prediction"))
     return scored.where(F.col("fold") == fold).agg(rmse).first()[0]
 
 
-def _mean_price() -> Column:
-    return F.sum(F.col("prices.n") * F.col("prices.mean")) / F.sum("prices.n")
-
-
 def _feature_vector() -> Column:
     return array_to_vector(assemble_features(FULL_FEATURES)).alias("features")

@@ -5,94 +5,62 @@ by size and place, and then learns one forest per cluster.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftop.functions.predicates import is_valid_property, request_status
+from rooftop.models.bagging import fit_forests
 from rooftop.models.clusters import Clusters, fit_clusters
-from rooftop.models.forest import Forests, ForestSettings, fit_forests
-from rooftop.models.points import to_points
+from rooftop.models.forest import Forests, ForestSettings
+from rooftop.models.points import to_examples, to_points
 from rooftop.operators.staging import lookup, materialize
-from rooftop.schema import SEGMENT, SIZE_FEATURES
-from rooftop.sources import datasets
+from rooftop.schema import SEGMENT
 
 BASIC_FOREST = ForestSettings(n_trees=20, max_depth=5)
 CLUSTER_FOREST = ForestSettings(n_trees=50, max_depth=5)
 
 
-def fit_price_models(points: DataFrame, keys: Sequence[str] = SEGMENT) -> Forests:
+def fit_price_models(examples: DataFrame, keys: Sequence[str] = SEGMENT) -> Forests:
     """Fit the basic model of each group. City and type are constant there, so only area is used."""
-    return fit_forests(points, keys, ["area"], BASIC_FOREST)
+    return fit_forests(examples, keys, ["area"], BASIC_FOREST)
 
 
 def price_by_area(listings: DataFrame, requests: DataFrame) -> DataFrame:
     """Add `status`, `n_segment` and the `prediction` of the basic model of each exact segment."""
     valid = is_valid_property(["area"])
     asked = lookup(requests.where(valid).select(*SEGMENT).distinct())
-    points = to_points(listings.join(asked, list(SEGMENT), "semi"), [*SEGMENT, "area"])
-    sizes = points.groupBy(*SEGMENT).agg(F.sum("n").alias("n_segment"))
+    examples = to_examples(listings.join(asked, list(SEGMENT), "semi"), [*SEGMENT, "area"])
+    sizes = examples.groupBy(*SEGMENT).agg(F.count("*").alias("n_segment"))
     status = request_status(valid, F.col("n_segment") > 0)
-    return fit_price_models(points).score(
+    return fit_price_models(examples).score(
         requests.join(lookup(sizes), list(SEGMENT), "left").withColumns(
             {"status": status, "n_segment": F.when(status == "ok", F.col("n_segment")).otherwise(0)}
         )
     )
 
 
-@dataclass(frozen=True)
-class ClusteredModels:
-    """The clusters of some groups, and their forests with their held-out errors."""
-
-    clusters: Clusters
-    forests: Forests
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add `k`, `cluster_id`, and the `prediction` and `rmse` of that cluster's forest."""
-        return self.forests.score(route(rows, self.clusters, self.forests.table))
-
-    def save(self, location: str) -> None:
-        """Publish the clusters and the forests together."""
-        with datasets.new_version(self.clusters.table.sparkSession, location) as folder:
-            self.clusters.table.write.parquet(f"{folder}/clusters")
-            self.forests.save(f"{folder}/forests")
-
-    @classmethod
-    def load(cls, spark: SparkSession, location: str) -> Self:
-        """The models last saved at `location`."""
-        folder = datasets.current_version(spark, location)
-        forests = Forests.load(spark, f"{folder}/forests")
-        centres = spark.read.parquet(f"{folder}/clusters")
-        return cls(Clusters(centres, forests.keys[:-1], forests.features), forests)
-
-
-def fit_cluster_models(
-    points: DataFrame, keys: Sequence[str] = SEGMENT, features: Sequence[str] = SIZE_FEATURES
-) -> ClusteredModels:
-    """Fit the clustered model of each group of `points.to_points`."""
-    clusters, clustered = cluster_points(points, keys, features)
-    return ClusteredModels(clusters, fit_cluster_forests(clusters, clustered))
-
-
 def cluster_points(
-    points: DataFrame, keys: Sequence[str], features: Sequence[str]
+    examples: DataFrame, keys: Sequence[str], features: Sequence[str]
 ) -> tuple[Clusters, DataFrame]:
-    """The clusters of each group, and the points with their `cluster_id`."""
+    """The clusters of each group, and the points of the examples with their `cluster_id`."""
+    points = to_points(examples, [*keys, *features])
     clusters = fit_clusters(points, keys, features)
     return clusters, materialize(clusters.assign(points).drop("k", "distance"))
 
 
-def fit_cluster_forests(clusters: Clusters, clustered: DataFrame) -> Forests:
-    """Fit a forest to each cluster with training listings, and measure it on the held-out ones."""
-    keys = clusters.cluster_keys
-    forests = fit_forests(clustered, keys, clusters.features, CLUSTER_FOREST)
-    return forests.with_holdout_error(clustered)
+def fit_cluster_forests(clusters: Clusters, examples: DataFrame, points: DataFrame) -> Forests:
+    """Fit a forest to each cluster among `points`, from the examples that lie on those points."""
+    place = [*clusters.keys, *clusters.features]
+    clustered = examples.join(lookup(points.select(*place, "cluster_id")), place)
+    return fit_forests(clustered, clusters.cluster_keys, clusters.features, CLUSTER_FOREST)
 
 
 def route(rows: DataFrame, clusters: Clusters, trained: DataFrame) -> DataFrame:
-    """Add `k` and `cluster_id`: the nearest if it is among the `trained`, or else their first."""
+    """Add `k` and `cluster_id`: the nearest if it is among the `trained`, or else their first.
+
+    A row without finite features gets no cluster.
+    """
     keys = list(clusters.keys)
     choices = trained.groupBy(*keys).agg(F.collect_set("cluster_id").alias("_trained"))
     nearest = F.col("cluster_id")
@@ -100,6 +68,6 @@ def route(rows: DataFrame, clusters: Clusters, trained: DataFrame) -> DataFrame:
     return (
         clusters.assign(rows)
         .join(lookup(choices), keys, "left")
-        .withColumn("cluster_id", chosen.otherwise(F.array_min("_trained")))
+        .withColumn("cluster_id", chosen.when(nearest.isNotNull(), F.array_min("_trained")))
         .select(*rows.columns, "k", "cluster_id")
     )

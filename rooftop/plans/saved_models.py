@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftop.models import valuation
+from rooftop.functions.predicates import is_valid_property, request_status
+from rooftop.models import appraisal, refresh
 from rooftop.models.forest import Forests
-from rooftop.models.points import to_points
-from rooftop.plans.loading import clean_listings
-from rooftop.schema import SEGMENT, SIZE_FEATURES
+from rooftop.plans.loading import clean_listings, upsert_listing_feed
 from rooftop.sources.datasets import is_published
 from rooftop.sources.tables import read_table
 from rooftop.sources.workspace import output_folder
@@ -17,28 +16,45 @@ _BASIC, _CLUSTERED = "basic_price_models", "clustered_price_models"
 
 def fit_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the basic model of every city and type, and list the forests saved."""
-    forests = valuation.fit_price_models(
-        to_points(clean_listings(spark, data_dir), [*SEGMENT, "area"])
-    )
+    forests = refresh.fit_refreshable_models(clean_listings(spark, data_dir))
     forests.save(f"{output_folder(spark, output_dir)}/{_BASIC}")
     return _inventory(forests)
 
 
 def score_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Price the properties under appraisal with the saved basic models, trained first if absent."""
+    """Price the properties under appraisal with the saved basic models, trained first if absent.
+
+    The `status` is 'invalid' without a city, a type or a finite area, and 'no_data' without a model.
+    """
+    forests = Forests.load(spark, _basic_models(spark, data_dir, output_folder(spark, output_dir)))
+    properties, prediction = read_table(spark, data_dir, "query_points"), F.col("prediction")
+    status = request_status(is_valid_property(["area"]), prediction.isNotNull())
+    answer = status.alias("status"), F.when(status == "ok", prediction).alias("prediction")
+    return forests.score(properties).select(*properties.columns, *answer)
+
+
+def refresh_price_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the feed into the listings, and retrain the saved basic models of changed segments.
+
+    `output_dir` holds the models and the merged listings. Absent models are first trained on the
+    listings as they were before the feed.
+    """
     folder = output_folder(spark, output_dir)
-    if not is_published(spark, f"{folder}/{_BASIC}"):
-        fit_price_model(spark, data_dir, folder)
-    forests = Forests.load(spark, f"{folder}/{_BASIC}")
-    return forests.score(read_table(spark, data_dir, "query_points"))
+    location = _basic_models(spark, data_dir, folder)
+    return refresh.refresh_models(location, upsert_listing_feed(spark, data_dir, folder))
 
 
 def fit_cluster_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and save the clustered model of every city and type, and list the forests saved."""
-    points = to_points(clean_listings(spark, data_dir), [*SEGMENT, *SIZE_FEATURES])
-    models = valuation.fit_cluster_models(points)
+    """Train and save the clustered model of every city and type, and list the forests saved.
+
+    Cities match loosely. The texts of the properties under appraisal, such as 'casa', get models too.
+    """
+    texts = read_table(spark, data_dir, "query_points")
+    models = appraisal.fit_cluster_models(clean_listings(spark, data_dir), texts)
     models.save(f"{output_folder(spark, output_dir)}/{_CLUSTERED}")
     forests = models.forests
     return _inventory(forests).join(forests.errors, list(forests.keys), "left")
@@ -49,10 +65,17 @@ def route_and_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir)
     if not is_published(spark, f"{folder}/{_CLUSTERED}"):
         fit_cluster_models(spark, data_dir, folder)
-    models = valuation.ClusteredModels.load(spark, f"{folder}/{_CLUSTERED}")
+    models = appraisal.ClusteredModels.load(spark, f"{folder}/{_CLUSTERED}")
     return models.score(read_table(spark, data_dir, "query_points"))
 
 
+def _basic_models(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Where the basic models are saved, after training them if they were not."""
+    if not is_published(spark, f"{folder}/{_BASIC}"):
+        fit_price_model(spark, data_dir, folder)
+    return f"{folder}/{_BASIC}"
+
+
 def _inventory(forests: Forests) -> DataFrame:
     return forests.table.select(
         *forests.keys,

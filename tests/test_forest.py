@@ -10,10 +10,12 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from rooftop.functions.randomness import in_training
+from rooftop.models.bagging import fit_forests
 from rooftop.models.clusters import Clusters
-from rooftop.models.forest import ForestSettings, fit_forests
+from rooftop.models.forest import ForestSettings
 from rooftop.models.points import holdout_rmse, to_points
 from rooftop.models.valuation import route
+from tests.support import assert_same_rows, rows_of
 
 KEYS, FEATURES = ["group"], ["area", "rooms"]
 SETTINGS = ForestSettings(n_trees=30, max_depth=5)
@@ -28,21 +30,26 @@ def sales(spark):
     return spark.createDataFrame(pd.DataFrame(columns).assign(group="a"))
 
 
-def fit(rows, **options):
-    return fit_forests(to_points(rows, KEYS + FEATURES), KEYS, FEATURES, SETTINGS, **options)
+def fit(rows):
+    return fit_forests(rows, KEYS, FEATURES, SETTINGS)
 
 
 def rmse(scored):
     return scored.agg(F.sqrt(F.avg((F.col("price") - F.col("prediction")) ** 2))).first()[0]
 
 
-def test_accuracy_matches_mllib_even_when_points_are_pooled(sales):
+@pytest.mark.parametrize("n_variants", [1, 12], ids=["2,000 points", "72,000 points"])
+def test_accuracy_matches_mllib(sales, n_variants):
+    if n_variants > 1:
+        variant = F.explode(F.sequence(F.lit(0), F.lit(n_variants - 1)))
+        number = F.col("listing_id") * n_variants + F.col("variant")
+        distinct = {"listing_id": number, "rooms": F.col("rooms") + number / 1e6}
+        sales = sales.withColumn("variant", variant).withColumns(distinct)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sales)
     mllib = RandomForestRegressor(labelCol="price", numTrees=30, maxDepth=5, seed=1)
     held_out = vectors.where(~in_training())
     target = rmse(mllib.fit(vectors.where(in_training())).transform(held_out))
     assert rmse(fit(sales).score(held_out)) <= 1.03 * target
-    assert rmse(fit(sales, max_points=400).score(held_out)) <= 1.03 * target
 
 
 def test_the_error_of_points_is_the_error_of_their_listings(sales):
@@ -56,7 +63,16 @@ def test_a_forest_depends_only_on_its_own_training_listings(sales):
     spoiled = sales.withColumn("price", F.when(in_training(), F.col("price")).otherwise(1e12))
     neighbour = sales.withColumns({"group": F.lit("b"), "price": F.lit(5.0)})
     among_others = fit(spoiled.unionByName(neighbour).repartition(7))
-    assert sorted(among_others.score(sales).collect()) == sorted(fit(sales).score(sales).collect())
+    assert_same_rows(rows_of(among_others.score(sales)), rows_of(fit(sales).score(sales)))
+
+
+def test_each_tree_averages_a_resample_of_the_real_prices(spark):
+    two = spark.range(20).toDF("listing_id").where(in_training()).limit(2).collect()
+    rows = [(advert.listing_id, "a", 50, 1, price) for advert, price in zip(two, (0.0, 1.0))]
+    table = spark.createDataFrame(rows, ["listing_id", *KEYS, *FEATURES, "price"])
+    leaves = fit(table).table.first().forest.value
+    assert len(leaves) == SETTINGS.n_trees and {0, 0.5, 1} <= set(leaves)
+    assert set(leaves) <= {dear / drawn for drawn in range(1, 12) for dear in range(drawn + 1)}
 
 
 def test_steps_constants_and_gaps(spark):
@@ -88,6 +104,6 @@ def test_a_cluster_without_a_forest_hands_over_to_the_first_that_has_one(spark):
     table = spark.createDataFrame(rows, [*KEYS, "k", "centres", "scale"])
     clusters = Clusters(table, KEYS, ["area"])
     trained = spark.createDataFrame([("a", 1), ("a", 2)], "group string, cluster_id int")
-    expected = {("a", 1.0): 1, ("a", 19.0): 2, ("a", 31.0): 1, ("b", 1.0): None}
+    expected = {("a", 1.0): 1, ("a", 19.0): 2, ("a", 31.0): 1, ("b", 1.0): None, ("a", None): None}
     routed = route(spark.createDataFrame(list(expected), [*KEYS, "area"]), clusters, trained)
     assert {(row.group, row.area): row.cluster_id for row in routed.collect()} == expected

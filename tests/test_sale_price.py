@@ -2,7 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
+from rooftop.functions.randomness import in_training
 from rooftop.models.forest import ForestSettings
 from rooftop.models.sale_price import SalePriceModel, fit_sale_model, tune_sale_model
 from rooftop.plans.training import tune_price_model
@@ -71,3 +75,14 @@ def test_tuning_gives_no_verdict_when_a_fold_is_empty(spark):
     results, model = tune_sale_model(listings(spark, [scraped(1), scraped(1, area=50), scraped(2)]))
     assert model is None
     assert [row[2:] for row in results.collect()] == [(3, None, None, None, False)] * 4
+
+
+def test_heavily_repeated_points_are_priced_as_by_mllib_on_the_rows(spark):
+    rows = [scraped(i, area=50 * (1 + i % 3), price=10**6 * 2 ** (i % 3)) for i in range(3000)]
+    sales, settings = listings(spark, rows), ForestSettings(n_trees=300, max_depth=2)
+    vectors = sales.withColumn("features", array_to_vector(F.expr("array(area, 2D, 1D, 0D, 0D)")))
+    mllib = RandomForestRegressor(labelCol="price", numTrees=300, maxDepth=2, seed=settings.seed)
+    expected = mllib.fit(vectors.where(in_training())).transform(vectors)
+    found = fit_sale_model(sales, settings).score(sales)
+    ours, theirs = (dict(t.select("area", "prediction").collect()) for t in (found, expected))
+    assert ours == pytest.approx(theirs, rel=0.05)

@@ -8,8 +8,12 @@ import numpy as np
 import pytest
 
 from rooftop import catalog
+from rooftop.models.appraisal import appraise
+from rooftop.operators.features import FULL_FEATURES
 from rooftop.plans import valuation
+from rooftop.plans.loading import clean_listings
 from rooftop.sources.datasets import current_version, read_published
+from rooftop.sources.tables import read_table
 from tests.support import assert_same_rows, on_markets, only, rows_of
 
 EXACT = "l.city = r.city AND l.ptype = r.ptype"
@@ -153,21 +157,25 @@ def test_an_empty_segment_is_reported_and_its_requests_stay(spark, odd, caplog):
 
 
 @on_markets("sample", "odd", "no_listings")
-def test_similar_listings_are_whole_groups_of_near_listings(market):
-    found = market.run("comparables_in_cluster")
-    assert_same_rows(
-        found,
-        market.sql(f"""
-            SELECT r.query_id, c.cluster_id, l.*
-            FROM query_points r JOIN clean l ON {LOOSE} AND {NEAR_IN_SIZE}
-            JOIN (
-                SELECT DISTINCT
-                    query_id, min(cluster_id) OVER (PARTITION BY query_id) AS cluster_id,
-                    (city, ptype, area, bedrooms, bathrooms) AS point
-                FROM comparables_in_cluster
-            ) c ON c.query_id = r.query_id
-                AND c.point = (l.city, l.ptype, l.area, l.bedrooms, l.bathrooms)"""),
-    )
+def test_similar_listings_are_all_near_ones_whose_nearest_centre_values_the_property(spark, market):
+    properties = read_table(spark, market.folder, "query_points")
+    appraisal = appraise(clean_listings(spark, market.folder), properties)
+    routed = appraisal.routed.join(appraisal.clusters.table, "segment_id").collect()
+    model_of = {row.query_id: row for row in routed}
+    expected = []
+    for row in market.sql(f"""
+        SELECT r.query_id, NULL AS cluster_id, l.*, c.code AS city_idx, t.code AS ptype_idx
+        FROM query_points r JOIN clean l ON r.city <> '' AND r.ptype <> '' AND {LOOSE}
+        JOIN codes c ON (c.column_name, c.label) = ('city', l.city)
+        JOIN codes t ON (t.column_name, t.label) = ('ptype', l.ptype)
+        WHERE {NEAR_IN_SIZE}"""):
+        model = model_of[row["query_id"]]
+        gaps = np.array([row[name] for name in FULL_FEATURES]) - model.centres
+        if np.linalg.norm(gaps * model.scale, axis=1).argmin() == model.cluster_id:
+            del row["city_idx"], row["ptype_idx"]
+            expected.append({**row, "cluster_id": model.cluster_id})
+    assert bool(expected) == bool(market.value("SELECT count(*) FROM clean"))
+    assert_same_rows(market.run("comparables_in_cluster"), expected)
 
 
 @on_markets("sample", "odd", "no_listings")
