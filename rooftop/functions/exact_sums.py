@@ -1,29 +1,64 @@
-"""Sums that can be subtracted from each other without losing the small difference.
+"""Sums of doubles that can be subtracted from each other without any loss.
 
-The difference of two large floating-point totals is mostly noise. So a value is summed in parts:
-a decimal, which is exact, and for values too large for it a double with a count, so that one
-absurd price affects only the differences that really include it.
+The difference of two large floating-point totals is mostly noise. So each value is written as
+whole-number digits in base 2^62, and each digit is summed on its own. That is exact for every
+finite double. Only the places that the data uses get a column: one or two, as a rule, of 35.
 """
 
-from pyspark.sql import Column
+import math
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DECIMAL = "decimal(28, 12)"
-_DECIMAL_RANGE = 1e15
+_DIGIT_BITS = 62
+_MANTISSA_BITS = 53
+_LOWEST_EXPONENT, _HIGHEST_EXPONENT = -1074, 1023
+
+
+@dataclass(frozen=True)
+class ExactSum:
+    """The digit `places` in which the column `name` is summed."""
+
+    name: str
+    places: tuple[int, ...]
+
+    @classmethod
+    def of(cls, stored: DataFrame, *names: str) -> list[Self]:
+        """Find the places that each of some finite columns of a stored table needs."""
+
+        def places(name: str) -> Column:
+            exponent, is_whole = F.log2(F.abs(name)), F.col(name) % 1 == 0
+            last_bit = exponent - _MANTISSA_BITS - 1
+            ends = F.greatest(last_bit, F.when(is_whole, 0.0)), exponent + 1
+            return F.array_union(*(F.collect_set(F.floor(bit / _DIGIT_BITS)) for bit in ends))
+
+        found = stored.agg(*map(places, names)).first()
+        return [cls(name, tuple(sorted(own or [0]))) for name, own in zip(names, found)]
+
+    def digits(self, count: Column | None = None) -> dict[str, Column]:
+        """Columns to add and subtract in place of the value, taken `count` times."""
+        times = (F.lit(1) if count is None else count).cast("decimal(18, 0)")
+        return {
+            column: (F.col(self.name) % _unit(place + 1) / _unit(place))
+            .cast("bigint")
+            .cast("decimal(19, 0)")
+            * times
+            for column, place in self._columns().items()
+        }
 
+    def mean(self, count: Column) -> Column:
+        """The totalled digits as a double, divided by `count`; null if that is 0."""
+        return sum(
+            F.try_divide(F.col(column).cast("double"), count) * _unit(place)
+            for column, place in self._columns().items()
+        )
 
-def sum_parts(name: str) -> dict[str, Column]:
-    """Split the double column `name` into parts that are added and subtracted one by one."""
-    value = F.col(name)
-    huge = F.abs(value) >= _DECIMAL_RANGE
-    return {
-        f"{name}_exact": F.when(huge, 0.0).otherwise(value).cast(_DECIMAL),
-        f"{name}_huge": F.when(huge, value).otherwise(0.0),
-        f"{name}_n_huge": huge.cast("bigint"),
-    }
+    def _columns(self) -> dict[str, int]:
+        return {f"{self.name}_digit_{number}": place for number, place in enumerate(self.places)}
 
 
-def from_parts(name: str) -> Column:
-    """Put the totalled parts of `name` together again."""
-    huge = F.when(F.col(f"{name}_n_huge") > 0, F.col(f"{name}_huge")).otherwise(0.0)
-    return F.col(f"{name}_exact").cast("double") + huge
+def _unit(place: int) -> float:
+    exponent = max(place * _DIGIT_BITS, _LOWEST_EXPONENT)
+    return math.ldexp(1, exponent) if exponent <= _HIGHEST_EXPONENT else math.inf

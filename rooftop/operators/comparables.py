@@ -5,16 +5,18 @@ listings with each other, both sides are first reduced to their distinct sizes.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftop.functions.exact_sums import from_parts, sum_parts
+from rooftop.functions.exact_sums import ExactSum
 from rooftop.functions.predicates import all_finite
 from rooftop.operators import distributions
 from rooftop.operators.joins import near_join
+from rooftop.operators.ordering import count_below
 from rooftop.operators.segments import LOOSE_SEGMENT, resolve_loose_segments
-from rooftop.operators.staging import lookup, materialize
+from rooftop.operators.staging import broadcast_if_small, lookup, materialize
 from rooftop.schema import SEGMENT, SIZE_FEATURES, SUBMARKET
 
 # How far a comparable may be from the property, inclusive: in square metres and in rooms.
@@ -22,6 +24,7 @@ AREA_REACH = 20
 SIMILAR = {"area": AREA_REACH, "bedrooms": 1, "bathrooms": 1}
 
 _AREAS_PER_BAND = 512
+_PRICES_PER_LADDER = 50_000
 
 
 def comparables_by_area(listings: DataFrame, properties: DataFrame) -> DataFrame:
@@ -33,24 +36,25 @@ def comparables_by_area(listings: DataFrame, properties: DataFrame) -> DataFrame
 def with_comparable_prices(listings: DataFrame, requests: DataFrame) -> DataFrame:
     """Add to each request `n_comparables`, their `avg_price`, price range and `bin_counts`.
 
-    The areas of listings are whole numbers, so each lies in at most 81 different ranges that
-    requests can ask for, however many requests there are. Each range is answered once.
+    The areas of listings are whole numbers, so many requests ask for the same range of them, and
+    each range is answered once. It never meets single prices: its bin edges are looked up in the
+    sorted prices of each area, and the cumulative counts found there are added up.
     """
     prices = distributions.price_counts(listings, [*SEGMENT, "area"])
     keys = [*SEGMENT, "_centre"]
     requests = requests.withColumn("_centre", _range_centre())
     ranges = requests.select(*keys).distinct().withColumn("area", F.col("_centre"))
     n = F.col("n")
-    per_area = prices.groupBy(*SEGMENT, "area").agg(
-        F.sum(n).alias("n"),
-        F.sum(n * F.col("price")).alias("prices"),
-        *distributions.price_range_columns(),
+    per_area = materialize(
+        prices.groupBy(*SEGMENT, "area").agg(
+            F.sum(n).alias("n"),
+            F.sum(n * F.col("price")).alias("prices"),
+            *distributions.price_range_columns(),
+            F.ceil(F.count("*") / _PRICES_PER_LADDER).alias("n_ladders"),
+        )
     )
     summaries = _summarise(comparables_by_area(per_area, ranges), keys, "n_comparables")
-    histograms = distributions.count_bins(
-        comparables_by_area(prices, summaries.withColumn("area", F.col("_centre"))),
-        [*keys, "n_comparables", "avg_price"],
-    )
+    histograms = _count_bins(_price_ladders(prices, per_area), summaries)
     answered = requests.join(lookup(histograms), keys, "left")
     return answered.fillna(0, ["n_comparables"]).drop("_centre")
 
@@ -84,7 +88,8 @@ def price_gaps(listings: DataFrame) -> DataFrame:
     That mean is the sliding total of the whole submarket less the advert's own share of it.
     """
     rows = materialize(listings.select("listing_id", *SUBMARKET, "area", "price"))
-    own_row = {"n": F.lit(1), **sum_parts("price")}
+    (prices,) = ExactSum.of(rows, "price")
+    own_row = {"n": F.lit(1), **prices.digits()}
     measured = rows.withColumns(own_row)
     advert = ["listing_id", *SUBMARKET]
     everyone = _totals_within_reach(measured, SUBMARKET, list(own_row))
@@ -95,7 +100,7 @@ def price_gaps(listings: DataFrame) -> DataFrame:
         .withColumnsRenamed({name: f"own_{name}" for name in own_row})
     )
     others = {name: F.col(name) - F.coalesce(f"own_{name}", own) for name, own in own_row.items()}
-    mean = F.try_divide(from_parts("price"), F.col("n"))
+    mean = prices.mean(F.col("n"))
     return (
         rows.join(lookup(everyone), [*SUBMARKET, "area"])
         .join(lookup(repeated), [*advert, "area"], "left")
@@ -109,6 +114,37 @@ def price_gaps(listings: DataFrame) -> DataFrame:
     )
 
 
+def _price_ladders(prices: DataFrame, per_area: DataFrame) -> DataFrame:
+    """Each area's sorted `rungs` of prices and the listings `up_to` each, in arrays of bounded size."""
+    area, ladder = [*SEGMENT, "area"], [*SEGMENT, "area", "ladder"]
+    so_far = F.sum("n").over(Window.partitionBy(*ladder).orderBy("price"))
+    return materialize(
+        prices.join(broadcast_if_small(per_area).select(*area, "n_ladders"), area)
+        .withColumn("ladder", F.pmod(F.xxhash64("price"), "n_ladders"))
+        .withColumn("up_to", so_far)
+        .groupBy(*ladder)
+        .agg(
+            F.sort_array(F.collect_list("price")).alias("rungs"),
+            F.sort_array(F.collect_list("up_to")).alias("up_to"),
+        )
+    )
+
+
+def _count_bins(ladders: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Add to each range's summary its `bin_counts`: the differences of the counts below each edge."""
+    bins = distributions.HISTOGRAM_BINS
+    longest = ladders.agg(F.max(F.size("rungs"))).first()[0] or 0
+    probes = (
+        comparables_by_area(ladders, summaries.withColumn("area", F.col("_centre")))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(bins - 1))))
+        .withColumn("edge", distributions.bin_edge(F.col("place"), bins))
+    )
+    cheaper = (f"sum(if(place = {i} AND rung > 0, up_to[rung - 1], 0))" for i in range(1, bins))
+    counts = (f"{upper} - {lower}" for lower, upper in pairwise(["0", *cheaper, "n_comparables"]))
+    found = count_below(probes, {"rung": ("rungs", "edge")}, longest)
+    return found.groupBy(*summaries.columns).agg(F.array(*map(F.expr, counts)).alias("bin_counts"))
+
+
 def _range_centre() -> Column:
     """One representative for all the areas that have the same whole areas within reach."""
     area = F.col("area")

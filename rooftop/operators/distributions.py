@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftop.functions.precision import root_mean_square
 from rooftop.operators.staging import broadcast_if_small, lookup, materialize
 from rooftop.operators.trends import even_grid, grid_value
 
@@ -36,21 +37,17 @@ def price_range_columns() -> list[Column]:
 
 
 def price_histogram(prices: DataFrame, by: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """One row per group with its price range and `bin_counts`; see `count_bins`."""
-    ranges = prices.groupBy(*by).agg(*price_range_columns())
-    return count_bins(prices.join(lookup(ranges), list(by)), by, bins)
-
-
-def count_bins(prices: DataFrame, by: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Count prices that already carry their group's `min_price` and `max_price` into equal bins.
+    """One row per group with its price range and the `bin_counts` of equal bins over that range.
 
     A bin includes its lower edge, and the last one its upper edge too. Prices are compared with
     the very edges that `histogram_rows` reports, so the two cannot disagree by a rounding error.
     """
-    place = sum((F.col("price") >= _edge(F.lit(i), bins)).cast("int") for i in range(1, bins))
+    ranges = prices.groupBy(*by).agg(*price_range_columns())
+    place = sum((F.col("price") >= bin_edge(F.lit(i), bins)).cast("int") for i in range(1, bins))
     counts = (F.sum(F.when(F.col("_place") == i, F.col("n")).otherwise(0)) for i in range(bins))
     return (
-        prices.withColumn("_place", place)
+        prices.join(lookup(ranges), list(by))
+        .withColumn("_place", place)
         .groupBy(*by, "min_price", "max_price")
         .agg(F.array(*counts).alias("bin_counts"))
     )
@@ -62,8 +59,8 @@ def histogram_rows(histograms: DataFrame, by: Sequence[str]) -> DataFrame:
     return histograms.select("*", F.posexplode("bin_counts").alias("place", "count")).select(
         *by,
         (place + 1).alias("bin_no"),
-        _edge(place, bins).alias("lo"),
-        _edge(place + 1, bins).alias("hi"),
+        bin_edge(place, bins).alias("lo"),
+        bin_edge(place + 1, bins).alias("hi"),
         F.col("count").alias("n"),
     )
 
@@ -75,10 +72,11 @@ def price_density(
 
     The bandwidth follows Scott's rule. `scaled` is the density at the height of the histogram's
     bars. Unless `exact`, prices within a fiftieth of a bandwidth are merged first; that bounds the
-    work per group, and moves no point by more than 0.5% of the curve's peak.
+    work per group, and moves no point by more than 0.5% of the curve's peak. An exact curve gives
+    densities below 1e-100 as 0, as their digits would depend on the order of summing.
     """
     shapes = materialize(
-        weighted_spread(prices, by, ["price"])
+        _price_spread(prices, by)
         .where(F.col("sd_price") > 0)
         .select(
             *by,
@@ -105,7 +103,7 @@ def price_density(
         .agg(F.sum(n * F.exp(-gap * gap / 2)).alias("height"))
     )
     density = F.col("height") / (F.col("n_group") * bandwidth * math.sqrt(2 * math.pi))
-    density = F.when(density >= _NEGLIGIBLE_DENSITY, density).otherwise(0.0)
+    density = F.when(density >= (_NEGLIGIBLE_DENSITY if exact else 0), density).otherwise(0.0)
     return (
         even_grid(shapes, "price", "min_price", "max_price", points)
         .join(heights, [*by, "grid_no"], "left")
@@ -130,28 +128,22 @@ def price_charts(listings: DataFrame, by: Sequence[str]) -> DataFrame:
     return price_histogram(prices, by).withColumn("n", n).join(curves, list(by), "left")
 
 
-def weighted_spread(counts: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """`n`, and `min_`, `max_` and sample deviation `sd_` of each column, for rows weighted by `n`.
-
-    Deviations are taken from the mean in a second pass, which loses no precision. A constant
-    column has a deviation of exactly 0.
-    """
-    n = F.col("n")
-    means = counts.groupBy(*by).agg(
-        *((F.sum(n * F.col(name).cast("double")) / F.sum(n)).alias(f"_{name}") for name in columns)
-    )
-    figures = [F.sum(n).alias("n")]
-    for name in columns:
-        low, high = F.min(name), F.max(name)
-        squares = F.sum(n * (F.col(name) - F.col(f"_{name}")) ** 2)
-        deviation = F.when(low < high, F.sqrt(F.try_divide(squares, F.sum(n) - 1))).otherwise(0.0)
-        figures += [low.alias(f"min_{name}"), high.alias(f"max_{name}")]
-        figures.append(deviation.alias(f"sd_{name}"))
-    return counts.join(lookup(means), list(by)).groupBy(*by).agg(*figures)
-
-
-def _edge(place: Column, bins: Column | int) -> Column:
+def bin_edge(place: Column, bins: Column | int) -> Column:
     """The bin edge after `place` bins. A range of one price is widened by a half on each side."""
     margin = F.when(F.col("min_price") == F.col("max_price"), 0.5).otherwise(0.0)
     low, high = F.col("min_price") - margin, F.col("max_price") + margin
     return F.when(place == bins, high).otherwise(low + place * (high - low) / bins)
+
+
+def _price_spread(prices: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's `n`, price range and sample deviation `sd_price`, null for a single price.
+
+    Deviations are taken from the mean in a second pass, which loses no precision.
+    """
+    n, price = F.col("n"), F.col("price")
+    means = prices.groupBy(*by).agg((F.sum(n * price) / F.sum(n)).alias("_mean"))
+    correction = F.sqrt(F.try_divide(F.sum(n), F.sum(n) - 1))
+    deviation = root_mean_square(price - F.col("_mean"), weight=n) * correction
+    sd_price = F.when(F.min(price) < F.max(price), deviation).alias("sd_price")
+    groups = prices.join(lookup(means), list(by)).groupBy(*by)
+    return groups.agg(F.sum(n).alias("n"), *price_range_columns(), sd_price)

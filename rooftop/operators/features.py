@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftop.functions.precision import at_safe_scale
 from rooftop.functions.predicates import all_finite, none_null
 from rooftop.functions.randomness import SEED, TRAIN_SHARE, in_training
 from rooftop.operators.market import label_counts
@@ -71,12 +72,14 @@ def standardize(
     """Add `z_<feature>`, in sample deviations from the group's mean; 0 if the group is constant."""
 
     def scale(name: str) -> Column:
-        deviation = F.when(F.min(name) < F.max(name), F.stddev_samp(name))
+        value = F.col(name).cast("double")
+        deviation = at_safe_scale(value, lambda factor: F.stddev_samp(value * factor) / factor)
+        deviation = F.when(F.min(name) < F.max(name), deviation)
         return F.struct(F.avg(name).alias("mean"), deviation.alias("deviation")).alias(f"_{name}")
 
     def score(name: str) -> Column:
         ratio = F.try_divide(F.col(name) - F.col(f"_{name}.mean"), F.col(f"_{name}.deviation"))
-        return F.coalesce(F.nanvl(ratio, F.lit(0.0)), F.lit(0.0)).alias(f"z_{name}")
+        return F.coalesce(ratio, F.lit(0.0)).alias(f"z_{name}")
 
     scales = listings.groupBy(*by).agg(*map(scale, features))
     return listings.join(lookup(scales), list(by)).select(*listings.columns, *map(score, features))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftop.functions.dashboard import PAGE_SIZE, rows_before_page
-from rooftop.functions.exact_sums import from_parts, sum_parts
+from rooftop.functions.exact_sums import ExactSum
 from rooftop.operators.browse import SCOPE, in_every_scope, with_filter_bounds
 from rooftop.operators.ordering import number_rows, running_totals
 from rooftop.operators.staging import lookup, materialize
@@ -23,15 +23,15 @@ _BEFORE, _AFTER = -1, 1
 
 def filtered_kpis(listings: DataFrame, requests: DataFrame) -> DataFrame:
     """The number of matches of each request, and their mean price, area and bedrooms."""
-    parts = {**sum_parts("prices"), **sum_parts("bedrooms")}
-    measures = ["n", "areas", *parts]
-    cells = _price_cells(
-        listings,
-        n=F.lit(1),
-        areas=F.col("area"),
-        prices=F.col("price"),
-        bedrooms=F.col("bedrooms"),
-    ).withColumns(parts)
+    counts = materialize(
+        listings.groupBy(*SEGMENT, "price", "bedrooms").agg(
+            F.count("*").alias("n"), F.sum("area").alias("areas")
+        )
+    )
+    prices, bedrooms = ExactSum.of(counts, "price", "bedrooms")
+    digits = {**prices.digits(F.col("n")), **bedrooms.digits(F.col("n"))}
+    measures = ["n", "areas", *digits]
+    cells = _price_cells(counts.withColumns(digits), measures)
     both_limits = F.array(_limit("min_price", _BEFORE), _limit("max_price", _AFTER))
     limits = with_filter_bounds(requests).select("request_id", *SCOPE, F.inline(both_limits))
     is_upper = F.col("side") == _AFTER
@@ -45,9 +45,9 @@ def filtered_kpis(listings: DataFrame, requests: DataFrame) -> DataFrame:
     return in_range.select(
         "request_id",
         F.coalesce(n, F.lit(0)).alias("n"),
-        (from_parts("prices") / n).alias("avg_price"),
+        prices.mean(n).alias("avg_price"),
         (F.col("areas").cast("double") / n).alias("avg_area"),
-        (from_parts("bedrooms") / n).alias("avg_bedrooms"),
+        bedrooms.mean(n).alias("avg_bedrooms"),
     )
 
 
@@ -81,19 +81,19 @@ def _wanted_positions(offers: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("limit", _limit("min_price", _BEFORE))
         .select("request_id", *SCOPE, "max_price", "skip", "limit.*")
     )
+    counts = offers.groupBy(*SEGMENT, "price").agg(F.count("*").alias("n_cheaper"))
     return (
-        _totals_at(starts, _price_cells(offers, n_cheaper=F.lit(1)), ["n_cheaper"])
+        _totals_at(starts, _price_cells(counts, ["n_cheaper"]), ["n_cheaper"])
         .withColumn("row_no", F.explode(F.sequence(F.col("skip") + 1, F.col("skip") + PAGE_SIZE)))
         .withColumn("position", F.coalesce("n_cheaper", F.lit(0)) + F.col("row_no"))
         .select("request_id", "row_no", *SCOPE, "position", "max_price")
     )
 
 
-def _price_cells(listings: DataFrame, **values: Column) -> DataFrame:
-    """The sums of `values` at each price of each scope. Only totals are copied to wider scopes."""
-    sums = [F.sum(name).alias(name) for name in values]
-    per_segment = listings.withColumns(values).groupBy(*SEGMENT, "price").agg(*sums)
-    return in_every_scope(per_segment).groupBy(*SCOPE, "price").agg(*sums)
+def _price_cells(totals: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The sums of `measures` at each price of each scope, from their `totals` within segments."""
+    sums = (F.sum(name).alias(name) for name in measures)
+    return in_every_scope(totals).groupBy(*SCOPE, "price").agg(*sums)
 
 
 def _limit(price: str, side: int) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftop.functions.precision import at_safe_scale, power_of_two_near
 from rooftop.operators.staging import materialize
 from rooftop.schema import SIZE_FEATURES
 
@@ -17,7 +18,8 @@ def trend_line(feature: str) -> Column:
     """The aggregate `(slope, intercept)` of price on `feature`; null unless the feature varies."""
     x = F.col(feature).cast("double")
     is_flat = F.min("price") == F.max("price")
-    slope = F.when(is_flat, 0.0).otherwise(F.regr_slope("price", x))
+    slope = at_safe_scale(x, lambda factor: F.regr_slope(F.col("price") * factor, x * factor))
+    slope = F.when(is_flat, 0.0).otherwise(slope)
     line = F.struct(slope.alias("slope"), (F.avg("price") - slope * F.avg(x)).alias("intercept"))
     return F.when(F.min(x) < F.max(x), line)
 
@@ -54,11 +56,7 @@ def price_trend_bands(listings: DataFrame, points: int = BAND_POINTS) -> DataFra
     White (1980). That needs only the count, mean and variance of the prices at each value of a
     feature, so the listings are scanned once. What is broadcast has one row per feature.
     """
-    cells = materialize(
-        _feature_values(listings)
-        .groupBy("feature", "x")
-        .agg(F.count("*").alias("n"), F.avg("price").alias("y"), F.var_pop("price").alias("y_var"))
-    )
+    cells = _scaled_cells(listings)
     n, x, y = F.col("n"), F.col("x"), F.col("y")
     means = cells.groupBy("feature").agg(
         (F.sum(n * x) / F.sum(n)).alias("x_mean"), (F.sum(n * y) / F.sum(n)).alias("y_mean")
@@ -70,10 +68,10 @@ def price_trend_bands(listings: DataFrame, points: int = BAND_POINTS) -> DataFra
         F.try_divide(F.sum(n * offset * (y - F.col("y_mean"))), spread).alias("slope")
     )
     fit = F.col("y_mean") + F.col("slope") * offset
-    squared_error = n * (F.col("y_var") + (y - fit) ** 2)
+    squared_error = n * (F.col("y_deviation") ** 2 + (y - fit) ** 2)
     lines = (
         centred.join(F.broadcast(slopes), "feature")
-        .groupBy("feature", "x_mean", "y_mean", "slope")
+        .groupBy("feature", "x_unit", "y_unit", "x_mean", "y_mean", "slope")
         .agg(
             F.sum(n).alias("n"),
             F.min(x).alias("x_min"),
@@ -89,10 +87,10 @@ def price_trend_bands(listings: DataFrame, points: int = BAND_POINTS) -> DataFra
     return even_grid(lines, "x", "x_min", "x_max", points).select(
         "feature",
         "grid_no",
-        "x",
-        fit.alias("fit"),
-        (fit - half_width).alias("lo"),
-        (fit + half_width).alias("hi"),
+        (x * F.col("x_unit")).alias("x"),
+        (fit * F.col("y_unit")).alias("fit"),
+        ((fit - half_width) * F.col("y_unit")).alias("lo"),
+        ((fit + half_width) * F.col("y_unit")).alias("hi"),
     )
 
 
@@ -107,5 +105,21 @@ def even_grid(rows: DataFrame, name: str, low: str, high: str, points: int) -> D
     return steps.withColumn(name, grid_value(low, high, points))
 
 
+def _scaled_cells(listings: DataFrame) -> DataFrame:
+    """The count, mean `y` and deviation of the prices at each `x`, in units that are safe to square."""
+    price = F.col("price")
+    deviation = at_safe_scale(price, lambda factor: F.stddev_pop(price * factor) / factor)
+    cells = materialize(
+        _feature_values(listings)
+        .groupBy("feature", "x")
+        .agg(F.count("*").alias("n"), F.avg(price).alias("y"), deviation.alias("y_deviation"))
+    )
+    units = cells.groupBy("feature").agg(
+        *(power_of_two_near(F.max(F.abs(axis))).alias(f"{axis}_unit") for axis in "xy")
+    )
+    scaled = {name: F.col(name) / F.col(f"{name[0]}_unit") for name in ("x", "y", "y_deviation")}
+    return cells.join(F.broadcast(units), "feature").withColumns(scaled)
+
+
 def _feature_values(listings: DataFrame) -> DataFrame:
     return listings.unpivot("price", list(SIZE_FEATURES), "feature", "x")

@@ -1,11 +1,16 @@
-"""One advert with absurd but readable numbers must not stop the training of any model."""
+"""Absurd but readable numbers stop no training, and spoil no result that they are not part of."""
 
 import math
+from fractions import Fraction
+from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.odd_tables import odd_tables
-from tests.support import Market, scraped, write_tables
+from rooftop.functions.precision import undo_rounding
+from rooftop.operators import comparables, distributions, features, filter_log, trends
+from tests.odd_tables import START, odd_tables
+from tests.support import Market, frame, listings, rows_of, scraped, write_tables
 
 
 @pytest.fixture(scope="module", params=[17, 300])
@@ -29,3 +34,61 @@ def test_the_recommender_keeps_finite_factors(garbled):
 def test_valuations_stay_finite(garbled):
     rows = garbled.run("predict_price_clustered")
     assert rows and all(math.isfinite(row["prediction"]) for row in rows)
+
+
+def test_the_recommenders_errors_are_those_of_the_real_ratings(garbled):
+    (errors,) = garbled.run("recommender_holdout_error")
+    rows = garbled.run("split_train_test")
+    training = [row for row in rows if row["is_train"]]
+    cities, types = ({row[side] for row in training} for side in ("city", "ptype"))
+    guess = mean(row["price"] for row in training)
+    warm = (row for row in rows if row["city"] in cities and row["ptype"] in types)
+    misses = [(row["price"] - guess) / 1e6 for row in warm if not row["is_train"]]
+    assert errors["baseline_rmse"] == pytest.approx(math.hypot(*misses) / math.sqrt(len(misses)))
+    assert errors["baseline_rmse"] / 10 < errors["rmse"] < errors["baseline_rmse"] * 10
+
+
+def test_a_listing_outside_a_filter_does_not_touch_its_means(spark):
+    rooms = ["7" * 40, 2 * 10**15, "0." + "0" * 30 + "3", "9" * 308]
+    rows = [scraped(number, price=number + 1, bedrooms=text) for number, text in enumerate(rooms)]
+    filters = [(number, START, None, None, number + 1.0, number + 1.0, 0) for number in range(4)]
+    kpis = filter_log.filtered_kpis(listings(spark, rows), frame(spark, "filter_requests", filters))
+    assert [row.avg_bedrooms for row in sorted(kpis.collect())] == list(map(float, rooms))
+
+
+def test_an_adverts_own_price_does_not_touch_the_mean_of_its_comparables(spark):
+    prices = [78 * 10**38, 2 * 10**15, 1000]
+    rows = [scraped(number, price=price) for number, price in enumerate(prices)]
+    gaps = sorted(comparables.price_gaps(listings(spark, rows)).collect())
+    expected = [float(Fraction(sum(prices) - own, 2)) for own in prices]
+    assert [row.avg_comparable_price for row in gaps] == pytest.approx(expected, rel=1e-15)
+
+
+def smooth_curve(rows):
+    return distributions.price_density(distributions.price_counts(rows, ["deal"]), ["deal"], exact=False)
+
+
+@pytest.mark.parametrize(
+    ("operator", "column", "order", "powers"),
+    [
+        (trends.price_trend_bands, "price", ["feature", "grid_no"], {"fit": 1, "lo": 1, "hi": 1}),
+        (trends.price_trend_bands, "bedrooms", ["feature", "grid_no"], {"lo": 0, "hi": 0}),
+        (lambda rows: trends.price_trend(rows, "bedrooms"), "bedrooms", ["n"], {"slope": -1}),
+        (smooth_curve, "price", ["grid_no"], {"bandwidth": 1, "density": -1, "scaled": 0}),
+        (features.standardize, "bedrooms", ["listing_id"], {"z_bedrooms": 0}),
+    ],
+)
+def test_statistics_scale_with_values_of_200_digits(spark, operator, column, order, powers):
+    rows = [scraped(i, price=1000 + i * i % 37, area=40 + i, bedrooms=i % 5) for i in range(30)]
+    usual, factor = listings(spark, rows), 2.0**660
+    huge = usual.withColumn(column, F.col(column) * factor)
+    expected, found = (rows_of(operator(table).orderBy(order)) for table in (usual, huge))
+    for name, power in powers.items():
+        unscaled = [row[name] / factor**power for row in found]
+        assert unscaled == pytest.approx([row[name] for row in expected])
+
+
+def test_only_rounding_errors_are_moved_into_range(spark):
+    values = [0.9, 1 - 1e-15, 1.5, 2 + 1e-15, 2.1]
+    moved = (undo_rounding(F.lit(value), F.lit(1.0), F.lit(2.0)) for value in values)
+    assert spark.range(1).select(*moved).first() == (0.9, 1, 1.5, 2, 2.1)
