@@ -18,6 +18,7 @@ from rooftop.operators.staging import lookup, materialize
 from rooftop.session import side_by_side
 
 SHORTLIST_SIZE = 10
+UNKNOWN_CITY_MESSAGE = "There are no listings in the city '%s'"
 
 # Bedroom counts are moved up by this much, so that every 32-bit `min_bedrooms` is positive.
 _LEVEL_BITS = 32
@@ -66,29 +67,60 @@ def shortlists(
 
     `scores` holds the `predicted_rating` of each recommended city and type.
     """
-    scores = lookup(scores.select("city", "ptype", "predicted_rating"))
-    scored = listings.join(scores, ["city", "ptype"], "left")
+    scored = _with_scores(listings, scores)
+    counted, best = side_by_side(
+        listings.sparkSession,
+        lambda: _with_counts(scored, requests),
+        lambda: _best_within_budget(scored.dropna(subset=["predicted_rating"]), requests, size),
+    )
+    listing_ids = F.coalesce("listing_ids", F.array()).alias("listing_ids")
+    answers = counted.join(best, "request_id", "left")
+    return answers.select("request_id", "status", "n_affordable", "n_recommended", listing_ids)
+
+
+def brief_answers(listings: DataFrame, briefs: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each brief's status and counts, with the recommended types of its city, best first.
+
+    The status is 'invalid', 'unknown_city' (with a `message`), 'none_affordable' or 'ok'.
+    `scores` holds the `predicted_rating` and `rank_no` of each recommended city and type.
+    """
+    scores, requests = materialize(scores), briefs.withColumnRenamed("brief_id", "request_id")
+    best_first = F.sort_array(F.collect_list(F.struct("rank_no", "ptype", "predicted_rating")))
+    rankings = lookup(scores.groupBy("city").agg(best_first.alias("ranking")))
+    status = F.col("status")
+    ranking = F.coalesce(F.when(status != "invalid", F.col("ranking")), F.array())
+    is_too_dear = (status == "ok") & (F.col("n_affordable") == 0)
+    message = F.when(status == "unknown_city", F.format_string(UNKNOWN_CITY_MESSAGE, "city"))
+    counted = _with_counts(_with_scores(listings, scores), requests)
+    return counted.join(rankings, "city", "left").select(
+        F.col("request_id").alias("brief_id"),
+        F.when(is_too_dear, "none_affordable").otherwise(status).alias("status"),
+        message.alias("message"),
+        "n_affordable",
+        ranking["ptype"].alias("ptypes"),
+        ranking["predicted_rating"].alias("predicted_ratings"),
+        "n_recommended",
+    )
+
+
+def _with_scores(listings: DataFrame, scores: DataFrame) -> DataFrame:
+    ratings = lookup(scores.select("city", "ptype", "predicted_rating"))
+    return listings.join(ratings, ["city", "ptype"], "left")
+
+
+def _with_counts(scored: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add each request's `status`, and how many listings fit it: in all, and among those scored."""
     is_recommended = F.col("predicted_rating").isNotNull()
     measures = {
         "n_affordable": (F.sum, F.lit(1)),
         "n_recommended": (F.sum, is_recommended.cast("int")),
     }
-    checked, totals, best = side_by_side(
-        listings.sparkSession,
-        lambda: with_brief_status(requests, listings),
+    checked, totals = side_by_side(
+        scored.sparkSession,
+        lambda: with_brief_status(requests, scored),
         lambda: _totals_within_budget(scored, requests, measures),
-        lambda: _best_within_budget(scored.where(is_recommended), requests, size),
-    )
-    return (
-        checked.join(totals, "request_id", "left")
-        .join(best, "request_id", "left")
-        .select(
-            "request_id",
-            "status",
-            *(F.coalesce(name, F.lit(0)).alias(name) for name in measures),
-            F.coalesce("listing_ids", F.array()).alias("listing_ids"),
-        )
     )
+    return checked.join(totals, "request_id", "left").fillna(0, list(measures))
 
 
 def _totals_within_budget(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftop.models import recommender
 from rooftop.operators import budgets
-from rooftop.operators.staging import materialize
+from rooftop.operators.staging import lookup, materialize
 from rooftop.plans.loading import clean_listings
 from rooftop.schema import LISTING_COLUMNS, SEGMENT
 from rooftop.sources.datasets import publish
@@ -55,10 +55,24 @@ def recommend_listings(
     model = recommender.fit_recommender(listings)
     checked = budgets.with_brief_status(briefs, model.labels("city"))
     publish(checked.where(F.col("status") != "ok"), f"{folder}/unanswered_briefs", "json")
-    recommended = model.keep_recommended(budgets.match_briefs(listings, briefs)).select(
-        "brief_id", *LISTING_COLUMNS, "predicted_rating", "match_score"
-    )
-    return publish(recommended, f"{folder}/recommendations", "json")
+    return _publish_recommendations(model, listings, briefs, folder)
+
+
+def serve_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Answer each buyer from the saved recommender, and publish their listings as JSON.
+
+    The model is at `model_dir`, by default where `fit_recommender` saves it in `output_dir`. It is
+    trained only if there is none. An unknown city is told apart from nothing being affordable.
+    """
+    folder = output_folder(spark, output_dir)
+    listings, briefs = clean_listings(spark, data_dir), read_table(spark, data_dir, "buyer_briefs")
+    model = recommender.saved_recommender(listings, model_dir or f"{folder}/recommender")
+    _publish_recommendations(model, listings, briefs, folder)
+    in_cities = listings.join(lookup(briefs.select("city")), "city", "semi")
+    offers = materialize(in_cities.select(*SEGMENT, "price", "bedrooms"))
+    return budgets.brief_answers(offers, briefs, model.best_pairs("city"))
 
 
 def recommendation_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +95,12 @@ def budget_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listings fit each logged recommendation request, and at what prices."""
     requests = read_requests(spark, data_dir, "recommendation_requests")
     return budgets.budget_match_summary(clean_listings(spark, data_dir), requests)
+
+
+def _publish_recommendations(
+    model: recommender.Recommender, listings: DataFrame, briefs: DataFrame, folder: str
+) -> DataFrame:
+    recommended = model.keep_recommended(budgets.match_briefs(listings, briefs)).select(
+        "brief_id", *LISTING_COLUMNS, "predicted_rating", "match_score"
+    )
+    return publish(recommended, f"{folder}/recommendations", "json")

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftop.functions.dashboard import DEFAULT_SORT
 from rooftop.models.appraisal import appraise
-from rooftop.models.recommender import fit_recommender
+from rooftop.models.recommender import saved_recommender
 from rooftop.models.valuation import price_by_area
-from rooftop.operators import filters
+from rooftop.operators import budgets, filters
+from rooftop.operators.cleaning import clean_segment
 from rooftop.operators.comparables import comparables_by_area
 from rooftop.operators.distributions import CHART, price_charts
 from rooftop.plans.loading import clean_listings
 from rooftop.plans.valuation import DEFAULT_CITY, DEFAULT_TYPE
 from rooftop.schema import LISTING_COLUMNS
 from rooftop.sources.datasets import publish
-from rooftop.sources.tables import query_points
+from rooftop.sources.tables import query_points, read_table
 from rooftop.sources.workspace import output_folder
 
 
@@ -46,14 +47,21 @@ def page_listings(
 def recommend_for_buyer(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     city: str = DEFAULT_CITY,
     budget: float = 1_500_000.0,
     min_bedrooms: int = 2,
 ) -> DataFrame:
-    """All listings that one buyer can afford, among the five best types in their city."""
+    """All listings that one buyer can afford, among the five best types in their city.
+
+    The model saved in `output_dir` is used, and trained only if there is none. A city without
+    listings is an error, so an empty result always means that nothing fits.
+    """
     listings = clean_listings(spark, data_dir)
-    affordable = filters.within_budget(listings, city, budget, min_bedrooms)
-    recommended = fit_recommender(listings).keep_recommended(affordable)
+    if filters.filter_equals(listings, city=city).isEmpty():
+        raise ValueError(budgets.UNKNOWN_CITY_MESSAGE % city)
+    model = saved_recommender(listings, f"{output_folder(spark, output_dir)}/recommender")
+    recommended = model.keep_recommended(filters.within_budget(listings, city, budget, min_bedrooms))
     return recommended.select(*LISTING_COLUMNS, "predicted_rating", "match_score")
 
 
@@ -65,7 +73,7 @@ def value_by_area(
     area: float = 100.0,
 ) -> DataFrame:
     """One property's price by the basic model, with the histogram and curve of its comparables."""
-    segment = filters.segment_exact(clean_listings(spark, data_dir), city, ptype)
+    segment = clean_segment(read_table(spark, data_dir, "listings_raw"), city, ptype)
     point = query_points(spark, [(city, ptype, area, None, None)])
     chart = price_charts(comparables_by_area(segment, point), ["query_id"])
     return (

@@ -5,10 +5,13 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from rooftop.models import recommender
 from rooftop.models.factorization import FactorSettings, factorize
 from rooftop.models.recommender import Recommender, fit_recommender
+from rooftop.operators.budgets import UNKNOWN_CITY_MESSAGE
 from rooftop.plans.loading import clean_listings
-from rooftop.plans.recommendation import recommend_listings
+from rooftop.plans.recommendation import recommend_listings, serve_recommendations
+from rooftop.plans.visitors import recommend_for_buyer
 from rooftop.sources.datasets import read_published
 from tests.support import assert_same_rows, on_markets, only, rows_of
 
@@ -174,3 +177,34 @@ def test_shortlists_equal_those_found_by_trying_every_listing(market):
         LEFT JOIN (FROM clean LEFT JOIN {RECOMMENDED} USING (city, ptype)) l ON {FITS}
         GROUP BY ALL""")
     assert_same_rows(market.run("recommendation_shortlists"), expected)
+
+
+@on_markets("odd", "no_listings")
+def test_briefs_are_served_from_the_saved_model(spark, market, tmp_path, monkeypatch):
+    market.run("fit_recommender")
+    expected = market.sql(f"""
+        WITH rankings AS (
+            SELECT city,
+                list(ptype ORDER BY predicted_rating DESC, ptype) AS best,
+                list(predicted_rating ORDER BY predicted_rating DESC) AS scores
+            FROM {RECOMMENDED} GROUP BY city
+        ),
+        counted AS (
+            SELECT brief_id, b.city, state, count(price) AS n, count(predicted_rating) AS n_best
+            FROM (SELECT *, {STATUS} AS state FROM buyer_briefs b) b
+            LEFT JOIN (FROM clean LEFT JOIN {RECOMMENDED} USING (city, ptype)) l ON {FITS}
+            GROUP BY ALL
+        )
+        SELECT
+            brief_id, if(state = 'ok' AND n = 0, 'none_affordable', state) AS status,
+            if(state = 'unknown_city', printf($${UNKNOWN_CITY_MESSAGE}$$, b.city), NULL) AS message,
+            n AS n_affordable, coalesce(best, []) AS ptypes,
+            coalesce(scores, []) AS predicted_ratings, n_best AS n_recommended
+        FROM counted b LEFT JOIN rankings r ON b.city = r.city AND state <> 'invalid'""")
+    fit_recommender(clean_listings(spark, market.folder)).save(f"{tmp_path}/recommender")
+    monkeypatch.setattr(recommender, "fit_recommender", lambda _: pytest.fail("trained again"))
+    assert_same_rows(rows_of(serve_recommendations(spark, market.folder, tmp_path)), expected)
+    written = read_published(spark, f"{tmp_path}/recommendations", "text")
+    assert written.count() == sum(row["n_recommended"] for row in expected)
+    if not written.isEmpty():
+        assert not recommend_for_buyer(spark, market.folder, tmp_path).isEmpty()

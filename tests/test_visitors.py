@@ -12,11 +12,9 @@ PROPERTY = ("Casablanca", "appartements", 100.0, 3.0, 2.0)
 @pytest.fixture(scope="module")
 def asked(spark, tmp_path_factory):
     """The odd listings, with tables that hold just the default arguments of the visitors' jobs."""
-    # With one spelling of the type, the loose and the exact segment hold the same listings.
-    rows = [row for row in odd_tables()["listings_raw"] if row["ptype"] != "Appartements"]
     folder = write_tables(
         tmp_path_factory.mktemp("asked"),
-        listings_raw=rows,
+        listings_raw=odd_tables()["listings_raw"],
         valuation_requests=[(0, START, *PROPERTY)],
         query_points=[(0, *PROPERTY)],
         buyer_briefs=[(0, "Casablanca", 1_500_000.0, 2)],
@@ -36,6 +34,11 @@ def test_one_buyer(asked):
     assert_same_rows(asked.run("recommend_for_buyer"), expected)
 
 
+def test_one_buyer_is_told_of_an_unknown_city(spark, asked):
+    with pytest.raises(ValueError, match="Nowhere"):
+        visitors.recommend_for_buyer(spark, asked.folder, city="Nowhere")
+
+
 def test_one_property_by_area(asked):
     (answer,) = asked.run("value_by_area")
     (priced,) = asked.run("predict_price_all_segments")
@@ -93,4 +96,4 @@ def test_saved_models_price_without_the_listings(
     add_file(tmp_path, "query_points", [(0, *PROPERTY), (1, "Nowhere", *PROPERTY[1:])])
     known, unknown = rows_of(score(spark, tmp_path, tmp_path / "out").orderBy("query_id"))
     assert_same_rows(only([known], *columns), only(asked.run(in_one_go), *columns))
-    assert unknown["prediction"] is None
+    assert (known["status"], unknown["status"], unknown["prediction"]) == ("ok", "no_data", None)
