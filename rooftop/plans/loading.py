@@ -1,16 +1,20 @@
 """Jobs that load, clean, check, update and export the listings."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftop.operators import cleaning, features
 from rooftop.schema import LISTING_COLUMNS, LISTING_FIELDS, SEGMENT, SIZE_FEATURES
-from rooftop.sources import csv_files, json_records
+from rooftop.sources import csv_dumps, csv_files, json_records
 from rooftop.sources.datasets import publish
 from rooftop.sources.tables import read_table
 from rooftop.sources.upsert_table import UpsertTable
 from rooftop.sources.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraped rows as typed listings, without the incomplete ones. Most jobs start here."""
@@ -47,6 +51,27 @@ def impute_segment_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.impute_means(usable.select("listing_id", *SEGMENT, "price", *SIZE_FEATURES))
 
 
+def read_listings_csv(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The clean listings in the scraper's CSV dumps: the files at `csv_path`, or the stored ones."""
+    raw, _ = _read_dumps(spark, data_dir, csv_path)
+    return cleaning.clean_listings(raw).select(*LISTING_FIELDS)
+
+
+def import_listings_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Load the CSV dumps, uncleaned, as the table `listings_raw` that the other jobs read.
+
+    The dumps are the files at `csv_path`, or else the table `listing_dumps`. Afterwards
+    `output_dir` serves as a `data_dir`. A rerun replaces the table. Dumps with a bad header are
+    logged and listed in `refused_dumps`.
+    """
+    folder = output_folder(spark, output_dir)
+    raw, refused = _read_dumps(spark, data_dir, csv_path)
+    publish(refused, f"{folder}/refused_dumps", "json")
+    return publish(raw, f"{folder}/listings_raw.parquet")
+
+
 def ingest_listing_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -86,3 +111,16 @@ def upsert_listing_feed(
         table.store(clean_listings(spark, data_dir).withColumns(undated))
     table.upsert(feed)
     return table.read().select(*LISTING_COLUMNS, "scraped_at")
+
+
+def _read_dumps(
+    spark: SparkSession, data_dir: str, csv_path: str | None
+) -> tuple[DataFrame, DataFrame]:
+    if csv_path is None:
+        pieces = read_table(spark, data_dir, "listing_dumps")
+    else:
+        pieces = csv_dumps.read_dump_files(spark, csv_path)
+    raw, refused = csv_dumps.dump_records(pieces)
+    for dump in refused.toLocalIterator():
+        log.warning("Dump %s is skipped: its header lacks %s and repeats %s", *dump)
+    return raw, refused

@@ -55,6 +55,7 @@ TABLES = {
         **_SCRAPED,
     },
     "listing_files": {"file_id": "bigint", "file_name": "string", "content": "string"},
+    "listing_dumps": {"piece_id": "bigint", "dump_id": "bigint", "content": "string"},
     "valuation_requests": {**_LOGGED, **_PROPERTY},
     "recommendation_requests": {**_LOGGED, **_BRIEF},
     "filter_requests": {**_LOGGED, **_FILTER, "page_no": "int"},

@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 
 from rooftop.functions.reuse import computed_once
 from rooftop.schema import EXTERNAL_NAMES
+from rooftop.sources import csv_lines
 
 LARGE_FILE_BYTES = 4 * 1024**2
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FILLED_LINE = r"(?<![^\r\n])[ \t]*+[^\r\n]++"
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = f"({_QUOTED}|[^,]*+),"
 
 
 def read_listings_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a dump of any size as raw listings; all its files must have the same header.
 
     Columns bind by name. The dump has no advert numbers, so `listing_id` is a hash of the URL.
-    `multiline` allows line breaks inside quotes, at the price of reading each file in one task.
+    `multiline` allows line breaks inside quotes, at the price of reading each file in one task;
+    `csv_dumps` reads such files in parallel, and each by its own header.
     """
     reader = spark.read.options(header=True, escape='"', multiLine=multiline, enforceSchema=False)
     table = reader.csv(str(path))
@@ -49,57 +48,37 @@ def delivered_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES
     is_large = F.coalesce(F.octet_length("content") > large_file_bytes, F.lit(False))
     spread = _numbered_lines(files.where(is_large)).repartition("file_id", "line_no")
     lines = _numbered_lines(files.where(~is_large)).unionByName(spread)
-    parsed = lines.withColumn("fields", F.when(F.col("status") == "ok", _fields(F.col("line"))))
-    return parsed.select(
+    fields = F.when(F.col("status") == "ok", csv_lines.fields(F.col("line")))
+    return lines.withColumn("fields", fields).select(
         "file_id",
         "file_name",
         "status",
         "n_missing_columns",
         F.col("line").isNotNull().alias("is_record"),
-        computed_once(**_bound_fields()),
+        computed_once(**csv_lines.bound_fields()),
     )
 
 
 def _numbered_lines(files: DataFrame) -> DataFrame:
     """One row per line after the header, with the verdict on that header."""
-    text = F.regexp_replace("content", f"^{_BYTE_ORDER_MARK}", "")
-    required = F.lit(list(EXTERNAL_NAMES.values()))
-    n_missing = F.size(F.array_except(required, "header"))
-    n_found = F.size(F.filter("header", lambda name: F.array_contains(required, name)))
+    text = csv_lines.without_byte_order_mark("content")
+    n_missing = F.size(csv_lines.missing_names("header"))
+    n_repeated = F.size(csv_lines.repeated_names("header"))
     is_empty = F.col("header").isNull()
     return (
         files.withColumn("lines", F.regexp_extract_all(text, F.lit(_FILLED_LINE), 0))
-        .withColumn("header", _fields(F.get("lines", 0)))
+        .withColumn("header", csv_lines.fields(F.get("lines", 0)))
         .select(
             "file_id",
             "file_name",
             F.when(is_empty, "empty")
-            .when((n_missing > 0) | (n_found > len(EXTERNAL_NAMES)), "bad_header")
+            .when((n_missing > 0) | (n_repeated > 0), "bad_header")
             .otherwise("ok")
             .alias("status"),
             F.when(is_empty, len(EXTERNAL_NAMES)).otherwise(n_missing).alias("n_missing_columns"),
-            F.transform(required, lambda name: F.array_position("header", name)).alias("places"),
+            csv_lines.name_places("header").alias("places"),
             F.slice("lines", 2, F.array_size("lines")).alias("lines"),
         )
         .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
         .drop("lines")
     )
-
-
-def _fields(line: Column) -> Column:
-    """The fields of a line, unquoted. Broken quoting can spoil only that line."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.rlike(rf"^{_QUOTED}\z")
-    return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _bound_fields() -> dict[str, Column]:
-    return {
-        name: F.expr(f"nullif(get(fields, int(places[{number}]) - 1), '')")
-        for number, name in enumerate(EXTERNAL_NAMES)
-    }

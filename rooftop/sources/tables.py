@@ -1,4 +1,4 @@
-"""The input tables: `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them."""
+"""The input tables: `<data_dir>/<name>.parquet`, each a file, a folder or a published dataset."""
 
 from collections.abc import Iterable, Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftop.schema import TABLES
+from rooftop.sources import datasets
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
@@ -13,7 +14,8 @@ MAX_BYTES_PER_BATCH = 64 * 1024**3
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared columns and types; fail early if a column is missing."""
     columns = TABLES[name]
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    location = f"{data_dir}/{name}.parquet"
+    table = spark.read.parquet(next(datasets.complete_versions(spark, location), location))
     missing = [column for column in columns if column not in table.columns]
     if missing:
         raise ValueError(f"Table {name} in {data_dir} lacks the columns: {', '.join(missing)}")
