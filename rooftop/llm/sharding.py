@@ -46,6 +46,7 @@ def assign_shards(
         rows.drop("shard", "slot").select(
             F.struct("*").alias("row"),
             F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
+            F.lit(0).alias("shard"),
         )
     )
     values = [F.col("row")[name] for name in dimensions]
@@ -57,7 +58,7 @@ def assign_shards(
         raise ValueError("Sharding needs at least one shard and one dimension")
 
     # A node is named by its first shard, and has `n_leaves` shards to fill.
-    points = points.withColumns({"shard": F.lit(0), "n_leaves": F.lit(n_shards)})
+    points = points.withColumn("n_leaves", F.lit(n_shards))
     for _ in range((n_shards - 1).bit_length()):
         points = materialize(_split_nodes(points, values, full_widths, order))
     numbered = number_rows(points, order, ["shard"])
