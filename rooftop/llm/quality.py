@@ -3,7 +3,7 @@
 Unigrams and bigrams are hashed into buckets, and the bucket counts of the trusted texts and of the
 whole corpus give two multinomials (Xie et al., "Data selection via importance resampling", 2023).
 A document's score is its log-likelihood ratio between them, per n-gram. Everything here is a
-built-in Spark function, and nothing but the bucket counts is shuffled.
+built-in Spark function, and scoring needs no shuffle.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftop.functions.reuse import computed_once
-from rooftop.llm.corpus import WORD, given, unused_name, whole_text, words
+from rooftop.llm.corpus import WORD, attach, given, text_key, unused_name, whole_text, words
 from rooftop.operators.staging import lookup, materialize
 
 N_BUCKETS = 10_000
@@ -41,12 +41,12 @@ class QualityModel:
         A document is kept if it passes the basic rules and scores `min_score` or more. A text
         without tokens scores 0, and fails for being too short.
         """
-        texts = docs.select("doc_id", whole_text().alias("text"), self.table.scalar().alias("ratios"))
-        text = F.col("text")
-        measures = computed_once(counts=text_statistics(text), score=_score(text, F.col("ratios")))
         kept = ~F.col("counts.base_failed") & (F.col("score") >= min_score)
-        return texts.select("doc_id", measures).select(
-            "doc_id", "counts.*", kept.alias("kept"), "score"
+        return (
+            docs.select("doc_id", "text", self.table.scalar().alias("ratios"))
+            .select("doc_id", "text", _score(whole_text(), F.col("ratios")).alias("score"))
+            .select("doc_id", "score", computed_once(counts=text_statistics(whole_text())))
+            .select("doc_id", "counts.*", kept.alias("kept"), "score")
         )
 
     def keep(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -69,8 +69,9 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def fit_quality_model(
     raw: DataFrame, trusted: DataFrame, n_buckets: int = N_BUCKETS
 ) -> QualityModel:
-    """Count the n-grams of all `raw` and all `trusted` texts, repeated rows included.
+    """Count the n-grams of all `raw` and all `trusted` texts.
 
+    The copies of a text share one vote, so a good text is not condemned for being copied often.
     The trusted distribution is smoothed towards the raw one. With few trusted texts the ratios
     therefore stay near 0, and with none only the basic rules reject anything.
     """
@@ -78,9 +79,12 @@ def fit_quality_model(
         raise ValueError(f"n_buckets must be between 1 and {MAX_BUCKETS}")
 
     def count(docs: DataFrame, name: str) -> DataFrame:
-        hashes = docs.select(F.explode(_ngram_hashes(whole_text())).alias("hash"))
+        copies = docs.groupBy(text_key().alias("key")).count().where(F.col("count") > 1)
+        texts, found = attach(docs.select("text"), text_key(), copies)
+        share = (1 / F.coalesce(found["count"], F.lit(1))).alias("share")
+        hashes = texts.select(share, F.explode(_ngram_hashes(whole_text())).alias("hash"))
         bucket = F.pmod("hash", F.lit(n_buckets)).alias("bucket")
-        return hashes.groupBy(bucket).agg(F.count("*").alias(name))
+        return hashes.groupBy(bucket).agg(F.round(F.sum("share")).alias(name))
 
     one_each = raw.sparkSession.range(n_buckets).toDF("bucket").withColumn("raw", F.lit(1))
     counts = materialize(
