@@ -17,7 +17,7 @@ from rooftop.operators.staging import lookup, materialize
 
 N_BUCKETS = 10_000
 MAX_BUCKETS = 2**20
-MIN_SCORE = -0.1
+MIN_SCORE = -0.2
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
