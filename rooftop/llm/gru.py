@@ -21,6 +21,7 @@ END_SLOT = 0
 TRAINING_WINDOW = 16
 LANE_LENGTH = 1024
 
+_MEAN_DECAY, _SQUARE_DECAY, _DAMPING = 0.9, 0.99, 0.01
 _PADDING = -1
 _SCORED_AT_ONCE = 8192
 _SCORING_LANES = 512
@@ -42,7 +43,8 @@ def initial_weights(frequencies: np.ndarray, seed: int) -> np.ndarray:
     """Weights that predict each slot by its frequency, whatever came before."""
     weights = np.zeros(_ENDS[-1], np.float32)
     net, rng = _named(weights), np.random.default_rng(seed)
-    for part in (net.embedding, net.reading, net.recurrent):
+    net.embedding[:] = rng.normal(0, 0.5, net.embedding.shape)
+    for part in (net.reading, net.recurrent):
         part[:] = rng.normal(0, 0.5 / math.sqrt(WIDTH), part.shape)
     # Some units start with a short memory and some with a long one.
     net.gate_bias[0] = np.linspace(-1, 4, WIDTH)
@@ -69,10 +71,10 @@ def train(weights: np.ndarray, streams: Iterable[np.ndarray], rate: float) -> tu
             window = slice(start, start + TRAINING_WINDOW)
             _, slope, state = gradient(weights, inputs[window], targets[window], state)
             n_steps += 1
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
-            step = rate * math.sqrt(1 - 0.99**n_steps) / (1 - 0.9**n_steps)
-            weights -= step * mean / (np.sqrt(square) + 1)
+            mean += (1 - _MEAN_DECAY) * (slope - mean)
+            square += (1 - _SQUARE_DECAY) * (slope * slope - square)
+            step = rate * math.sqrt(1 - _SQUARE_DECAY**n_steps) / (1 - _MEAN_DECAY**n_steps)
+            weights -= step * mean / (np.sqrt(square) + _DAMPING)
     return weights, n_tokens
 
 
