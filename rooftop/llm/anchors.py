@@ -33,7 +33,8 @@ def anchored_pieces(text: bytes, length: int, anchor_length: int) -> Iterator[tu
         anchors = hashes[least[changes] & low_bits].view(np.int64).tolist()
 
         start = n_anchors = 0
-        for anchor, upcoming, stop in zip(anchors, [*anchors[1:], None], [*changes[1:], len(least)]):
+        stops = [*changes[1:], len(least)]
+        for anchor, upcoming, stop in zip(anchors, [*anchors[1:], None], stops):
             n_anchors += 1
             if upcoming != anchor or n_anchors == _MAX_ANCHORS_PER_PIECE:
                 piece = block[start : stop + length - 1]

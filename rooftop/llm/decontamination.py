@@ -118,7 +118,8 @@ def _item_seeds(items: DataFrame, settings: LeakSettings) -> DataFrame:
     seeds = seeds.select("item", "n_tokens", F.posexplode("all").alias("place", "seed"))
     spread = seeds.groupBy("seed").agg(F.count_distinct("item").alias("n_items"))
     common = lookup(spread.where(F.col("n_items") > settings.common_seed_items))
-    marked = seeds.join(common, "seed", "left").withColumn("is_common", F.col("n_items").isNotNull())
+    is_common = F.col("n_items").isNotNull()
+    marked = seeds.join(common, "seed", "left").withColumn("is_common", is_common)
     grants = (
         marked.where("is_common")
         .groupBy("item", "n_tokens")
@@ -128,7 +129,8 @@ def _item_seeds(items: DataFrame, settings: LeakSettings) -> DataFrame:
     return materialize(
         marked.join(lookup(grants), ["item", "n_tokens"], "left")
         .where(~F.col("is_common") | F.col("granted").isNull())
-        .select("seed", "item", "n_tokens", "place", F.coalesce("granted", F.lit(0)).alias("granted"))
+        .select("seed", "item", "n_tokens", "place", "granted")
+        .fillna(0, ["granted"])
     )
 
 
@@ -165,5 +167,5 @@ def _bloom_filter(seeds: DataFrame) -> Broadcast:
 
 def _n_covered(min_match: int) -> Column:
     """The aggregate number of an item's tokens under the seeds that start at `place`."""
-    spans = F.transform(F.collect_set("place"), lambda start: F.sequence(start, start + min_match - 1))
+    spans = F.transform(F.collect_set("place"), lambda at: F.sequence(at, at + min_match - 1))
     return F.array_size(F.array_distinct(F.flatten(spans)))

@@ -54,7 +54,9 @@ def initial_weights(frequencies: np.ndarray, seed: int) -> np.ndarray:
     return weights
 
 
-def train(weights: np.ndarray, streams: Iterable[np.ndarray], rate: float) -> tuple[np.ndarray, int]:
+def train(
+    weights: np.ndarray, streams: Iterable[np.ndarray], rate: float
+) -> tuple[np.ndarray, int]:
     """One pass of Adam over streams of whole documents; returns new weights and the tokens seen.
 
     A stream is folded into parallel lanes. The state runs on along a lane, while gradients stop
@@ -165,7 +167,10 @@ def _recur(net: SimpleNamespace, inputs: np.ndarray, state: np.ndarray) -> Simpl
 
 
 def _predict(
-    net: SimpleNamespace, states: np.ndarray, targets: np.ndarray, grad: SimpleNamespace | None = None
+    net: SimpleNamespace,
+    states: np.ndarray,
+    targets: np.ndarray,
+    grad: SimpleNamespace | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The log probability of each target, 0 for padding.
 

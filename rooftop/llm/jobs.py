@@ -44,7 +44,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None =
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 200 bytes or more, and a checksum of the rest."""
+    """How much of each text lies in repeats of 200 bytes or more, and a checksum of the rest."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",

@@ -105,7 +105,8 @@ def fit_quality_model(
         F.sum("raw").alias("n_raw"),
         F.sum("trusted").alias("n_trusted"),
     )
-    return QualityModel(materialize(gathered.select(F.transform("buckets", log_ratio).alias("ratios"))))
+    ratios = F.transform("buckets", log_ratio).alias("ratios")
+    return QualityModel(materialize(gathered.select(ratios)))
 
 
 def text_statistics(text: Column) -> Column:

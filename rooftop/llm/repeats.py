@@ -60,7 +60,7 @@ def remove_repeats(
 def _repeated_windows(
     texts: DataFrame, length: int, anchor_lengths: Sequence[int], max_anchor_bytes: int
 ) -> DataFrame:
-    """Ranges `first..last` of the offsets at which a repeated window starts, by the text's `key`."""
+    """By each text's `key`, the ranges `first..last` of offsets where a repeated window starts."""
     places = _shared_pieces(texts, length, anchor_lengths[0])
     pieces = materialize(
         places.groupBy("piece").agg(

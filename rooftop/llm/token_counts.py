@@ -35,7 +35,8 @@ def count_tokens(
     Any `edits` are applied in the same pass, as by `apply_edits`.
     """
     no_tree = F.lit(None).cast("binary").alias("tree")
-    return apply_edits(docs.select("doc_id", whole_text().alias("text"), no_tree), edits, vocabulary)
+    texts = docs.select("doc_id", whole_text().alias("text"), no_tree)
+    return apply_edits(texts, edits, vocabulary)
 
 
 def apply_edits(counted: DataFrame, edits: DataFrame | None, vocabulary: Vocabulary) -> DataFrame:
@@ -73,7 +74,7 @@ def apply_edits(counted: DataFrame, edits: DataFrame | None, vocabulary: Vocabul
 
 
 class SegmentTree:
-    """Sums of (characters, tokens) over runs of pre-tokens. Node `i` has children `2i`, `2i + 1`."""
+    """Sums of (characters, tokens) over runs of pre-tokens. Node i has children 2i and 2i + 1."""
 
     def __init__(self, sums: np.ndarray):
         self.sums = sums

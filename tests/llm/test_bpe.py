@@ -57,7 +57,10 @@ def test_a_very_long_pre_token(ranks, tiktoken_encode):
 def test_any_order_of_ranks_merges_lowest_and_leftmost_first(word, tokens):
     ranks = {token.encode(): 300 * rank for rank, token in enumerate(["a", "b", *tokens])}
     parts = [letter.encode() for letter in word]
-    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+    while True:
+        pairs = [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]
+        if not pairs:
+            break
         _, place = min(pairs)
         parts[place : place + 2] = [parts[place] + parts[place + 1]]
     queue = RankQueue(300 * len(ranks))

@@ -24,7 +24,8 @@ def plain_tiles(item, text, min_match):
             length += 1
         return length
 
-    while starts := [(i, j) for i, j in product(range(len(item)), range(len(text))) if item[i] == text[j]]:
+    starts = [(i, j) for i, j in product(range(len(item)), range(len(text))) if item[i] == text[j]]
+    while starts:
         here, there = max(starts, key=match_length)
         length = match_length((here, there))
         if length < min_match:
@@ -73,5 +74,5 @@ def test_reordered_partial_and_templated_items(spark):
     }
     benchmark = documents(spark, items).toDF("item_id", "text")
     found = find_leaks(documents(spark, list(cases)), benchmark, LeakSettings(common_seed_items=2))
-    leaks = [[(leak.item_id, leak.coverage) for leak in row.leaks] for row in sorted(found.collect())]
+    leaks = [[(own.item_id, own.coverage) for own in row.leaks] for row in sorted(found.collect())]
     assert leaks == list(cases.values())

@@ -61,7 +61,8 @@ def test_words_beyond_the_broadcast_count_as_much_and_order_matters(spark, as_if
     model = fit_language_model(documents(spark, training), max_broadcast_words=20)
     rows = rows_of(model.score(documents(spark, asked)).orderBy("doc_id"))
     names = "doc_id", "n_tokens", "n_known", "base_score"
-    assert_same_rows(only(rows, *names), only(plain_unigram_scores(enumerate(asked), training), *names))
+    expected = plain_unigram_scores(enumerate(asked), training)
+    assert_same_rows(only(rows, *names), only(expected, *names))
     assert len(model.common) <= 20
     assert rows[0]["score"] > rows[0]["base_score"] / 4 and rows[1]["score"] < rows[1]["base_score"]
 

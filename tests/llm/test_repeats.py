@@ -30,7 +30,8 @@ def plain_removal(texts, length):
             if counts[hash(window)] > 1:
                 removed[start : start + length] = True
         edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
-        yield np.frombuffer(content, np.uint8)[~removed].tobytes(), list(zip(edges[::2], edges[1::2]))
+        kept = np.frombuffer(content, np.uint8)[~removed].tobytes()
+        yield kept, list(zip(edges[::2], edges[1::2]))
 
 
 @on_corpora()

@@ -12,7 +12,9 @@ from rooftop.llm import guessing, jobs, secret_scan
 from tests.llm.corpora import bag, documents, on_corpora
 
 RANKS = {"password": 1, "dragon": 16, "drag": 900}
-ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PLAIN_FORMS = {
     "assign": (ASSIGNMENT, 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
@@ -81,9 +83,10 @@ def test_no_segmentation_is_cheaper(fragments):
 
     @cache
     def cheapest(start):
-        steps = [(stop, (stop - start) * per_character) for stop in range(start + 1, len(value) + 1)]
+        steps = [(start + n, n * per_character) for n in range(1, len(value) - start + 1)]
         steps += [(pattern.stop, pattern.bits) for pattern in patterns if pattern.start == start]
-        return min((guessing.SEGMENT_BITS + bits + cheapest(stop) for stop, bits in steps), default=0)
+        costs = (guessing.SEGMENT_BITS + bits + cheapest(stop) for stop, bits in steps)
+        return min(costs, default=0)
 
     bits, segments = guessing.cheapest_segmentation(value, RANKS)
     assert bits == pytest.approx(cheapest(0))

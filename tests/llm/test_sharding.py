@@ -35,7 +35,7 @@ def test_every_row_has_a_slot_in_shards_of_near_equal_bytes(corpus):
 
 
 def test_the_widest_dimension_is_cut_until_leaves_have_the_target_size(spark, as_if_huge):
-    grid = spark.range(256).selectExpr("id AS doc_id", "id % 16 AS x", "id div 16 AS y", "3 AS size")
+    grid = spark.range(256).selectExpr("id doc_id", "id % 16 x", "id div 16 y", "3 size")
     grid = grid.selectExpr("*", "'same' AS constant", "'old' AS shard")
     rows = rows_of(sharding.assign_shards(grid, ["constant", "x", "y"], target_bytes=200))
     assert len(rows) == 256
@@ -43,7 +43,7 @@ def test_the_widest_dimension_is_cut_until_leaves_have_the_target_size(spark, as
 
 
 def test_identical_rows_are_cut_at_the_weighted_median(spark):
-    same = spark.range(300).selectExpr("7L AS doc_id", "id < 20 AS heavy", "if(id < 20, 7, 1) AS size")
+    same = spark.range(300).selectExpr("7L doc_id", "id < 20 heavy", "if(id < 20, 7, 1) size")
     shards = by_shard(rows_of(sharding.assign_shards(same, ["heavy"], n_shards=3)))
     assert [len(shards[number]) for number in range(3)] == [140, 140, 20]
 

@@ -92,5 +92,6 @@ def test_one_row_of_each_component_stays_whole(awkward):
     kept = simhash.drop_near_duplicates(awkward.table()).toArrow().to_pylist()
     values = {plain_fingerprint(text) for _, text in awkward.texts}
     assert len(kept) == len(set(groups_of(values, close_pairs(values, 4)).values()))
-    assert {row["doc_id"] for row in kept} == {r["component"] for r in plain_components(awkward.texts)}
+    firsts = {row["component"] for row in plain_components(awkward.texts)}
+    assert {row["doc_id"] for row in kept} == firsts
     assert bag(kept) <= bag(awkward.documents)
