@@ -25,7 +25,7 @@ def at_safe_scale(magnitude: Column, aggregate: Callable[[float], Column]) -> Co
 
 
 def root_mean_square(*parts: Column, weight: Column | None = None) -> Column:
-    """The aggregate root of the mean sum of the squares of `parts`; rows with a null are skipped."""
+    """The aggregate root of the mean sum of the squared `parts`, skipping rows with a null."""
     n = F.lit(1) if weight is None else weight
 
     def scaled(factor: float) -> Column:
@@ -42,7 +42,7 @@ def power_of_two_near(magnitude: Column) -> Column:
 
 
 def undo_rounding(value: Column, lowest: Column, highest: Column) -> Column:
-    """Move a value onto a bound that it misses in its last digits. Any larger miss stays visible."""
+    """Move a value onto a bound that it misses in its last digits. A larger miss stays visible."""
     slack = F.abs(value) * _ROUNDING
     return (
         F.when((value < lowest) & (value + slack >= lowest), lowest)

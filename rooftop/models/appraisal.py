@@ -87,7 +87,7 @@ class Appraisal:
 
 @dataclass(frozen=True)
 class ClusteredModels:
-    """The clusters and measured forests of some loose segments, and the market's exact `segments`."""
+    """The clusters and measured forests of some loose segments, and all exact `segments`."""
 
     clusters: Clusters
     forests: Forests
@@ -99,7 +99,8 @@ class ClusteredModels:
         The status is 'untrained' if a text selects a set of cities that no model was fitted to.
         """
         described, _ = _describe(self.segments, properties)
-        priced = self.forests.score(materialize(route(described, self.clusters, self.forests.table)))
+        routed = materialize(route(described, self.clusters, self.forests.table))
+        priced = self.forests.score(routed)
         is_untrained = (F.col("status") == "ok") & F.col("k").isNull()
         status = F.when(is_untrained, "untrained").otherwise(F.col("status")).alias("status")
         return priced.select(*properties.columns, status, "n_segment", "k", *VALUATION)

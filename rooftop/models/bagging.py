@@ -60,7 +60,9 @@ def fit_forests(
     return Forests(materialize(table.select(*keys, _forest())), keys, features, settings)
 
 
-def _cuts(training: DataFrame, keys: list[str], features: Sequence[str], max_bins: int) -> DataFrame:
+def _cuts(
+    training: DataFrame, keys: list[str], features: Sequence[str], max_bins: int
+) -> DataFrame:
     """Each group's size, price range, and the `cuts` of each feature.
 
     They lie halfway between neighbouring values: between all of them if there are `max_bins` at
@@ -96,7 +98,7 @@ def _cuts(training: DataFrame, keys: list[str], features: Sequence[str], max_bin
 
 
 def _drawn_sums(rows: DataFrame, cell: list[str], seed: int) -> DataFrame:
-    """The count and the summed `amount` of each cell: in all, then as drawn by each tree of a batch.
+    """Each cell's count and summed `amount`: in all, and then as drawn by each tree of a batch.
 
     How often a tree draws a listing follows from a hash, so neither partitioning nor a retried
     task changes it. Like the split into training and test, it treats exact copies as one.
@@ -107,10 +109,10 @@ def _drawn_sums(rows: DataFrame, cell: list[str], seed: int) -> DataFrame:
 
     def poisson(draw: str) -> Column:
         limits = (round(limit * 2**32) - 2**31 for limit in _POISSON_LIMITS)
-        cases = " ".join(f"WHEN {draw} < {limit} THEN {count}" for count, limit in enumerate(limits))
+        cases = " ".join(f"WHEN {draw} < {limit} THEN {n}" for n, limit in enumerate(limits))
         return F.expr(f"CASE {cases} ELSE {len(_POISSON_LIMITS)} END")
 
-    sums = (F.expr(f"sum({weight} * {term})") for weight in ("1", *draws) for term in ("1D", "amount"))
+    sums = (F.expr(f"sum({n} * {term})") for n in ("1", *draws) for term in ("1D", "amount"))
     return (
         rows.withColumn("_own", F.expr(own))
         .withColumns(draws)
@@ -131,7 +133,9 @@ def _grow(cells: DataFrame, by: list[str], width: int, settings: ForestSettings)
         unit, *columns = (column.to_numpy() for column in table.columns[len(key) :])
         batches = np.unique(columns[0])
         matrix = np.array(columns[1:])[:, np.lexsort(columns[width::-1])]
-        edges, (n, total), drawn = np.split(matrix.reshape(len(matrix), len(batches), -1), [width, width + 2])
+        # Every batch has the same cells, so the rows fold into (column, batch, cell).
+        by_batch = matrix.reshape(len(matrix), len(batches), -1)
+        edges, (n, total), drawn = np.split(by_batch, [width, width + 2])
         weights, amounts = (np.concatenate(drawn[side::2].swapaxes(0, 1)) for side in (0, 1))
         # A tree of a tiny group may draw nothing at all. It then learns from every listing.
         is_empty = ~weights.any(axis=1)

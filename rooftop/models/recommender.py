@@ -140,7 +140,7 @@ def fit_recommender(
 
 
 def saved_recommender(listings: DataFrame, location: str) -> Recommender:
-    """The model at `location`. Only if there is none is it first trained on `listings` and saved."""
+    """The model at `location`. If there is none, it is first trained on `listings` and saved."""
     if not datasets.is_published(listings.sparkSession, location):
         fit_recommender(listings).save(location)
     return Recommender.load(listings.sparkSession, location)

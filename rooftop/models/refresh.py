@@ -24,7 +24,7 @@ def fit_refreshable_models(listings: DataFrame) -> Forests:
 
 
 def refresh_models(location: str, listings: DataFrame) -> DataFrame:
-    """Bring the models saved at `location` up to the current `listings`, and report on each segment.
+    """Bring the models at `location` up to the current `listings`, and report on each segment.
 
     Its `action` is 'added', 'removed', 'kept' or 'retrained'. The errors are measured on the
     current held-out listings, `stale_rmse` with the model from before. The new models replace the
@@ -58,9 +58,10 @@ def refresh_models(location: str, listings: DataFrame) -> DataFrame:
 
 
 def _sources(examples: DataFrame) -> DataFrame:
-    """Each segment's size and a sum of hashes, which repeats change but the order of rows does not."""
+    """Each segment's size and a sum of hashes, which depends on repeats but not on their order."""
     digest = F.sum(F.xxhash64("listing_id", "area", "price").cast("decimal(28, 0)"))
-    return materialize(examples.groupBy(*_KEYS).agg(F.count("*").alias("n"), digest.alias("digest")))
+    figures = F.count("*").alias("n"), digest.alias("digest")
+    return materialize(examples.groupBy(*_KEYS).agg(*figures))
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:

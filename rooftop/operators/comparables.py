@@ -115,7 +115,7 @@ def price_gaps(listings: DataFrame) -> DataFrame:
 
 
 def _price_ladders(prices: DataFrame, per_area: DataFrame) -> DataFrame:
-    """Each area's sorted `rungs` of prices and the listings `up_to` each, in arrays of bounded size."""
+    """Each area's sorted `rungs` of prices and the listings `up_to` each, in bounded arrays."""
     area, ladder = [*SEGMENT, "area"], [*SEGMENT, "area", "ladder"]
     so_far = F.sum("n").over(Window.partitionBy(*ladder).orderBy("price"))
     return materialize(
@@ -131,7 +131,7 @@ def _price_ladders(prices: DataFrame, per_area: DataFrame) -> DataFrame:
 
 
 def _count_bins(ladders: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Add to each range's summary its `bin_counts`: the differences of the counts below each edge."""
+    """Add each range's `bin_counts`: the differences between the counts below its edges."""
     bins = distributions.HISTOGRAM_BINS
     longest = ladders.agg(F.max(F.size("rungs"))).first()[0] or 0
     probes = (

@@ -106,7 +106,7 @@ def even_grid(rows: DataFrame, name: str, low: str, high: str, points: int) -> D
 
 
 def _scaled_cells(listings: DataFrame) -> DataFrame:
-    """The count, mean `y` and deviation of the prices at each `x`, in units that are safe to square."""
+    """The count, mean `y` and deviation of the prices at each `x`, in units safe to square."""
     price = F.col("price")
     deviation = at_safe_scale(price, lambda factor: F.stddev_pop(price * factor) / factor)
     cells = materialize(

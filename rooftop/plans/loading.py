@@ -52,7 +52,7 @@ def impute_segment_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_listings_csv(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
-    """The clean listings in the scraper's CSV dumps: the files at `csv_path`, or the stored ones."""
+    """The clean listings in the scraper's CSV dumps: the files at `csv_path`, or those stored."""
     raw, _ = _read_dumps(spark, data_dir, csv_path)
     return cleaning.clean_listings(raw).select(*LISTING_FIELDS)
 

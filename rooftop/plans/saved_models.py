@@ -24,7 +24,7 @@ def fit_price_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 def score_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price the properties under appraisal with the saved basic models, trained first if absent.
 
-    The `status` is 'invalid' without a city, a type or a finite area, and 'no_data' without a model.
+    The `status` is 'invalid' without a city, a type or a finite area, 'no_data' without a model.
     """
     forests = Forests.load(spark, _basic_models(spark, data_dir, output_folder(spark, output_dir)))
     properties, prediction = read_table(spark, data_dir, "query_points"), F.col("prediction")
@@ -51,7 +51,7 @@ def fit_cluster_models(
 ) -> DataFrame:
     """Train and save the clustered model of every city and type, and list the forests saved.
 
-    Cities match loosely. The texts of the properties under appraisal, such as 'casa', get models too.
+    Cities match loosely. The texts of the properties under appraisal, like 'casa', get models too.
     """
     texts = read_table(spark, data_dir, "query_points")
     models = appraisal.fit_cluster_models(clean_listings(spark, data_dir), texts)

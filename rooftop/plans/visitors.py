@@ -61,7 +61,8 @@ def recommend_for_buyer(
     if filters.filter_equals(listings, city=city).isEmpty():
         raise ValueError(budgets.UNKNOWN_CITY_MESSAGE % city)
     model = saved_recommender(listings, f"{output_folder(spark, output_dir)}/recommender")
-    recommended = model.keep_recommended(filters.within_budget(listings, city, budget, min_bedrooms))
+    affordable = filters.within_budget(listings, city, budget, min_bedrooms)
+    recommended = model.keep_recommended(affordable)
     return recommended.select(*LISTING_COLUMNS, "predicted_rating", "match_score")
 
 

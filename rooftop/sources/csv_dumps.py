@@ -24,7 +24,8 @@ _FILLED = "[^ \t]"
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     """The pieces of the CSV files at `path`. Each file is a dump, named by its path."""
-    piece_id = F.struct("_metadata.file_block_start", F.expr(f"serial div {LINES_PER_PIECE} AS run"))
+    run = F.expr(f"serial div {LINES_PER_PIECE}").alias("run")
+    piece_id = F.struct("_metadata.file_block_start", run)
     in_order = F.sort_array(F.collect_list(F.struct("serial", "value")))["value"]
     return materialize(
         spark.read.text(str(path), lineSep="\n")
@@ -61,7 +62,7 @@ def dump_records(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _starting_states(pieces: DataFrame) -> DataFrame:
-    """Whether each piece starts `in_quotes`, and the number of the `seam` that its start belongs to."""
+    """Whether each piece starts `in_quotes`, and the number of the `seam` that it starts in."""
     has_break = (_resumed(F.lit(state)).rlike(rf"^{_UP_TO_BREAK}[\r\n]") for state in (False, True))
     counts = materialize(
         pieces.select(

@@ -30,7 +30,8 @@ def read_with_csv_module(text):
 @on_markets("sample", "no_listings")
 def test_dumps_are_imported_with_one_number_per_url(spark, market):
     dumps = market.sql("""
-        SELECT string_agg(content, '' ORDER BY piece_id) AS text FROM listing_dumps GROUP BY dump_id""")
+        SELECT string_agg(content, '' ORDER BY piece_id) AS text
+        FROM listing_dumps GROUP BY dump_id""")
     expected = [row for dump in dumps for row in read_with_csv_module(dump["text"])]
     imported = market.run("import_listings_csv")
     assert_same_rows(only(imported, *LISTING_FIELDS), expected)

@@ -77,6 +77,6 @@ def test_a_segment_filter_reaches_the_scan_and_prices_are_parsed_once(spark, sam
     raw = read_table(spark, sample.folder, "listings_raw")
     plan = plan_of(cleaning.clean_segment(raw, "Rabat", "maisons"))
     assert "EqualTo(city,Rabat)" in plan and "EqualTo(ptype,maisons)" in plan
-    villas = sample.value("SELECT count(*) FROM clean WHERE (city, ptype) = ('Rabat', 'villa&riad')")
+    villas = len(sample.sql("FROM clean WHERE city = 'Rabat' AND ptype = 'villa&riad'"))
     assert cleaning.clean_segment(raw, "Rabat", "villa&riad").count() == villas
     assert plan.count("regexp_replace") == 1

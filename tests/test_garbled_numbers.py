@@ -65,7 +65,8 @@ def test_an_adverts_own_price_does_not_touch_the_mean_of_its_comparables(spark):
 
 
 def smooth_curve(rows):
-    return distributions.price_density(distributions.price_counts(rows, ["deal"]), ["deal"], exact=False)
+    prices = distributions.price_counts(rows, ["deal"])
+    return distributions.price_density(prices, ["deal"], exact=False)
 
 
 @pytest.mark.parametrize(

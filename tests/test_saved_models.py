@@ -5,7 +5,7 @@ import pytest
 from rooftop.models import refresh
 from rooftop.plans import saved_models
 from tests.odd_tables import START
-from tests.support import Market, add_file, assert_same_rows, only, rows_of, scraped, write_tables
+from tests.support import Market, assert_same_rows, only, rows_of, scraped, write_tables
 
 VALUATION = ("query_id", "status", "n_segment", "cluster_id", "prediction", "rmse")
 
@@ -29,10 +29,12 @@ def test_a_refresh_trains_only_what_changed(spark, tmp_path, monkeypatch):
     before = [*same, *adverts("Dearer", 100, 100), *adverts("Gone", 200, 100)]
     arrivals = [*adverts("Dearer", 100, 300), *adverts("New", 200, 100)]
     retitled = {**same[0], "title": "Only the title is new"}
-    feed = [{"feed_id": i, "scraped_at": START, **row} for i, row in enumerate([*arrivals, retitled])]
+    messages = enumerate([*arrivals, retitled])
+    feed = [{"feed_id": number, "scraped_at": START, **row} for number, row in messages]
     cities = ["Same", "Dearer", "Gone", "New", None]
     points = [(i, city, "appartements", 50.0, 2.0, 1.0) for i, city in enumerate(cities)]
-    folder = write_tables(tmp_path / "in", listings_raw=before, listing_feed=feed, query_points=points)
+    tables = {"listings_raw": before, "listing_feed": feed, "query_points": points}
+    folder = write_tables(tmp_path / "in", **tables)
 
     rows = rows_of(saved_models.refresh_price_models(spark, folder, tmp_path))
     report = {row["city"]: row for row in rows}
