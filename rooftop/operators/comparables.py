@@ -17,13 +17,16 @@ from rooftop.operators.joins import near_join
 from rooftop.operators.ordering import count_below
 from rooftop.operators.segments import LOOSE_SEGMENT, resolve_loose_segments
 from rooftop.operators.staging import broadcast_if_small, lookup, materialize
+from rooftop.operators.value_blocks import in_value_blocks
 from rooftop.schema import SEGMENT, SIZE_FEATURES, SUBMARKET
 
 # How far a comparable may be from the property, inclusive: in square metres and in rooms.
 AREA_REACH = 20
-SIMILAR = {"area": AREA_REACH, "bedrooms": 1, "bathrooms": 1}
+ROOM_REACH = {"bedrooms": 1, "bathrooms": 1}
+SIMILAR = {"area": AREA_REACH, **ROOM_REACH}
 
 _AREAS_PER_BAND = 512
+_CELL_TOTALS = {"n": F.sum, "prices": F.sum, "min_price": F.min, "max_price": F.max}
 _PRICES_PER_LADDER = 50_000
 
 
@@ -60,7 +63,10 @@ def with_comparable_prices(listings: DataFrame, requests: DataFrame) -> DataFram
 
 
 def similar_listing_summary(listings: DataFrame, requests: DataFrame) -> DataFrame:
-    """The number and prices of each request's similar listings in its loose segment."""
+    """The number and prices of each request's similar listings in its loose segment.
+
+    A request meets only totals by area and block of room counts, never the listings' own sizes.
+    """
     cells = materialize(
         listings.groupBy(*SEGMENT, *SIZE_FEATURES).agg(
             F.count("*").alias("n"),
@@ -71,9 +77,16 @@ def similar_listing_summary(listings: DataFrame, requests: DataFrame) -> DataFra
     requests, members = resolve_loose_segments(
         cells.select(*SEGMENT).distinct(), requests.withColumn("area", _range_centre())
     )
-    questions = requests.select(*LOOSE_SEGMENT, *SIZE_FEATURES).dropna().distinct()
-    pairs = near_join(cells.join(lookup(members), list(SEGMENT)), questions, LOOSE_SEGMENT, SIMILAR)
-    asked = [F.col(f"asked_{name}").alias(name) for name in SIZE_FEATURES]
+    questions = materialize(requests.select(*LOOSE_SEGMENT, *SIZE_FEATURES).dropna().distinct())
+    keys = [*LOOSE_SEGMENT, *(f"{name}_block" for name in ROOM_REACH)]
+    cells, probes = in_value_blocks(cells, questions, ROOM_REACH)
+    totals = (
+        cells.join(lookup(members), list(SEGMENT))
+        .groupBy(*keys, "area")
+        .agg(*(total(name).alias(name) for name, total in _CELL_TOTALS.items()))
+    )
+    pairs = near_join(totals, probes, keys, {"area": AREA_REACH})
+    asked = [F.col("asked_area").alias("area"), *ROOM_REACH]
     answers = _summarise(pairs, [*LOOSE_SEGMENT, *asked], "n_similar")
     return (
         requests.join(lookup(answers), questions.columns, "left")

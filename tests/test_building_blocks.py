@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rooftop.operators.joins import near_join, spread_join, substring_join
 from rooftop.operators.ordering import number_rows, running_totals
 from rooftop.operators.staging import BROADCAST_LIMIT_SETTING, broadcast_if_small, lookup
+from rooftop.operators.value_blocks import in_value_blocks
 from tests.support import plan_of
 
 
@@ -108,3 +109,22 @@ def test_beyond_the_broadcast_limit_a_spread_join_salts_a_hot_key(spark, skewed,
     rows = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(rows.id) == sorted(row.id for row in skewed.join(table, "key").collect())
     assert rows.task.value_counts().max() < len(rows) / 3
+
+
+def test_values_share_one_block_with_each_question_that_they_are_near(spark):
+    rng = random.Random(2)
+    rows, questions = (
+        [(number, rng.randint(-40, 160) / 16, rng.randint(0, 50) / 10) for number in range(300)]
+        for _ in range(2)
+    )
+    held, asked = in_value_blocks(
+        spark.createDataFrame(rows, "row int, x double, y double"),
+        spark.createDataFrame(questions, "question int, x double, y double"),
+        {"x": 2, "y": 1},
+    )
+    assert sorted(held.join(asked, ["x_block", "y_block"]).select("row", "question").collect()) == [
+        (row, question)
+        for row, x, y in rows
+        for question, asked_x, asked_y in questions
+        if asked_x - 2 <= x <= asked_x + 2 and asked_y - 1 <= y <= asked_y + 1
+    ]
