@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -37,10 +38,15 @@ _JOB_MODULES = (
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules."""
+    """Every job over the listings."""
+    return jobs_of(*_JOB_MODULES)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of some job modules."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

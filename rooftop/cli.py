@@ -3,30 +3,32 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from rooftop.catalog import jobs
 from rooftop.session import build_session
 from rooftop.sources.datasets import publish
 
+Jobs = Mapping[str, Callable]
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, target, file_format = (options.pop(name) for name in ("job", "save_to", "format"))
-    result = jobs()[job](build_session(), **options)
+    result = (offered or jobs())[job](build_session(), **options)
     if target is None:
         result.show(truncate=40)
     else:
         publish(result, target, file_format)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per job, whose options are that job's keyword arguments."""
-    parser = argparse.ArgumentParser(prog="rooftop", description="Property-listing analytics.")
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
+    """One sub-command per job, with its keyword arguments as options; by default for listings."""
+    parser = argparse.ArgumentParser(prog="rooftop", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
