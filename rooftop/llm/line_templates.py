@@ -121,30 +121,39 @@ def _templates(docs: DataFrame, lines: DataFrame, settings: TemplateSettings) ->
         .withColumn("leaf", _leaf(_tokens(F.col("line")), settings))
     )
     numbered = F.posexplode(_tokens(F.col("line"))).alias("place", "token")
-    tokens, cell = variants.select(*_LINE, "n", numbered), ["leaf", "place", "token"]
-    supports = tokens.groupBy(*cell).agg(F.sum("n").alias("support"))
-    supported = (
-        tokens.join(lookup(supports.where(F.col("support") > 1)), cell, "left")
-        .fillna({"support": 1})
-        .groupBy(*_LINE)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("cells"))
-    )
-    n_constant = F.ceil(F.round(F.array_size("cells") * settings.similarity, 6)).cast("int")
-    level = F.element_at(F.sort_array("cells.support", asc=False), F.greatest(n_constant, F.lit(1)))
-
-    def generalise(entry: Column) -> Column:
-        return F.when(2 * entry["support"] < F.col("level"), WILDCARD).otherwise(entry["token"])
-
-    general = F.array_join(F.transform("cells", generalise), " ").alias("general")
+    cell = F.xxhash64("leaf", "place", "token").alias("cell")
+    cells = variants.select(*_LINE, "n", numbered).select("line_hash", "n", "place", cell)
+    # A recurring template has a support of `min_documents` or more, so weaker tokens are fields
+    # in any case, and a line with too few others need not be looked at again.
+    supports = cells.groupBy("cell").agg(F.sum("n").alias("support"))
+    strong = lookup(supports.where(2 * F.col("support") >= settings.min_documents))
+    supported = cells.join(strong, "cell").groupBy("line_hash")
+    entries = supported.agg(F.collect_list(F.struct("support", "place")).alias("entries"))
+
+    n_constant = F.ceil(F.round(F.array_size("tokens") * settings.similarity, 6)).cast("int")
+    level = F.get(F.sort_array("entries.support", asc=False), F.greatest(n_constant - 1, F.lit(0)))
+    constant = F.filter("entries", lambda entry: 2 * entry["support"] >= F.col("level"))["place"]
     template = F.when(F.col("general").rlike(r"\p{L}"), F.col("general")).otherwise(F.col("line"))
     return (
-        supported.select("*", computed_once(level=level))
-        .select(*_LINE, general)
-        .join(variants, _LINE)
+        variants.join(entries, "line_hash")
+        .select("*", computed_once(tokens=_tokens(F.col("line"))))
+        .select("*", computed_once(level=level))
+        .where(F.col("level") >= settings.min_documents)
+        .select(*_LINE, "line", computed_once(general=_generalise(F.col("tokens"), constant)))
         .select(*_LINE, template.alias("template"))
     )
 
 
+def _generalise(tokens: Column, constant: Column) -> Column:
+    """The tokens joined by spaces, with a wildcard at every place that is not `constant`."""
+    fields = F.array_except(F.sequence(F.lit(0), F.array_size(tokens) - 1), constant)
+    placed = F.concat(
+        F.transform(constant, lambda at: F.struct(at.alias("at"), tokens[at].alias("token"))),
+        F.transform(fields, lambda at: F.struct(at.alias("at"), F.lit(WILDCARD).alias("token"))),
+    )
+    return F.array_join(F.sort_array(placed)["token"], " ")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     return (
         docs.select("doc_id", "text", text_key().alias("key"))
