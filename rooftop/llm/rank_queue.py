@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate, pairwise
+from operator import add
 
 _NO_SYMBOL = -1
+_BYTES = [bytes([byte]) for byte in range(256)]
 
 
 class RankQueue(dict):
@@ -53,7 +55,9 @@ def merge_pairs(
     joined, rank_of = b"".join(pieces), ranks.get
     edges = list(accumulate(map(len, pieces), initial=0))
     following, preceding = list(range(1, len(joined) + 1)), list(range(-1, len(joined)))
-    pair_rank = [rank_of(joined[start : start + 2]) for start in range(len(joined))]
+    symbols = list(map(_BYTES.__getitem__, joined))
+    ids = list(map(rank_of, symbols))
+    pair_rank = [*map(rank_of, map(add, symbols, symbols[1:])), None]
     for edge in edges[1:]:
         preceding[edge], pair_rank[edge - 1] = _NO_SYMBOL, None
     for start, rank in enumerate(pair_rank):
@@ -73,7 +77,8 @@ def merge_pairs(
                 continue
             absorbed, before = following[start], preceding[start]
             stop = following[start] = following[absorbed]
-            pair_rank[start] = pair_rank[absorbed] = None
+            ids[start] = rank
+            ids[absorbed] = pair_rank[absorbed] = pair_rank[start] = None
             if preceding[stop] != _NO_SYMBOL:
                 preceding[stop] = start
                 pair_rank[start] = new_rank = rank_of(joined[start : following[stop]])
@@ -90,14 +95,7 @@ def merge_pairs(
         else:
             interrupted.discard(rank)
             queue.remove(rank)
-
-    encoded = []
-    for start, stop in pairwise(edges):
-        encoded.append(ids := [])
-        while start < stop:
-            ids.append(ranks[joined[start : following[start]]])
-            start = following[start]
-    return encoded
+    return [[own for own in ids[start:stop] if own is not None] for start, stop in pairwise(edges)]
 
 
 def _first_set(bits: int) -> int:

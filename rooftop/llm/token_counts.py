@@ -6,6 +6,7 @@ pre-tokens fall in step with the old ones, and corrects the sums above the leave
 """
 
 from collections.abc import Sequence
+from itertools import chain
 from typing import Self
 
 import numpy as np
@@ -56,7 +57,9 @@ def apply_edits(counted: DataFrame, edits: DataFrame | None, vocabulary: Vocabul
         new = codec.split([text for text, tree in zip(texts, stored) if tree is None])
         built = (SegmentTree.over(_leaves(pieces, codec)) for pieces in new)
         trees = [next(built) if tree is None else SegmentTree.load(tree) for tree in stored]
-        return [_patch(*document, codec) for document in zip(texts, trees, patches)]
+        drafts = list(map(_Draft, texts, trees, patches))
+        _patch(drafts, codec)
+        return [draft.result() for draft in drafts]
 
     rows, changes = counted.select("doc_id", "text", "tree"), F.lit(None).cast("array<int>")
     if edits is not None:
@@ -130,43 +133,59 @@ class SegmentTree:
         self.leaves[first:stop] = 0
         self.leaves[first : first + len(leaves)] = leaves
         low, high = first + self.width, stop - 1 + self.width
-        while low > 1:
+        while low < high:
             low, high = low // 2, high // 2
             children = self.sums[2 * low : 2 * high + 2]
             self.sums[low : high + 1] = children[::2] + children[1::2]
-
-
-def _patch(text: str, tree: SegmentTree, changes: list[dict] | None, codec: Codec) -> tuple:
-    """Apply a document's edits from the last to the first, so that positions stay valid."""
-    n_before, limit, n_reencoded = tree.n_tokens, len(text), 0
-    for change in reversed(changes or []):
-        start = min(max(change["start"], 0), limit)
-        stop = min(max(change["stop"], start), limit)
-        edited = text[:start] + (change["replacement"] or "") + text[stop:]
-        n_reencoded += _recount(tree, edited, start, stop, len(edited) - len(text), codec)
-        text, limit = edited, start
-    return text, tree.n_tokens, tree.sums.tobytes(), n_before, len(changes or []), n_reencoded
-
-
-def _recount(
-    tree: SegmentTree, edited: str, start: int, stop: int, growth: int, codec: Codec
-) -> int:
-    """Update the tree for an edit of the old characters `start:stop`; return how many were read."""
-    first, origin = tree.locate(max(start - _CONTEXT_CHARS, 0))
-    leaf, boundary, pieces = first, origin, []
-    for match in PRE_TOKEN.finditer(edited, origin):
-        pieces.append(match[0])
-        old_position = match.end() - growth
-        while boundary < old_position:
-            leaf, boundary = leaf + 1, boundary + tree.leaves.item(leaf, 0)
-        # Past the edit and at the start of an old leaf, the rest splits as it did before.
-        if boundary == old_position >= stop:
-            break
-    else:
-        leaf = tree.width
-    codec.learn(pieces)
-    tree.replace(first, leaf, _leaves(pieces, codec))
-    return sum(map(len, pieces))
+        # From where the changed leaves meet, each ancestor adds one more sibling.
+        path = low >> np.arange(low.bit_length() - 1)
+        self.sums[path >> 1] = self.sums[low] + self.sums[path ^ 1].cumsum(axis=0)
+
+
+class _Draft:
+    """A document whose changes are applied from the last to the first, so positions stay valid."""
+
+    def __init__(self, text: str, tree: SegmentTree, changes: list[dict] | None):
+        self.text, self.tree, self.changes = text, tree, changes or []
+        self.n_tokens_before, self.n_edits, self.n_reencoded = tree.n_tokens, len(self.changes), 0
+        self._limit = len(text)
+
+    def edit(self) -> tuple[int, int, list[str]]:
+        """Apply the next change; return the leaves that it touches and their new pre-tokens."""
+        change = self.changes.pop()
+        start = min(max(change["start"], 0), self._limit)
+        stop = min(max(change["stop"], start), self._limit)
+        replacement = change["replacement"] or ""
+        self.text, self._limit = self.text[:start] + replacement + self.text[stop:], start
+
+        growth, leaves = len(replacement) - (stop - start), self.tree.leaves
+        first, origin = self.tree.locate(max(start - _CONTEXT_CHARS, 0))
+        leaf, boundary, pieces = first, origin, []
+        for match in PRE_TOKEN.finditer(self.text, origin):
+            pieces.append(match[0])
+            old_position = match.end() - growth
+            while boundary < old_position:
+                leaf, boundary = leaf + 1, boundary + leaves.item(leaf, 0)
+            # Past the edit and at the start of an old leaf, the rest splits as it did before.
+            if boundary == old_position >= stop:
+                break
+        else:
+            leaf = len(leaves)
+        self.n_reencoded += sum(map(len, pieces))
+        return first, leaf, pieces
+
+    def result(self) -> tuple:
+        counts = self.n_tokens_before, self.n_edits, self.n_reencoded
+        return self.text, self.tree.n_tokens, self.tree.sums.tobytes(), *counts
+
+
+def _patch(drafts: list[_Draft], codec: Codec) -> None:
+    """Edit the drafts side by side, so that their new pre-tokens are merged together."""
+    while drafts := [draft for draft in drafts if draft.changes]:
+        regions = [draft.edit() for draft in drafts]
+        codec.learn(chain.from_iterable(pieces for *_, pieces in regions))
+        for draft, (first, stop, pieces) in zip(drafts, regions):
+            draft.tree.replace(first, stop, _leaves(pieces, codec))
 
 
 def _leaves(pieces: Sequence[str], codec: Codec) -> np.ndarray:
