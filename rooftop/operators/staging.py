@@ -4,7 +4,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from rooftop.sources.workspace import shared_folder
 
@@ -12,6 +12,8 @@ BROADCAST_LIMIT_SETTING = "spark.rooftop.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
 _WORD_BYTES = "8L"
+# What a row costs in a broadcast hash table beside its values.
+_ENTRY_BYTES = "32L"
 _measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -57,14 +59,14 @@ def task_count(rows: DataFrame) -> int:
 
 def _total_bytes(table: DataFrame) -> Column:
     row = " + ".join(_bytes_of(f"`{column.name}`", column.dataType) for column in table.schema)
-    return F.expr(f"coalesce(sum({row}), 0) AS n_bytes")
+    return F.expr(f"coalesce(sum({_ENTRY_BYTES} + {row}), 0) AS n_bytes")
 
 
 def _bytes_of(value: str, kind: DataType) -> str:
     """SQL for roughly what a value takes in memory, whatever the length of its texts and arrays."""
     if isinstance(kind, StructType):
         return " + ".join(_bytes_of(f"{value}.`{part.name}`", part.dataType) for part in kind)
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         content = f"octet_length({value})"
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         content = f"array_size({value}) * {_WORD_BYTES}"
