@@ -50,12 +50,7 @@ def in_every_scope(listings: DataFrame) -> DataFrame:
 
 def match_filters(listings: DataFrame, filters: DataFrame) -> DataFrame:
     """Pair each filter with all the listings that pass it."""
-    return (
-        in_every_scope(listings)
-        .join(lookup(with_filter_bounds(filters)), list(SCOPE))
-        .where(F.col("price").between(F.col("min_price"), F.col("max_price")))
-        .drop(*SCOPE, "min_price", "max_price")
-    )
+    return _within_bounds(listings, lookup(with_filter_bounds(filters)))
 
 
 def match_searches(
@@ -91,10 +86,11 @@ def view_pages(listings: DataFrame, views: DataFrame) -> DataFrame:
     settings = views.withColumns(
         {"words": search_words(F.col("search_text")), "_skip": rows_before_page(F.col("page_no"))}
     ).where(F.col("_skip") >= 0)
+    bounds = lookup(with_filter_bounds(settings))
 
     def matches(rows: DataFrame) -> DataFrame:
         return (
-            match_filters(rows, settings)
+            _within_bounds(rows, bounds)
             .select("*", computed_once(text=F.when(F.size("words") > 0, displayed_text())))
             .where(matches_words(F.col("words"), F.col("text")))
             .withColumns(_sort_keys())
@@ -121,6 +117,15 @@ def view_pages(listings: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
+def _within_bounds(listings: DataFrame, bounds: DataFrame) -> DataFrame:
+    return (
+        in_every_scope(listings)
+        .join(bounds, list(SCOPE))
+        .where(F.col("price").between(F.col("min_price"), F.col("max_price")))
+        .drop(*SCOPE, "min_price", "max_price")
+    )
+
+
 def _reaching_page(counts: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Those counted runs of rows that overlap their view's page, with the rows `_before` each."""
     through = counts.withColumn("_through", F.col("count"))
