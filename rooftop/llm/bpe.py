@@ -128,12 +128,18 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Each row gives its `doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and the packed `ids`.
     """
-    return docs.select("doc_id", vocabulary.encode(whole_text()).alias("ids")).select(
+    codec = Codec(vocabulary.ranks)
+
+    def encode_and_decode(texts: list[str]) -> list[tuple[bytes, bytes]]:
+        return [(ids, codec.decode(ids)) for ids in codec.encode(texts)]
+
+    coded = per_slice(encode_and_decode, "ids binary, decoded binary", whole_text())
+    return docs.select("doc_id", coded.alias("coded")).select(
         "doc_id",
-        (F.length("ids") / ID_BYTES).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode("ids"), 256).alias("decoded_sha256"),
-        "ids",
+        (F.length("coded.ids") / ID_BYTES).cast("bigint").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        "coded.ids",
     )
 
 
