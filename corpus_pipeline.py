@@ -38,9 +38,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token `ids`, none for a null text, with checksums of them and their decoding."""
-    encoded = bpe.round_trip(docs, bpe.Vocabulary.load(spark))
-    return encoded.withColumn("ids", bpe.unpack_ids("ids"))
+    """Each row's packed `ids`, none for a null text, with checksums of them and their decoding."""
+    return bpe.round_trip(docs, bpe.Vocabulary.load(spark))
 
 
 STAGES = [
