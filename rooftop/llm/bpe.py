@@ -26,14 +26,15 @@ from rooftop.llm.batches import per_document, per_slice
 from rooftop.llm.corpus import whole_text
 from rooftop.llm.rank_queue import RankQueue, merge_pairs
 
-# How the byte-level vocabularies split a text into pre-tokens, which merges never cross.
+# How the byte-level vocabularies split a text into pre-tokens, which merges never cross. What
+# counts as a letter or a digit follows the Unicode version of the installed `regex`.
 PRE_TOKEN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 ID_BYTES = 4
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-# On ASCII text the standard engine splits in the same way, and twice as fast.
+# On ASCII text the standard engine splits in the same way, and faster.
 _ASCII_PRE_TOKEN = re.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+""", re.ASCII
 )

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from rooftop.llm import jobs
 from rooftop.llm.bpe import Codec, Vocabulary, unpack_ids
 from rooftop.llm.rank_queue import RankQueue, merge_pairs
-from tests.llm.corpora import bag, documents, on_corpora
+from tests.llm.corpora import bag, documents, on_corpora, prose
 
 
 @on_corpora()
@@ -44,7 +44,16 @@ def test_characters_of_every_script_split_as_in_tiktoken(ranks, tiktoken_encode)
     points = [*range(0x3100), *range(0x3100, sys.maxunicode, 37)]
     assigned = (c for c in map(chr, points) if unicodedata.category(c) not in ("Cn", "Cs"))
     text = "".join(f"a{c}1 {c}  {c}." for c in assigned)
-    assert np.frombuffer(*codec.encode([text]), "<u4").tolist() == tiktoken_encode(text)
+    texts = [text, text.encode("ascii", "ignore").decode()]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode(texts)]
+    assert found == list(map(tiktoken_encode, texts))
+
+
+def test_a_full_cache_is_emptied_without_changing_any_id(ranks, tiktoken_encode, monkeypatch):
+    monkeypatch.setattr("rooftop.llm.bpe._MAX_CACHED_PIECES", 100)
+    codec = Codec(SimpleNamespace(value=ranks))
+    for text in map(prose, range(8)):
+        assert np.frombuffer(*codec.encode([text]), "<u4").tolist() == tiktoken_encode(text)
 
 
 def test_a_very_long_pre_token(ranks, tiktoken_encode):
