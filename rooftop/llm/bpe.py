@@ -6,38 +6,28 @@ into memory. `unpack_ids` turns them into an array.
 
 import base64
 import os
-import re
 import struct
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, chain
+from itertools import batched, filterfalse, pairwise
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftop.llm import pre_tokens
 from rooftop.llm.batches import per_document, per_slice
 from rooftop.llm.corpus import whole_text
 from rooftop.llm.rank_queue import RankQueue, merge_pairs
 
-# How the byte-level vocabularies split a text into pre-tokens, which merges never cross. What
-# counts as a letter or a digit follows the Unicode version of the installed `regex`.
-PRE_TOKEN = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
 ID_BYTES = 4
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-# On ASCII text the standard engine splits in the same way, and faster.
-_ASCII_PRE_TOKEN = re.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+""", re.ASCII
-)
 _MAX_CACHED_BYTES = 6 * 1024**2
 _MAX_CACHED_PIECES = 500_000
 _MERGED_AT_ONCE = 4096
@@ -48,43 +38,53 @@ class Codec:
 
     def __init__(self, ranks: Broadcast):
         self._ranks = ranks
-        self._packed: dict[str, bytes] = {}
+        self._packed: dict[bytes, bytes] = {}
         self._cached_bytes = 0
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The packed ids of each text."""
-        return [b"".join(map(self._packed.get, pieces)) for pieces in self.split(texts)]
+        split, offsets, ids = self._encode_pieces(texts)
+        return [ids[start:stop] for start, stop in pairwise(offsets[split.firsts].tolist())]
 
-    def split(self, texts: Sequence[str | None]) -> list[list[str]]:
-        """The pre-tokens of each text, which are learnt on the way."""
-        filled = (text or "" for text in texts)
-        pieces = [(_ASCII_PRE_TOKEN if own.isascii() else PRE_TOKEN).findall(own) for own in filled]
-        self.learn(chain.from_iterable(pieces))
-        return pieces
+    def measure(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        """For each text, running totals of (characters, tokens) at the edges of its pre-tokens.
 
-    def learn(self, pieces: Iterable[str]) -> None:
+        The totals run on from text to text, so only their differences have a meaning.
+        """
+        split, offsets, _ = self._encode_pieces(texts)
+        totals = np.column_stack([split.starts, offsets // ID_BYTES])
+        return [totals[first : last + 1] for first, last in pairwise(split.firsts.tolist())]
+
+    def decode(self, packed: bytes | None) -> bytes:
+        """The bytes that packed ids stand for."""
+        symbols = self._symbols.take(np.frombuffer(packed or b"", "<u4"))
+        return symbols.buffers()[2][: symbols.total_values_length].to_pybytes()
+
+    def _encode_pieces(
+        self, texts: Sequence[str | None]
+    ) -> tuple[pre_tokens.PreTokens, np.ndarray, bytes]:
+        """The pre-tokens of the texts, where the ids of each one start, and all packed ids."""
+        split = pre_tokens.split([text or "" for text in texts])
+        numbered = split.pieces.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        known = pa.array(list(map(self._packed.get, distinct)), pa.large_binary())
+        _, offsets, ids = known.take(numbered.indices).buffers()
+        return split, np.frombuffer(offsets, np.int64, len(split.starts)), ids.to_pybytes()
+
+    def _learn(self, distinct: list[bytes]) -> None:
         """Merge those pre-tokens that are new. All stay cached at least until the next call."""
         if len(self._packed) > _MAX_CACHED_PIECES or self._cached_bytes > _MAX_CACHED_BYTES:
             self._packed, self._cached_bytes = {}, 0
         ranks = self._ranks.value
-        for batch in batched(set(pieces).difference(self._packed), _MERGED_AT_ONCE):
-            contents = list(map(str.encode, batch))
-            self._cached_bytes += sum(map(len, contents))
-            merged = merge_pairs(contents, ranks, self._queue)
-            for piece, whole, ids in zip(batch, map(ranks.get, contents), merged):
+        for batch in batched(filterfalse(self._packed.__contains__, distinct), _MERGED_AT_ONCE):
+            self._cached_bytes += sum(map(len, batch))
+            merged = merge_pairs(batch, ranks, self._queue)
+            for piece, whole, ids in zip(batch, map(ranks.get, batch), merged):
                 # A pre-token that is a token needs no merges to lead to it.
                 ids = ids if whole is None else [whole]
                 self._packed[piece] = struct.pack(f"<{len(ids)}I", *ids)
 
-    def count(self, pieces: Iterable[str]) -> np.ndarray:
-        """The number of tokens in each of the pre-tokens last learnt."""
-        return np.fromiter(map(len, map(self._packed.get, pieces)), np.int32) // ID_BYTES
-
-    def decode(self, packed: bytes | None) -> bytes:
-        """The bytes that packed ids stand for."""
-        symbols = self._symbols.take(np.frombuffer(packed or b"", "<u4"))
-        return symbols.buffers()[2][: symbols.total_values_length].to_pybytes()
-
     @cached_property
     def _queue(self) -> RankQueue:
         return RankQueue(len(self._ranks.value))

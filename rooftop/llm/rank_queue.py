@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate, pairwise
-from operator import add
+
+import numpy as np
 
 _NO_SYMBOL = -1
 _BYTES = [bytes([byte]) for byte in range(256)]
@@ -54,15 +55,13 @@ def merge_pairs(
     """
     joined, rank_of = b"".join(pieces), ranks.get
     edges = list(accumulate(map(len, pieces), initial=0))
-    following, preceding = list(range(1, len(joined) + 1)), list(range(-1, len(joined)))
-    symbols = list(map(_BYTES.__getitem__, joined))
-    ids = list(map(rank_of, symbols))
-    pair_rank = [*map(rank_of, map(add, symbols, symbols[1:])), None]
-    for edge in edges[1:]:
-        preceding[edge], pair_rank[edge - 1] = _NO_SYMBOL, None
-    for start, rank in enumerate(pair_rank):
-        if rank is not None:
-            queue[rank].append(start)
+    places = list(range(-1, len(joined) + 1))
+    following, preceding = places[2:], places[:-1]
+    for edge in edges:
+        preceding[edge] = _NO_SYMBOL
+    byte_ids = list(map(rank_of, _BYTES))
+    ids = [byte_ids[byte] for byte in joined]
+    pair_rank = _enqueue_byte_pairs(joined, edges, ranks, queue)
 
     interrupted = set()
     while queue:
@@ -98,5 +97,24 @@ def merge_pairs(
     return [[own for own in ids[start:stop] if own is not None] for start, stop in pairwise(edges)]
 
 
+def _enqueue_byte_pairs(
+    joined: bytes, edges: list[int], ranks: Mapping[bytes, int], queue: RankQueue
+) -> list[int | None]:
+    """Queue the pairs of bytes within pieces, a bucket at a time; return the rank at each place."""
+    content = np.frombuffer(joined, np.uint8).astype(np.uint16)
+    starts = np.delete(np.arange(-1, len(joined)), edges)
+    pairs = content[starts] << 8 | content[starts + 1]
+    order = pairs.argsort(kind="stable")
+    starts, cuts = starts[order], np.flatnonzero(np.diff(pairs[order], prepend=-1, append=-1))
+    pair_rank = np.full(len(joined), None, object)
+    for first, stop in pairwise(cuts.tolist()):
+        start = starts.item(first)
+        rank = ranks.get(joined[start : start + 2])
+        if rank is not None:
+            queue[rank].extend(starts[first:stop].tolist())
+            pair_rank[starts[first:stop]] = rank
+    return pair_rank.tolist()
+
+
 def _first_set(bits: int) -> int:
     return (bits & -bits).bit_length() - 1

@@ -5,23 +5,20 @@ stored beside the text. An edit finds its leaf in the tree, re-encodes from ther
 pre-tokens fall in step with the old ones, and corrects the sums above the leaves that changed.
 """
 
-from collections.abc import Sequence
-from itertools import chain
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftop.llm.batches import per_slice
-from rooftop.llm.bpe import PRE_TOKEN, Codec, Vocabulary
+from rooftop.llm.bpe import Codec, Vocabulary
 from rooftop.llm.corpus import whole_text
+from rooftop.llm.pre_tokens import CONTEXT_CHARS
 from rooftop.operators.staging import lookup
 
 PRE_TOKENS_PER_LEAF = 16
 
-# The split pattern never looks back, and looks at most this far beyond the end of a pre-token.
-_CONTEXT_CHARS = 2
 _PATCHED = (
     "text string, n_tokens bigint, tree binary, "
     "n_tokens_before bigint, n_edits bigint, n_chars_reencoded bigint"
@@ -54,8 +51,8 @@ def apply_edits(counted: DataFrame, edits: DataFrame | None, vocabulary: Vocabul
     codec = Codec(vocabulary.ranks)
 
     def patch_all(texts: list[str], stored: list[bytes | None], patches: list) -> list[tuple]:
-        new = codec.split([text for text, tree in zip(texts, stored) if tree is None])
-        built = (SegmentTree.over(_leaves(pieces, codec)) for pieces in new)
+        new = codec.measure([text for text, tree in zip(texts, stored) if tree is None])
+        built = (SegmentTree.over(_leaves(totals)) for totals in new)
         trees = [next(built) if tree is None else SegmentTree.load(tree) for tree in stored]
         drafts = list(map(_Draft, texts, trees, patches))
         _patch(drafts, codec)
@@ -142,6 +139,15 @@ class SegmentTree:
         self.sums[path >> 1] = self.sums[low] + self.sums[path ^ 1].cumsum(axis=0)
 
 
+class _Region(NamedTuple):
+    """The leaves from `first` up to `stop`: their new `length`, and their `text` with context."""
+
+    first: int
+    stop: int
+    length: int
+    text: str
+
+
 class _Draft:
     """A document whose changes are applied from the last to the first, so positions stay valid."""
 
@@ -149,30 +155,40 @@ class _Draft:
         self.text, self.tree, self.changes = text, tree, changes or []
         self.n_tokens_before, self.n_edits, self.n_reencoded = tree.n_tokens, len(self.changes), 0
         self._limit = len(text)
-
-    def edit(self) -> tuple[int, int, list[str]]:
-        """Apply the next change; return the leaves that it touches and their new pre-tokens."""
-        change = self.changes.pop()
-        start = min(max(change["start"], 0), self._limit)
-        stop = min(max(change["stop"], start), self._limit)
-        replacement = change["replacement"] or ""
-        self.text, self._limit = self.text[:start] + replacement + self.text[stop:], start
-
-        growth, leaves = len(replacement) - (stop - start), self.tree.leaves
-        first, origin = self.tree.locate(max(start - _CONTEXT_CHARS, 0))
-        leaf, boundary, pieces = first, origin, []
-        for match in PRE_TOKEN.finditer(self.text, origin):
-            pieces.append(match[0])
-            old_position = match.end() - growth
-            while boundary < old_position:
-                leaf, boundary = leaf + 1, boundary + leaves.item(leaf, 0)
-            # Past the edit and at the start of an old leaf, the rest splits as it did before.
-            if boundary == old_position >= stop:
-                break
+        # While the tree lags behind the text: the last old position to re-encode, and the growth.
+        self._reach, self._growth = None, 0
+
+    def needs_encoding(self) -> bool:
+        """Whether a region is open, after applying the next change if the tree is up to date."""
+        if self._reach is None and self.changes:
+            change = self.changes.pop()
+            start = min(max(change["start"], 0), self._limit)
+            stop = min(max(change["stop"], start), self._limit)
+            replacement = change["replacement"] or ""
+            self.text, self._limit = self.text[:start] + replacement + self.text[stop:], start
+            self._reach, self._growth = stop, len(replacement) - (stop - start)
+        return self._reach is not None
+
+    def region(self) -> _Region:
+        """The whole leaves that the change may have touched."""
+        first, origin = self.tree.locate(max(self._limit - CONTEXT_CHARS, 0))
+        last, last_start = self.tree.locate(self._reach)
+        end = last_start + self.tree.leaves.item(last, 0) + self._growth
+        return _Region(first, last + 1, end - origin, self.text[origin : end + CONTEXT_CHARS])
+
+    def settle(self, region: _Region, totals: np.ndarray) -> None:
+        """Replace the region's leaves if a pre-token still ends with it, or else widen it.
+
+        From the start of a pre-token on, unchanged text splits as it did before.
+        """
+        self.n_reencoded += len(region.text)
+        end = totals.item(0, 0) + region.length
+        n_pieces = totals[:, 0].searchsorted(end)
+        if totals.item(n_pieces, 0) == end:
+            self.tree.replace(region.first, region.stop, _leaves(totals[: n_pieces + 1]))
+            self._reach = None
         else:
-            leaf = len(leaves)
-        self.n_reencoded += sum(map(len, pieces))
-        return first, leaf, pieces
+            self._reach += region.length
 
     def result(self) -> tuple:
         counts = self.n_tokens_before, self.n_edits, self.n_reencoded
@@ -181,15 +197,15 @@ class _Draft:
 
 def _patch(drafts: list[_Draft], codec: Codec) -> None:
     """Edit the drafts side by side, so that their new pre-tokens are merged together."""
-    while drafts := [draft for draft in drafts if draft.changes]:
-        regions = [draft.edit() for draft in drafts]
-        codec.learn(chain.from_iterable(pieces for *_, pieces in regions))
-        for draft, (first, stop, pieces) in zip(drafts, regions):
-            draft.tree.replace(first, stop, _leaves(pieces, codec))
+    while drafts := [draft for draft in drafts if draft.needs_encoding()]:
+        regions = [draft.region() for draft in drafts]
+        measured = codec.measure([region.text for region in regions])
+        for draft, region, totals in zip(drafts, regions, measured):
+            draft.settle(region, totals)
 
 
-def _leaves(pieces: Sequence[str], codec: Codec) -> np.ndarray:
+def _leaves(totals: np.ndarray) -> np.ndarray:
     """The (characters, tokens) of each run of pre-tokens; the last run takes the remainder."""
-    sizes = np.column_stack([np.fromiter(map(len, pieces), np.int32), codec.count(pieces)])
-    n_leaves = max(len(pieces) // PRE_TOKENS_PER_LEAF, 1) if pieces else 0
-    return np.add.reduceat(sizes, np.arange(n_leaves) * PRE_TOKENS_PER_LEAF)
+    n_leaves = max((len(totals) - 1) // PRE_TOKENS_PER_LEAF, 1)
+    starts = totals[: n_leaves * PRE_TOKENS_PER_LEAF : PRE_TOKENS_PER_LEAF]
+    return np.concatenate([starts[1:], totals[-1:]]) - starts

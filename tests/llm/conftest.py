@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 import tiktoken
 
-from rooftop.llm.bpe import DEFAULT_RANKS, PRE_TOKEN, Vocabulary
+from rooftop.llm.bpe import DEFAULT_RANKS, Vocabulary
+from rooftop.llm.pre_tokens import PATTERN
 from tests.llm.corpora import Corpus, awkward_tables, write_corpus
 from tests.support import sample_folder
 
@@ -40,7 +41,7 @@ def ranks():
 
 @pytest.fixture(scope="session")
 def tiktoken_encode(ranks):
-    options = {"pat_str": PRE_TOKEN.pattern, "mergeable_ranks": ranks, "special_tokens": {}}
+    options = {"pat_str": PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("same ranks", **options).encode_ordinary
 
 

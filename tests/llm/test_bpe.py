@@ -2,21 +2,24 @@
 
 import random
 import sys
-import unicodedata
 from hashlib import sha256
-from itertools import pairwise
+from itertools import compress, pairwise
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+import regex
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rooftop.llm import jobs
+from rooftop.llm import jobs, pre_tokens
 from rooftop.llm.bpe import Codec, Vocabulary, unpack_ids
 from rooftop.llm.rank_queue import RankQueue, merge_pairs
 from tests.llm.corpora import bag, documents, on_corpora, prose
 
+SURROGATES = range(0xD800, 0xE000)
+
 
 @on_corpora()
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(corpus, tiktoken_encode):
@@ -42,13 +45,34 @@ def test_columns_encode_decode_and_unpack(spark, vocabulary, tiktoken_encode):
 def test_characters_of_every_script_split_as_in_tiktoken(ranks, tiktoken_encode):
     codec = Codec(SimpleNamespace(value=ranks))
     points = [*range(0x3100), *range(0x3100, sys.maxunicode, 37)]
-    assigned = (c for c in map(chr, points) if unicodedata.category(c) not in ("Cn", "Cs"))
-    text = "".join(f"a{c}1 {c}  {c}." for c in assigned)
+    characters = (chr(point) for point in points if point not in SURROGATES)
+    text = "".join(f"a{c}1 {c}  {c}. {c}'s" for c in characters)
     texts = [text, text.encode("ascii", "ignore").decode()]
     found = [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode(texts)]
     assert found == list(map(tiktoken_encode, texts))
 
 
+@pytest.mark.parametrize(("member", "kind"), [("a", r"\p{L}"), ("1", r"\p{N}"), ("\n", r"\s")])
+def test_every_code_point_has_the_class_that_tiktoken_gives_it(member, kind):
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if point not in SURROGATES]
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    n_pieces = np.diff(pre_tokens.split([member + other for other in characters]).firsts)
+    alike = "".join(compress(characters, n_pieces == 1))
+    assert alike == sieve.decode(sieve.encode_ordinary("".join(characters)))
+
+
+@settings(deadline=None, max_examples=2000)
+@given(st.lists(st.lists(st.sampled_from([*"'stmdrevlS1.é🏠 \n\xa0\x1c", "'re", "'ve", "'ll"]))))
+def test_texts_split_together_as_each_does_by_the_pattern(fragments):
+    texts = list(map("".join, fragments))
+    pieces, starts, firsts = pre_tokens.split(texts)
+    found = [piece.decode() for piece in pieces.to_pylist()]
+    assert np.diff(starts).tolist() == list(map(len, found))
+    expected = [regex.findall(pre_tokens.PATTERN, text) for text in texts]
+    assert [found[first:stop] for first, stop in pairwise(firsts)] == expected
+
+
 def test_a_full_cache_is_emptied_without_changing_any_id(ranks, tiktoken_encode, monkeypatch):
     monkeypatch.setattr("rooftop.llm.bpe._MAX_CACHED_PIECES", 100)
     codec = Codec(SimpleNamespace(value=ranks))
