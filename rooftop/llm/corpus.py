@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftop.operators.staging import lookup
+from rooftop.llm import screening
+from rooftop.operators.staging import broadcast_if_small, is_small, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -58,8 +59,31 @@ def attach(
 ) -> tuple[DataFrame, Column]:
     """Join `findings` by their column `key`; return the rows and the struct that holds them.
 
-    Findings that prove small are broadcast, and the texts then stay where they were read.
+    Findings that prove small are broadcast, and the texts then stay where they were read. For
+    larger ones, only the rows that pass a Bloom filter of the keys are shuffled, and adaptive
+    execution splits hot keys. `how` is `left`, `inner`, `semi` or `anti`.
     """
     name = unused_name(docs)
-    packed = lookup(findings.select(F.struct("*").alias(name)))
-    return docs.join(packed, key == F.col(name)["key"], how), F.col(name)
+    packed, found = materialize(findings.select(F.struct("*").alias(name))), F.col(name)
+    matches = key == found["key"]
+    if is_small(packed) or (n_keys := packed.count()) > screening.MAX_KEYS:
+        return docs.join(broadcast_if_small(packed), matches, how), found
+
+    likely, apart = screening.screen(docs, key, packed.select(f"{name}.key"), n_keys, name)
+    only_filters = how in ("semi", "anti")
+    if only_filters:
+        packed = packed.select(F.struct(f"{name}.key").alias(name)).distinct()
+    # Spark would move a semi or anti join ahead of the screening, and so shuffle every row.
+    if how in ("inner", "semi"):
+        joined = likely.join(packed.hint("merge"), matches)
+    else:
+        joined = likely.join(packed.hint("merge"), matches, "left")
+        joined = joined.union(apart.withColumn(name, F.lit(None)))
+    if only_filters:
+        joined = joined.where(found.isNull() == (how == "anti")).drop(name)
+    return joined, found
+
+
+def having_key(docs: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose column `key` has a value that `keys` has there too, joined as by `attach`."""
+    return attach(docs, F.col(key), keys.select(F.col(key).alias("key")), "semi")[0]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftop.llm.batches import per_document
-from rooftop.llm.corpus import attach, text_key, whole_text
+from rooftop.llm.corpus import attach, having_key, text_key, whole_text
 from rooftop.llm.tiling import Tokens, greedy_tiles
 from rooftop.operators.staging import broadcast_if_small, lookup, materialize
 
@@ -47,11 +47,11 @@ def find_leaks(
     leak = F.struct("coverage", "item_id", "tiles")
     leaks = _leaks(docs, benchmark, settings).groupBy("key")
     by_text = leaks.agg(F.sort_array(F.collect_list(leak), asc=False).alias("leaks"))
-    joined, found = attach(docs.select("doc_id", "text"), text_key(), by_text)
-    return joined.select(
+    keyed = docs.select("doc_id", text_key().alias("key"))
+    return keyed.join(lookup(by_text), "key", "left").select(
         "doc_id",
-        found.isNotNull().alias("contaminated"),
-        F.coalesce(found["leaks"], F.array()).alias("leaks"),
+        F.col("leaks").isNotNull().alias("contaminated"),
+        F.coalesce("leaks", F.array()).alias("leaks"),
     )
 
 
@@ -92,7 +92,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
     )
     schema = f"array<struct<item bigint, coverage double, tiles {_TILES}>>"
     return (
-        texts.join(lookup(candidates.select("key")), "key", "semi")
+        having_key(texts, "key", candidates)
         .dropDuplicates(["key"])
         .join(batches, "key")
         .select("key", F.inline_outer(per_document(tile, schema, "text", "batch")))

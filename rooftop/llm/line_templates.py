@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rooftop.functions.reuse import computed_once
 from rooftop.llm.corpus import attach, given, text_key, words
-from rooftop.operators.staging import broadcast_if_small, lookup, materialize
+from rooftop.operators.staging import lookup, materialize
 
 WILDCARD = "<*>"
 
@@ -112,11 +112,10 @@ def _templates(docs: DataFrame, lines: DataFrame, settings: TemplateSettings) ->
     the share `similarity` of its tokens reach, and tokens with less than half of that are fields.
     A line whose template would have no letter, such as a row of numbers, stands for itself.
     """
-    weights = materialize(lines.groupBy("line_hash").agg(F.count_distinct("key").alias("n")))
+    weights = lines.groupBy("line_hash").agg(F.count_distinct("key")).toDF("key", "n")
+    weighed, weight = attach(_lines(docs), F.col("line_hash"), weights, "inner")
     variants = materialize(
-        _lines(docs)
-        .join(broadcast_if_small(weights), "line_hash")
-        .select("line_hash", "line", "n")
+        weighed.select("line_hash", "line", weight["n"].alias("n"))
         .distinct()
         .withColumn("leaf", _leaf(_tokens(F.col("line")), settings))
     )

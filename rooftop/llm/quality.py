@@ -12,8 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftop.functions.reuse import computed_once
-from rooftop.llm.corpus import WORD, attach, given, text_key, unused_name, whole_text, words
-from rooftop.operators.staging import lookup, materialize
+from rooftop.llm.corpus import (
+    WORD,
+    attach,
+    given,
+    having_key,
+    text_key,
+    unused_name,
+    whole_text,
+    words,
+)
+from rooftop.operators.staging import materialize
 
 N_BUCKETS = 10_000
 MAX_BUCKETS = 2**20
@@ -63,7 +72,7 @@ class QualityModel:
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that a label gives `quality` 1 without calling them `toxic`."""
     is_trusted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    return docs.join(lookup(labels.where(is_trusted).select("doc_id")), "doc_id", "semi")
+    return having_key(docs, "doc_id", labels.where(is_trusted))
 
 
 def fit_quality_model(

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from rooftop.llm.anchors import PIECE_TYPE, anchored_pieces
 from rooftop.llm.batches import per_document
 from rooftop.llm.bwt import count_windows
-from rooftop.llm.corpus import attach, text_bytes, text_key
-from rooftop.operators.staging import broadcast_if_small, lookup, materialize, task_count
+from rooftop.llm.corpus import attach, having_key, text_bytes, text_key
+from rooftop.operators.staging import lookup, materialize, task_count
 
 MIN_REPEAT_BYTES = 200
 BUCKET_BYTES = 256 * 1024
@@ -106,8 +106,7 @@ def _fetch(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     """The `content` of each piece, cut from one of the texts that hold it."""
     request = F.struct("piece", "copies", "source.start", "source.size")
     wanted = materialize(pieces.groupBy("source.key").agg(F.collect_list(request).alias("wanted")))
-    keys = materialize(wanted.select("key"))
-    sources = texts.select("key", "content").join(broadcast_if_small(keys), "key", "semi")
+    sources = having_key(texts.select("key", "content"), "key", wanted)
     content = F.substring("content", F.col("start") + 1, F.col("size")).alias("content")
     return (
         sources.dropDuplicates(["key"])

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from rooftop.llm.batches import per_slice
 from rooftop.llm.bpe import Codec, Vocabulary
-from rooftop.llm.corpus import whole_text
+from rooftop.llm.corpus import attach, whole_text
 from rooftop.llm.pre_tokens import CONTEXT_CHARS
-from rooftop.operators.staging import lookup
 
 PRE_TOKENS_PER_LEAF = 16
 
@@ -65,10 +64,11 @@ def apply_edits(counted: DataFrame, edits: DataFrame | None, vocabulary: Vocabul
             .dropna(subset=["doc_id", "start", "stop"])
             .groupBy("doc_id", "start")
             .agg(F.max(F.struct("start", "stop", "replacement")).alias("change"))
-            .groupBy("doc_id")
+            .groupBy(F.col("doc_id").alias("key"))
             .agg(F.sort_array(F.collect_list("change")).alias("changes"))
         )
-        rows, changes = rows.join(lookup(patches), "doc_id", "left"), F.col("changes")
+        rows, patch = attach(rows, F.col("doc_id"), patches)
+        changes = patch["changes"]
     patched = per_slice(patch_all, _PATCHED, "text", "tree", changes).alias("patched")
     return rows.select("doc_id", patched).select("doc_id", "patched.*")
 
