@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftop.operators import cleaning, features
+from rooftop.plans.inputs import all_listings
 from rooftop.schema import LISTING_COLUMNS, LISTING_FIELDS, SEGMENT, SIZE_FEATURES
 from rooftop.sources import csv_dumps, csv_files, json_records
 from rooftop.sources.datasets import publish
@@ -17,8 +18,11 @@ log = logging.getLogger(__name__)
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scraped rows as typed listings, without the incomplete ones. Most jobs start here."""
-    return cleaning.clean_listings(read_table(spark, data_dir, "listings_raw"))
+    """The scraped rows as typed listings, without the incomplete ones. Most jobs start here.
+
+    Nothing is parsed if `refresh_site_data` has published the same scraped files into `data_dir`.
+    """
+    return all_listings(spark, data_dir)
 
 
 def parse_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,14 @@ from rooftop.models.recommender import fit_recommender, with_match_score
 from rooftop.operators import cleaning, features, market, report, segments
 from rooftop.session import side_by_side
 from rooftop.sources import datasets
-from rooftop.sources.tables import read_table, table_state
+from rooftop.sources.releases import TYPED_LISTINGS, release_folder
+from rooftop.sources.tables import read_table
 from rooftop.sources.workspace import output_folder
 
 Recipes = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 FROM_SCRAPED_ROWS: Recipes = {
-    "load_indexed_listings": lambda raw: features.with_category_codes(cleaning.clean_listings(raw)),
+    TYPED_LISTINGS: lambda raw: features.with_category_codes(cleaning.clean_listings(raw)),
     "rejected_listings": cleaning.rejected_listings,
 }
 # These read the published listings, which are already typed, instead of parsing the text again.
@@ -37,12 +38,14 @@ def refresh_site_data(
     A release is the folder `site/releases/<state of the input>`. Running again on the same input
     builds only what is missing there, while changed input starts a new release, so datasets from
     different inputs never mix. `site/manifest` is written last and names each dataset's folder.
+
+    With `data_dir` as the `output_dir`, the other jobs then read the release's typed listings.
     """
-    site = f"{output_folder(spark, output_dir)}/site"
+    target = output_folder(spark, output_dir)
     raw = read_table(spark, data_dir, "listings_raw")
-    release = f"{site}/releases/{table_state(raw)}"
+    release = release_folder(raw, target)
     folders = _publish_missing(raw, FROM_SCRAPED_ROWS, release)
-    listings = spark.read.parquet(folders["load_indexed_listings"])
+    listings = spark.read.parquet(folders[TYPED_LISTINGS])
     folders |= _publish_missing(listings, FROM_CLEAN_LISTINGS, release)
     entries = (
         spark.read.parquet(path).agg(
@@ -50,7 +53,7 @@ def refresh_site_data(
         )
         for name, path in folders.items()
     )
-    manifest = datasets.publish(reduce(DataFrame.unionByName, entries), f"{site}/manifest")
+    manifest = datasets.publish(reduce(DataFrame.unionByName, entries), f"{target}/site/manifest")
     return manifest.select("dataset", "n_rows")
 
 

@@ -10,7 +10,7 @@ from rooftop.models.appraisal import VALUATION, appraise
 from rooftop.models.points import to_examples
 from rooftop.models.valuation import price_by_area
 from rooftop.operators import comparables, distributions, filters, segments
-from rooftop.operators.cleaning import clean_segment
+from rooftop.plans.inputs import segment_listings
 from rooftop.plans.loading import clean_listings
 from rooftop.schema import SEGMENT, SIZE_FEATURES
 from rooftop.session import side_by_side
@@ -38,7 +38,7 @@ def predict_price(
     ptype: str = DEFAULT_TYPE,
 ) -> DataFrame:
     """Price the requests for one city and type by area; publish their comparables' histograms."""
-    segment = clean_segment(read_table(spark, data_dir, "listings_raw"), city, ptype)
+    segment = segment_listings(spark, data_dir, city, ptype)
     segment = to_examples(segment, [*SEGMENT, "area"])
     if segment.isEmpty():
         log.warning("No listings of type %r in %r, so no request can be priced", ptype, city)

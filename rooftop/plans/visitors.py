@@ -7,14 +7,14 @@ from rooftop.models.appraisal import appraise
 from rooftop.models.recommender import saved_recommender
 from rooftop.models.valuation import price_by_area
 from rooftop.operators import budgets, filters
-from rooftop.operators.cleaning import clean_segment
 from rooftop.operators.comparables import comparables_by_area
 from rooftop.operators.distributions import CHART, price_charts
+from rooftop.plans.inputs import segment_listings
 from rooftop.plans.loading import clean_listings
 from rooftop.plans.valuation import DEFAULT_CITY, DEFAULT_TYPE
 from rooftop.schema import LISTING_COLUMNS
 from rooftop.sources.datasets import publish
-from rooftop.sources.tables import query_points, read_table
+from rooftop.sources.tables import query_points
 from rooftop.sources.workspace import output_folder
 
 
@@ -74,7 +74,7 @@ def value_by_area(
     area: float = 100.0,
 ) -> DataFrame:
     """One property's price by the basic model, with the histogram and curve of its comparables."""
-    segment = clean_segment(read_table(spark, data_dir, "listings_raw"), city, ptype)
+    segment = segment_listings(spark, data_dir, city, ptype)
     point = query_points(spark, [(city, ptype, area, None, None)])
     chart = price_charts(comparables_by_area(segment, point), ["query_id"])
     return (
