@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rooftop.llm import screening
 from rooftop.operators.staging import broadcast_if_small, is_small, materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is just 0x20 and 0x09 to 0x0D. Listing those is slower.
+WORD = r"\S+"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

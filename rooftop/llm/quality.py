@@ -6,6 +6,7 @@ A document's score is its log-likelihood ratio between them, per n-gram. Everyth
 built-in Spark function, and scoring needs no shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,7 @@ MAX_REPEATED_PERCENT = 50
 _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 _SYMBOL = "[#*$%&|<>]"
 _REPEAT_WINDOW = 3
+_START_BITS = 32
 # The trusted counts are smoothed with this many n-grams per bucket, distributed like the corpus.
 _PRIOR_PER_BUCKET = 4
 
@@ -146,26 +148,43 @@ def text_statistics(text: Column) -> Column:
 
 
 def _n_repeated(found: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting puts equal windows side by side."""
+    """How many words lie in a window that occurs twice.
 
-    def window(start: Column) -> Column:
-        content = F.concat_ws(" ", *(found[start + shift] for shift in range(_REPEAT_WINDOW)))
-        return F.struct(content.alias("content"), start.alias("start"))
+    Numbers sort much faster than texts. Each window therefore becomes one number, its hash above
+    its start, and only those whose hash recurs are spelt out and compared exactly.
+    """
 
-    def has_twin(windows: Column) -> Column:
-        def beside_equal(entry: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["content"] for step in (-1, 1))
-            return (entry["content"] == before) | (entry["content"] == after)
+    def window(start: Column) -> list[Column]:
+        return [found[start + shift] for shift in range(_REPEAT_WINDOW)]
+
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS) + start
 
-        return F.filter(windows, beside_equal)
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("content"), start.alias("start"))
 
     last_start = F.array_size(found) - _REPEAT_WINDOW
-    repeated = given(F.sort_array(F.transform(F.sequence(F.lit(0), last_start), window)), has_twin)
+    numbers = F.transform(F.sequence(F.lit(0), last_start), as_number)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelt_out), lambda entry: entry["content"])
     covered = F.transform(repeated["start"], lambda at: F.sequence(at, at + _REPEAT_WINDOW - 1))
     n_covered = F.array_size(F.array_distinct(F.flatten(covered)))
     return F.when(last_start > 0, n_covered).otherwise(0).cast("bigint")
 
 
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose `key` another one has too. Sorting must put equal keys side by side."""
+
+    def pick(ordered: Column) -> Column:
+        def beside_equal(entry: Column, place: Column) -> Column:
+            return key(entry).isin(*(key(F.get(ordered, place + step)) for step in (-1, 1)))
+
+        return F.filter(ordered, beside_equal)
+
+    return given(F.sort_array(entries), pick)
+
+
 def _ngram_hashes(text: Column) -> Column:
     """A hash for each token, and one for each token with the next or with the end of the text."""
 
