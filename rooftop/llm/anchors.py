@@ -22,11 +22,12 @@ def anchored_pieces(text: bytes, length: int, anchor_length: int) -> Iterator[tu
     `n_anchors` counts the places in the piece where the anchor was found. A window can occur
     twice in the corpus only if its anchor was found in two places, in one piece or in several.
     """
+    # The same bits are given up in every block, or a window's anchor would depend on its text.
+    low_bits = np.uint64((1 << (_WINDOWS_AT_ONCE + length - 1).bit_length()) - 1)
     for origin in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
         block = text[origin : origin + _WINDOWS_AT_ONCE + length - 1]
         hashes = _slide(np.frombuffer(block, np.uint8).astype(np.uint64), anchor_length, _mix)
         # With its place in the low bits, the minimum also says where it lies, leftmost on ties.
-        low_bits = np.uint64((1 << len(block).bit_length()) - 1)
         placed = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
         least = _slide(placed, length - anchor_length + 1, np.minimum)
         changes = [0, *(np.flatnonzero(least[1:] != least[:-1]) + 1).tolist()]

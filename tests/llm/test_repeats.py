@@ -50,6 +50,15 @@ def test_exactly_the_repeated_bytes_go(corpus):
     assert bag(corpus.run(jobs.remove_repeated_passages)) == bag(expected)
 
 
+def test_a_passage_goes_from_a_short_and_a_long_text_alike(spark):
+    # Addresses made up for the test. They differ only in the last byte of a 34-byte anchor.
+    passage = "".join(f"https://files.example/0493/pages/{page}\n" for page in "zyx321")[:200]
+    texts = [passage, f"{passage} {prose('long', 4000)}"]
+    rows = sorted(remove_repeats(documents(spark, texts)).collect())
+    assert [row.spans for row in rows] == [[(0, 200)], [(0, 200)]]
+    assert [(row.kept, row.spans) for row in rows] == list(plain_removal(texts, 200))
+
+
 def test_crowded_anchors_are_dealt_out_again_with_the_same_result(spark):
     shared = prose("shared", 12)
     texts = [f"{prose(n, 9)}{shared[: 25 + n]}{prose(-n - 1, 9)}" for n in range(60)]
