@@ -87,6 +87,11 @@ def character_bits(value: str) -> float:
     return math.log2(sum(size for kind, size in _ALPHABETS.items() if re.search(kind, value)) or 1)
 
 
+def plain_spelling(value: str) -> str:
+    """The value without capitals and stand-ins. Only its substrings are looked up as words."""
+    return value.translate(_PLAIN_SPELLING)
+
+
 def patterns(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
     """Every stretch of the value that is a word, a date, a repeat or a keyboard walk."""
     return chain(_words(value, ranks), _dates(value), _repeats(value, ranks), _walks(value))
@@ -94,7 +99,7 @@ def patterns(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
 
 def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
     """A word costs its rank, and a bit for each capital or stand-in."""
-    plain = value.translate(_PLAIN_SPELLING)
+    plain = plain_spelling(value)
     for start in range(len(value)):
         farthest = min(start + MAX_PATTERN_LENGTH, len(value))
         for stop in range(start + MIN_PATTERN_LENGTH, farthest + 1):

@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 
 from rooftop.llm.batches import per_document
 from rooftop.llm.corpus import whole_text
-from rooftop.llm.guessing import MAX_PATTERN_LENGTH, MIN_PATTERN_LENGTH, cheapest_segmentation
-from rooftop.llm.word_counts import commonest_words, count_words
-from rooftop.operators.staging import materialize
+from rooftop.llm.guessing import (
+    MAX_PATTERN_LENGTH,
+    MIN_PATTERN_LENGTH,
+    cheapest_segmentation,
+    plain_spelling,
+)
+from rooftop.llm.word_counts import count_words
+from rooftop.operators.ordering import number_rows
+from rooftop.operators.staging import broadcast_if_small, materialize
 
 MIN_GUESS_BITS = 32.0
-DICTIONARY_SIZE = 30_000
 MIN_WORD_COUNT = 5
 
 # Secrets that their form gives away: long assigned values, access key ids and hexadecimal keys.
@@ -49,22 +54,32 @@ _CREDENTIAL = (
     r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))"""
     r"|://[^\s:/@]+:([^\s/@]+)@"
 )
+_WORD = rf"\p{{L}}{{{MIN_PATTERN_LENGTH},{MAX_PATTERN_LENGTH}}}"
+_SIGHTINGS = (
+    "forms array<struct<kind string, start int, stop int>>, "
+    "credentials array<struct<start int, stop int, value string, plain string>>"
+)
 _FINDINGS = "array<struct<kind string, start int, stop int, bits double, patterns array<string>>>"
 
 
-def guessable_words(docs: DataFrame, limit: int = DICTIONARY_SIZE) -> list[str]:
-    """The common passwords, and then up to `limit` of the commonest words of all texts.
+def guessable_words(docs: DataFrame) -> DataFrame:
+    """Each `word` and its `rank`: the common passwords, then the texts' words, commonest first.
 
-    The values of credentials are not counted, so a secret cannot become a word by being copied.
+    Every word seen `MIN_WORD_COUNT` times is in the table, however many there are. The values of
+    credentials are not counted, so a secret cannot become a word by being copied.
     """
-    is_word = F.col("word").rlike(rf"^\p{{L}}{{{MIN_PATTERN_LENGTH},{MAX_PATTERN_LENGTH}}}\z")
+    is_word = F.col("word").rlike(rf"^{_WORD}\z") & ~F.col("word").isin(COMMON_PASSWORDS)
     counts = count_words(docs, ignoring=_CREDENTIAL).where(is_word & (F.col("n") >= MIN_WORD_COUNT))
-    frequent = commonest_words(materialize(counts), limit)["word"].to_pylist()
-    return list(dict.fromkeys([*COMMON_PASSWORDS, *frequent]))
+    numbered = number_rows(materialize(counts), [F.desc("n"), "word"])
+    counted = numbered.select("word", (F.col("row_no") + len(COMMON_PASSWORDS)).alias("rank"))
+    listed = docs.sparkSession.range(1).select(F.posexplode(F.lit(COMMON_PASSWORDS)))
+    return materialize(counted.union(listed.select("col", F.col("pos") + 1)))
 
 
 def find_secrets(
-    docs: DataFrame, dictionary: Sequence[str] = COMMON_PASSWORDS, min_bits: float = MIN_GUESS_BITS
+    docs: DataFrame,
+    dictionary: DataFrame | Sequence[str] = COMMON_PASSWORDS,
+    min_bits: float = MIN_GUESS_BITS,
 ) -> DataFrame:
     """Each row's `doc_id` and `findings`, by start and then in the order of the kinds.
 
@@ -72,25 +87,61 @@ def find_secrets(
     overlap. An assignment spans its name and value. A credential's value is `UNGUESSABLE` if it
     costs `min_bits` or more, and then also has its `bits` and the `patterns` it is made of.
     Null and empty texts have no findings.
+
+    The `dictionary` is the result of `guessable_words`, or a list of words, likeliest first.
     """
-    numbered = {word: rank for rank, word in enumerate(dictionary, 1)}
-    ranks = docs.sparkSession.sparkContext.broadcast(numbered)
-    credential = re.compile(_CREDENTIAL, re.ASCII)
-
-    def scan(text: str) -> list[tuple]:
-        findings = list(_by_form(text))
-        for match in credential.finditer(text):
-            bits, segments = cheapest_segmentation(match[match.lastindex], ranks.value)
+    sightings = docs.select("doc_id", per_document(_scan, _SIGHTINGS, whole_text()).alias("seen"))
+    sightings = sightings.select("doc_id", "seen.*")
+    if isinstance(dictionary, DataFrame):
+        sightings, listed = _with_words(sightings, dictionary), ()
+    else:
+        sightings, listed = sightings.withColumn("words", F.array().cast("array<int>")), dictionary
+    numbered = {word: rank for rank, word in enumerate(listed, 1)}
+    listed_ranks = docs.sparkSession.sparkContext.broadcast(numbered)
+
+    def judge(forms: list[dict], credentials: list[dict], words: list[dict] | None) -> list[tuple]:
+        ranks = {own["word"]: own["rank"] for own in words} if words else listed_ranks.value
+        findings = [(form["kind"], form["start"], form["stop"], None, None) for form in forms]
+        for credential in credentials:
+            bits, segments = cheapest_segmentation(credential["value"], ranks)
             if bits >= min_bits:
                 kinds = [segment.kind for segment in segments]
-                findings.append((UNGUESSABLE, *match.span(match.lastindex), bits, kinds))
+                findings.append((UNGUESSABLE, credential["start"], credential["stop"], bits, kinds))
         return sorted(findings, key=lambda finding: finding[1])
 
-    return docs.select("doc_id", per_document(scan, _FINDINGS, whole_text()).alias("findings"))
+    judged = per_document(judge, _FINDINGS, "forms", "credentials", "words")
+    return sightings.select("doc_id", judged.alias("findings"))
+
+
+def _with_words(sightings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add the dictionary's `words` that occur anywhere in a row's credentials, with their ranks."""
+    stored = materialize(sightings.withColumn("row", F.monotonically_increasing_id()))
+    from_each_letter = F.regexp_extract_all("plain", F.lit(f"(?=({_WORD}))"), 1)
+    sizes = F.sequence(F.lit(MIN_PATTERN_LENGTH), F.length("letters"))
+    words = (
+        stored.select("row", F.explode("credentials.plain").alias("plain"))
+        .select("row", F.explode(from_each_letter).alias("letters"))
+        .select("row", "letters", F.explode(sizes).alias("size"))
+        .select("row", F.left("letters", "size").alias("word"))
+        .join(broadcast_if_small(dictionary), "word")
+        .groupBy("row")
+        .agg(F.collect_set(F.struct("word", "rank")).alias("words"))
+    )
+    return stored.join(words, "row", "left")
+
+
+def _scan(text: str) -> tuple[list[tuple], list[tuple]]:
+    return list(_by_form(text)), list(_credentials(text))
 
 
 def _by_form(text: str) -> Iterator[tuple]:
     for kind, form in FORMS.items():
         for match in form.finditer(text):
             if kind != "assign" or len(match[2]) >= MIN_ASSIGNED_LENGTH:
-                yield kind, *match.span(), None, None
+                yield kind, *match.span()
+
+
+def _credentials(text: str) -> Iterator[tuple]:
+    for match in re.finditer(_CREDENTIAL, text, re.ASCII):
+        value = match[match.lastindex]
+        yield *match.span(match.lastindex), value, plain_spelling(value)

@@ -1,8 +1,10 @@
 """Secrets by form and by guess cost. Every credential here is made up for the test."""
 
+import math
 import re
 from functools import cache
 from hashlib import sha256
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -59,6 +61,25 @@ def test_only_values_that_are_hard_to_guess_are_reported(spark):
         assert [text[found.start : found.stop] for found in hard] == values
 
 
+def test_the_rarest_word_of_a_large_dictionary_costs_its_rank(spark, as_if_huge):
+    commoner = ["".join(letters) for letters in product("bcdfghjk", repeat=5)]
+    texts = ["the token is zumqevo", "pwd=Zumq3vo pwd=zumqevozumqevo pwd=ñumqevo", None]
+    docs = documents(spark, [*texts, "zumqevo ñumqevo " * 5, *[" ".join(commoner)] * 6])
+    dictionary = secret_scan.guessable_words(docs)
+    assert not any(row.findings for row in secret_scan.find_secrets(docs, dictionary).collect())
+
+    rows = sorted(secret_scan.find_secrets(docs, dictionary, min_bits=0).collect())
+    rank = len(secret_scan.COMMON_PASSWORDS) + len(commoner) + 1
+    expected = [guessing.SEGMENT_BITS + math.log2(n) for n in (rank, 4 * rank, 2 * rank, rank + 1)]
+    assert [found.bits for row in rows for found in row.findings] == pytest.approx(expected)
+
+
+def test_a_list_of_words_serves_as_a_dictionary(spark):
+    docs = documents(spark, ["the token is zumqevo", "the token is wibnaxo"])
+    rows = sorted(secret_scan.find_secrets(docs, ["zumqevo"]).collect())
+    assert [len(row.findings) for row in rows] == [0, 1]
+
+
 @pytest.mark.parametrize(
     ("value", "kinds"),
     [
