@@ -1,8 +1,8 @@
 """A gated recurrent network (Cho et al., 2014) with a class-factored softmax, in NumPy.
 
-It reads and predicts slots: numbers below `N_SLOTS`, of which each run of `CLASS_SIZE` forms a
-class. A prediction picks the class and then the slot within it (Goodman, 2001), which costs 64
-outputs instead of 1,024. All weights lie in one vector, so that tasks can average them.
+It reads and predicts slots: numbers that fill a square, of which each row forms a class. A
+prediction picks the class and then the slot within it (Goodman, 2001), which costs 64 outputs for
+1,024 slots. All weights lie in one vector, so that tasks can average them.
 """
 
 import math
@@ -12,9 +12,7 @@ from types import SimpleNamespace
 
 import numpy as np
 
-N_CLASSES = 32
-CLASS_SIZE = 32
-N_SLOTS = N_CLASSES * CLASS_SIZE
+MIN_SLOTS = 1024
 WIDTH = 16
 END_SLOT = 0
 
@@ -25,30 +23,24 @@ _MEAN_DECAY, _SQUARE_DECAY, _DAMPING = 0.9, 0.99, 0.01
 _PADDING = -1
 _SCORED_AT_ONCE = 8192
 _SCORING_LANES = 512
-# The update gate, the reset gate and the candidate state lie along the first axis of the cell.
-_SHAPES = {
-    "embedding": (N_SLOTS, WIDTH),
-    "reading": (3, WIDTH, WIDTH),
-    "recurrent": (3, WIDTH, WIDTH),
-    "gate_bias": (3, 1, WIDTH),
-    "class_weight": (N_CLASSES, WIDTH),
-    "class_bias": (N_CLASSES, 1),
-    "slot_weight": (N_CLASSES, CLASS_SIZE, WIDTH),
-    "slot_bias": (N_CLASSES, CLASS_SIZE, 1),
-}
-_ENDS = np.cumsum([math.prod(shape) for shape in _SHAPES.values()])
+
+
+def slots_for(n_wanted: int) -> int:
+    """The number of slots in the smallest network that has at least `n_wanted`."""
+    return (math.isqrt(max(n_wanted, MIN_SLOTS) - 1) + 1) ** 2
 
 
 def initial_weights(frequencies: np.ndarray, seed: int) -> np.ndarray:
     """Weights that predict each slot by its frequency, whatever came before."""
-    weights = np.zeros(_ENDS[-1], np.float32)
+    side = math.isqrt(len(frequencies))
+    weights = np.zeros(_ends(side)[-1], np.float32)
     net, rng = _named(weights), np.random.default_rng(seed)
     net.embedding[:] = rng.normal(0, 0.5, net.embedding.shape)
     for part in (net.reading, net.recurrent):
         part[:] = rng.normal(0, 0.5 / math.sqrt(WIDTH), part.shape)
     # Some units start with a short memory and some with a long one.
     net.gate_bias[0] = np.linspace(-1, 4, WIDTH)
-    by_class = frequencies.reshape(N_CLASSES, CLASS_SIZE, 1) / frequencies.sum()
+    by_class = frequencies.reshape(side, side, 1) / frequencies.sum()
     net.class_bias[:] = np.log(by_class.sum(axis=1))
     net.slot_bias[:] = np.log(by_class)
     return weights
@@ -131,13 +123,33 @@ def gradient(
     grad.reading[:] = (run.embedded.mT[:, None] @ d_gates).sum(axis=0)
     d_embedded = (d_gates @ net.reading.mT).sum(axis=1)
     cells = inputs[:, :, None].astype(np.intp) * WIDTH + np.arange(WIDTH)
-    grad.embedding.flat = np.bincount(cells.ravel(), d_embedded.ravel(), N_SLOTS * WIDTH)
+    np.add.at(grad.embedding.reshape(-1), cells.ravel(), d_embedded.ravel())
     return -scores.sum(), slope, run.states[-1]
 
 
+def _shapes(side: int) -> dict[str, tuple[int, ...]]:
+    """The parts of a network with `side` classes of `side` slots."""
+    # The update gate, the reset gate and the candidate state lie along the first axis of the cell.
+    return {
+        "embedding": (side * side, WIDTH),
+        "reading": (3, WIDTH, WIDTH),
+        "recurrent": (3, WIDTH, WIDTH),
+        "gate_bias": (3, 1, WIDTH),
+        "class_weight": (side, WIDTH),
+        "class_bias": (side, 1),
+        "slot_weight": (side, side, WIDTH),
+        "slot_bias": (side, side, 1),
+    }
+
+
+def _ends(side: int) -> np.ndarray:
+    return np.cumsum([math.prod(shape) for shape in _shapes(side).values()])
+
+
 def _named(weights: np.ndarray) -> SimpleNamespace:
-    """Writable views of the parts of a weight vector."""
-    parts = zip(_SHAPES.items(), np.split(weights, _ENDS[:-1]))
+    """Writable views of the parts of a weight vector, whose length tells the number of slots."""
+    side = math.isqrt((len(weights) - _ends(0)[-1]) // (2 * WIDTH + 1))
+    parts = zip(_shapes(side).items(), np.split(weights, _ends(side)[:-1]))
     return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in parts})
 
 
@@ -176,9 +188,11 @@ def _predict(
 
     Given `grad`, this also fills in its output layers and returns the gradient of the states.
     """
-    order = np.argsort(targets, axis=None, kind="stable")[np.count_nonzero(targets == _PADDING) :]
+    side = len(net.class_bias)
+    by_class = np.argsort((targets // side).astype(np.int16), axis=None, kind="stable")
+    order = by_class[np.count_nonzero(targets == _PADDING) :]
     hidden = states.reshape(-1, WIDTH).take(order, axis=0)
-    classes, members = np.divmod(targets.ravel()[order], CLASS_SIZE)
+    classes, members = np.divmod(targets.ravel()[order], side)
     scores, d_hidden = np.zeros(len(order), hidden.dtype), np.zeros_like(hidden)
 
     def softmax(layer: str, part: int | slice, rows: slice, wanted: np.ndarray) -> None:
@@ -199,7 +213,7 @@ def _predict(
             d_hidden[rows] += errors.T @ weight
 
     softmax("class", slice(None), slice(None), classes)
-    for number, (start, stop) in enumerate(pairwise(classes.searchsorted(range(N_CLASSES + 1)))):
+    for number, (start, stop) in enumerate(pairwise(classes.searchsorted(range(side + 1)))):
         if start < stop:
             softmax("slot", number, slice(start, stop), members)
 

@@ -2,9 +2,9 @@
 
     P(word | history) = P(class | history) * P(slot | class, history) * P(word | slot)
 
-The commonest words have a slot each. All others share slots by their ending, and get a share of
-their slot by their smoothed count. So the network has a fixed size, while the vocabulary stays a
-distributed table with every word of the training texts.
+Every word seen often enough to learn from has a slot, so the network grows with the corpus. Rarer
+words share slots by their ending, and get a share of their slot by their smoothed count. The
+counts stay a distributed table with every word of the training texts.
 """
 
 import math
@@ -21,17 +21,19 @@ from pyspark.sql import functions as F
 from rooftop.functions.randomness import SEED
 from rooftop.llm.batches import slices
 from rooftop.llm.corpus import whole_text
-from rooftop.llm.gru import N_SLOTS, initial_weights, log_likelihoods, train
+from rooftop.llm.gru import initial_weights, log_likelihoods, slots_for, train
 from rooftop.llm.word_counts import END, commonest_words, count_words, tokenize
 from rooftop.operators.staging import materialize
 
 SMOOTHING = 0.1
 N_ENDINGS = 256
+MIN_OWN_COUNT = 100
 MAX_BROADCAST_WORDS = 250_000
 LEARNING_RATES = (0.02, 0.02, 0.01, 0.004)
 
 _TRAINED_AT_ONCE = 8 * 1024**2
 _SCORED_AT_ONCE = 16 * 1024**2
+_AVERAGED_AT_ONCE = 16_384
 _PARTIAL_SCORES = (
     "n_tokens bigint, n_known bigint, log_counts double, log_slots double, rare array<string>"
 )
@@ -110,7 +112,10 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS, seed: int = SEED
+    docs: DataFrame,
+    max_broadcast_words: int = MAX_BROADCAST_WORDS,
+    seed: int = SEED,
+    min_own_count: int = MIN_OWN_COUNT,
 ) -> LanguageModel:
     """Count all words of all texts, and train the network for one epoch over every token.
 
@@ -118,18 +123,24 @@ def fit_language_model(
     part of a share, and the weights are averaged before the next (McMahan et al., 2017). The
     network therefore varies a little with the partitioning; the counts do not. Without any text,
     it stays untrained and every word is unknown.
+
+    All words seen `min_own_count` times get a slot of their own, however many there are. The next
+    commonest fill any slots that are left.
     """
     counts = materialize(count_words(docs))
     common = commonest_words(counts, max_broadcast_words)
-    leading = (word for word in common["word"][:N_SLOTS].to_pylist() if word != END)
-    own_words = pa.array([END, *leading][: N_SLOTS - N_ENDINGS])
+    frequent = counts.where((F.col("n") >= min_own_count) & (F.col("word") != END)).toArrow()
+    leading = [END, *frequent.sort_by([("n", "descending"), ("word", "ascending")])[0].to_pylist()]
+    n_slots = slots_for(len(leading) + N_ENDINGS)
+    candidates = dict.fromkeys([*leading, *common["word"][:n_slots].to_pylist()])
+    own_words = pa.array(list(candidates)[: n_slots - N_ENDINGS])
 
     def slot_of(found: pa.Array) -> pa.Array:
         return pa.array(_slots(found, own_words))
 
-    by_slot = counts.groupBy(F.arrow_udf(slot_of, "smallint")("word")).agg(F.sum("n"), F.count("*"))
+    by_slot = counts.groupBy(F.arrow_udf(slot_of, "int")("word")).agg(F.sum("n"), F.count("*"))
     slots, n_tokens, n_words = (column.to_numpy() for column in by_slot.toArrow().columns)
-    mass = np.zeros(N_SLOTS)
+    mass = np.zeros(n_slots)
     mass[slots] = n_tokens + SMOOTHING * n_words
     # Each ending keeps room for unknown words, and no slot is impossible.
     mass[-N_ENDINGS:] += SMOOTHING
@@ -157,18 +168,24 @@ def _train_and_average(
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained, n_tokens = train(weights, streams(batches), rate)
         if n_tokens:
-            yield pa.record_batch({"n": [n_tokens], "weights": [trained]})
+            for start in range(0, len(trained), _AVERAGED_AT_ONCE):
+                block = trained[start : start + _AVERAGED_AT_ONCE]
+                yield pa.record_batch({"start": [start], "n": [n_tokens], "weights": [block]})
+
+    def average(copies: pa.Table) -> pa.Table:
+        blocks = pc.list_flatten(copies["weights"]).to_numpy().reshape(len(copies), -1)
+        mean = np.average(blocks, axis=0, weights=copies["n"].to_numpy()).astype(np.float32)
+        return pa.table({"start": copies["start"][:1], "weights": [mean]})
 
     averaged = (
         docs.select(whole_text().alias("text"))
-        .mapInArrow(train_copy, "n bigint, weights array<float>")
-        .select("n", F.posexplode("weights").alias("place", "weight"))
-        .groupBy("place")
-        .agg((F.sum(F.col("weight").cast("double") * F.col("n")) / F.sum("n")).alias("weight"))
+        .mapInArrow(train_copy, "start bigint, n bigint, weights array<float>")
+        .groupBy("start")
+        .applyInArrow(average, "start bigint, weights array<float>")
         .toArrow()
-        .sort_by("place")
+        .sort_by("start")
     )
-    return averaged["weight"].to_numpy().astype(np.float32) if len(averaged) else weights
+    return pc.list_flatten(averaged["weights"]).to_numpy() if len(averaged) else weights
 
 
 def _encoded(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -181,6 +198,7 @@ def _slots(found: pa.Array, own_words: pa.Array) -> np.ndarray:
     """Each word's own slot or, without one, the slot that a hash of its last two bytes picks."""
     endings = pc.binary_slice(found.cast(pa.binary()), -2, 2**30).dictionary_encode()
     hashes = np.array([zlib.crc32(ending) for ending in endings.dictionary.to_pylist()], np.int64)
-    shared = N_SLOTS - N_ENDINGS + (hashes % N_ENDINGS)[endings.indices.to_numpy()]
+    first_shared = slots_for(len(own_words) + N_ENDINGS) - N_ENDINGS
+    shared = first_shared + (hashes % N_ENDINGS)[endings.indices.to_numpy()]
     own = pc.index_in(found, own_words).fill_null(-1).to_numpy()
-    return np.where(own >= 0, own, shared).astype(np.int16)
+    return np.where(own >= 0, own, shared).astype(np.int32)

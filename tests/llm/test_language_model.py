@@ -37,7 +37,7 @@ def is_held_out(doc_id):
 
 @pytest.fixture(scope="module")
 def random_weights():
-    size = len(gru.initial_weights(np.ones(gru.N_SLOTS), seed=0))
+    size = len(gru.initial_weights(np.ones(gru.MIN_SLOTS), seed=0))
     return np.random.default_rng(0).normal(0, 0.4, size)
 
 
@@ -67,6 +67,15 @@ def test_words_beyond_the_broadcast_count_as_much_and_order_matters(spark, as_if
     assert rows[0]["score"] > rows[0]["base_score"] / 4 and rows[1]["score"] < rows[1]["base_score"]
 
 
+def test_all_frequent_words_are_told_apart_however_many_there_are(spark):
+    words = [f"w{number:04}ing" for number in range(1500)]
+    model = fit_language_model(documents(spark, [" ".join(words)] * 1000))
+    swapped = ["w1400ing w1401ing", "w1401ing w1400ing"]
+    in_order, turned = rows_of(model.score(documents(spark, swapped)).orderBy("doc_id"))
+    assert in_order["score"] > turned["score"]
+    assert set(words) <= set(model.own_words.to_pylist())
+
+
 def test_the_gradient_matches_finite_differences(random_weights):
     rng = np.random.default_rng(1)
     inputs, targets = rng.integers(0, 4, (6, 5)), rng.choice([-1, 0, 5, 40, 1000], (6, 5))
@@ -82,13 +91,13 @@ def test_the_next_slots_share_all_the_probability(random_weights):
     def probability(*slots):
         return np.exp(gru.log_likelihoods(random_weights, np.array(slots), np.array([len(slots)])))
 
-    extended = sum(probability(7, 900, slot) for slot in range(gru.N_SLOTS))
+    extended = sum(probability(7, 900, slot) for slot in range(gru.MIN_SLOTS))
     assert extended / probability(7, 900) == pytest.approx(1)
 
 
 def test_state_is_carried_across_windows_but_not_across_documents(random_weights):
     rng = np.random.default_rng(2)
-    texts = [np.append(rng.integers(1, gru.N_SLOTS, n), gru.END_SLOT) for n in (700, 0, 255, 31)]
+    texts = [np.append(rng.integers(1, gru.MIN_SLOTS, n), gru.END_SLOT) for n in (700, 0, 255, 31)]
     found = gru.log_likelihoods(random_weights, np.concatenate(texts), np.array([*map(len, texts)]))
     fresh = np.zeros((1, gru.WIDTH))
     in_one_window = (
