@@ -1,8 +1,12 @@
 """A gated recurrent network (Cho et al., 2014) with a class-factored softmax, in NumPy.
 
-It reads and predicts slots: numbers that fill a square, of which each row forms a class. A
-prediction picks the class and then the slot within it (Goodman, 2001), which costs 64 outputs for
-1,024 slots. All weights lie in one vector, so that tasks can average them.
+It reads and predicts numbered slots. A prediction picks one of 32 classes and then one of its 32
+groups (Goodman, 2001). In the smallest network, the core, each group is one slot. For more slots,
+the middle half of the groups branch into balanced binary trees (Morin and Bengio, 2005), so the
+work for a token grows only with the logarithm of their number.
+
+All weights lie in one vector, so that tasks can average them. It starts with the core, and every
+further slot adds an embedding and a fork of a tree.
 """
 
 import math
@@ -19,6 +23,8 @@ END_SLOT = 0
 TRAINING_WINDOW = 16
 LANE_LENGTH = 1024
 
+_SIDE = math.isqrt(MIN_SLOTS)
+_FIRST_TREE, _N_TREES = MIN_SLOTS // 4, MIN_SLOTS // 2
 _MEAN_DECAY, _SQUARE_DECAY, _DAMPING = 0.9, 0.99, 0.01
 _PADDING = -1
 _SCORED_AT_ONCE = 8192
@@ -27,22 +33,30 @@ _SCORING_LANES = 512
 
 def slots_for(n_wanted: int) -> int:
     """The number of slots in the smallest network that has at least `n_wanted`."""
-    return (math.isqrt(max(n_wanted, MIN_SLOTS) - 1) + 1) ** 2
+    return max(n_wanted, MIN_SLOTS)
 
 
 def initial_weights(frequencies: np.ndarray, seed: int) -> np.ndarray:
     """Weights that predict each slot by its frequency, whatever came before."""
-    side = math.isqrt(len(frequencies))
-    weights = np.zeros(_ends(side)[-1], np.float32)
+    weights = np.zeros(_ends(len(frequencies))[-1], np.float32)
     net, rng = _named(weights), np.random.default_rng(seed)
     net.embedding[:] = rng.normal(0, 0.5, net.embedding.shape)
     for part in (net.reading, net.recurrent):
         part[:] = rng.normal(0, 0.5 / math.sqrt(WIDTH), part.shape)
     # Some units start with a short memory and some with a long one.
     net.gate_bias[0] = np.linspace(-1, 4, WIDTH)
-    by_class = frequencies.reshape(side, side, 1) / frequencies.sum()
+
+    n_leaves = _N_TREES + len(net.forks)
+    first, leaves, last = np.split(frequencies, [_FIRST_TREE, _FIRST_TREE + n_leaves])
+    mass = np.concatenate([np.zeros(n_leaves), leaves])
+    left, right = mass.reshape(-1, 2)[_N_TREES:].T
+    for _ in range(_depth(net)):
+        mass[_N_TREES:n_leaves] = left + right
+    net.forks[:, WIDTH] = np.log(right / left)
+    by_group = np.concatenate([first, mass[_N_TREES : 2 * _N_TREES], last])
+    by_class = by_group.reshape(_SIDE, _SIDE, 1) / frequencies.sum()
     net.class_bias[:] = np.log(by_class.sum(axis=1))
-    net.slot_bias[:] = np.log(by_class)
+    net.group_bias[:] = np.log(by_class)
     return weights
 
 
@@ -53,8 +67,13 @@ def train(
 
     A stream is folded into parallel lanes. The state runs on along a lane, while gradients stop
     at the edges of each window: truncated backpropagation through time.
+
+    Beyond the core, a step touches only the rows that its window uses. Momentum would keep all
+    others moving, so these rows take their whole step at once.
     """
-    weights, mean, square = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
+    weights, square = weights.copy(), np.zeros_like(weights)
+    core, core_square = _core(weights), _core(square)
+    tables, squares, mean = vars(_named(weights)), vars(_named(square)), np.zeros_like(core)
     n_steps = n_tokens = 0
     for stream in streams:
         n_tokens += len(stream)
@@ -62,13 +81,15 @@ def train(
         inputs, targets = (part.reshape(-1, LANE_LENGTH).T for part in (_inputs(padded), padded))
         state = np.zeros((inputs.shape[1], WIDTH), np.float32)
         for start in range(0, min(LANE_LENGTH, len(stream)), TRAINING_WINDOW):
-            window = slice(start, start + TRAINING_WINDOW)
-            _, slope, state = gradient(weights, inputs[window], targets[window], state)
+            window, by_row = slice(start, start + TRAINING_WINDOW), {}
+            _, slope, state = gradient(weights, inputs[window], targets[window], state, by_row)
             n_steps += 1
             mean += (1 - _MEAN_DECAY) * (slope - mean)
-            square += (1 - _SQUARE_DECAY) * (slope * slope - square)
-            step = rate * math.sqrt(1 - _SQUARE_DECAY**n_steps) / (1 - _MEAN_DECAY**n_steps)
-            weights -= step * mean / (np.sqrt(square) + _DAMPING)
+            core_square += (1 - _SQUARE_DECAY) * (slope * slope - core_square)
+            step = rate * math.sqrt(1 - _SQUARE_DECAY**n_steps)
+            core -= step / (1 - _MEAN_DECAY**n_steps) * mean / (np.sqrt(core_square) + _DAMPING)
+            for name, (rows, row_slope) in by_row.items():
+                _move_rows(tables[name], squares[name], rows, row_slope, step)
     return weights, n_tokens
 
 
@@ -96,11 +117,20 @@ def log_likelihoods(weights: np.ndarray, stream: np.ndarray, lengths: np.ndarray
 
 
 def gradient(
-    weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
+    weights: np.ndarray,
+    inputs: np.ndarray,
+    targets: np.ndarray,
+    state: np.ndarray,
+    by_row: dict[str, tuple[np.ndarray, np.ndarray]] | None = None,
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed loss of a window of (steps, lanes), its gradient, and the state after it."""
-    slope = np.zeros_like(weights)
+    """The summed loss of a window of (steps, lanes), the core's gradient, and the state after it.
+
+    `by_row` receives the rest of the gradient: for `embedding` and `forks`, the numbers of the rows
+    beyond the core that the window uses, and their slopes.
+    """
+    slope = np.zeros_like(_core(weights))
     net, grad = _named(weights), _named(slope)
+    grad.by_row = {} if by_row is None else by_row
     run = _recur(net, inputs, state)
     scores, d_states = _predict(net, run.states, targets, grad)
 
@@ -122,37 +152,77 @@ def gradient(
     grad.gate_bias[:] = (np.ones((1, inputs.shape[1]), slope.dtype) @ d_gates).sum(axis=0)
     grad.reading[:] = (run.embedded.mT[:, None] @ d_gates).sum(axis=0)
     d_embedded = (d_gates @ net.reading.mT).sum(axis=1)
-    cells = inputs[:, :, None].astype(np.intp) * WIDTH + np.arange(WIDTH)
-    np.add.at(grad.embedding.reshape(-1), cells.ravel(), d_embedded.ravel())
+    rows, places = np.unique(inputs.ravel(), return_inverse=True)
+    d_rows = np.zeros((len(rows), WIDTH), slope.dtype)
+    cells = places[:, None] * WIDTH + np.arange(WIDTH)
+    np.add.at(d_rows.reshape(-1), cells.ravel(), d_embedded.ravel())
+    n_core = rows.searchsorted(MIN_SLOTS)
+    grad.embedding[rows[:n_core]] = d_rows[:n_core]
+    grad.by_row["embedding"] = rows[n_core:], d_rows[n_core:]
     return -scores.sum(), slope, run.states[-1]
 
 
-def _shapes(side: int) -> dict[str, tuple[int, ...]]:
-    """The parts of a network with `side` classes of `side` slots."""
+def _move_rows(
+    table: np.ndarray, squares: np.ndarray, rows: np.ndarray, slope: np.ndarray, step: float
+) -> None:
+    """Move distinct `rows` down their `slope`, scaled by its running root mean square."""
+    square = squares.take(rows, axis=0)
+    square += (1 - _SQUARE_DECAY) * (slope * slope - square)
+    squares[rows] = square
+    table[rows] = table.take(rows, axis=0) - step * slope / (np.sqrt(square) + _DAMPING)
+
+
+def _shapes(n_slots: int) -> dict[str, tuple[int, ...]]:
+    """The parts of a network with `n_slots`."""
     # The update gate, the reset gate and the candidate state lie along the first axis of the cell.
+    # The last column of a fork is its bias.
     return {
-        "embedding": (side * side, WIDTH),
         "reading": (3, WIDTH, WIDTH),
         "recurrent": (3, WIDTH, WIDTH),
         "gate_bias": (3, 1, WIDTH),
-        "class_weight": (side, WIDTH),
-        "class_bias": (side, 1),
-        "slot_weight": (side, side, WIDTH),
-        "slot_bias": (side, side, 1),
+        "class_weight": (_SIDE, WIDTH),
+        "class_bias": (_SIDE, 1),
+        "group_weight": (_SIDE, _SIDE, WIDTH),
+        "group_bias": (_SIDE, _SIDE, 1),
+        "embedding": (n_slots, WIDTH),
+        "forks": (n_slots - MIN_SLOTS, WIDTH + 1),
     }
 
 
-def _ends(side: int) -> np.ndarray:
-    return np.cumsum([math.prod(shape) for shape in _shapes(side).values()])
+def _ends(n_slots: int) -> np.ndarray:
+    return np.cumsum([math.prod(shape) for shape in _shapes(n_slots).values()])
+
+
+def _core(weights: np.ndarray) -> np.ndarray:
+    return weights[: _ends(MIN_SLOTS)[-1]]
 
 
 def _named(weights: np.ndarray) -> SimpleNamespace:
     """Writable views of the parts of a weight vector, whose length tells the number of slots."""
-    side = math.isqrt((len(weights) - _ends(0)[-1]) // (2 * WIDTH + 1))
-    parts = zip(_shapes(side).items(), np.split(weights, _ends(side)[:-1]))
+    n_slots = MIN_SLOTS + (len(weights) - len(_core(weights))) // (2 * WIDTH + 1)
+    parts = zip(_shapes(n_slots).items(), np.split(weights, _ends(n_slots)[:-1]))
     return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in parts})
 
 
+def _depth(net: SimpleNamespace) -> int:
+    """The most forks between a group and one of its slots."""
+    return ((_N_TREES + len(net.forks) - 1) // _N_TREES).bit_length()
+
+
+def _locate(net: SimpleNamespace, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each slot's group, and its way down that group's tree; 0 in groups that never branch.
+
+    Nodes are numbered as in a heap: first the roots, from `_N_TREES`, and the leaves last. A way
+    is the number of a node on the deepest level, whose low bits thus tell the turns.
+    """
+    n_leaves, depth = _N_TREES + len(net.forks), _depth(net)
+    leaves = slots - _FIRST_TREE + n_leaves
+    is_before, is_after = leaves < n_leaves, leaves >= 2 * n_leaves
+    ways = np.where(is_before | is_after, 0, leaves << (leaves < _N_TREES << depth))
+    trees = (ways >> depth) - _N_TREES + _FIRST_TREE
+    return np.where(is_before, slots, np.where(is_after, slots - len(net.forks), trees)), ways
+
+
 def _inputs(stream: np.ndarray) -> np.ndarray:
     """The slot before each slot. A document's first word thus follows an end."""
     return np.concatenate([[END_SLOT], stream[:-1].clip(0)], dtype=stream.dtype)
@@ -188,11 +258,11 @@ def _predict(
 
     Given `grad`, this also fills in its output layers and returns the gradient of the states.
     """
-    side = len(net.class_bias)
-    by_class = np.argsort((targets // side).astype(np.int16), axis=None, kind="stable")
+    groups, ways = _locate(net, targets.ravel())
+    by_class = np.argsort((groups // _SIDE).astype(np.int8), kind="stable")
     order = by_class[np.count_nonzero(targets == _PADDING) :]
     hidden = states.reshape(-1, WIDTH).take(order, axis=0)
-    classes, members = np.divmod(targets.ravel()[order], side)
+    classes, members = np.divmod(groups[order], _SIDE)
     scores, d_hidden = np.zeros(len(order), hidden.dtype), np.zeros_like(hidden)
 
     def softmax(layer: str, part: int | slice, rows: slice, wanted: np.ndarray) -> None:
@@ -213,12 +283,52 @@ def _predict(
             d_hidden[rows] += errors.T @ weight
 
     softmax("class", slice(None), slice(None), classes)
-    for number, (start, stop) in enumerate(pairwise(classes.searchsorted(range(side + 1)))):
+    for number, (start, stop) in enumerate(pairwise(classes.searchsorted(range(_SIDE + 1)))):
         if start < stop:
-            softmax("slot", number, slice(start, stop), members)
+            softmax("group", number, slice(start, stop), members)
+
+    if len(net.forks) and ways.any():
+        ways = ways[order]
+        in_trees = np.flatnonzero(ways)
+        in_trees = in_trees[np.argsort(ways[in_trees])]
+        turns, d_turns = _descend(net, hidden.take(in_trees, axis=0), ways[in_trees], grad)
+        scores[in_trees] += turns
+        if grad is not None:
+            d_hidden[in_trees] += d_turns
 
     placed, d_states = np.zeros(targets.shape, hidden.dtype), np.zeros_like(states)
     placed.flat[order] = scores
     if grad is not None:
         d_states.reshape(-1, WIDTH)[order] = d_hidden
     return placed, d_states
+
+
+def _descend(
+    net: SimpleNamespace, hidden: np.ndarray, ways: np.ndarray, grad: SimpleNamespace | None
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log probability of all turns on each of the sorted `ways`.
+
+    Given `grad`, this also adds the slopes of the forks passed and returns that of `hidden`.
+    """
+    nodes = ways[:, None] >> np.arange(_depth(net), dtype=ways.dtype)[::-1]
+    rows, signs = (nodes >> 1) - _N_TREES, (2 * (nodes & 1) - 1).astype(hidden.dtype)
+    # Some ways reach their leaf one level early.
+    is_fork = rows < len(net.forks)
+    forks = net.forks.take(rows, axis=0, mode="clip")
+    with_bias = np.column_stack([hidden, np.ones(len(hidden), hidden.dtype)])
+    logits = (forks @ with_bias[:, :, None])[:, :, 0] * signs
+    turns = (np.minimum(logits, 0) - np.log(1 + np.exp(-np.abs(logits)))) * is_fork
+    scores = turns @ np.ones(turns.shape[1], turns.dtype)
+    if grad is None:
+        return scores, None
+
+    errors = (np.exp(turns) - 1) * signs
+    # Level by level the rows ascend, so the passages of one fork lie together.
+    passed, by_level = rows.T.ravel(), errors.T.copy()
+    is_first = np.diff(passed, prepend=-1) > 0
+    places, used = np.cumsum(is_first) - 1, passed[is_first & is_fork.T.ravel()]
+    slopes = np.zeros((WIDTH + 1, places[-1] + 1), hidden.dtype)
+    for slope, column in zip(slopes, with_bias.T.copy()):
+        np.add.at(slope, places, (by_level * column).ravel())
+    grad.by_row["forks"] = used, slopes.T[: len(used)].copy()
+    return scores, (errors[:, None] @ forks)[:, 0, :WIDTH]

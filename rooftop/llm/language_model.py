@@ -34,6 +34,9 @@ LEARNING_RATES = (0.02, 0.02, 0.01, 0.004)
 _TRAINED_AT_ONCE = 8 * 1024**2
 _SCORED_AT_ONCE = 16 * 1024**2
 _AVERAGED_AT_ONCE = 16_384
+_TOKENS_PER_COPIED_WEIGHT = 4
+# A second wave of tasks evens out partitions of unequal size.
+_COPIES_PER_CORE = 2
 _PARTIAL_SCORES = (
     "n_tokens bigint, n_known bigint, log_counts double, log_slots double, rare array<string>"
 )
@@ -124,6 +127,9 @@ def fit_language_model(
     network therefore varies a little with the partitioning; the counts do not. Without any text,
     it stays untrained and every word is unknown.
 
+    Every task sends a whole copy of the weights to be averaged. So beyond two for each core, tasks
+    are added only while each still reads several tokens per weight.
+
     All words seen `min_own_count` times get a slot of their own, however many there are. The next
     commonest fill any slots that are left.
     """
@@ -148,9 +154,12 @@ def fit_language_model(
 
     weights = initial_weights(mass, seed)
     share = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(len(LEARNING_RATES)))
-    for number, rate in enumerate(LEARNING_RATES):
-        weights = _train_and_average(docs.where(share == number), own_words, weights, rate)
     totals = int(n_tokens.sum()), int(n_words.sum())
+    n_repaid = totals[0] // (len(LEARNING_RATES) * len(weights) * _TOKENS_PER_COPIED_WEIGHT)
+    n_copies = max(n_repaid, _COPIES_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism)
+    for number, rate in enumerate(LEARNING_RATES):
+        part = docs.where(share == number).coalesce(n_copies)
+        weights = _train_and_average(part, own_words, weights, rate)
     return LanguageModel(counts, common, *totals, own_words, mass, weights)
 
 

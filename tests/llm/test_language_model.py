@@ -1,13 +1,15 @@
 """The recurrent model: exact counts, true gradients, proper probabilities, held-out gain."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rooftop.llm import gru, jobs
+from rooftop.llm import gru, jobs, language_model
 from rooftop.llm.language_model import fit_language_model
 from tests.llm.corpora import documents, on_corpora, prose
 from tests.support import assert_same_rows, only, rows_of
@@ -105,3 +107,66 @@ def test_state_is_carried_across_windows_but_not_across_documents(random_weights
         for text in texts
     )
     assert found == pytest.approx(list(in_one_window))
+
+
+def test_small_partitions_do_not_each_send_a_copy_of_the_network(spark, monkeypatch):
+    n_cores = spark.sparkContext.defaultParallelism
+    copies, tokens = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counted(*arguments):
+        weights, n_tokens = gru.train(*arguments)
+        copies.add(1)
+        tokens.add(n_tokens)
+        return weights, n_tokens
+
+    monkeypatch.setattr(language_model, "train", counted)
+    ids = spark.range(200 * n_cores, numPartitions=4 * n_cores).toDF("doc_id")
+    model = fit_language_model(ids.withColumn("text", F.lit("north east south west")))
+    assert copies.value == len(language_model.LEARNING_RATES) * 2 * n_cores
+    assert tokens.value == model.n_tokens == 1000 * n_cores
+
+
+def test_a_training_window_needs_little_more_memory_in_a_far_larger_network():
+    def peak_bytes(n_slots):
+        weights = gru.initial_weights(np.ones(n_slots), seed=0)
+        inputs, targets = np.random.default_rng(3).integers(0, n_slots, (2, 16, 64))
+        tracemalloc.start()
+        gru.gradient(weights, inputs, targets, np.zeros((64, gru.WIDTH), np.float32))
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak
+
+    assert peak_bytes(500**2) < 2 * peak_bytes(100**2)
+
+
+@pytest.mark.parametrize("n_slots", [1025, 1536, 2801])
+def test_slots_beyond_the_core_start_at_their_frequency_and_share_all_the_probability(n_slots):
+    def first_slot_probabilities(weights):
+        states = gru._recur(net := gru._named(weights), *window).states
+        return np.exp(gru._predict(net, states, np.arange(n_slots)[None])[0][0])
+
+    rng = np.random.default_rng(4)
+    window = np.full((1, n_slots), gru.END_SLOT), np.zeros((n_slots, gru.WIDTH))
+    frequencies = rng.uniform(0.1, 100, n_slots)
+    weights = gru.initial_weights(frequencies, seed=0)
+    shaken = weights + rng.normal(0, 0.4, len(weights))
+    expected = frequencies / frequencies.sum()
+    assert first_slot_probabilities(weights) == pytest.approx(expected, rel=1e-5)
+    assert first_slot_probabilities(shaken).sum() == pytest.approx(1)
+
+
+@pytest.mark.parametrize("n_slots", [1025, 1536, 2801])
+def test_the_gradient_beyond_the_core_matches_finite_differences(n_slots):
+    rng, by_row = np.random.default_rng(5), {}
+    weights = rng.normal(0, 0.4, len(gru.initial_weights(np.ones(n_slots), seed=0)))
+    inputs, targets = rng.integers(0, n_slots, (2, 6, 200))
+    targets[-1, :50] = -1
+    window = inputs, targets, rng.normal(size=(200, gru.WIDTH))
+    _, core, _ = gru.gradient(weights, *window, by_row)
+    slope = np.pad(core, (0, len(weights) - len(core)))
+    for name, (rows, row_slopes) in by_row.items():
+        getattr(gru._named(slope), name)[rows] = row_slopes
+    for _ in range(5):
+        step = rng.normal(0, 1e-6, len(slope))
+        above, below = (gru.gradient(weights + s, *window)[0] for s in (step, -step))
+        assert (above - below) / 2 == pytest.approx(slope @ step, rel=1e-5)
