@@ -38,8 +38,9 @@ SALE_FOREST = ForestSettings(n_trees=50, max_depth=5)
 TUNING_GRID = tuple(ForestSettings(n_trees, depth) for n_trees in (20, 50) for depth in (5, 8))
 N_FOLDS = 3
 
-_LISTINGS_PER_TASK = 10_000
-_MAX_TRAINING_TASKS = 20_000
+_LISTINGS_PER_SMALL_TASK = 10_000
+_LISTINGS_PER_FULL_TASK = 500_000
+_MAX_SMALL_TASKS = 24
 _TUNING_SCHEMA = (
     "n_trees int, max_depth int, n_listings bigint, fold_rmse array<double>, "
     "cv_rmse double, baseline_rmse double, is_best boolean"
@@ -113,9 +114,18 @@ def tune_sale_model(
         rows = [(s.n_trees, s.max_depth, n_listings, None, None, None, False) for s in grid]
         return spark.createDataFrame(rows, _TUNING_SCHEMA), None
     folds = range(n_folds)
-    trials = [partial(_forest_error, sales, fold, settings) for settings in grid for fold in folds]
+    others = [sales.where(F.col("fold") != fold) for fold in folds]
+    examples = side_by_side(spark, *(partial(_training_examples, rows) for rows in others))
+    trials = [
+        partial(_forest_error, sales, fold, examples[fold], settings)
+        for settings in grid
+        for fold in folds
+    ]
     trials += [partial(_baseline_error, sales, fold) for fold in folds]
-    *per_setting, baselines = batched(side_by_side(spark, *trials), n_folds)
+    # Each running fit caches its bootstrap of all rows, so large ones take turns.
+    room = spark.sparkContext.defaultParallelism * _LISTINGS_PER_FULL_TASK
+    results = side_by_side(spark, *trials, at_most=math.ceil(room / n_listings))
+    *per_setting, baselines = batched(results, n_folds)
     errors, baseline = dict(zip(grid, per_setting)), fmean(baselines)
     best = min(grid, key=lambda s: (fmean(errors[s]), s.n_trees, s.max_depth))
     rows = [
@@ -137,25 +147,41 @@ def _fit_model(sales: DataFrame, is_training: Column, settings: ForestSettings)
     lowest, highest = training.agg(F.min("price"), F.max("price")).first()
     price_range = {"lowest": F.lit(lowest).cast("double"), "highest": F.lit(highest).cast("double")}
     segments = sales.select(*SEGMENT, *SEGMENT_CODES).distinct().withColumns(price_range)
-    forest = None if lowest is None else _fit_forest(training, settings)
+    forest = None if lowest is None else _fit_forest(_training_examples(training), settings)
     return SalePriceModel(forest, materialize(segments))
 
 
-def _fit_forest(sales: DataFrame, settings: ForestSettings) -> RandomForestRegressionModel:
-    # MLlib's random draws follow the order of the rows, so that order must depend on them alone.
-    n_tasks = min(math.ceil(sales.count() / _LISTINGS_PER_TASK), _MAX_TRAINING_TASKS)
+def _training_tasks(n_listings: int) -> int:
+    """How many tasks share the training listings.
+
+    Each shuffles histograms for every node of every tree, however few rows it has. So beyond a
+    first few, tasks fill up before more are added.
+    """
+    n_small = min(math.ceil(n_listings / _LISTINGS_PER_SMALL_TASK), _MAX_SMALL_TASKS)
+    return max(n_small, math.ceil(n_listings / _LISTINGS_PER_FULL_TASK))
+
+
+def _training_examples(sales: DataFrame) -> DataFrame:
+    """Each listing's `features` and `label`, dealt to tasks once for any number of fits."""
     row = ["listing_id", "price", *FULL_FEATURES]
     # Equal rows are shuffled as runs of a bounded length, so that a mass of them fills many tasks.
-    run_starts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_LISTINGS_PER_TASK))
-    run_length = F.least(F.col("count") - F.col("run"), F.lit(_LISTINGS_PER_TASK)).cast("int")
-    examples = (
+    longest = F.lit(_LISTINGS_PER_SMALL_TASK)
+    run_starts = F.sequence(F.lit(0), F.col("count") - 1, longest)
+    run_length = F.least(F.col("count") - F.col("run"), longest).cast("int")
+    # MLlib's random draws follow the order of the rows, so that order must depend on them alone.
+    runs = materialize(
         sales.groupBy(*row)
         .count()
         .withColumn("run", F.explode(run_starts))
-        .repartition(n_tasks, *row, "run")
+        .repartition(_training_tasks(sales.count()), *row, "run")
         .sortWithinPartitions(*row, "run")
-        .select(_feature_vector(), F.explode(F.array_repeat("price", run_length)).alias("label"))
+        .select("price", *FULL_FEATURES, run_length.alias("length"))
     )
+    label = F.explode(F.array_repeat("price", F.col("length"))).alias("label")
+    return runs.select(_feature_vector(), label)
+
+
+def _fit_forest(examples: DataFrame, settings: ForestSettings) -> RandomForestRegressionModel:
     return RandomForestRegressor(
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
@@ -164,9 +190,11 @@ def _fit_forest(sales: DataFrame, settings: ForestSettings) -> RandomForestRegre
     ).fit(examples)
 
 
-def _forest_error(sales: DataFrame, fold: int, settings: ForestSettings) -> float:
-    """The error on one fold of a forest trained on the others."""
-    forest = _fit_forest(sales.where(F.col("fold") != fold), settings)
+def _forest_error(
+    sales: DataFrame, fold: int, examples: DataFrame, settings: ForestSettings
+) -> float:
+    """The error on one fold of a forest trained on the `examples` of the others."""
+    forest = _fit_forest(examples, settings)
     return _error_on(forest.transform(sales.select("*", _feature_vector())), fold)
 
 

@@ -86,3 +86,36 @@ def test_heavily_repeated_points_are_priced_as_by_mllib_on_the_rows(spark):
     found = fit_sale_model(sales, settings).score(sales)
     ours, theirs = (dict(t.select("area", "prediction").collect()) for t in (found, expected))
     assert ours == pytest.approx(theirs, rel=0.05)
+
+
+@pytest.fixture
+def fitted_on(monkeypatch):
+    """The examples that each MLlib forest is given."""
+    seen, fit = [], RandomForestRegressor.fit
+
+    def recorded(estimator, examples):
+        seen.append(examples)
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recorded)
+    return seen
+
+
+def test_many_listings_fill_the_training_tasks_instead_of_adding_more(spark, fitted_on):
+    ids = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(400_000)))
+    sales = listings(spark, [scraped(1)]).withColumn("listing_id", ids)
+    fit_sale_model(sales, ForestSettings(n_trees=1, max_depth=1))
+    (examples,) = fitted_on
+    assert examples.count() == sales.where(in_training()).count()
+    assert examples.rdd.getNumPartitions() == 24
+
+
+def test_all_settings_share_one_shuffle_of_each_fold(spark, fitted_on, capsys):
+    sales = listings(spark, [scraped(i, area=i, price=9000 * i) for i in range(30, 90)] * 2)
+    tune_sale_model(sales, [ForestSettings(n_trees, 1) for n_trees in (1, 2)], n_folds=2)
+    *trials, final = (examples.count() for examples in fitted_on)
+    assert (len(trials), sum(trials), final) == (4, 240, 120)
+    for examples in fitted_on:
+        examples.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert len(set(map(id, fitted_on))) == 3
